@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from plantlake.operators.ordering import is_among_first
+from plantlake.operators.slicing import is_among_first
 from plantlake.operators.splits import TIME_ORDER, TRAIN_SHARE, rows_in_share
 from plantlake.schemas import LAGGED_MEANS, READINGS, STATUS
 

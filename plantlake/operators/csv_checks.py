@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from plantlake.functions.parsing import csv_fields, fits, has_text
 from plantlake.functions.sql import all_of
+from plantlake.operators.mutate import keep_computed
 from plantlake.schemas import READING_SCHEMA, READINGS
 
 # Why a sensor line is set aside, with the columns that each reason covers, in order of precedence.
@@ -61,9 +62,9 @@ def malformed_sensor_lines(lines: DataFrame) -> DataFrame:
     def field_fits(name: str) -> str:
         return fits(f"get(fields, {READING_SCHEMA.names.index(name)})", READING_SCHEMA[name].dataType)
 
-    branches = [f"WHEN size(fields) != {len(READING_SCHEMA)} THEN array('field_count')"] + [
-        f"WHEN NOT {all_of(map(field_fits, names))} THEN array('{reason}')" for reason, names in _FIELD_REASONS.items()
+    branches = [f"WHEN size(fields) != {len(READING_SCHEMA)} THEN 'field_count'"] + [
+        f"WHEN NOT {all_of(map(field_fits, names))} THEN '{reason}'" for reason, names in _FIELD_REASONS.items()
     ]
-    # Exploding drops the sound lines without a filter, which would split each line once per check.
-    reason = f"explode(CASE {' '.join(branches)} END) AS reason"
-    return _with_fields(lines.where("line_no != 1")).selectExpr("file_name", "line_no", reason, "line_text")
+    reason = f"CASE {' '.join(branches)} END AS reason"
+    judged = _with_fields(lines.where("line_no != 1")).selectExpr("file_name", "line_no", reason, "line_text")
+    return keep_computed(judged, "reason IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.sql import quoted
-from plantlake.operators.ordering import slice_number
+from plantlake.operators.slicing import Slicing
 
 _MAX_BITS_PER_COLUMN = 16
 _SPARE_BITS = 4
@@ -19,18 +19,16 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int, total: i
     with the same ranks are divided by a hash, so a very common value fills many partitions, not one.
     """
     bits = min(partitions.bit_length() + _SPARE_BITS, _MAX_BITS_PER_COLUMN, 63 // len(columns))
-    ranks = {
-        f"_rank_{number}": slice_number(rows, [quoted(column)], 2**bits, total)
-        for number, column in enumerate(reversed(columns))
-    }
+    ranked, ranks = rows, [f"_rank_{number}" for number in range(len(columns))]
+    for column, rank in zip(reversed(columns), ranks):
+        ranked = Slicing.of(rows, [quoted(column)], 2**bits, total).numbered(ranked, rank)
     interleaved = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + lane})"
         for bit in range(bits)
         for lane, rank in enumerate(ranks)
     )
     return (
-        rows.withColumns(ranks)
-        .select(*rows.columns, F.expr(f"{interleaved} AS _z"))
+        ranked.select(*rows.columns, F.expr(f"{interleaved} AS _z"))
         .repartitionByRange(partitions, "_z", *columns, F.xxhash64(*rows.columns))
         .sortWithinPartitions("_z", *columns)
         .drop("_z")

@@ -56,6 +56,15 @@ def delete_rows(rows: DataFrame, condition: str) -> DataFrame:
     return rows.where(not_true(condition))
 
 
+def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    The optimizer would copy their expressions into an ordinary filter and evaluate them several
+    times per row. It leaves a generator alone.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _kept").drop("_kept")
+
+
 def update_rows(rows: DataFrame, assignments: Mapping[str, str], condition: str = "true") -> DataFrame:
     """Set columns where ``condition`` is true. Every expression sees the row as it was."""
     _require_columns(assignments, rows.columns)
@@ -63,32 +72,45 @@ def update_rows(rows: DataFrame, assignments: Mapping[str, str], condition: str
     return rows.withColumns({name: value.cast(rows.schema[name].dataType) for name, value in changed.items()})
 
 
-def matched_rows_applied(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The target after the updates and deletes of a merge."""
-    assignments = rule.assignments(target.columns)
-    marked = source.selectExpr("*", f"{not_true(rule.delete_when)} AS _stays")
-    values = [
-        f"IF(_stays, {assignments[name]}, target.{quoted(name)})" if name in assignments else f"target.{quoted(name)}"
-        for name in target.columns
-    ]
-    paired = target.alias("target").join(marked.alias("source"), rule.match(), "left")
-    return paired.where("_stays IS NOT FALSE").selectExpr(
-        *(f"{value} AS {quoted(name)}" for name, value in zip(target.columns, values))
-    )
-
-
 def unmatched_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The source rows that a merge inserts."""
     candidates = delete_rows(source, rule.delete_when).select(*target.columns).alias("source")
     return candidates.join(target.select(*rule.keys).alias("target"), rule.match(), "left_anti")
 
 
-def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule = UPSERT_BY_ID) -> DataFrame:
-    """The target after a merge. Nulls in the source overwrite values.
+def merge_rows(
+    target: DataFrame, source: DataFrame, rule: MergeRule = UPSERT_BY_ID, inserted_flag: str | None = None
+) -> DataFrame:
+    """The target after a merge, with a column ``inserted_flag`` that marks the new rows if one is named.
 
-    No target row may match several source rows; :func:`unambiguous_rows` sees to that.
+    Nulls in the source overwrite values. No target row may match several source rows, which
+    :func:`unambiguous_rows` sees to.
     """
-    return matched_rows_applied(target, source, rule).unionByName(unmatched_rows(target, source, rule))
+    merged = _replace_matches(target, source, rule) if rule.update is None else _patch_matches(target, source, rule)
+    columns = [F.col(quoted(field.name)).cast(field.dataType) for field in target.schema]
+    return merged.select(*columns, *([F.col("_inserted").alias(inserted_flag)] if inserted_flag else []))
+
+
+def _replace_matches(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """Each side is joined to the other's keys alone, which stay small enough to broadcast for longest."""
+    unmatched = target.alias("target").join(source.select(*rule.keys).alias("source"), rule.match(), "left_anti")
+    known_keys = target.selectExpr(*map(quoted, rule.keys), "true AS _known").alias("target")
+    incoming = delete_rows(source, rule.delete_when).alias("source").join(known_keys, rule.match(), "left")
+    return unmatched.selectExpr("*", "false AS _inserted").union(
+        incoming.selectExpr(*(f"source.{quoted(name)}" for name in target.columns), "_known IS NULL")
+    )
+
+
+def _patch_matches(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    assignments = rule.assignments(target.columns)
+    values = [
+        f"IF(_stays, {assignments[name]}, target.{quoted(name)})" if name in assignments else f"target.{quoted(name)}"
+        for name in target.columns
+    ]
+    marked = source.selectExpr("*", f"{not_true(rule.delete_when)} AS _stays").alias("source")
+    patched = target.alias("target").join(marked, rule.match(), "left").where("_stays IS NOT FALSE")
+    inserted = unmatched_rows(target, source, rule).selectExpr("*", "true AS _inserted")
+    return inserted.union(patched.selectExpr(*values, "false"))
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

@@ -1,78 +1,32 @@
-"""Work that depends on row order, without sorting a whole group or table in one task.
+"""Window operators that never sort a whole group in one task.
 
 A plain window puts every row of a group into one task, and one device can hold a third of all
-readings. So the sort order is first cut into slices of about equal size, at keys drawn from a
-sample. Windows run within a slice, and the few rows at the slices' edges are joined up afterwards.
-The sample decides only how even the slices are; any cuts give the same result.
+readings. Here windows run within slices of a group's order, and the few rows at the slices' edges
+are joined up afterwards.
 
-Keys are SQL expressions, sorted ascending with nulls first.
+``group`` names columns, and ``order`` holds SQL expressions that leave no ties within a group. A
+``slicing`` comes from :func:`group_slicing`, and may be drawn from any table with similar keys that
+is cheaper to read than the rows themselves.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from plantlake.functions.sql import any_of
+from plantlake.operators.slicing import Slicing
 from plantlake.sources.scratch import materialize
 
-MIN_SLICE_ROWS = 20_000
-MAX_SLICE_ROWS = 2_000_000
-MAX_SLICES = 2**16
-SAMPLED_KEYS_PER_SLICE = 16
 
-_KEY_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-
-def sort_key(keys: Sequence[str]) -> Column:
-    """The keys as one comparable value."""
-    return F.expr("struct(" + ", ".join(f"{key} AS key_{number}" for number, key in enumerate(keys)) + ")")
-
-
-def _constant(json_text: str, kind: DataType) -> Column:
-    """A value of any size as one node of the plan, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json_text), kind, _KEY_JSON)
-
-
-def _slice_count(rows: DataFrame, total: int) -> int:
-    """Two slices per core, as far as the bounds on a slice's size allow."""
-    even_share = total // (2 * rows.sparkSession.sparkContext.defaultParallelism)
-    return min(total // min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS), MAX_SLICES)
-
-
-def slice_number(rows: DataFrame, keys: Sequence[str], slices: int | None = None, total: int | None = None) -> Column:
-    """An expression for the slice, from 0, that a row's keys fall into. Greater keys never get a smaller one.
-
-    ``slices`` is raised to a power of two and by default follows from the number of rows, which a
-    caller who knows it can give as ``total``.
-    """
-    total = rows.count() if total is None else total
-    depth = (max(slices or _slice_count(rows, total), 1) - 1).bit_length()
-    if depth == 0 or total == 0:
-        return F.lit(0)
-    key = sort_key(keys)
-    sample = rows.select(key.alias("key")).sample(min(1.0, SAMPLED_KEYS_PER_SLICE * 2**depth / total), seed=0)
-    evenly_spaced = f"transform(sequence(1L, {2**depth - 1}), n -> get(keys, int(size(keys) * n DIV {2**depth})))"
-    sampled_keys = sample.selectExpr("sort_array(collect_list(key)) AS keys")
-    cuts_json = sampled_keys.select(F.to_json(F.expr(evenly_spaced), _KEY_JSON)).collect()[0][0]
-    cuts = _constant(cuts_json, ArrayType(sample.schema["key"].dataType))
-    halving_steps = F.expr(f"transform(sequence({depth - 1}, 0), bit -> shiftleft(1, bit))")
-    return F.aggregate(
-        halving_steps, F.lit(0), lambda low, step: F.when(key >= cuts[low + step - 1], low + step).otherwise(low)
-    )
-
-
-def group_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: int | None = None, total: int | None = None
-) -> Column:
-    """Slice numbers that cut large groups along ``order`` and leave most small groups whole."""
+def group_slicing(rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: int | None = None) -> Slicing:
+    """A slicing that cuts large groups along ``order`` and leaves most small groups whole."""
     group_key = [f"xxhash64({', '.join(group)})"] if group else []
-    return slice_number(rows, [*group_key, *order], slices, total)
+    return Slicing.of(rows, [*group_key, *order], slices)
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str], slicing: Column | None) -> DataFrame:
-    return rows.withColumn("_slice", group_slices(rows, group, order) if slicing is None else slicing)
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str], slicing: Slicing | None) -> DataFrame:
+    return (slicing or group_slicing(rows, group, order)).numbered(rows, "_slice")
 
 
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -80,36 +34,44 @@ def _over(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"OVER ({partition_by}ORDER BY {', '.join(order)})"
 
 
+def _narrowed(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], keep: str, slicing: Slicing | None, *values: str
+) -> tuple[DataFrame, list[str]]:
+    """What has to be shuffled, and the names of its order columns. Only a kept row travels whole, as ``_row``."""
+    names = [f"_order_{number}" for number in range(len(order))]
+    whole = f"IF({keep}, struct({', '.join(rows.columns)}), NULL) AS _row"
+    keys = [f"{key} AS {name}" for key, name in zip(order, names)]
+    return _sliced(rows, group, order, slicing).selectExpr(*group, "_slice", *keys, *values, whole), names
+
+
 def with_neighbours(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
     keep: str = "true",
-    slicing: Column | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """The rows that meet ``keep``, with the ``columns`` of the adjacent rows of their group.
 
     The structs ``previous`` and ``next`` are null at the ends of a group. Every row serves as a
-    neighbour, kept or not. ``order`` must leave no ties. ``slicing`` comes from :func:`group_slices`
-    and may be drawn from any table with similar keys that is cheaper to read than ``rows``.
+    neighbour, kept or not.
     """
-    values = f"struct({', '.join(columns)})"
+    narrow, order = _narrowed(rows, group, order, keep, slicing, f"struct({', '.join(columns)}) AS _values")
     in_slice = _over([*group, "_slice"], order)
     at_edge = "(previous IS NULL OR next IS NULL)"
     # The first and last rows of a group's slices meet in one partition, where they are adjacent.
     among_edges = _over([*group, f"IF({at_edge}, -1, _slice)"], order)
     return (
-        _sliced(rows, group, order, slicing)
-        .selectExpr("*", f"{values} AS _values")
-        .selectExpr("*", f"lag(_values) {in_slice} AS previous", f"lead(_values) {in_slice} AS next")
-        .where(any_of([keep, at_edge]))
+        narrow.selectExpr("*", f"lag(_values) {in_slice} AS previous", f"lead(_values) {in_slice} AS next")
+        .where(f"_row IS NOT NULL OR {at_edge}")
         .selectExpr(
-            "* EXCEPT (_slice, _values, previous, next)",
+            "_row",
             f"coalesce(previous, lag(_values) {among_edges}) AS previous",
             f"coalesce(next, lead(_values) {among_edges}) AS next",
         )
-        .where(keep)
+        .where("_row IS NOT NULL")
+        .select("_row.*", "previous", "next")
     )
 
 
@@ -119,24 +81,22 @@ def with_nearest_values(
     order: Sequence[str],
     values: Mapping[str, str],
     keep: str = "true",
-    slicing: Column | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """The rows that meet ``keep``, with the nearest non-null value on either side within their group.
 
     Each named expression in ``values`` adds ``earlier_<name>`` and ``later_<name>``, however far away
-    the value lies. The other arguments are those of :func:`with_neighbours`.
+    the value lies.
     """
+    narrow, order = _narrowed(rows, group, order, keep, slicing, *(f"{sql} AS _{name}" for name, sql in values.items()))
     in_slice = _over([*group, "_slice"], order)
     outermost = [f"_{name} IS NOT NULL AND (earlier_{name} IS NULL OR later_{name} IS NULL)" for name in values]
     near = materialize(
-        _sliced(rows, group, order, slicing)
-        .selectExpr("*", *(f"{value} AS _{name}" for name, value in values.items()))
-        .selectExpr(
+        narrow.selectExpr(
             "*",
             *(f"lag(_{name}) IGNORE NULLS {in_slice} AS earlier_{name}" for name in values),
             *(f"lead(_{name}) IGNORE NULLS {in_slice} AS later_{name}" for name in values),
-        )
-        .where(any_of([keep, *outermost]))
+        ).where(any_of(["_row IS NOT NULL", *outermost]))
     )
     across_slices = _over(group, ["_slice"])
     carries = {}
@@ -149,13 +109,13 @@ def with_nearest_values(
         .agg(*(F.expr(f"{sql} AS _carried_{column}") for column, sql in carries.items()))
         .where(any_of(f"_carried_{column} IS NOT NULL" for column in carries))
     )
-    return _join_slice_facts(near.where(keep), carried, group).select(
-        *rows.columns, *(F.expr(f"coalesce({column}, _carried_{column}) AS {column}") for column in carries)
+    return _join_slice_facts(near.where("_row IS NOT NULL"), carried, group).selectExpr(
+        "_row.*", *(f"coalesce({column}, _carried_{column}) AS {column}" for column in carries)
     )
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, slicing: Column | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, slicing: Slicing | None = None
 ) -> DataFrame:
     """Number the rows of each group from 1 along ``order``. An empty ``group`` numbers the whole table."""
     sliced = _sliced(rows, group, order, slicing)
@@ -174,35 +134,8 @@ def _join_slice_facts(rows: DataFrame, facts: DataFrame, group: Sequence[str]) -
     """Attach what other slices of the same group contribute.
 
     Only groups that a cut runs through have such facts: at most two rows per cut, which bounds the
-    broadcast by ``MAX_SLICES`` whatever the size of the table.
+    broadcast by the limit on slices whatever the size of the table.
     """
     place = F.struct(*group, "_slice")
     keyed_facts = facts.withColumn("_place", place).drop(*group, "_slice")
     return rows.withColumn("_place", place).join(F.broadcast(keyed_facts), "_place", "left")
-
-
-def is_among_first(
-    rows: DataFrame, order: Sequence[str], count: int, total: int | None = None, sortable_rows: int = MIN_SLICE_ROWS
-) -> Column:
-    """A condition that holds for exactly the first ``count`` rows along ``order``, and for their ties.
-
-    The table is never sorted. Counting rows per slice shows which slice holds the last wanted row;
-    that slice is cut again until no more than ``sortable_rows`` are left to sort.
-    """
-    total = rows.count() if total is None else total
-    if count <= 0 or count >= total:
-        return F.lit(count > 0)
-    candidates, remaining = rows, total
-    while remaining > sortable_rows:
-        number = slice_number(candidates, order, min(max(4 * remaining // sortable_rows, 16), MAX_SLICES), remaining)
-        sizes = sorted(candidates.groupBy(number.alias("number")).count().collect())
-        if len(sizes) == 1:
-            break
-        while count > sizes[0]["count"]:
-            count -= sizes.pop(0)["count"]
-        candidates, remaining = candidates.where(number == sizes[0]["number"]), sizes[0]["count"]
-    key = sort_key(order)
-    distinct_keys = candidates.groupBy(key.alias("key")).count()
-    reached = distinct_keys.selectExpr("key", "sum(count) OVER (ORDER BY key) AS rows").where(f"rows >= {count}")
-    last_json = reached.select(F.to_json(F.min("key"), _KEY_JSON)).collect()[0][0]
-    return key <= _constant(last_json, distinct_keys.schema["key"].dataType)

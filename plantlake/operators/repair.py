@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from plantlake.functions.readings import BAD_VALUE, any_bad, good_value, is_bad
 from plantlake.functions.sql import all_of, any_of
 from plantlake.operators.mutate import delete_rows
-from plantlake.operators.ordering import group_slices, with_nearest_values, with_neighbours
+from plantlake.operators.ordering import group_slicing, with_nearest_values, with_neighbours
+from plantlake.operators.slicing import Slicing
 from plantlake.schemas import READINGS
 
 DEVICE = ("device_id",)
@@ -16,9 +17,9 @@ DEVICE_ORDER = ("reading_time", "id")
 SIDES = ("previous", "next")
 
 
-def device_slices(readings: DataFrame, slices: int | None = None, total: int | None = None) -> Column:
+def device_slicing(readings: DataFrame, slices: int | None = None) -> Slicing:
     """A ``slicing`` for the functions of this module, drawn from ``readings``."""
-    return group_slices(readings, DEVICE, DEVICE_ORDER, slices, total)
+    return group_slicing(readings, DEVICE, DEVICE_ORDER, slices)
 
 
 def _value_or_zero(side: str, column: str) -> str:
@@ -26,7 +27,7 @@ def _value_or_zero(side: str, column: str) -> str:
 
 
 def adjacent_readings(
-    readings: DataFrame, columns: Sequence[str] = READINGS, slicing: Column | None = None
+    readings: DataFrame, columns: Sequence[str] = READINGS, slicing: Slicing | None = None
 ) -> DataFrame:
     """Every row with ``previous_<column>`` and ``next_<column>`` of its device; 0 where there is no such row."""
     rows = with_neighbours(readings, DEVICE, DEVICE_ORDER, columns, slicing=slicing)
@@ -35,7 +36,7 @@ def adjacent_readings(
 
 
 def interpolations(
-    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Column | None = None
+    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Slicing | None = None
 ) -> DataFrame:
     """The rows that hold the marker, with all ``columns`` set to the mean of the two adjacent rows.
 
@@ -52,7 +53,7 @@ def interpolations(
 
 
 def interpolated(
-    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Column | None = None
+    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Slicing | None = None
 ) -> DataFrame:
     """All readings, with :func:`interpolations` in place of the rows that hold the marker."""
     sound_rows = delete_rows(readings, any_bad(columns, marker))
@@ -60,7 +61,7 @@ def interpolated(
 
 
 def interpolation_risks(
-    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Column | None = None
+    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Slicing | None = None
 ) -> DataFrame:
     """Per device, how many bad rows there are and for how many :func:`interpolations` is doubtful."""
     around = [f"{side}.{column}" for side in SIDES for column in columns]
@@ -78,7 +79,7 @@ def interpolation_risks(
 
 
 def nearest_good_repairs(
-    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Column | None = None
+    readings: DataFrame, columns: Sequence[str] = READINGS, marker: float = BAD_VALUE, slicing: Slicing | None = None
 ) -> DataFrame:
     """The rows that hold the marker, with only the bad values replaced.
 

@@ -17,7 +17,7 @@ from plantlake.operators.mutate import (
     update_rows,
 )
 from plantlake.operators.plants import GOLD_GROUP, gold_counts, gold_rows
-from plantlake.operators.repair import device_slices, interpolated, interpolations
+from plantlake.operators.repair import device_slicing, interpolated, interpolations
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA, READINGS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import read_input
@@ -79,7 +79,7 @@ def tidied(readings: DataFrame) -> DataFrame:
 
 def cleansed(readings: DataFrame, backfill: DataFrame) -> DataFrame:
     """The rows that :func:`build_silver` ends with, for reports that have no use for its versions."""
-    slicing = device_slices(readings.unionByName(backfill))
+    slicing = device_slicing(readings.unionByName(backfill))
     return tidied(interpolated(backfilled(readings, backfill), slicing=slicing))
 
 
@@ -94,7 +94,7 @@ def build_silver(database: Database, bronze: DataFrame, backfill: DataFrame) ->
         [
             partial(silver.overwrite, bronze),
             partial(prepare_backfill, backfill),
-            partial(device_slices, bronze.unionByName(backfill)),
+            partial(device_slicing, bronze.unionByName(backfill)),
         ],
     )
     after_backfill = merge(silver, prepared.rows, source_is_stored=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.readings import all_good
 from plantlake.ml.linear import LinearModel
-from plantlake.ml.metrics import class_report, confusion_counts
+from plantlake.ml.metrics import class_report, confusion_counts, disagreements
 from plantlake.ml.model import predict_with
 from plantlake.ml.registry import ModelRegistry, production_version
 from plantlake.operators.mutate import last_per_key
@@ -134,7 +134,7 @@ def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     first, (_, production) = concurrently(spark, [first_model, lambda: _production_model(spark, data_dir)])
     models = {"prediction_first": first, "prediction_production": production}
     scored = predict_with(load(spark, data_dir, "historical_readings"), models)
-    return scored.where("prediction_first != prediction_production").selectExpr("id", _LABEL, *models)
+    return disagreements(scored, *models).selectExpr("id", _LABEL, *models)
 
 
 MODEL_DISAGREEMENTS_SQL = f"""

@@ -16,7 +16,7 @@ from plantlake.operators.mutate import (
     UPSERT_BY_ID,
     MergeRule,
     delete_rows,
-    matched_rows_applied,
+    merge_rows,
     row_changes,
     unmatched_rows,
     update_rows,
@@ -78,21 +78,15 @@ def merge(
     source, may_match = (source, "true") if source_is_stored else _staged(source, rule.keys[0])
     candidates = table.read(base.number).where(may_match)
     if not rule.changes_matches(base.schema.names):
-        new = table.write_files(unmatched_rows(candidates, source, rule), base)
+        new = table.write_files(unmatched_rows(candidates, source, rule).to(base.schema), base)
         return table.commit(base, "MERGE", [*base.paths, *new.paths], batch, rows_inserted=new.row_count)
 
     matches = _matches_per_file(candidates, source, rule) if base.row_count else []
     if ambiguous := sum(file.ambiguous for file in matches):
         raise AmbiguousMerge(f"{ambiguous} rows of {table.location} match more than one source row")
     rows, paths = table.take_files(base, {file.id for file in matches})
-    applied = matched_rows_applied(rows, source, rule).selectExpr("*", "false AS _inserted")
-    inserted = unmatched_rows(rows, source, rule).selectExpr("*", "true AS _inserted")
-    merged = applied.unionByName(inserted)
-    typed = merged.selectExpr(
-        *(f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in base.schema),
-        "_inserted",
-    )
-    new = table.write_files(typed, base, {"inserted": "count_if(_inserted)"}, base.schema.names)
+    merged = merge_rows(rows, source, rule, inserted_flag="_inserted")
+    new = table.write_files(merged, base, {"inserted": "count_if(_inserted)"}, base.schema.names)
     deleted = sum(file.deleted for file in matches)
     return table.commit(
         base,
