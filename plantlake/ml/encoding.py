@@ -14,9 +14,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 from plantlake.functions.sql import array_of, double_literal, quoted, text_literal
 from plantlake.operators.joins import join_dimension
 from plantlake.operators.ordering import with_position
+from plantlake.operators.slicing import Slicing
 from plantlake.schemas import STATUS
 from plantlake.sources.literal import literal_rows
-from plantlake.sources.scratch import materialize
+from plantlake.sources.scratch import materialize, materialize_counted
 
 # What a model knows about one value of one category: a number per label. Unknown values get zeros.
 ENCODING_SCHEMA = (
@@ -40,11 +41,13 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Number the values that occur in ``rows``."""
         values = rows.selectExpr(f"posexplode({array_of(map(quoted, columns))}) AS (column_no, value)")
-        distinct = materialize(values.where("value IS NOT NULL").distinct())
-        numbered = with_position(distinct, [], ["column_no", "value"], "number")
+        distinct, size = materialize_counted(values.where("value IS NOT NULL").distinct())
+        order = ["column_no", "value"]
+        numbered = with_position(distinct, [], order, "number", Slicing.of(distinct, order, total=size))
         entries = materialize(numbered.selectExpr("column_no", "value", "int(number - 1) AS position"))
-        return cls(tuple(columns), entries, entries.count())
+        return cls(tuple(columns), entries, size)
 
     def _entries_of(self, column: str, value: str, position: str) -> DataFrame:
         own = self.entries.where(f"column_no = {self.columns.index(column)}")

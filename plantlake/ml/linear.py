@@ -11,6 +11,7 @@ from plantlake.functions.sql import array_of, double_literal, quoted, text_liter
 from plantlake.ml.encoding import ENCODING_SCHEMA
 from plantlake.ml.examples import CATEGORIES, FIVE_FEATURES, MAX_LABELS, collect_few, numeric_features
 from plantlake.ml.model import StatusModel
+from plantlake.operators.tuning import gathered_if_small
 from plantlake.schemas import READINGS
 from plantlake.sources.literal import literal_rows
 
@@ -34,7 +35,7 @@ class LinearModel(StatusModel):
         Known features are ``intercept``, the three readings, ``device_type=V`` and ``device_id=V``.
         Any other name counts as a feature that is always 0.
         """
-        own = weights.where(F.col("model_version") == F.lit(version))
+        own = gathered_if_small(weights).where(F.col("model_version") == F.lit(version))
         dense = array_of(f"sum(IF(feature_name = '{name}', weight, 0))" for name in (INTERCEPT, *READINGS))
         per_label = sorted(collect_few(own.groupBy("class_label").agg(F.expr(dense)), MAX_LABELS, "labels"))
         labels = [label for label, _ in per_label]

@@ -9,6 +9,7 @@ from plantlake.ml.experiment import model_store
 from plantlake.ml.linear import LinearModel
 from plantlake.ml.model import StatusModel
 from plantlake.operators.mutate import update_rows
+from plantlake.operators.tuning import gathered_if_small
 from plantlake.schemas import MODEL_VERSION_SCHEMA, MODEL_WEIGHT_SCHEMA
 from plantlake.session import concurrently
 from plantlake.sources.literal import literal_rows
@@ -22,7 +23,7 @@ _PRODUCTION_VERSION = f"max(IF(model_stage = '{PRODUCTION}', model_version, NULL
 
 def production_version(versions: DataFrame) -> int | None:
     """The highest version in stage Production, if there is one."""
-    return versions.selectExpr(_PRODUCTION_VERSION).collect()[0][0]
+    return gathered_if_small(versions).selectExpr(_PRODUCTION_VERSION).collect()[0][0]
 
 
 class ModelRegistry:
@@ -82,10 +83,10 @@ class ModelRegistry:
         update(self._versions, {"model_stage": text_literal(stage)}, f"model_version = {version:d}")
 
     def _add(self, run_id: str, stage: str) -> int:
-        versions = self.versions()
+        versions = gathered_if_small(self.versions())
         highest, replaced = versions.selectExpr("nvl(max(model_version), 0)", _PRODUCTION_VERSION).collect()[0]
         if stage == PRODUCTION and replaced is not None:
             versions = update_rows(versions, {"model_stage": text_literal(ARCHIVED)}, f"model_version = {replaced}")
         entry = literal_rows(self._spark, [(highest + 1, run_id, stage, utc_now())], MODEL_VERSION_SCHEMA)
-        self._versions.overwrite(versions.unionByName(entry).coalesce(1))
+        self._versions.overwrite(gathered_if_small(versions.unionByName(entry)))
         return highest + 1

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from plantlake.functions.parsing import csv_fields, fits, has_text
 from plantlake.functions.sql import all_of
-from plantlake.operators.mutate import keep_computed
+from plantlake.operators.tuning import keep_computed
 from plantlake.schemas import READING_SCHEMA, READINGS
 
 # Why a sensor line is set aside, with the columns that each reason covers, in order of precedence.

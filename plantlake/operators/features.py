@@ -18,7 +18,7 @@ from plantlake.schemas import LAGGED_MEANS, READINGS
 FEATURE_WINDOW = "5 minutes"
 
 # How the rows of `feature_revisions` are merged into a feature table.
-APPLY_REVISIONS = MergeRule(keys=("id",), delete_when="obsolete")
+APPLY_REVISIONS = MergeRule(keys=("id",), delete_when="obsolete", unique_keys=True)
 
 _DEVICE_WINDOW = ["device_id", "window_start"]
 _ALONG_DEVICE = "OVER (PARTITION BY device_id ORDER BY window_start)"

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.operators.tuning import fits_broadcast
 from plantlake.sources.literal import literal_rows
 
 HOT_KEY_SAMPLE_SHARE = 0.01
@@ -13,17 +14,6 @@ MAX_HOT_KEYS = 4096
 STREAM_SALTS = 8
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size, which comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -59,7 +49,7 @@ def join_dimension(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_hash(facts: DataFrame, keys: Sequence[str]):
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys in the facts' types, so that equal keys hash alike on both sides."""
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
 

@@ -1,13 +1,15 @@
 """MERGE, UPDATE and DELETE as functions from rows to rows, and the difference between two states."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.sql import all_of, not_true, quoted, text_literal
 
+IN_TARGET, IN_SOURCE = "_in_target", "_in_source"
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -16,20 +18,23 @@ class MergeRule:
     Attributes:
         keys: The columns on which rows match.
         update: What a matched row takes: every source column (``None``), the columns listed, or SQL
-            expressions over ``target.<column>`` and ``source.<column>``. Empty leaves it as it is.
+            expressions over ``target.<column>`` and ``source.<column>``.
         delete_when: A condition on a source row under which it removes its match and is never inserted.
         null_keys_match: Whether null is a key value like any other, as it is in a grouped result.
+        unique_keys: A promise that neither side holds a key twice, which allows cheaper plans.
     """
 
     keys: Sequence[str]
     update: Sequence[str] | Mapping[str, str] | None = None
     delete_when: str = "false"
     null_keys_match: bool = False
+    unique_keys: bool = False
 
-    def match(self) -> Column:
-        """The join condition between frames aliased ``target`` and ``source``."""
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Join two tables on the keys. Their columns are then known as ``target.*`` and ``source.*``."""
         equals = "<=>" if self.null_keys_match else "="
-        return F.expr(all_of(f"target.{quoted(key)} {equals} source.{quoted(key)}" for key in self.keys))
+        match = all_of(f"target.{quoted(key)} {equals} source.{quoted(key)}" for key in self.keys)
+        return left.alias("target").join(right.alias("source"), F.expr(match), how)
 
     def assignments(self, columns: Sequence[str]) -> Mapping[str, str]:
         """The new value of each column that a match changes, in a target with these ``columns``."""
@@ -37,15 +42,12 @@ class MergeRule:
         _require_columns(updated, columns)
         return updated if isinstance(updated, Mapping) else {name: f"source.{quoted(name)}" for name in updated}
 
-    def changes_matches(self, columns: Sequence[str]) -> bool:
-        """Whether the merge does anything besides inserting."""
-        return bool(self.assignments(columns)) or self.delete_when != "false"
-
 
-UPSERT_BY_ID = MergeRule(keys=("id",))
+MERGE_BY_ID = MergeRule(keys=("id",))
+UPSERT_BY_ID = MergeRule(keys=("id",), unique_keys=True)
 
 
-def _require_columns(names: Sequence[str] | Mapping[str, str], columns: Sequence[str]) -> None:
+def _require_columns(names: Iterable[str], columns: Sequence[str]) -> None:
     unknown = sorted(set(names) - set(columns))
     if unknown:
         raise ValueError(f"cannot set columns that the table lacks: {', '.join(unknown)}")
@@ -56,15 +58,6 @@ def delete_rows(rows: DataFrame, condition: str) -> DataFrame:
     return rows.where(not_true(condition))
 
 
-def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that are costly to compute.
-
-    The optimizer would copy their expressions into an ordinary filter and evaluate them several
-    times per row. It leaves a generator alone.
-    """
-    return rows.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _kept").drop("_kept")
-
-
 def update_rows(rows: DataFrame, assignments: Mapping[str, str], condition: str = "true") -> DataFrame:
     """Set columns where ``condition`` is true. Every expression sees the row as it was."""
     _require_columns(assignments, rows.columns)
@@ -73,92 +66,56 @@ def update_rows(rows: DataFrame, assignments: Mapping[str, str], condition: str
 
 
 def unmatched_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The source rows that a merge inserts."""
-    candidates = delete_rows(source, rule.delete_when).select(*target.columns).alias("source")
-    return candidates.join(target.select(*rule.keys).alias("target"), rule.match(), "left_anti")
+    """The source rows that a merge inserts.
 
-
-def merge_rows(
-    target: DataFrame, source: DataFrame, rule: MergeRule = UPSERT_BY_ID, inserted_flag: str | None = None
-) -> DataFrame:
-    """The target after a merge, with a column ``inserted_flag`` that marks the new rows if one is named.
-
-    Nulls in the source overwrite values. No target row may match several source rows, which
-    :func:`unambiguous_rows` sees to.
+    The target's keys are first cut down to those of the source, so a small source never has a large
+    target shuffled.
     """
-    merged = _replace_matches(target, source, rule) if rule.update is None else _patch_matches(target, source, rule)
-    columns = [F.col(quoted(field.name)).cast(field.dataType) for field in target.schema]
-    return merged.select(*columns, *([F.col("_inserted").alias(inserted_flag)] if inserted_flag else []))
-
-
-def _replace_matches(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Each side is joined to the other's keys alone, which stay small enough to broadcast for longest."""
-    unmatched = target.alias("target").join(source.select(*rule.keys).alias("source"), rule.match(), "left_anti")
-    known_keys = target.selectExpr(*map(quoted, rule.keys), "true AS _known").alias("target")
-    incoming = delete_rows(source, rule.delete_when).alias("source").join(known_keys, rule.match(), "left")
-    return unmatched.selectExpr("*", "false AS _inserted").union(
-        incoming.selectExpr(*(f"source.{quoted(name)}" for name in target.columns), "_known IS NULL")
-    )
-
-
-def _patch_matches(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    assignments = rule.assignments(target.columns)
-    values = [
-        f"IF(_stays, {assignments[name]}, target.{quoted(name)})" if name in assignments else f"target.{quoted(name)}"
-        for name in target.columns
-    ]
-    marked = source.selectExpr("*", f"{not_true(rule.delete_when)} AS _stays").alias("source")
-    patched = target.alias("target").join(marked, rule.match(), "left").where("_stays IS NOT FALSE")
-    inserted = unmatched_rows(target, source, rule).selectExpr("*", "true AS _inserted")
-    return inserted.union(patched.selectExpr(*values, "false"))
+    known_keys = rule.join(target.select(*rule.keys), source.select(*rule.keys), "left_semi")
+    return rule.join(delete_rows(source, rule.delete_when), known_keys, "left_anti").select(*target.columns)
 
 
-def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """An upsert of whole rows into a target whose keys are unique, which takes only one join."""
-    return target.join(source.select(*keys), list(keys), "left_anti").unionByName(source).select(*target.columns)
+def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule = MERGE_BY_ID) -> DataFrame:
+    """The target after a merge. Nulls in the source overwrite values.
 
-
-def one_row_per_key(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """Reduce the rows of each key to one, with ``ambiguous`` telling whether they differed.
-
-    Comparing the least with the greatest row needs one shuffle, and combines copies before it.
+    No target row may match several source rows; ``dedupe.unambiguous_rows`` sees to that.
     """
-    values = f"struct({', '.join(quoted(name) for name in rows.columns if name not in keys)})"
-    extremes = rows.groupBy(*keys).agg(F.expr(f"min({values}) AS least"), F.expr(f"max({values}) AS greatest"))
-    return extremes.selectExpr(*keys, "least.*", "least != greatest AS ambiguous").select(*rows.columns, "ambiguous")
-
-
-def unambiguous_rows(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """Keep exact repeats once, and leave out every row of a key whose rows differ."""
-    return one_row_per_key(rows, keys).where("NOT ambiguous").drop("ambiguous")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes first along ``order``."""
-    return _extreme_per_key(rows, keys, order, "min_by")
+    return traced_merge(target, source, rule).drop(IN_TARGET, IN_SOURCE)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes last along ``order``."""
-    return _extreme_per_key(rows, keys, order, "max_by")
-
-
-def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str) -> DataFrame:
-    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    chosen = rows.groupBy(*keys).agg(F.expr(f"{function}(struct({values}), struct({', '.join(order)})) AS chosen"))
-    return chosen.select(*(name if name in keys else f"chosen.{quoted(name)}" for name in rows.columns))
+def traced_merge(target: DataFrame, source: DataFrame, rule: MergeRule, read_once: bool = False) -> DataFrame:
+    """:func:`merge_rows` with the flags ``IN_TARGET`` and ``IN_SOURCE``, which tell where each row comes from.
 
+    With ``read_once``, one full outer join shuffles both sides. Otherwise inserts are found by a join
+    of their own, so that a small source can be broadcast and the target's rows stay together.
+    """
+    assignments = rule.assignments(target.columns)
 
-def repeated_source_keys(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
-    """The keys that occur several times in a source, and whether each would stop a strict merge."""
-    copies = source.groupBy(*source.columns).agg(F.expr("count(1) AS _copies"))
-    repeated = (
-        copies.groupBy(key)
-        .agg(F.expr("sum(_copies) AS source_rows"), F.expr("count(1) AS distinct_rows"))
-        .where("source_rows > 1")
-    )
-    blocked = target.select(key).join(repeated, key, "left_semi").distinct().withColumn("_blocked", F.lit(True))
-    return repeated.join(blocked, key, "left").selectExpr("* EXCEPT (_blocked)", "_blocked IS TRUE AS blocks_merge")
+    def merged_value(name: str) -> str:
+        own, offered = f"target.{quoted(name)}", f"source.{quoted(name)}"
+        return f"""
+            CAST(CASE WHEN _stays IS NULL THEN {own}
+                      WHEN _exists IS NULL THEN {offered}
+                      ELSE {assignments.get(name, own)} END
+                 AS {target.schema[name].dataType.simpleString()}) AS {quoted(name)}
+        """
+
+    existing = target.selectExpr("*", "true AS _exists")
+    incoming = source.selectExpr("*", f"{not_true(rule.delete_when)} AS _stays")
+    flags = f"_exists IS NOT NULL AS {IN_TARGET}", f"_stays IS NOT NULL AS {IN_SOURCE}"
+    paired = rule.join(existing, incoming, "full" if read_once else "left").where("_stays IS NOT FALSE")
+    merged = paired.selectExpr(*map(merged_value, target.columns), *flags)
+    if read_once:
+        return merged
+    inserted = unmatched_rows(target, source, rule).to(target.schema.toNullable())
+    return inserted.selectExpr("*", f"false AS {IN_TARGET}", f"true AS {IN_SOURCE}").union(merged)
+
+
+def replace_by_key(target: DataFrame, source: DataFrame, rule: MergeRule = UPSERT_BY_ID) -> DataFrame:
+    """A merge of whole rows with unique keys. It joins the target to the source's keys alone."""
+    untouched = rule.join(target, source.select(*rule.keys), "left_anti")
+    incoming = delete_rows(source, rule.delete_when).select(*target.columns)
+    return untouched.union(incoming.to(target.schema.toNullable()))
 
 
 def row_changes(older: DataFrame, newer: DataFrame, key: str = "id") -> DataFrame:

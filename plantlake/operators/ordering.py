@@ -25,10 +25,6 @@ def group_slicing(rows: DataFrame, group: Sequence[str], order: Sequence[str], s
     return Slicing.of(rows, [*group_key, *order], slices)
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str], slicing: Slicing | None) -> DataFrame:
-    return (slicing or group_slicing(rows, group, order)).numbered(rows, "_slice")
-
-
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:
     partition_by = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"OVER ({partition_by}ORDER BY {', '.join(order)})"
@@ -41,7 +37,8 @@ def _narrowed(
     names = [f"_order_{number}" for number in range(len(order))]
     whole = f"IF({keep}, struct({', '.join(rows.columns)}), NULL) AS _row"
     keys = [f"{key} AS {name}" for key, name in zip(order, names)]
-    return _sliced(rows, group, order, slicing).selectExpr(*group, "_slice", *keys, *values, whole), names
+    sliced = (slicing or group_slicing(rows, group, order)).numbered(rows, "_slice")
+    return sliced.selectExpr(*group, "_slice", *keys, *values, whole), names
 
 
 def with_neighbours(
@@ -118,13 +115,16 @@ def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, slicing: Slicing | None = None
 ) -> DataFrame:
     """Number the rows of each group from 1 along ``order``. An empty ``group`` numbers the whole table."""
-    sliced = _sliced(rows, group, order, slicing)
+    slicing = slicing or group_slicing(rows, group, order)
+    sliced = slicing.numbered(rows, "_slice")
+    numbered = sliced.selectExpr("*", f"bigint(row_number() {_over([*group, '_slice'], order)}) AS _number")
+    if not slicing.cuts:
+        return numbered.select(*rows.columns, F.expr(f"_number AS {name}"))
     offsets = (
         sliced.groupBy(*group, "_slice")
         .agg(F.expr(f"sum(count(1)) {_over(group, ['_slice'])} - count(1) AS _offset"))
         .where("_offset > 0")
     )
-    numbered = sliced.selectExpr("*", f"row_number() {_over([*group, '_slice'], order)} AS _number")
     return _join_slice_facts(numbered, offsets, group).select(
         *rows.columns, F.expr(f"coalesce(_offset, 0) + _number AS {name}")
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType
 from plantlake.functions.parsing import parsed
 from plantlake.functions.readings import IS_ABNORMAL
 from plantlake.operators.joins import join_dimension
+from plantlake.operators.tuning import gathered_if_small
 from plantlake.schemas import READINGS, STATUS
 from plantlake.sources.scratch import materialize
 
@@ -26,6 +27,14 @@ def with_plants(readings: DataFrame, plants: DataFrame, how: str = "inner") -> D
     return join_dimension(readings, plants, ["device_id"], how).select(*readings.columns, *plant_columns)
 
 
+def listings(plants: DataFrame, *columns: str) -> DataFrame:
+    """The register with one row per device and value of ``columns``, and its number of ``listings``.
+
+    Aggregates weigh by that number, so that repeated register rows never multiply readings.
+    """
+    return gathered_if_small(plants).groupBy("device_id", *columns).agg(F.expr("count(1) AS listings"))
+
+
 def gold_rows(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """The readings of registered devices with their plants, in the gold table's columns."""
     return with_plants(readings, plants.select("device_id", "plant_id", "plant_type")).select(*GOLD_COLUMNS)
@@ -38,8 +47,8 @@ def gold_counts(readings: DataFrame, plants: DataFrame, weight: str = "1L") -> D
     per device however busy it is. Each reading counts ``weight``; -1 takes one back.
     """
     per_device = readings.groupBy("device_id", "device_type", STATUS).agg(F.expr(f"sum({weight}) AS readings"))
-    listed = plants.groupBy("device_id", "plant_id", "plant_type").agg(F.expr("count(1) AS listings"))
-    return per_device.join(listed, "device_id").groupBy(*GOLD_GROUP).agg(F.expr("sum(readings * listings) AS count"))
+    listed = per_device.join(listings(plants, "plant_id", "plant_type"), "device_id")
+    return listed.groupBy(*GOLD_GROUP).agg(F.expr("sum(readings * listings) AS count"))
 
 
 def daily_health(readings: DataFrame, plants: DataFrame) -> DataFrame:
@@ -50,9 +59,8 @@ def daily_health(readings: DataFrame, plants: DataFrame) -> DataFrame:
         F.expr("sum(reading_1) AS voltage_sum"),
         F.expr("count(reading_1) AS voltages"),
     )
-    listed = plants.groupBy("device_id", "plant_id").agg(F.expr("count(1) AS listings"))
     return (
-        per_device.join(listed, "device_id")
+        per_device.join(listings(plants, "plant_id"), "device_id")
         .groupBy("plant_id", "reading_date")
         .agg(
             F.expr("sum(readings * listings) AS count"),
@@ -95,6 +103,12 @@ def with_plant_of_the_day(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return assigned.select(*readings.columns, "plant_id", "plant_type")
 
 
+def devices_per_plant(devices: DataFrame, plants: DataFrame, by: str) -> DataFrame:
+    """Count a table of one row per device by plant and the column ``by``. Unlisted devices have a null plant."""
+    located = devices.select("device_id", by).join(listings(plants, "plant_id"), "device_id", "left")
+    return located.groupBy("plant_id", by).agg(F.expr("count(1) AS devices"))
+
+
 def mapping_issues(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """The devices whose readings the gold join loses or multiplies, and listed devices without readings."""
     reported = readings.selectExpr("device_id", "true AS is_reading")

@@ -19,6 +19,7 @@ MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 2**16
 SAMPLED_KEYS_PER_SLICE = 8
 SAMPLED_KEYS_FOR_RANK = 10_000
+DIRECTLY_RANKED_KEYS = 400_000
 
 _KEY_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -80,31 +81,50 @@ class Slicing:
 
 
 def is_among_first(
-    rows: DataFrame, order: Sequence[str], count: int, total: int | None = None, sample_size: int = SAMPLED_KEYS_FOR_RANK
+    rows: DataFrame, order: Sequence[str], count: int, total: int | None = None, few_keys: int = DIRECTLY_RANKED_KEYS
 ) -> Column:
     """A condition that holds for exactly the first ``count`` rows along ``order``, and for their ties.
 
-    No row is shuffled. Two sampled keys that should enclose the last wanted one are checked by
-    counting, and the search goes on among the few rows between them (Floyd and Rivest's selection).
+    The table is neither sorted nor shuffled: counting narrows the search down to at most ``few_keys``.
     """
     total = rows.count() if total is None else total
     if count <= 0 or count >= total:
         return F.lit(count > 0)
-    candidates, key = rows.select(_sort_key(order).alias("key")), F.col("key")
-    key_type = candidates.schema["key"].dataType
-    while total > sample_size:
-        sample = _sorted_sample(candidates, sample_size, total) or _sorted_sample(candidates.limit(1), 1, 1)
-        middle, margin = len(sample) * count // total, 2 * math.isqrt(len(sample))
-        low, high = (
-            _constant(sample[min(max(place, 0), len(sample) - 1)], key_type)
-            for place in (middle - margin, middle + margin)
-        )
-        ends = candidates.select(*map(F.count_if, (key < low, key <= low, key < high, key <= high))).collect()[0]
-        for pivot, below, up_to in ((low, *ends[:2]), (high, *ends[2:])):
-            if below < count <= up_to:
-                return _sort_key(order) <= pivot
-        ranges = [(key < low, 0, ends[0]), ((key > low) & (key < high), *ends[1:3]), (key > high, ends[3], total)]
-        within, start, end = next(bounds for bounds in ranges if bounds[1] < count <= bounds[2])
-        count, total = count - start, end - start
-        candidates = materialize(candidates.where(within)) if total > sample_size else candidates.where(within)
-    return _sort_key(order) <= _constant(_sorted_sample(candidates, total, total)[count - 1], key_type)
+    return _sort_key(order) <= _key_at(rows.select(_sort_key(order).alias("key")), count, total, few_keys)
+
+
+def _key_at(keys: DataFrame, rank: int, total: int, few_keys: int) -> Column:
+    """The key of that rank, from 1, by Floyd and Rivest's selection.
+
+    Two sampled keys that should enclose the wanted one are checked by counting, and the search goes
+    on between them, or in the rare case that the sample misled, beside them.
+    """
+    if total <= few_keys:
+        return _key_among_few(keys, rank, total)
+    key, key_type = F.col("key"), keys.schema["key"].dataType
+    sample = _sorted_sample(keys, min(SAMPLED_KEYS_FOR_RANK, few_keys), total) or _sorted_sample(keys.limit(1), 1, 1)
+    middle, margin = len(sample) * rank // total, 2 * math.isqrt(len(sample))
+    low = _constant(sample[max(middle - margin, 0)], key_type)
+    high = _constant(sample[min(middle + margin, len(sample) - 1)], key_type)
+    counts = keys.select(*map(F.count_if, (key < low, key <= low, key < high, key <= high)))
+    below_low, up_to_low, below_high, up_to_high = counts.collect()[0]
+    if below_low < rank <= up_to_low:
+        return low
+    if below_high < rank <= up_to_high:
+        return high
+    if rank <= below_low:
+        rest, skipped, left = keys.where(key < low), 0, below_low
+    elif rank <= below_high:
+        rest, skipped, left = keys.where((key > low) & (key < high)), up_to_low, below_high - up_to_low
+    else:
+        rest, skipped, left = keys.where(key > high), up_to_high, total - up_to_high
+    return _key_at(materialize(rest) if left > few_keys else rest, rank - skipped, left, few_keys)
+
+
+def _key_among_few(keys: DataFrame, rank: int, total: int) -> Column:
+    """The key of that rank as the last of a top-k, counted from the nearer end of the order."""
+    if 2 * rank <= total:
+        nearest, wanted = keys.orderBy("key").limit(rank), F.max("key")
+    else:
+        nearest, wanted = keys.orderBy(F.desc("key")).limit(total - rank + 1), F.min("key")
+    return _constant(nearest.select(F.to_json(wanted, _KEY_JSON)).collect()[0][0], keys.schema["key"].dataType)

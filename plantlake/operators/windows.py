@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.operators.plants import with_plants
+from plantlake.operators.plants import listings, with_plants
+from plantlake.operators.tuning import gathered_if_small
 from plantlake.schemas import STATUS
 
 WINDOW_LENGTH = "2 minutes"
@@ -30,23 +31,31 @@ def average_voltage(readings: DataFrame) -> DataFrame:
 
 
 def window_totals(
-    readings: DataFrame, group: Sequence[str] = FLEET_GROUP, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
+    readings: DataFrame,
+    group: Sequence[str] = FLEET_GROUP,
+    length: str = WINDOW_LENGTH,
+    slide: str = WINDOW_SLIDE,
+    weight: str = "1L",
 ) -> DataFrame:
-    """Totals per sliding window and group. ``count`` counts the readings that have a device type."""
+    """Totals per sliding window and group, in which each reading counts ``weight`` times.
+
+    ``count`` counts the readings that have a device type.
+    """
     return (
         readings.groupBy(F.window("reading_time", length, slide), *group)
         .agg(
-            F.expr("count(device_type) AS count"),
-            F.expr("sum(nvl(reading_1, 0D)) AS voltage_sum"),
-            F.expr("count(reading_1) AS voltages"),
+            F.expr(f"sum(IF(device_type IS NULL, 0, {weight})) AS count"),
+            F.expr(f"sum(nvl(reading_1, 0D) * {weight}) AS voltage_sum"),
+            F.expr(f"sum(IF(reading_1 IS NULL, 0, {weight})) AS voltages"),
         )
         .selectExpr("window.start AS window_start", "window.end AS window_end", *group, *TOTALS)
     )
 
 
 def plant_window_totals(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """:func:`window_totals` per plant, over the readings of registered devices."""
-    return window_totals(with_plants(readings, plants.select("device_id", "plant_id", "plant_type")), PLANT_GROUP)
+    """:func:`window_totals` per plant. A reading counts once for every register row of its device."""
+    listed = with_plants(readings, listings(plants, "plant_id", "plant_type"))
+    return window_totals(listed, PLANT_GROUP, weight="listings")
 
 
 def added_totals(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -79,7 +88,8 @@ def fleet_figures_beside_plants(readings: DataFrame, plants: DataFrame, rows: in
     first ``rows`` fleet groups with the first ``rows`` plants.
     """
     first_plants = (
-        plants.groupBy("plant_id", "plant_type")
+        gathered_if_small(plants)
+        .groupBy("plant_id", "plant_type")
         .agg(F.expr("count(1) AS listings"))
         .orderBy("plant_id", "plant_type")
         .limit(rows)

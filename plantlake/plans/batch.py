@@ -5,17 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantlake.functions.readings import IS_CORRUPTED, any_bad, corrected_device, is_mistyped
-from plantlake.operators.mutate import (
-    MergeRule,
-    delete_rows,
-    one_row_per_key,
-    replace_by_key,
-    unambiguous_rows,
-    update_rows,
-)
+from plantlake.functions.sql import any_of
+from plantlake.operators.dedupe import one_row_per_key, unambiguous_rows
+from plantlake.operators.mutate import UPSERT_BY_ID, MergeRule, delete_rows, replace_by_key, update_rows
 from plantlake.operators.plants import GOLD_GROUP, gold_counts, gold_rows
 from plantlake.operators.repair import device_slicing, interpolated, interpolations
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA, READINGS
@@ -29,8 +23,10 @@ log = logging.getLogger(__name__)
 
 BRONZE, SILVER, INTERPOLATIONS, GOLD, GOLD_COUNTS = "bronze", "silver", "interpolations", "gold", "gold_counts"
 
-TAKE_READINGS = MergeRule(keys=("id",), update=READINGS)
-_REPLACE_COUNTS = MergeRule(GOLD_GROUP, delete_when="count = 0", null_keys_match=True)
+TAKE_READINGS = MergeRule(keys=("id",), update=READINGS, unique_keys=True)
+
+_NEEDS_CLEANING = any_of([any_bad(), IS_CORRUPTED, is_mistyped()])
+_REPLACE_COUNTS = MergeRule(GOLD_GROUP, delete_when="count = 0", null_keys_match=True, unique_keys=True)
 
 
 @dataclass(frozen=True)
@@ -86,20 +82,21 @@ def cleansed(readings: DataFrame, backfill: DataFrame) -> DataFrame:
 def build_silver(database: Database, bronze: DataFrame, backfill: DataFrame) -> SilverReport:
     """Build silver in five versions: created, backfilled, repaired, rid of corrupted rows, corrected.
 
-    Repairs come before the delete and the correction, so corrupted rows still serve as neighbours.
+    Repairs come before the delete and the correction, so corrupted rows still serve as neighbours. The
+    few rows that need cleaning are stored apart, so the last three steps leave all other files alone.
     """
     silver = database.table(SILVER)
     _, prepared, slicing = concurrently(
         database.spark,
         [
-            partial(silver.overwrite, bronze),
+            partial(silver.overwrite, bronze, set_apart=_NEEDS_CLEANING),
             partial(prepare_backfill, backfill),
             partial(device_slicing, bronze.unionByName(backfill)),
         ],
     )
-    after_backfill = merge(silver, prepared.rows, source_is_stored=True)
+    after_backfill = merge(silver, prepared.rows, UPSERT_BY_ID, source_is_stored=True)
     repairs = database.store(INTERPOLATIONS, interpolations(silver.read(), slicing=slicing))
-    after_repair = merge(silver, repairs.read(), TAKE_READINGS, source_is_stored=True)
+    after_repair = merge(silver, repairs.read(), TAKE_READINGS, source_is_stored=True, matches_lie_in=any_bad())
     delete(silver, IS_CORRUPTED)
     update(silver, {"device_id": corrected_device()}, is_mistyped())
     return SilverReport(after_backfill.number, after_repair.number, prepared.skipped_ids)
@@ -141,14 +138,11 @@ def update_gold_counts(database: Database, readings: DataFrame, changes: DataFra
     replaced = readings.join(changes.select("id"), "id", "left_semi")
     signed = changes.selectExpr("*", "1L AS sign").unionByName(replaced.selectExpr("*", "-1L AS sign"))
     shifts = gold_counts(tidied(signed), plants, weight="sign").where("count != 0")
-    before = F.coalesce("target.count", F.lit(0))
     moved = materialize(
-        shifts.alias("source")
-        .join(counts.read().alias("target"), _REPLACE_COUNTS.match(), "left")
-        .select(
+        _REPLACE_COUNTS.join(counts.read(), shifts, "right").selectExpr(
             *(f"source.{name}" for name in GOLD_GROUP),
-            before.alias("count_before"),
-            (before + F.col("source.count")).alias("count_after"),
+            "nvl(target.count, 0) AS count_before",
+            "nvl(target.count, 0) + source.count AS count_after",
         )
     )
     merge(counts, moved.selectExpr(*GOLD_GROUP, "count_after AS count"), _REPLACE_COUNTS, source_is_stored=True)

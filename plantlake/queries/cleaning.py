@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.functions.readings import IS_CORRUPTED, corrected_device, is_mistyped
-from plantlake.operators.mutate import UPSERT_BY_ID, MergeRule, repeated_source_keys
+from plantlake.operators.dedupe import repeated_source_keys
+from plantlake.operators.mutate import UPSERT_BY_ID, MergeRule
 from plantlake.operators.profile import daily_counts
 from plantlake.operators.quality import quality_counts, quality_readings
 from plantlake.operators.repair import interpolation_risks, interpolations, nearest_good_repairs

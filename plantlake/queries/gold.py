@@ -17,12 +17,14 @@ from plantlake.plans.batch import (
 from plantlake.queries.cleaning import BACKFILL_MERGE_SQL, SILVER_CLEANSE_SQL, SILVER_VERSIONS_SQL
 from plantlake.queries.streams import STREAM_PLANT_DASHBOARD_SQL
 from plantlake.queries.tables import CONSTRAINED_INSERT_SQL
+from plantlake.schemas import READINGS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import input_path, load
 from plantlake.sources.literal import literal_rows
 from plantlake.tables.database import Database
 
-GOLD_VIEW = "gold_readings"
+STATUS_VIEW, RAW_VIEW = "gold_statuses", "raw_gold_readings"
+PREVIEW_ROWS = 100
 
 
 def _gold_sql(readings: str) -> str:
@@ -53,19 +55,14 @@ BATCH_BRONZE_TO_GOLD_SQL = _gold_sql(SILVER_CLEANSE_SQL)
 
 
 def gold_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned readings' counts by plant, device type and status, and offer the rows as a view."""
+    """Store the cleaned readings' counts by plant, device type and status, and offer the counted rows as a view.
+
+    Repairs change no row's group, so the counts do without them and the view leaves the values out.
+    """
     history, backfill = load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings")
-    plants, database = load(spark, data_dir, "dim_plant"), Database.in_scratch_space(spark)
-    # Repairs change no row's group, so the counts do without them.
-    counts = gold_counts(tidied(backfilled(history, backfill)), plants)
-    concurrently(
-        spark,
-        [
-            lambda: database.store(GOLD_COUNTS, counts),
-            lambda: gold_rows(cleansed(history, backfill), plants).createOrReplaceTempView(GOLD_VIEW),
-        ],
-    )
-    return database.read(GOLD_COUNTS)
+    readings, plants = tidied(backfilled(history, backfill)), load(spark, data_dir, "dim_plant")
+    gold_rows(readings, plants).drop(*READINGS).createOrReplaceTempView(STATUS_VIEW)
+    return Database.in_scratch_space(spark).store(GOLD_COUNTS, gold_counts(readings, plants)).read()
 
 
 GOLD_STATUS_COUNTS_SQL = _gold_counts_sql(BACKFILL_MERGE_SQL)
@@ -74,8 +71,8 @@ GOLD_STATUS_COUNTS_SQL = _gold_counts_sql(BACKFILL_MERGE_SQL)
 def gold_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the raw readings with their plants as a SQL view, and show a hundred of its rows."""
     joined = gold_rows(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant"))
-    joined.createOrReplaceTempView(f"raw_{GOLD_VIEW}")
-    return spark.sql(f"SELECT * FROM raw_{GOLD_VIEW} LIMIT 100")
+    joined.createOrReplaceTempView(RAW_VIEW)
+    return spark.sql(f"SELECT * FROM {RAW_VIEW} LIMIT {PREVIEW_ROWS}")
 
 
 def gold_by_assignment_period(spark: SparkSession, data_dir: str) -> DataFrame:

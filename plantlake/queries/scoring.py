@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantlake.functions.readings import all_good
 from plantlake.ml.linear import LinearModel
 from plantlake.ml.metrics import class_report, confusion_counts, disagreements
 from plantlake.ml.model import predict_with
 from plantlake.ml.registry import ModelRegistry, production_version
-from plantlake.operators.mutate import last_per_key
+from plantlake.operators.plants import devices_per_plant
 from plantlake.plans.analytics import LABELED
 from plantlake.plans.deployment import MODEL_FUNCTION
-from plantlake.plans.monitoring import assess, check_and_retrain, performance_log
+from plantlake.plans.monitoring import assess, check_and_retrain, current_device_states, performance_log
 from plantlake.queries.streams import replay_feed
 from plantlake.schemas import FEED_SCHEMA, READINGS, STATUS
 from plantlake.session import concurrently
@@ -202,12 +201,8 @@ STREAM_MODEL_QUALITY_SQL = f"""
 def predicted_status_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, how many devices the model places in each state, judged by their latest good reading."""
     _, model = _production_model(spark, data_dir)
-    feed = load(spark, data_dir, "current_readings").drop(STATUS)
-    usable = feed.where(f"device_id IS NOT NULL AND reading_time IS NOT NULL AND {all_good()}")
-    devices = model.predict(last_per_key(usable, ["device_id"], ["reading_time", "id", "batch_no"]))
-    listings = load(spark, data_dir, "dim_plant").select("device_id", "plant_id").distinct()
-    located = devices.join(listings, "device_id", "left")
-    return located.groupBy("plant_id", "prediction").agg(F.expr("count(1) AS devices"))
+    devices = current_device_states(model, load(spark, data_dir, "current_readings"))
+    return devices_per_plant(devices, load(spark, data_dir, "dim_plant"), by="prediction")
 
 
 _LATEST_GOOD_READINGS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.operators.joins import estimated_bytes
+from plantlake.operators.tuning import estimated_bytes
 from plantlake.operators.windows import figures, fleet_figures_beside_plants, newest, window_totals
 from plantlake.plans.analytics import DASHBOARD
 from plantlake.queries.cleaning import stored_history

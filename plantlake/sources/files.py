@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,21 +18,22 @@ class Files:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system for a path, and its own form of that path."""
         located = self._path_class(path)
         return located.getFileSystem(self._settings), located
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.makeQualified(located).toString()
 
     def exists(self, path: str) -> bool:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def make_folder(self, path: str) -> None:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         if not system.mkdirs(located):
             raise OSError(f"cannot create the folder {path}")
 
@@ -39,7 +41,7 @@ class Files:
         """Create a new, uniquely named folder under ``parent`` that goes away when the application ends."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(path)
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         system.deleteOnExit(located)
         return self.qualified(path)
 
@@ -48,20 +50,30 @@ class Files:
 
         Names that start with a dot or an underscore are left out, as Spark's readers leave them out.
         """
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         entries = {entry.getPath().toString(): entry.getLen() for entry in system.listStatus(located)}
         return {entry: entries[entry] for entry in sorted(entries) if not base_name(entry).startswith((".", "_"))}
 
+    def parquet_sizes(self, path: str) -> dict[str, int]:
+        """The Parquet files at any depth under a path, with their sizes in bytes."""
+        found = {}
+        for entry, size in self.sizes(path).items():
+            if entry.endswith(".parquet"):
+                found[entry] = size
+            elif entry != path:
+                found.update(self.parquet_sizes(entry))
+        return found
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that isn't taken yet."""
-        system, located = self._locate(target)
+        system, located = self.locate(target)
         if system.exists(located):
             raise FileExistsError(target)
         if not system.rename(self._path_class(source), located):
             raise OSError(f"cannot rename {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -71,7 +83,7 @@ class Files:
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. An existing file is an error."""
         draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
-        system, located = self._locate(draft)
+        system, located = self.locate(draft)
         stream = system.create(located, False)
         try:
             stream.write(text.encode())
@@ -81,7 +93,7 @@ class Files:
 
 
 class OwnFolders:
-    """Hands out new folders and remembers them. Only files inside them can be removed through it."""
+    """Hands out new folders and remembers them. Nothing outside them can be removed through it."""
 
     def __init__(self, files: Files, parent: str):
         self._files = files
@@ -94,10 +106,18 @@ class OwnFolders:
         return folder
 
     def remove_files_except(self, needed: set[str]) -> list[str]:
-        """Remove the files in the folders handed out so far, other than the ``needed`` ones."""
-        written = [file for folder in self._made if self._files.exists(folder) for file in self._files.sizes(folder)]
-        unneeded = [file for file in written if file not in needed]
-        for file in unneeded:
-            system, located = self._files._locate(file)
-            system.delete(located, False)
+        """Remove the Parquet files in the folders handed out so far, other than the ``needed`` ones."""
+        folders = filter(self._files.exists, self._made)
+        unneeded = [file for folder in folders for file in self._files.parquet_sizes(folder) if file not in needed]
+        self._remove(unneeded)
         return unneeded
+
+    def remove_all(self) -> None:
+        """Remove the folders handed out so far, with everything in them."""
+        self._remove(self._made)
+        self._made = []
+
+    def _remove(self, paths: list[str]) -> None:
+        for path in paths:
+            system, located = self._files.locate(path)
+            system.delete(located, True)

@@ -24,21 +24,18 @@ def write_parquet(
     folder: str,
     measures: Mapping[str, str] | None = None,
     columns: Sequence[str] | None = None,
-    rows_per_file: int | None = None,
-    mode: str = "errorifexists",
+    **options: Any,
 ) -> dict[str, Any]:
     """Write rows to a folder and return their ``row_count`` and the SQL aggregates in ``measures``.
 
     The figures are taken by the writing tasks, so they cost no second pass and a retried task counts
-    once. They may draw on columns that aren't among the ``columns`` written.
+    once. They may draw on columns that aren't among the ``columns`` written. The ``options`` are
+    those of ``DataFrameWriter.save``.
     """
     observation = Observation()
     aggregates = {"row_count": "count(1)", **(measures or {})}
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    writer = (observed.select(*columns) if columns else observed).write.mode(mode)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(folder)
+    (observed.select(*columns) if columns else observed).write.save(folder, "parquet", **options)
     return observation.get
 
 

@@ -6,11 +6,13 @@ Intermediate results are written there, not kept on executors, so losing one cos
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.session import runs_locally
-from plantlake.sources.files import Files
+from plantlake.sources.files import Files, OwnFolders
 from plantlake.sources.parquet import read_parquet, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,21 +30,40 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder under ``spark.checkpoint.dir``. It lasts until the application ends.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = f"{spark.sparkContext.applicationId} {shared}"
     with _lock:
         if key not in _application_folders:
             _application_folders[key] = Files(spark).make_transient_folder(shared, "plantlake")
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        return _application_folders[key]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder under ``spark.checkpoint.dir``. It lasts until the application ends.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder that lasts only for a ``with`` block, so that an endless stream leaves nothing behind."""
+    folders = OwnFolders(Files(spark), _application_folder(spark))
+    try:
+        yield folders.new()
+    finally:
+        folders.remove_all()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into scratch space, for a result that several later jobs read."""
+    return materialize_counted(rows)[0]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the number of rows."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    write_parquet(rows, folder)
-    return read_parquet(rows.sparkSession, [folder], rows.schema)
+    row_count = write_parquet(rows, folder)["row_count"]
+    return read_parquet(rows.sparkSession, [folder], rows.schema), row_count

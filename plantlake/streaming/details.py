@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.operators.mutate import MergeRule, first_per_key, last_per_key
+from plantlake.operators.dedupe import first_per_key, last_per_key
+from plantlake.operators.mutate import UPSERT_BY_ID
 from plantlake.operators.plants import with_plants
 from plantlake.operators.quality import READING_RULES, Rules, quality_counts, quality_readings
 from plantlake.session import concurrently
 from plantlake.streaming.runner import StreamOptions, for_each_batch
-from plantlake.tables.changes import merge
+from plantlake.tables.changes import insert_new, merge
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.versioned import VersionedTable
 
-_INSERT_NEW_IDS = MergeRule(keys=("id",), update=())
-
 
 def log_quality(log: VersionedTable, readings: DataFrame, batch: StreamBatch, rules: Rules = READING_RULES) -> None:
     """Append one micro-batch's :func:`quality_counts` to a log."""
@@ -51,7 +50,7 @@ def append_first_deliveries(feed: DataFrame, table: VersionedTable, options: Str
     """
 
     def append(rows: DataFrame, batch: StreamBatch) -> None:
-        merge(table, first_per_key(rows, ["id"], ["batch_no"]), _INSERT_NEW_IDS, batch=batch)
+        insert_new(table, first_per_key(rows, ["id"], ["batch_no"]), batch=batch)
 
     table.ensure(feed.schema)
     return for_each_batch(feed, append, options)
@@ -64,5 +63,9 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 
 def upsert_readings(feed: DataFrame, table: VersionedTable, options: StreamOptions) -> StreamingQuery:
     """Merge the feed into a table of readings, so that the latest delivery of each id wins."""
+
+    def upsert(rows: DataFrame, batch: StreamBatch) -> None:
+        merge(table, latest_deliveries(rows), UPSERT_BY_ID, batch=batch)
+
     table.ensure(feed.drop("batch_no").schema)
-    return for_each_batch(feed, lambda rows, batch: merge(table, latest_deliveries(rows), batch=batch), options)
+    return for_each_batch(feed, upsert, options)

@@ -42,6 +42,7 @@ _ADD_PLANT_TOTALS = MergeRule(
         "average": "try_divide(target.voltage_sum + source.voltage_sum, target.voltages + source.voltages)",
     },
     null_keys_match=True,
+    unique_keys=True,
 )
 
 

@@ -34,5 +34,5 @@ def replacing(table: VersionedTable) -> BatchHandler:
 
 def upserting(table: VersionedTable, keys: Sequence[str]) -> BatchHandler:
     """For update mode: the groups that a batch changed replace their rows in the table."""
-    rule = MergeRule(keys, null_keys_match=True)
+    rule = MergeRule(keys, null_keys_match=True, unique_keys=True)
     return _after_state_update(table, lambda rows, batch: merge(table, rows, rule, batch=batch))

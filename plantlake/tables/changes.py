@@ -4,34 +4,41 @@ A first job reads only the columns that decide which rows are affected, and coun
 second job rewrites those files. All other files are carried over unread.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
-from plantlake.functions.sql import quoted, text_literal
+from plantlake.functions.sql import all_of, quoted, text_literal
 from plantlake.operators.mutate import (
-    UPSERT_BY_ID,
+    IN_SOURCE,
+    IN_TARGET,
+    MERGE_BY_ID,
     MergeRule,
     delete_rows,
-    merge_rows,
+    replace_by_key,
     row_changes,
+    traced_merge,
     unmatched_rows,
     update_rows,
 )
 from plantlake.sources.parquet import read_parquet, write_parquet
-from plantlake.sources.scratch import scratch_folder
+from plantlake.sources.scratch import temporary_folder
 from plantlake.tables.history import StreamBatch, Version
 from plantlake.tables.versioned import FILE_ID, ChangeRefused, VersionedTable
 
+# Up to this size, going through a whole table costs less than finding out which of its files matter.
+SMALL_TABLE_ROWS = 250_000
+
 
 class AmbiguousMerge(ChangeRefused):
     """Several source rows match one target row, so the outcome would depend on their order."""
 
 
-def _affected_rows(table: VersionedTable, base: Version, condition: str) -> dict[str, int]:
+def _affected_rows(table: VersionedTable, base: Version, condition: str) -> dict[int, int]:
     return dict(table.read(base.number).where(condition).groupBy(F.expr(FILE_ID)).count().collect())
 
 
@@ -62,73 +69,128 @@ def update(table: VersionedTable, assignments: Mapping[str, str], condition: str
 def merge(
     table: VersionedTable,
     source: DataFrame,
-    rule: MergeRule = UPSERT_BY_ID,
+    rule: MergeRule = MERGE_BY_ID,
     source_is_stored: bool = False,
+    matches_lie_in: str = "true",
     batch: StreamBatch | None = None,
 ) -> Version:
     """Apply source rows to the table as ``rule`` says.
 
-    Raises :class:`AmbiguousMerge`, before anything is written to the table, if several source rows
-    would change the same target row. The source is read more than once, so it is first computed into
-    scratch space unless it is a plain read of stored rows already.
+    Raises :class:`AmbiguousMerge`, and leaves the table as it was, if several source rows would change
+    the same target row.
+
+    Args:
+        source_is_stored: Whether the source is a plain read of stored rows. Any other source is computed
+            into scratch space before it is read more than once.
+        matches_lie_in: A condition that every matched target row is known to meet. Files without such
+            rows aren't searched.
     """
     if done := table.versions.made_by(batch):
         return done
     base = table.latest()
-    source, may_match = (source, "true") if source_is_stored else _staged(source, rule.keys[0])
-    candidates = table.read(base.number).where(may_match)
-    if not rule.changes_matches(base.schema.names):
-        new = table.write_files(unmatched_rows(candidates, source, rule).to(base.schema), base)
-        return table.commit(base, "MERGE", [*base.paths, *new.paths], batch, rows_inserted=new.row_count)
+    if rule.unique_keys and base.row_count <= SMALL_TABLE_ROWS:
+        return _merge_whole(table, base, source, rule, batch)
+    if source_is_stored:
+        return _merge_files(table, base, source, rule, matches_lie_in, batch)
+    with _staged(source, rule.keys[0]) as (staged, key_range):
+        return _merge_files(table, base, staged, rule, all_of([matches_lie_in, key_range]), batch)
+
 
-    matches = _matches_per_file(candidates, source, rule) if base.row_count else []
+def insert_new(
+    table: VersionedTable, source: DataFrame, keys: Sequence[str] = ("id",), batch: StreamBatch | None = None
+) -> Version:
+    """Append the source rows whose keys the table doesn't have yet. No file is rewritten."""
+    if done := table.versions.made_by(batch):
+        return done
+    base, rule = table.latest(), MergeRule(keys)
+    present = table.read(base.number)
+    if base.row_count <= SMALL_TABLE_ROWS:
+        new = table.write_files(rule.join(source, present, "left_anti").to(base.schema), base)
+    else:
+        with _staged(source, keys[0]) as (staged, key_range):
+            new = table.write_files(unmatched_rows(present.where(key_range), staged, rule).to(base.schema), base)
+    return table.commit(base, "MERGE", [*base.paths, *new.paths], batch, rows_inserted=new.row_count)
+
+
+def _merge_whole(
+    table: VersionedTable, base: Version, source: DataFrame, rule: MergeRule, batch: StreamBatch | None
+) -> Version:
+    """Rewrite the whole table in one job, which also counts what happened."""
+    merged = traced_merge(table.read(base.number), source, rule, read_once=True)
+    measures = {"kept": f"count_if({IN_TARGET})", "updated": f"count_if({IN_TARGET} AND {IN_SOURCE})"}
+    new = table.write_files(merged, base, measures, base.schema.names)
+    kept = new.measures["kept"]
+    if kept > base.row_count:
+        raise AmbiguousMerge(f"rows of {table.location} match more than one source row")
+    return table.commit(
+        base,
+        "MERGE",
+        new.paths,
+        batch,
+        rows_inserted=new.row_count - kept,
+        rows_updated=new.measures["updated"],
+        rows_deleted=base.row_count - kept,
+    )
+
+
+def _merge_files(
+    table: VersionedTable, base: Version, source: DataFrame, rule: MergeRule, searched: str, batch: StreamBatch | None
+) -> Version:
+    """Find the files that hold a match among the ``searched`` rows, and rewrite only those."""
+    matches = _matches_per_file(table.read(base.number).where(searched), source, rule) if base.row_count else []
     if ambiguous := sum(file.ambiguous for file in matches):
         raise AmbiguousMerge(f"{ambiguous} rows of {table.location} match more than one source row")
     rows, paths = table.take_files(base, {file.id for file in matches})
-    merged = merge_rows(rows, source, rule, inserted_flag="_inserted")
-    new = table.write_files(merged, base, {"inserted": "count_if(_inserted)"}, base.schema.names)
+    if rule.unique_keys and rule.update is None:
+        untouched, incoming = rows.withColumn(IN_SOURCE, F.lit(False)), source.withColumn(IN_SOURCE, F.lit(True))
+        merged = replace_by_key(untouched, incoming, rule)
+    else:
+        merged = traced_merge(rows, source, rule)
+    new = table.write_files(merged, base, {"applied": f"count_if({IN_SOURCE})"}, base.schema.names)
     deleted = sum(file.deleted for file in matches)
+    updated = sum(file.matched for file in matches) - deleted
     return table.commit(
         base,
         "MERGE",
         paths + new.paths,
         batch,
-        rows_inserted=new.measures["inserted"],
-        rows_updated=sum(file.matched for file in matches) - deleted,
+        rows_inserted=new.measures["applied"] - updated,
+        rows_updated=updated,
         rows_deleted=deleted,
     )
 
 
-def _staged(source: DataFrame, key: str) -> tuple[DataFrame, str]:
-    """The source in scratch space, and a condition on the range of its key that Parquet statistics can answer."""
-    spark, column, kind = source.sparkSession, quoted(key), source.schema[key].dataType
-    folder = scratch_folder(spark, "merge-source")
-    ends = write_parquet(source, folder, {"low": f"string(min({column}))", "high": f"string(max({column}))"})
-    staged = read_parquet(spark, [folder], source.schema)
-    if ends["low"] is None or not isinstance(kind, (IntegralType, StringType, DateType, TimestampNTZType)):
-        return staged, "true"
-    low, high = (f"CAST({text_literal(ends[end])} AS {kind.simpleString()})" for end in ("low", "high"))
-    return staged, f"{column} >= {low} AND {column} <= {high} OR {column} IS NULL"
-
-
-def _matches_per_file(target: DataFrame, source: DataFrame, rule: MergeRule) -> list:
+def _matches_per_file(target: DataFrame, source: DataFrame, rule: MergeRule) -> list[Row]:
+    """One row per data file with a match. The join is outer so that the target is never the side broadcast."""
     source_keys = source.groupBy(*rule.keys).agg(
         F.expr("count(1) AS _copies"), F.expr(f"bool_or({rule.delete_when}) AS _deletes")
     )
     return (
-        target.select(*rule.keys, F.expr(f"{FILE_ID} AS _file"))
-        .alias("target")
-        .join(source_keys.alias("source"), rule.match())
+        rule.join(target.select(*rule.keys, F.expr(f"{FILE_ID} AS _file")), source_keys, "left")
         .groupBy(F.expr("_file AS id"))
         .agg(
-            F.expr("count(1) AS matched"),
+            F.expr("count(_copies) AS matched"),
             F.expr("count_if(_deletes) AS deleted"),
             F.expr("count_if(_copies > 1) AS ambiguous"),
         )
+        .where("matched > 0")
         .collect()
     )
 
 
+@contextmanager
+def _staged(source: DataFrame, key: str) -> Iterator[tuple[DataFrame, str]]:
+    """The source in scratch space, and a condition on the range of its key that Parquet statistics can answer."""
+    spark, column, kind = source.sparkSession, quoted(key), source.schema[key].dataType
+    with temporary_folder(spark) as folder:
+        ends = write_parquet(source, folder, {"low": f"string(min({column}))", "high": f"string(max({column}))"})
+        key_range = "true"
+        if ends["low"] is not None and isinstance(kind, (IntegralType, StringType, DateType, TimestampNTZType)):
+            low, high = (f"CAST({text_literal(ends[end])} AS {kind.simpleString()})" for end in ("low", "high"))
+            key_range = f"{column} >= {low} AND {column} <= {high} OR {column} IS NULL"
+        yield read_parquet(spark, [folder], source.schema), key_range
+
+
 def change_log(table: VersionedTable, key: str = "id", since: int = 0) -> DataFrame:
     """The :func:`row_changes` of each ``table_version`` after ``since``. Files that two versions share aren't read."""
     versions = [table.resolve(number) for number in range(since, table.latest().number + 1)]

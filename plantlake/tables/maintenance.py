@@ -13,6 +13,9 @@ from plantlake.tables.versioned import ChangeRefused, VersionedTable, file_id
 TARGET_FILE_BYTES = 128 * 2**20
 SAFE_RETENTION = timedelta(days=7)
 
+# A task whose rows slightly exceed the target size writes one file, not a full one and a scrap.
+_FILE_SIZE_LEEWAY = 1.5
+
 
 class RowsLost(RuntimeError):
     """A copy or a rewrite holds another number of rows than the original. It was not published."""
@@ -44,7 +47,8 @@ class VacuumReport:
 def _take_over(table: VersionedTable, operation: str, state: Version, paths: Sequence[str]) -> Version:
     base = table.base()
     counts = {"rows_inserted": state.row_count, "rows_deleted": base.row_count}
-    return table.commit(base, operation, paths, schema=state.schema, constraints=state.constraints, **counts)
+    definition = {"schema": state.schema, "constraints": state.constraints, "set_apart": state.set_apart}
+    return table.commit(base, operation, paths, **definition, **counts)
 
 
 def _require_count(found: int, expected: int) -> None:
@@ -81,18 +85,24 @@ def _report(before: dict[str, int], after: dict[str, int]) -> LayoutReport:
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> LayoutReport:
-    """Rewrite the files that are far from the target size into files close to it, as one new version."""
+    """Rewrite the files below half or above twice the target size into files close to it, as one new version.
+
+    Neighbouring files are joined without a shuffle, which also keeps related rows together. Only if
+    that misses the target are the rows dealt out anew: tiny files are mostly footers, and say little
+    about how much room their rows take.
+    """
     base = table.latest()
     before = table.file_sizes(base.number)
-    misfits = {file_id(file): size for file, size in before.items() if not 0.5 <= size / target_bytes <= 1.5}
-    rows, paths = table.take_files(base, misfits)
+    misfits = {file: size for file, size in before.items() if not target_bytes / 2 <= size <= 2 * target_bytes}
     wanted = math.ceil(sum(misfits.values()) / target_bytes)
     if len(misfits) > 1 or wanted > 1:
-        new = table.write_files(rows.repartition(wanted), base)
-        written = [size for path in new.paths for size in table.files.sizes(path).values()]
-        if written and wanted > 1 and not 0.5 <= sum(written) / wanted / target_bytes <= 1.5:
-            # Tiny files are mostly footers, and say little about how much room their rows take.
-            new = table.write_files(rows.repartition(math.ceil(sum(written) / target_bytes)), base)
+        rows, paths = table.take_files(base, set(map(file_id, misfits)))
+        most_rows = math.ceil(_FILE_SIZE_LEEWAY * target_bytes * base.row_count / sum(before.values()))
+        new = table.write_files(rows.coalesce(wanted), base, rows_per_file=most_rows)
+        sizes = [size for path in new.paths for size in table.files.sizes(path).values()]
+        needed = sum(sizes) / target_bytes
+        if max(sizes, default=0) > 2 * target_bytes or len(sizes) > 2 * needed + len(new.paths):
+            new = table.write_files(rows.repartition(math.ceil(needed)), base, rows_per_file=base.row_count)
         table.commit(base, "OPTIMIZE", paths + new.paths)
     return _report(before, table.file_sizes())
 
@@ -102,7 +112,8 @@ def cluster(table: VersionedTable, columns: Sequence[str], target_bytes: int = T
     base = table.latest()
     before = table.file_sizes(base.number)
     wanted = max(1, math.ceil(sum(before.values()) / target_bytes))
-    new = table.write_files(z_ordered(table.read(base.number), columns, wanted, base.row_count), base)
+    clustered = z_ordered(table.read(base.number), columns, wanted, base.row_count)
+    new = table.write_files(clustered, base, rows_per_file=base.row_count)
     _require_count(new.row_count, base.row_count)
     table.commit(base, "OPTIMIZE", new.paths)
     return _report(before, table.file_sizes())
@@ -123,6 +134,5 @@ def vacuum(table: VersionedTable, retention: timedelta = SAFE_RETENTION, check_r
     kept_paths = {path for number in range(oldest, len(versions)) for path in versions.get(number).paths}
     needed = {file for path in kept_paths for file in table.files.sizes(path)}
     removed = table.own_folders.remove_files_except(needed)
-    folders = table.files.sizes(table.data_folder) if table.files.exists(table.data_folder) else ()
-    left = [file for folder in folders for file in table.files.sizes(folder) if file not in needed]
-    return VacuumReport(oldest, removed, left)
+    stored = table.files.parquet_sizes(table.data_folder) if table.files.exists(table.data_folder) else ()
+    return VacuumReport(oldest, removed, [file for file in stored if file not in needed])

@@ -4,18 +4,20 @@ A change has Spark write new rows to a new folder and then publishes a history r
 fails in between leaves the table as it was. A table has one writer at a time.
 """
 
+import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantlake.functions.times import utc_now
-from plantlake.operators.joins import estimated_bytes
 from plantlake.operators.quality import ALL_RULES, Rules, rule_counts
-from plantlake.sources.files import Files, OwnFolders, base_name
+from plantlake.operators.tuning import estimated_bytes
+from plantlake.sources.files import Files, OwnFolders
 from plantlake.sources.parquet import read_parquet, write_parquet
 from plantlake.tables.history import History, StreamBatch, Version, VersionUnavailable
 
@@ -23,9 +25,11 @@ MIN_FILE_ROWS = 40_000
 MAX_FILE_ROWS = 8_000_000
 _TYPICAL_ROW_BYTES = 16
 
-# A data file is known by the last two parts of its path, which are unique and need no escaping.
-FILE_ID = "substring_index(_metadata.file_path, '/', -2)"
+# A data file is known by a checksum of the end of its path, which is cheap to carry through a join.
+# If two files share one, a change merely rewrites both.
+FILE_ID = "crc32(binary(substring_index(_metadata.file_path, '/', -2)))"
 
+_SET_APART = "is_set_apart"
 _HISTORY_SCHEMA = """
     number bigint, committed_at timestamp_ntz, operation string,
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint
@@ -84,9 +88,9 @@ def _require_rules(rows: DataFrame, constraints: Rules) -> None:
             raise ConstraintViolation(together.passed_rows + together.failed_rows, failures)
 
 
-def file_id(path: str) -> str:
+def file_id(path: str) -> int:
     """What ``FILE_ID`` gives for the rows of a data file."""
-    return "/".join(path.split("/")[-2:])
+    return zlib.crc32("/".join(path.split("/")[-2:]).encode())
 
 
 class VersionedTable:
@@ -135,7 +139,7 @@ class VersionedTable:
     def create(self, schema: StructType, constraints: Rules | None = None) -> Version:
         """Make the table empty, with these columns and check constraints."""
         base = self.base()
-        changes = {"schema": schema.toNullable(), "constraints": dict(constraints or {})}
+        changes = {"schema": schema.toNullable(), "constraints": dict(constraints or {}), "set_apart": None}
         return self.commit(base, "CREATE", [], rows_deleted=base.row_count, **changes)
 
     def ensure(self, schema: StructType) -> Version:
@@ -146,20 +150,22 @@ class VersionedTable:
         self,
         rows: DataFrame,
         unique_keys: Sequence[str] = (),
+        set_apart: str | None = None,
         rows_per_file: int | None = None,
         batch: StreamBatch | None = None,
     ) -> Version:
         """Create the table from ``rows``, or replace its rows and columns with theirs.
 
-        If two of the rows share their ``unique_keys``, nothing is published.
+        If two of the rows share their ``unique_keys``, nothing is published. Rows that meet the condition
+        ``set_apart`` are from now on kept in files of their own, so that changing them rewrites no others.
         """
         if done := self.versions.made_by(batch):
             return done
-        base = self.base()
+        base = replace(self.base(), set_apart=set_apart)
         new = self.write_files(rows, base, rows_per_file=rows_per_file)
         if unique_keys:
             require_unique(read_parquet(self.spark, new.paths, rows.schema), unique_keys)
-        operation = "CREATE" if base is _BEFORE_CREATION else "OVERWRITE"
+        operation = "CREATE" if base.number == _BEFORE_CREATION.number else "OVERWRITE"
         counts = {"rows_inserted": new.row_count, "rows_deleted": base.row_count}
         return self.commit(base, operation, new.paths, batch, schema=rows.schema.toNullable(), **counts)
 
@@ -209,21 +215,32 @@ class VersionedTable:
         """Check rows against the constraints of ``base``, then write them to a new folder."""
         _require_rules(rows, base.constraints)
         folder = self.own_folders.new()
-        measured = write_parquet(rows, folder, measures, columns, rows_per_file or self._rows_per_file(rows))
-        return NewFiles([folder] if measured["row_count"] else [], measured["row_count"], measured)
+        columns = list(columns or rows.columns)
+        options: dict[str, Any] = {"maxRecordsPerFile": rows_per_file or self._rows_per_file(rows)}
+        if base.set_apart:
+            rows = rows.withColumn(_SET_APART, F.expr(f"({base.set_apart}) IS TRUE"))
+            columns.append(_SET_APART)
+            options["partitionBy"] = _SET_APART
+        measured = write_parquet(rows, folder, measures, columns, **options)
+        paths = list(self.files.sizes(folder)) if base.set_apart else [folder]
+        return NewFiles(paths if measured["row_count"] else [], measured["row_count"], measured)
 
     def _rows_per_file(self, rows: DataFrame) -> int:
         """Changes rewrite whole files, so even a small table is cut into a file for each core."""
         even_share = estimated_bytes(rows) // _TYPICAL_ROW_BYTES // self.spark.sparkContext.defaultParallelism
         return min(max(even_share, MIN_FILE_ROWS), MAX_FILE_ROWS)
 
-    def take_files(self, base: Version, file_ids: Collection[str]) -> tuple[DataFrame, list[str]]:
+    def take_files(self, base: Version, file_ids: Collection[int]) -> tuple[DataFrame, list[str]]:
         """The rows of some data files of a version, and the paths that hold all its other rows."""
-        folders = {name.split("/")[0] for name in file_ids}
         taken, others = [], []
         for path in base.paths:
-            for part in self.files.sizes(path) if base_name(path) in folders else [path]:
-                (taken if file_id(part) in file_ids else others).append(part)
+            files = self.files.sizes(path)
+            wanted = [file for file in files if file_id(file) in file_ids]
+            if 0 < len(wanted) < len(files):
+                taken += wanted
+                others += [file for file in files if file_id(file) not in file_ids]
+            else:
+                (taken if wanted else others).append(path)
         return read_parquet(self.spark, taken, base.schema), others
 
     def commit(
