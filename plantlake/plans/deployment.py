@@ -14,8 +14,10 @@ from plantlake.streaming.landing import LandingTable
 from plantlake.streaming.runner import StreamOptions
 from plantlake.streaming.scoring import append_predictions, read_predictions
 from plantlake.tables.database import Database
+from plantlake.tables.history import Version
 
 MODEL_FUNCTION = "predict_status"
+PREDICTIONS = "predictions"
 
 
 class ScoringMismatch(RuntimeError):
@@ -34,6 +36,16 @@ def promote_worst_then_best(experiment: Experiment, registry: ModelRegistry) ->
     return registry.promote(worst), registry.promote(best)
 
 
+def score_table(database: Database, table: str, output: str = PREDICTIONS) -> Version:
+    """Write a table's rows, with the production model's version and prediction, as the table ``output``."""
+    registry = ModelRegistry(database)
+    version = registry.production_version()
+    if version is None:
+        raise LookupError(f"{database.location} has no production model")
+    rows = database.read(table).selectExpr("*", f"{version}L AS model_version")
+    return database.table(output).overwrite(registry.load(version).predict(rows))
+
+
 def score_through_sql(database: Database, table: str, model: StatusModel) -> DataFrame:
     """Offer the model as the SQL function ``predict_status``, and score a table with it."""
     model.register(MODEL_FUNCTION, database.table(table).latest().schema)
