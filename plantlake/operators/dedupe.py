@@ -53,3 +53,10 @@ def repeated_source_keys(target: DataFrame, source: DataFrame, key: str = "id")
     )
     blocked = target.select(key).join(repeated, key, "left_semi").distinct().withColumn("_blocked", F.lit(True))
     return repeated.join(blocked, key, "left").selectExpr("* EXCEPT (_blocked)", "_blocked IS TRUE AS blocks_merge")
+
+
+def copies_under_other_keys(rows: DataFrame, key: str = "id") -> DataFrame:
+    """The values that several rows share in all columns but the unique ``key``, with their first key and ``copies``."""
+    values = [name for name in rows.columns if name != key]
+    groups = rows.groupBy(*values).agg(F.min(key).alias(f"first_{key}"), F.expr("count(1) AS copies"))
+    return groups.where("copies > 1").select(f"first_{key}", "copies", *values)

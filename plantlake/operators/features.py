@@ -44,9 +44,9 @@ def _placed(readings: DataFrame) -> DataFrame:
     return _with_window_start(readings.where("device_id IS NOT NULL"))
 
 
-def _means(windowed: DataFrame, *further_aggregates: str) -> DataFrame:
+def _means(windowed: DataFrame) -> DataFrame:
     means = [f"avg({reading}) AS {mean}" for reading, mean in zip(READINGS, LAGGED_MEANS)]
-    columns = [f"window_start + INTERVAL {FEATURE_WINDOW} AS window_end", *means, *further_aggregates]
+    columns = [f"window_start + INTERVAL {FEATURE_WINDOW} AS window_end", *means]
     return windowed.groupBy(*_DEVICE_WINDOW).agg(*map(F.expr, columns))
 
 
@@ -76,23 +76,18 @@ def feature_revisions(before: DataFrame, after: DataFrame, changes: DataFrame) -
 
     ``before`` and ``after`` are the readings on either side of the upsert. The result covers the
     changed readings and those in the window that follows one which a reading entered or left.
-    ``obsolete`` marks the ids that have no features now. Devices without a change aren't shuffled.
+    ``obsolete`` marks the ids that have no features now.
     """
     replaced = before.join(changes.select("id"), "id", "left_semi")
     places = changes.select("device_id", "reading_time").union(replaced.select("device_id", "reading_time"))
     touched = _placed(places).select(*_DEVICE_WINDOW).distinct()
-    nearby = _placed(after).join(touched.select("device_id").distinct(), "device_id", "left_semi")
-    windows = _means(
-        nearby.selectExpr(*_DEVICE_WINDOW, *READINGS, "true AS is_reading").unionByName(
-            touched.withColumn("is_reading", F.lit(False)), allowMissingColumns=True
-        ),
-        "bool_or(is_reading) AS filled",
-        "bool_or(NOT is_reading) AS touched",
-    )
+    # Only aggregated windows are joined by device alone, so a busy device's readings never meet in one task.
+    filled = _means(_placed(after)).join(touched.select("device_id"), "device_id", "left_semi")
+    windows = filled.join(touched.withColumn("touched", F.lit(True)), _DEVICE_WINDOW, "full")
     stale = windows.selectExpr(
         *_DEVICE_WINDOW,
-        f"lag(IF(filled, {_WINDOW_FEATURES}, NULL)) IGNORE NULLS {_ALONG_DEVICE} AS lagged",
-        f"touched OR lag(touched, 1, false) {_ALONG_DEVICE} AS stale",
+        f"lag(IF(window_end IS NULL, NULL, {_WINDOW_FEATURES})) IGNORE NULLS {_ALONG_DEVICE} AS lagged",
+        f"touched OR lag(touched) {_ALONG_DEVICE} AS stale",
     ).where("stale")
     revised = _placed(after).join(stale, _DEVICE_WINDOW)
     unplaced = changes.where("device_id IS NULL OR reading_time IS NULL")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.operators.tuning import fits_broadcast
+from plantlake.operators.tuning import fits_broadcast, fits_broadcast_when_measured
 from plantlake.sources.literal import literal_rows
 
 HOT_KEY_SAMPLE_SHARE = 0.01
@@ -30,7 +30,7 @@ def join_dimension(
     if how not in ("inner", "left"):
         raise ValueError(f"a dimension join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) or fits_broadcast_when_measured(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
         sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension)]

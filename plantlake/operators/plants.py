@@ -76,19 +76,15 @@ def with_plant_of_the_day(readings: DataFrame, plants: DataFrame) -> DataFrame:
 
     A period includes both its ends, and an end that isn't a valid ``yyyy-MM-dd`` date is open. Of
     overlapping periods the latest start wins, then the smallest plant id and type. The choice is made
-    once per device and day, so readings are never multiplied by periods.
+    once per device and period and then once per device and day, so the calendar bounds a device's
+    share of the work, however many readings and register rows it has.
     """
-    periods = plants.selectExpr(
+    periods = plants.groupBy(
         "device_id",
-        "plant_id",
-        "plant_type",
-        f"{parsed('start_date', DateType())} AS first_day",
-        f"{parsed('end_date', DateType())} AS last_day",
-    ).distinct()
+        F.expr(f"{parsed('start_date', DateType())} AS first_day"),
+        F.expr(f"{parsed('end_date', DateType())} AS last_day"),
+    ).agg(F.expr("min(struct(plant_id IS NULL, plant_id, plant_type IS NULL, plant_type)) AS plant"))
     dated = readings.selectExpr("*", "date(reading_time) AS _day")
-    preference = (
-        "struct(first_day IS NULL, -unix_date(first_day), plant_id IS NULL, plant_id, plant_type IS NULL, plant_type)"
-    )
     assignments = materialize(
         dated.select("device_id", "_day")
         .dropna()
@@ -96,8 +92,8 @@ def with_plant_of_the_day(readings: DataFrame, plants: DataFrame) -> DataFrame:
         .join(periods, "device_id")
         .where("_day BETWEEN nvl(first_day, _day) AND nvl(last_day, _day)")
         .groupBy("device_id", "_day")
-        .agg(F.expr(f"min({preference}) AS best"))
-        .select("device_id", "_day", "best.plant_id", "best.plant_type")
+        .agg(F.expr("min(struct(first_day IS NULL, -unix_date(first_day), plant)) AS best"))
+        .select("device_id", "_day", "best.plant.plant_id", "best.plant.plant_type")
     )
     assigned = join_dimension(dated, assignments, ["device_id", "_day"], "left")
     return assigned.select(*readings.columns, "plant_id", "plant_type")
@@ -127,3 +123,18 @@ def mapping_issues(readings: DataFrame, plants: DataFrame) -> DataFrame:
         )
         .where("issue IS NOT NULL")
     )
+
+
+def spelling_suggestions(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """The unlisted device ids that are a listed id but for case, surrounding spaces or a stuck last letter.
+
+    Each id has one tidy spelling, which is looked up. So no id is ever compared with many others.
+    """
+    listed = plants.selectExpr("device_id AS listed_id").distinct()
+    tidy_spelling = F.regexp_replace(F.upper(F.trim("device_id")), r"([A-Z])\1++\z", "$1")
+    return (
+        readings.groupBy("device_id")
+        .agg(tidy_spelling.alias("suggested_id"), F.expr("count(1) AS reading_rows"))
+        .join(listed, F.expr("device_id = listed_id"), "left_anti")
+        .join(listed, F.expr("suggested_id = listed_id"), "left_semi")
+    )

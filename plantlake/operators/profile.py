@@ -1,4 +1,4 @@
-"""First looks at a table: volumes, frequencies and shifts in the distribution of readings."""
+"""First looks at a table: volumes, frequencies, gaps and shifts in the distribution of readings."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.readings import good_value
+from plantlake.functions.readings import all_good, any_bad, any_good, good_value
 from plantlake.functions.sql import array_of
 from plantlake.schemas import READINGS
 
 DRIFT_PERCENTILES = (5, 50, 95)
 PERCENTILE_ACCURACY = 1000
+SILENCE_RESOLUTION = "1 hour"
 
 
 def value_counts(rows: DataFrame, column: str, rarest_first: bool = False) -> DataFrame:
@@ -19,6 +20,25 @@ def value_counts(rows: DataFrame, column: str, rarest_first: bool = False) -> Da
     return rows.groupBy(column).count().orderBy("count", ascending=rarest_first)
 
 
+def overview(readings: DataFrame) -> DataFrame:
+    """One row with the number of devices, the span of time, and the rows by how sound their readings are."""
+    kinds = {"total_rows": "true", "all_good_rows": all_good(), "any_good_rows": any_good(), "bad_rows": any_bad()}
+    counts = [f"count_if({condition}) AS {name}" for name, condition in kinds.items()]
+    span = "min(reading_time) AS first_reading_time", "max(reading_time) AS last_reading_time"
+    return readings.selectExpr("count(DISTINCT device_id) AS devices", *span, *counts)
+
+
+def silent_periods(readings: DataFrame, group: Sequence[str], resolution: str = SILENCE_RESOLUTION) -> DataFrame:
+    """The stretches of whole windows of length ``resolution`` without a reading, between a group's first and last.
+
+    The readings are first reduced to the windows they fall into, so the calendar bounds a group's rows.
+    """
+    windows = readings.select(*group, F.window("reading_time", resolution)).distinct()
+    next_start = f"lead(window.start) OVER (PARTITION BY {', '.join(group)} ORDER BY window.start)"
+    gaps = windows.selectExpr(*group, "window.end AS silent_from", f"{next_start} AS silent_until")
+    return gaps.where("silent_from < silent_until")
+
+
 def daily_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per ``reading_date``, with one column for each named table. A day that a table lacks counts 0."""
     days = [

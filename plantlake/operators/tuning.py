@@ -2,16 +2,29 @@
 
 from pyspark.sql import DataFrame
 
+_MIN_VALUE_BYTES = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size, which comes from file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether a DataFrame's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def fits_broadcast_when_measured(rows: DataFrame) -> bool:
+    """:func:`fits_broadcast` by the rows' actual size. The estimate takes a few rows of a large table for all of it."""
+    limit = _broadcast_limit(rows)
+    if limit < 0 or rows.count() * len(rows.columns) * _MIN_VALUE_BYTES > limit:
+        return False
+    return rows.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
 
 
 def gathered_if_small(rows: DataFrame) -> DataFrame:

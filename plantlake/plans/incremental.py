@@ -5,12 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.operators.plants import with_plants
-from plantlake.operators.quality import READING_RULES, Rules
+from plantlake.operators.quality import READING_RULES, Rules, quality_readings
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA
 from plantlake.session import concurrently
 from plantlake.sources.csv import read_csv, read_csv_stream
 from plantlake.sources.parquet import read_parquet
-from plantlake.streaming.details import log_quality, quality_readings
+from plantlake.streaming.details import log_quality
 from plantlake.streaming.runner import StreamOptions, append_to_folder, for_each_batch
 from plantlake.tables.database import Database
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlake.functions.readings import IS_CORRUPTED, corrected_device, is_mistyped
 from plantlake.operators.dedupe import repeated_source_keys
 from plantlake.operators.mutate import UPSERT_BY_ID, MergeRule
-from plantlake.operators.profile import daily_counts
+from plantlake.operators.profile import daily_counts, silent_periods
 from plantlake.operators.quality import quality_counts, quality_readings
-from plantlake.operators.repair import interpolation_risks, interpolations, nearest_good_repairs
+from plantlake.operators.repair import adjacent_readings, interpolation_risks, interpolations, nearest_good_repairs
 from plantlake.plans.batch import INTERPOLATIONS, SILVER, TAKE_READINGS, backfilled, build_silver, prepare_backfill
 from plantlake.session import concurrently
 from plantlake.sources.inputs import load
@@ -119,6 +119,37 @@ BACKFILL_DAILY_COUNTS_SQL = f"""
 """
 
 
+def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which the whole fleet is silent, ``before`` and ``after`` the backfill: what is left to fetch."""
+    history, backfill = load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings")
+    before = history.selectExpr("'before' AS stage", "reading_time")
+    after = backfilled(history, backfill).selectExpr("'after' AS stage", "reading_time")
+    return silent_periods(before.union(after), ["stage"])
+
+
+MISSING_PERIODS_SQL = f"""
+    SELECT stage, hour + INTERVAL 1 HOUR AS silent_from,
+           lead(hour) OVER (PARTITION BY stage ORDER BY hour) AS silent_until
+    FROM (SELECT 'before' AS stage, date_trunc('hour', reading_time) AS hour FROM historical_readings
+          UNION SELECT 'after', date_trunc('hour', reading_time) FROM ({BACKFILL_MERGE_SQL}))
+    QUALIFY silent_from < silent_until
+"""
+
+
+def neighbour_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading beside its device's previous and next values, to inspect what a repair would draw on."""
+    return adjacent_readings(load(spark, data_dir, "historical_readings"))
+
+
+NEIGHBOUR_READINGS_SQL = """
+    SELECT *,
+           lag(reading_1, 1, 0) OVER device AS previous_reading_1, lead(reading_1, 1, 0) OVER device AS next_reading_1,
+           lag(reading_2, 1, 0) OVER device AS previous_reading_2, lead(reading_2, 1, 0) OVER device AS next_reading_2,
+           lag(reading_3, 1, 0) OVER device AS previous_reading_3, lead(reading_3, 1, 0) OVER device AS next_reading_3
+    FROM historical_readings WINDOW device AS (PARTITION BY device_id ORDER BY reading_time NULLS FIRST, id)
+"""
+
+
 def _neighbours_sql(table: str) -> str:
     """Each row of a table with the rows ``p`` before and ``n`` after it on its device."""
     return f"""

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.functions.readings import any_bad
-from plantlake.operators.profile import percentile_drift, value_counts
+from plantlake.operators.dedupe import copies_under_other_keys
+from plantlake.operators.plants import spelling_suggestions
+from plantlake.operators.profile import overview, percentile_drift, value_counts
 from plantlake.operators.sampling import spot_sample
 from plantlake.plans.features import ensure_sample
 from plantlake.schemas import STATUS
@@ -11,6 +13,21 @@ from plantlake.sources.inputs import load
 from plantlake.tables.database import Database
 
 
+def bronze_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much bronze holds, from how many devices, over which time, and how much of it is sound."""
+    return overview(load(spark, data_dir, "historical_readings"))
+
+
+BRONZE_OVERVIEW_SQL = """
+    SELECT count(DISTINCT device_id) AS devices, min(reading_time) AS first_reading_time,
+           max(reading_time) AS last_reading_time, count(*) AS total_rows,
+           count(*) FILTER (999.99 NOT IN (reading_1, reading_2, reading_3)) AS all_good_rows,
+           count(*) FILTER (reading_1 <> 999.99 OR reading_2 <> 999.99 OR reading_3 <> 999.99) AS any_good_rows,
+           count(*) FILTER (999.99 IN (reading_1, reading_2, reading_3)) AS bad_rows
+    FROM historical_readings
+"""
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operational statuses in bronze, commonest first."""
     return value_counts(load(spark, data_dir, "historical_readings"), STATUS)
@@ -29,6 +46,36 @@ def device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 DEVICE_COUNTS_SQL = "SELECT device_id, count(*) AS count FROM historical_readings GROUP BY ALL ORDER BY count"
 
 
+def device_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device ids that look mistyped, each with the registered id that was probably meant."""
+    return spelling_suggestions(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant"))
+
+
+DEVICE_ID_SUGGESTIONS_SQL = """
+    WITH devices AS (
+        SELECT device_id, upper(trim(device_id, ' ')) AS plain, count(*) AS reading_rows
+        FROM historical_readings ANTI JOIN dim_plant USING (device_id) GROUP BY device_id),
+    suggestions AS (
+        SELECT device_id, IF(plain[-1] BETWEEN 'A' AND 'Z', rtrim(plain, plain[-1]) || plain[-1], plain) AS suggested_id,
+               reading_rows
+        FROM devices)
+    SELECT * FROM suggestions SEMI JOIN dim_plant p ON suggested_id = p.device_id
+"""
+
+
+def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements that a device sent again under a new id, which a merge by id can't recognise."""
+    readings = load(spark, data_dir, "historical_readings")
+    return copies_under_other_keys(readings.where("device_id IS NOT NULL AND reading_time IS NOT NULL"))
+
+
+RESENT_READINGS_SQL = """
+    SELECT min(id) AS first_id, count(*) AS copies, reading_time, device_type, device_id, device_operational_status,
+           reading_1, reading_2, reading_3
+    FROM historical_readings WHERE device_id IS NOT NULL AND reading_time IS NOT NULL GROUP BY ALL HAVING copies > 1
+"""
+
+
 def sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in which any sensor reported the bad-value marker."""
     return load(spark, data_dir, "historical_readings").where(any_bad())

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.operators.plants import daily_health, gold_counts, gold_rows, mapping_issues, with_plant_of_the_day
+from plantlake.operators.plants import (
+    daily_health,
+    gold_counts,
+    gold_rows,
+    mapping_issues,
+    with_plant_of_the_day,
+    with_plants,
+)
+from plantlake.operators.quality import quality_readings
 from plantlake.plans.analytics import ANALYTICS_TABLES, AnalyticsInputs, build_analytics_database
 from plantlake.plans.batch import (
     GOLD,
@@ -75,6 +83,18 @@ def gold_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {RAW_VIEW} LIMIT {PREVIEW_ROWS}")
 
 
+def history_quality_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history in the shape of the live gold table: rows that pass the rules, with their plants if they have any."""
+    passing = quality_readings(load(spark, data_dir, "historical_readings"))
+    return with_plants(passing, load(spark, data_dir, "dim_plant"), "left")
+
+
+HISTORY_QUALITY_ENRICH_SQL = """
+    SELECT r.*, p.* EXCLUDE (device_id) FROM historical_readings r LEFT JOIN dim_plant p ON r.device_id = p.device_id
+    WHERE device_operational_status <> 'CORRUPTED' AND 999.99 NOT IN (reading_1, reading_2, reading_3)
+"""
+
+
 def gold_by_assignment_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the one plant its device stood in that day, so that moved devices count once."""
     assigned = with_plant_of_the_day(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant"))

@@ -66,7 +66,7 @@ def _time_sql(field: str) -> str:
     return f"IF(regexp_full_match({field}, '{shape}'), try_cast({field} AS TIMESTAMP), NULL)"
 
 
-SENSOR_FILE_ROWS_SQL = f"""
+_SENSOR_FILE_ROWS_SQL = f"""
     SELECT file_name, {_integer_sql("fields[1]")} AS id, {_time_sql("fields[2]")} AS reading_time,
            nullif(fields[3], '') AS device_type, nullif(fields[4], '') AS device_id,
            nullif(fields[5], '') AS device_operational_status, {_double_sql("fields[6]")} AS reading_1,
@@ -83,7 +83,7 @@ def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(database.publish(BRONZE))
 
 
-BRONZE_CSV_LOAD_SQL = f"SELECT * EXCLUDE (file_name) FROM ({SENSOR_FILE_ROWS_SQL})"
+BRONZE_CSV_LOAD_SQL = f"SELECT * EXCLUDE (file_name) FROM ({_SENSOR_FILE_ROWS_SQL})"
 
 
 def plant_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,9 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliver_sensor_files(spark, data_dir, IncrementalJob.ingest).bronze()
 
 
+INCREMENTAL_FILE_INGEST_SQL = _SENSOR_FILE_ROWS_SQL
+
+
 def incremental_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry arriving sensor exports through bronze and the quality rules to gold, a delivery at a time."""
     plant_files = _csv_files(spark, data_dir, "plant_csv_lines", PLANT_SCHEMA)

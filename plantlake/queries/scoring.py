@@ -1,12 +1,15 @@
 """Using the registry's production model: scoring in batch, SQL and streams, and judging how it does."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlake.ml.examples import collect_few
 from plantlake.ml.linear import LinearModel
-from plantlake.ml.metrics import class_report, confusion_counts, disagreements
+from plantlake.ml.metrics import class_report, confusion_counts, confusion_per_model, disagreements, weighted_f1
 from plantlake.ml.model import predict_with
-from plantlake.ml.registry import ModelRegistry, production_version
+from plantlake.ml.registry import ARCHIVED, ModelRegistry, production_version
 from plantlake.operators.plants import devices_per_plant
 from plantlake.plans.analytics import LABELED
 from plantlake.plans.deployment import MODEL_FUNCTION
@@ -15,10 +18,13 @@ from plantlake.queries.streams import replay_feed
 from plantlake.schemas import FEED_SCHEMA, READINGS, STATUS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import load
+from plantlake.sources.literal import literal_rows
 from plantlake.sources.scratch import scratch_folder
 from plantlake.streaming.scoring import append_predictions, keep_model_quality, read_predictions
 from plantlake.tables.database import Database
 
+MAX_ACTIVE_VERSIONS = 64
+
 _LABEL = f"{STATUS} AS label"
 
 
@@ -143,6 +149,19 @@ MODEL_DISAGREEMENTS_SQL = f"""
 """
 
 
+def challenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted F1 of every version that isn't archived on the current readings, to see which should serve."""
+    active = load(spark, data_dir, "model_versions").where(F.col("model_stage") != ARCHIVED).select("model_version")
+    versions = [version for (version,) in collect_few(active, MAX_ACTIVE_VERSIONS, "active model versions")]
+    if not versions:
+        return literal_rows(spark, [], "model_version bigint, rows_scored bigint, correct_rows bigint, score double")
+    weights = load(spark, data_dir, "model_weights")
+    loaded = concurrently(spark, [partial(LinearModel.from_weights, weights, version) for version in versions])
+    models = dict(zip(map(str, versions), loaded))
+    confusion = confusion_per_model(load(spark, data_dir, "current_readings"), models, "model_version")
+    return weighted_f1(confusion, ["model_version"]).withColumn("model_version", F.expr("bigint(model_version)"))
+
+
 def retrain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the production model's weighted F1 on the current readings calls for retraining."""
     version, model = _production_model(spark, data_dir)
