@@ -16,7 +16,7 @@ from plantlake.ml.experiment import DEFAULT_EXPERIMENT, Experiment
 from plantlake.ml.registry import ModelRegistry
 from plantlake.ml.runs import best_run_id
 from plantlake.plans import training
-from plantlake.plans.analytics import ANALYTICS_TABLES, DASHBOARD, AnalyticsInputs, build_analytics_database
+from plantlake.plans.analytics import ANALYTICS_TABLES, AnalyticsInputs, build_analytics_database
 from plantlake.plans.batch import BRONZE, run_batch_job
 from plantlake.plans.deployment import PREDICTIONS, score_table
 from plantlake.plans.features import TRAINING, refresh_features
@@ -34,6 +34,12 @@ from plantlake.tables.database import Database
 Summary = dict[str, Any]
 Command = Callable[[Database, Namespace], Summary]
 
+LIVE_DASHBOARD = "live_dashboard"
+
+
+def _landing(database: Database) -> LandingTable:
+    return LandingTable(database.spark, database.folder("streams", "landing"), READING_SCHEMA)
+
 
 def batch(database: Database, arguments: Namespace) -> Summary:
     """Build bronze, cleaned silver and gold from historical readings, a backfill and the plant register."""
@@ -54,13 +60,19 @@ def analytics(database: Database, arguments: Namespace) -> Summary:
     return {name: database.table(name).latest().row_count for name in ANALYTICS_TABLES}
 
 
+def deliver(database: Database, arguments: Namespace) -> Summary:
+    """Add readings to the database's landing table, where the dashboard job picks them up."""
+    readings = read_input(database.spark, arguments.readings, READING_SCHEMA, arguments.format)
+    return {"delivered_rows": _landing(database).append(readings)}
+
+
 def dashboard(database: Database, arguments: Namespace) -> Summary:
-    """Keep the newest sliding-window figures per plant from a landing table, resuming where the last run stopped."""
-    feed = LandingTable(database.spark, arguments.landing, READING_SCHEMA).read_stream()
-    plants, table = read_input(database.spark, arguments.plants, PLANT_SCHEMA), database.table(DASHBOARD)
-    options = StreamOptions(database.folder("checkpoints", DASHBOARD), arguments.interval)
-    keep_display(feed, table, options, plants).awaitTermination()
-    return {"table": DASHBOARD, "version": table.latest().number}
+    """Keep the newest sliding-window figures per plant from the landing table, resuming where the last run stopped."""
+    plants = read_input(database.spark, arguments.plants, PLANT_SCHEMA, arguments.format)
+    table = database.table(LIVE_DASHBOARD)
+    options = StreamOptions(database.folder("checkpoints", LIVE_DASHBOARD), arguments.interval)
+    keep_display(_landing(database).read_stream(), table, options, plants).awaitTermination()
+    return {"table": LIVE_DASHBOARD, "version": table.latest().number}
 
 
 def features(database: Database, arguments: Namespace) -> Summary:
@@ -77,8 +89,8 @@ def compare(database: Database, arguments: Namespace) -> Summary:
 def search(database: Database, arguments: Namespace) -> Summary:
     """Try settings of the boosted classifier, record each trial and report the best."""
     experiment = Experiment(database, arguments.experiment)
-    best = training.search_settings(experiment, training.read_examples(database), arguments.trials).best
-    return {"run_id": best.run.run_id, "loss": best.loss, **asdict(best.run.settings)}
+    found = training.search_settings(experiment, training.read_examples(database), arguments.trials)
+    return {"run_id": found.best.run.run_id, "loss": found.best.loss, **asdict(found.best_settings)}
 
 
 def retrain(database: Database, arguments: Namespace) -> Summary:
@@ -114,6 +126,19 @@ def optimize(database: Database, arguments: Namespace) -> Summary:
     return asdict(maintenance.compact(table, arguments.file_bytes))
 
 
+def history(database: Database, arguments: Namespace) -> Summary:
+    """List a table's latest versions with their times, operations and row counts."""
+    versions = database.table(arguments.table).history().orderBy("table_version", ascending=False)
+    return {"versions": [version.asDict() for version in versions.take(arguments.last)]}
+
+
+def clone(database: Database, arguments: Namespace) -> Summary:
+    """Copy a version of a table into another table, with its data or, if shallow, without."""
+    copy = maintenance.shallow_clone if arguments.shallow else maintenance.deep_clone
+    version = copy(database.table(arguments.table), database.table(arguments.target), arguments.as_of)
+    return {"table": arguments.target, "rows": version.row_count}
+
+
 def restore(database: Database, arguments: Namespace) -> Summary:
     """Make an earlier state of a table its latest version again."""
     version = maintenance.restore(database.table(arguments.table), arguments.as_of)
@@ -140,15 +165,19 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("database", help="the folder that holds the tables")
         if command in (compare, search, retrain, promote, monitor):
             options.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="the name of the series of runs")
-        if command in (optimize, restore, expire):
+        if command in (optimize, history, clone, restore, expire):
             options.add_argument("table")
+        if command in (batch, deliver, dashboard):
+            options.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="how the inputs are stored")
         options.set_defaults(command=command)
         return options
 
+    an_input = {"required": True, "help": "a path, or a catalog table with --format table"}
+    a_version = {"type": version_or_moment, "help": "a version number or a UTC time in ISO format"}
+
     options = add(batch)
     for name in ("--historical", "--backfill", "--plants"):
-        options.add_argument(name, required=True, help="a path, or a catalog table with --format table")
-    options.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
+        options.add_argument(name, **an_input)
 
     options = add(incremental)
     options.add_argument("--landing", required=True, help="the folder that sensor CSV files arrive in")
@@ -156,9 +185,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(analytics).add_argument("--inputs", required=True, help="a folder of <table>.parquet inputs")
 
+    add(deliver).add_argument("--readings", **an_input)
+
     options = add(dashboard)
-    options.add_argument("--landing", required=True, help="the landing table that readings arrive in")
-    options.add_argument("--plants", required=True, help="the plant register as Parquet")
+    options.add_argument("--plants", **an_input)
     options.add_argument("--interval", help="such as '10 seconds'; without one, the job stops when caught up")
 
     add(features).add_argument("--table", default=BRONZE, help="the readings")
@@ -179,7 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--cluster-by", nargs="+", metavar="COLUMN")
     options.add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
 
-    add(restore).add_argument("as_of", type=version_or_moment, help="a version number or a UTC time in ISO format")
+    add(history).add_argument("--last", type=int, default=20, help="how many versions to list")
+
+    options = add(clone)
+    options.add_argument("target")
+    options.add_argument("--as-of", **a_version)
+    options.add_argument("--shallow", action="store_true")
+
+    add(restore).add_argument("as_of", **a_version)
 
     options = add(expire)
     options.add_argument("--retain-hours", type=float, default=maintenance.SAFE_RETENTION / timedelta(hours=1))
@@ -192,4 +229,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("plantlake").setLevel(logging.INFO)
-    print(json.dumps(arguments.command(Database(build_session(), arguments.database), arguments)))
+    print(json.dumps(arguments.command(Database(build_session(), arguments.database), arguments), default=str))

@@ -97,10 +97,14 @@ def label_share_encodings(train: DataFrame, categories: Sequence[str], label_row
     )
 
 
+def codes_of(encodings: DataFrame, category: str) -> DataFrame:
+    """Each known ``value`` of one category with its ``codes``."""
+    return encodings.where(f"column_name = {text_literal(category)}").select("value", "codes")
+
+
 def with_codes(rows: DataFrame, encodings: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The rows with a column of codes per category, null for an unknown value, and those columns' names."""
     outputs = [f"_codes_{len(rows.columns) + number}" for number in range(len(categories))]
     for column, output in zip(categories, outputs):
-        own = encodings.where(f"column_name = {text_literal(column)}").selectExpr("value", "codes")
-        rows = join_dimension(rows, own.toDF(column, output), [column], "left")
+        rows = join_dimension(rows, codes_of(encodings, column).toDF(column, output), [column], "left")
     return rows, outputs

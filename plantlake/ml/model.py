@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from plantlake.functions.sql import quoted, text_literal
-from plantlake.ml.encoding import with_codes
+from plantlake.functions.sql import quoted
+from plantlake.ml.encoding import codes_of, with_codes
 from plantlake.ml.examples import category_features
+from plantlake.operators.joins import lookup_sql
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,11 +49,9 @@ class StatusModel(ABC):
     def register(self, name: str, row_schema: StructType) -> None:
         """Make the model a SQL function on whole rows of that schema, to be called as ``name(*)``."""
         spark = self.encodings.sparkSession
-        self.encodings.toDF("_column", "_value", "_codes").createOrReplaceTempView(f"{name}_encodings")
         lookups = {
-            f"_codes_{number}": f"(SELECT first(_codes) FROM {name}_encodings"
-            f" WHERE _column = {text_literal(column)} AND _value = {quoted(column)})"
-            for number, column in enumerate(category_features(self.features))
+            f"_{column}": lookup_sql(codes_of(self.encodings, column), f"{name}_{column}", column, row_schema.names)
+            for column in category_features(self.features)
         }
         row = [f"{quoted(field.name)} {field.dataType.simpleString()}" for field in row_schema]
         coded_row = [*row, *(f"{codes} array<double>" for codes in lookups)]

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.operators.tuning import fits_broadcast, fits_broadcast_when_measured
+from plantlake.functions.sql import quoted
+from plantlake.operators.tuning import fits_broadcast
 from plantlake.sources.literal import literal_rows
 
 HOT_KEY_SAMPLE_SHARE = 0.01
 ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 4096
-STREAM_SALTS = 8
+
+# Where the facts aren't known beforehand, as in a stream, every key gets this many salts.
+UNIFORM_SALTS = 32
 
 
 def join_dimension(
@@ -25,15 +28,15 @@ def join_dimension(
 
     A dimension that passes the size check is broadcast. Beyond it both sides are shuffled: the facts
     of a hot key are spread over several salts, and only that key's dimension rows are repeated for
-    them. A stream's hot keys can't be known beforehand, so there every key gets a few salts.
+    them. In a stream, every key is salted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a dimension join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
-    if fits_broadcast(dimension) or fits_broadcast_when_measured(dimension):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:
-        sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension)]
+        sides = [side.withColumn("_salts", F.lit(UNIFORM_SALTS)) for side in (facts, dimension)]
     else:
         hot_keys = _hot_keys(facts, keys, rows_per_salt)
         if not hot_keys:
@@ -49,6 +52,22 @@ def join_dimension(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_sql(pairs: DataFrame, view: str, key: str, row: Sequence[str]) -> str:
+    """Offer a table of unique keys and their values as ``view``, and return a subquery that looks up ``key`` in it.
+
+    Spark runs the subquery as a join. If the table is too large to broadcast, that join is salted with
+    a hash of the columns in ``row``.
+    """
+    pairs, match = pairs.toDF("_key", "_value"), f"_key = {quoted(key)}"
+    if fits_broadcast(pairs):
+        pairs = F.broadcast(pairs)
+    else:
+        pairs = pairs.selectExpr("*", f"explode(sequence(0, {UNIFORM_SALTS - 1})) AS _salt")
+        match += f" AND _salt = pmod(hash({', '.join(map(quoted, row))}), {UNIFORM_SALTS})"
+    pairs.createOrReplaceTempView(view)
+    return f"(SELECT first(_value) FROM {view} WHERE {match})"
+
+
 def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys in the facts' types, so that equal keys hash alike on both sides."""
     return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

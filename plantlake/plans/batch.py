@@ -58,14 +58,14 @@ class BatchReport:
 
 
 def prepare_backfill(backfill: DataFrame) -> Backfill:
-    """Count exact repeats once and set ambiguous ids aside."""
-    resolved = materialize(one_row_per_key(backfill))
-    return Backfill(resolved.where("NOT ambiguous").drop("ambiguous"), resolved.where("ambiguous").select("id"))
+    """Count exact repeats once. Set ambiguous ids aside, and the null id, which every rerun would insert again."""
+    resolved, skipped = materialize(one_row_per_key(backfill)), "ambiguous OR id IS NULL"
+    return Backfill(delete_rows(resolved, skipped).drop("ambiguous"), resolved.where(skipped).select("id"))
 
 
 def backfilled(readings: DataFrame, backfill: DataFrame) -> DataFrame:
     """The readings after the backfill is merged in, without storing them."""
-    return replace_by_key(readings, unambiguous_rows(backfill))
+    return replace_by_key(readings, unambiguous_rows(backfill.where("id IS NOT NULL")))
 
 
 def tidied(readings: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The incremental job: each run carries the CSV files that are new from a landing folder to gold."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.operators.plants import with_plants
@@ -13,6 +14,7 @@ from plantlake.sources.parquet import read_parquet
 from plantlake.streaming.details import log_quality
 from plantlake.streaming.runner import StreamOptions, append_to_folder, for_each_batch
 from plantlake.tables.database import Database
+from plantlake.tables.history import StreamBatch
 
 PLANTS, GOLD, QUALITY_LOG = "plant_dimension", "incremental_gold", "quality_log"
 
@@ -54,7 +56,7 @@ class IncrementalJob:
         """Ingest new files, reload the plant register from CSV, and bring silver and gold up to date."""
         plants = read_csv(self._spark, plant_files, PLANT_SCHEMA)
         concurrently(self._spark, [self.ingest, lambda: self._database.store(PLANTS, plants)])
-        concurrently(self._spark, [self._refine, lambda: self._start_quality_log().awaitTermination()])
+        concurrently(self._spark, [self._refine, self._catch_up_quality_log])
 
     def _options(self, stream: str) -> StreamOptions:
         return StreamOptions(self._database.folder("checkpoints", f"incremental_{stream}"))
@@ -63,19 +65,23 @@ class IncrementalJob:
         return self._spark.readStream.schema(READING_SCHEMA).parquet(folder)
 
     def _refine(self) -> None:
+        self._catch_up_silver()
+        self._catch_up_gold()
+
+    def _catch_up_silver(self) -> None:
         passing = quality_readings(self._follow(self._bronze_folder), self._rules)
         append_to_folder(passing, self._silver_folder, self._options("silver")).awaitTermination()
 
-        silver, plants, gold = self._follow(self._silver_folder), self._database.read(PLANTS), self._database.table(GOLD)
+    def _catch_up_gold(self) -> None:
+        plants, gold = self._database.read(PLANTS), self._database.table(GOLD)
+
+        def append(rows: DataFrame, batch: StreamBatch) -> None:
+            gold.append(with_plants(rows, plants, "left"), batch=batch)
+
+        silver = self._follow(self._silver_folder)
         gold.ensure(with_plants(silver, plants, "left").schema)
-        for_each_batch(
-            silver, lambda rows, batch: gold.append(with_plants(rows, plants, "left"), batch=batch), self._options("gold")
-        ).awaitTermination()
-
-    def _start_quality_log(self) -> StreamingQuery:
-        quality_log = self._database.table(QUALITY_LOG)
-        return for_each_batch(
-            self._follow(self._bronze_folder),
-            lambda rows, batch: log_quality(quality_log, rows, batch, self._rules),
-            self._options("quality"),
-        )
+        for_each_batch(silver, append, self._options("gold")).awaitTermination()
+
+    def _catch_up_quality_log(self) -> None:
+        append = partial(log_quality, self._database.table(QUALITY_LOG), rules=self._rules)
+        for_each_batch(self._follow(self._bronze_folder), append, self._options("quality")).awaitTermination()

@@ -56,7 +56,8 @@ DEVICE_ID_SUGGESTIONS_SQL = """
         SELECT device_id, upper(trim(device_id, ' ')) AS plain, count(*) AS reading_rows
         FROM historical_readings ANTI JOIN dim_plant USING (device_id) GROUP BY device_id),
     suggestions AS (
-        SELECT device_id, IF(plain[-1] BETWEEN 'A' AND 'Z', rtrim(plain, plain[-1]) || plain[-1], plain) AS suggested_id,
+        SELECT device_id,
+               IF(plain[-1] BETWEEN 'A' AND 'Z', rtrim(plain, plain[-1]) || plain[-1], plain) AS suggested_id,
                reading_rows
         FROM devices)
     SELECT * FROM suggestions SEMI JOIN dim_plant p ON suggested_id = p.device_id

@@ -1,6 +1,5 @@
 """Getting raw data into tables: CSV exports, their checks, exports to Parquet and replays."""
 
-import math
 import uuid
 from collections.abc import Callable
 
@@ -36,11 +35,12 @@ def _deliver_sensor_files(spark: SparkSession, data_dir: str, step: Callable[[In
     files, landing = Files(spark), scratch_folder(spark, "landing")
     files.make_folder(landing)
     job = IncrementalJob(Database.in_scratch_space(spark), landing)
-    exports = restore_csv_files(load(spark, data_dir, "sensor_csv_lines"), scratch_folder(spark, "csv"), READING_SCHEMA)
-    per_delivery = math.ceil(len(exports) / FILE_DELIVERIES)
-    for delivery in range(FILE_DELIVERIES):
-        for export in exports[delivery * per_delivery : (delivery + 1) * per_delivery]:
-            files.rename(export, f"{landing}/{base_name(export)}")
+    lines = load(spark, data_dir, "sensor_csv_lines")
+    deliveries = restore_csv_files(lines, scratch_folder(spark, "csv"), READING_SCHEMA, bundles=FILE_DELIVERIES)
+    for delivery in deliveries:
+        files.rename(delivery, f"{landing}/{base_name(delivery)}")
+        step(job)
+    if not deliveries:
         step(job)
     return job
 
@@ -58,7 +58,8 @@ def _integer_sql(field: str) -> str:
 
 
 def _double_sql(field: str) -> str:
-    return rf"IF(regexp_full_match({field}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast({field} AS DOUBLE), NULL)"
+    shape = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"IF(regexp_full_match({field}, '{shape}'), try_cast({field} AS DOUBLE), NULL)"
 
 
 def _time_sql(field: str) -> str:

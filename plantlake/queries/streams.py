@@ -48,9 +48,10 @@ def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, deliveries:
     feed, folder = load(spark, data_dir, "current_readings"), scratch_folder(spark, "stream")
     useful_partitions = math.ceil((estimated_bytes(feed) + 1) / FEED_BYTES_PER_PARTITION)
     partitions = min(useful_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    options = StreamOptions(f"{folder}/checkpoint", partitions=partitions)
     landing = LandingTable(spark, f"{folder}/landing", FEED_SCHEMA)
-    landing.replay(feed, deliveries, lambda: job(landing.read_stream(), options))
+    for still_to_come in landing.replay(feed, deliveries):
+        options = StreamOptions(f"{folder}/checkpoint", partitions=partitions, publish_at_once=not still_to_come)
+        job(landing.read_stream(), options).awaitTermination()
 
 
 def _windows_sql(readings: str, group: str = "") -> str:

@@ -1,7 +1,6 @@
 """CSV exports: reading them as a batch or a stream, and restoring them from a table of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.functions.parsing import has_text, parsed
@@ -53,18 +52,23 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_csv_files(
-    lines: DataFrame, folder: str, schema: StructType, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, folder: str, schema: StructType, bundles: int = 1, lines_per_piece: int = LINES_PER_PIECE
 ) -> list[str]:
-    """Write a table of ``file_name, line_no, line_text`` out as CSV files and return one folder per export.
+    """Write a table of ``file_name, line_no, line_text`` out as CSV files.
 
-    A long export is cut into pieces that different tasks write. Each piece starts with a header of
-    the declared columns, which takes the place of line 1.
+    The exports are divided among at most ``bundles`` subfolders, which are returned. A long export is
+    cut into pieces that different tasks write. Each piece starts with a header of the declared
+    columns, which takes the place of line 1.
     """
     body = lines.where(f"line_no != 1 AND {has_text('line_text')}").selectExpr(
-        f"{_EXPORT_FOLDER} AS export", f"line_no DIV {lines_per_piece} AS piece", "line_no", "line_text"
+        f"pmod(hash(file_name), {bundles}) AS bundle",
+        f"{_EXPORT_FOLDER} AS export",
+        f"line_no DIV {lines_per_piece} AS piece",
+        "line_no",
+        "line_text",
     )
     header = text_literal(",".join(schema.names) + "\n")
-    starts_piece = "row_number() OVER (PARTITION BY export, piece ORDER BY line_no) = 1"
-    text = F.expr(f"IF({starts_piece}, concat({header}, line_text), line_text) AS text")
-    body.select("export", "piece", text).write.partitionBy("export", "piece").text(folder)
+    starts_piece = "row_number() OVER (PARTITION BY bundle, export, piece ORDER BY line_no) = 1"
+    text = f"IF({starts_piece}, concat({header}, line_text), line_text) AS text"
+    body.selectExpr("bundle", "export", "piece", text).write.partitionBy("bundle", "export", "piece").text(folder)
     return list(Files(lines.sparkSession).sizes(folder))

@@ -27,8 +27,7 @@ from plantlake.operators.windows import (
 )
 from plantlake.schemas import STATUS
 from plantlake.streaming.runner import StreamOptions, append_to_folder, for_each_batch
-from plantlake.streaming.sinks import replacing, upserting
-from plantlake.tables.changes import merge
+from plantlake.streaming.sinks import accumulating, replacing, upserting
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.versioned import VersionedTable
 
@@ -107,11 +106,12 @@ def keep_plant_windows(
     totals are added to those in the table.
     """
 
-    def add(rows: DataFrame, batch: StreamBatch) -> None:
-        merge(table, with_average(plant_window_totals(rows, plants)), _ADD_PLANT_TOTALS, batch=batch)
+    def totals(rows: DataFrame) -> DataFrame:
+        return with_average(plant_window_totals(rows, plants))
 
-    table.ensure(with_average(plant_window_totals(readings, plants)).schema)
-    return for_each_batch(readings, add, options)
+    table.ensure(totals(readings).schema)
+    add = accumulating(table, _ADD_PLANT_TOTALS)
+    return for_each_batch(readings, lambda rows, batch: add(totals(rows), batch), options)
 
 
 def keep_display(
@@ -131,8 +131,10 @@ def keep_display(
         return window_totals(of_rows) if plants is None else plant_window_totals(of_rows, plants)
 
     def refresh(batch_rows: DataFrame, batch: StreamBatch) -> None:
-        candidates = added_totals(newest(totals(batch_rows), rows), table.read().drop("average"))
-        table.overwrite(with_average(newest(candidates, rows)), batch=batch)
+        shown = newest(totals(batch_rows), rows)
+        if not batch.is_first:
+            shown = newest(added_totals(shown, table.read().drop("average")), rows)
+        table.overwrite(with_average(shown), batch=batch)
 
     table.ensure(with_average(totals(readings)).schema)
     return for_each_batch(readings, refresh, options)

@@ -1,13 +1,13 @@
 """Landing areas: folders that deliveries arrive in whole, and that streams watch."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from plantlake.sources.files import Files, base_name
+from plantlake.sources.parquet import write_parquet
 
 
 class LandingTable:
@@ -35,24 +35,25 @@ class LandingTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self._rows_folder)
 
-    def append(self, rows: DataFrame) -> None:
-        """Deliver rows. Their columns are matched to the table's by name."""
+    def append(self, rows: DataFrame) -> int:
+        """Deliver rows and return their number. Their columns are matched to the table's by name."""
         folder = f"{self._pending_folder}/{uuid.uuid4().hex}"
-        rows.to(self.schema).write.parquet(folder)
+        delivered = write_parquet(rows.to(self.schema), folder)["row_count"]
         self._move_in(folder)
+        return delivered
 
-    def replay(self, feed: DataFrame, deliveries: int, start_job: Callable[[], StreamingQuery]) -> None:
-        """Deliver a recorded feed in ``batch_no`` order, and let a job catch up after each delivery.
+    def replay(self, feed: DataFrame, deliveries: int) -> Iterator[int]:
+        """Deliver a recorded feed in ``batch_no`` order, yielding after each delivery how many are still to come.
 
-        The feed is read once and divided into at most ``deliveries`` runs of whole batches. The job
-        has to stop when it is caught up, so it resumes from its checkpoint for the next delivery.
+        The whole feed is divided into at most ``deliveries`` runs of whole batches. An empty feed
+        is one empty delivery.
         """
         folders = self._divide(feed, deliveries)
-        for folder in folders:
+        for delivered, folder in enumerate(folders, start=1):
             self._move_in(folder)
-            start_job().awaitTermination()
+            yield len(folders) - delivered
         if not folders:
-            start_job().awaitTermination()
+            yield 0
 
     def _divide(self, feed: DataFrame, deliveries: int) -> Sequence[str]:
         first, last = feed.selectExpr("min(batch_no)", "max(batch_no)").collect()[0]

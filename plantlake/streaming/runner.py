@@ -1,4 +1,4 @@
-"""Starting streaming queries with a checkpoint, and sinks that make replayed batches harmless."""
+"""Starting streaming queries that keep their progress in a checkpoint."""
 
 import threading
 from collections.abc import Callable
@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plantlake.session import temporary_settings
 from plantlake.tables.history import StreamBatch
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -26,24 +26,31 @@ class StreamOptions:
             handles what has arrived and then stops.
         partitions: Shuffle partitions for this job, in place of the session's. They fix the number of
             state stores at the first start, and each store costs a file per micro-batch.
+        publish_at_once: Whether windows that a micro-batch closes get an extra one to publish them.
+            Otherwise they go out with the next input, which halves the batches of a busy feed.
     """
 
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
+    publish_at_once: bool = True
+
+    def settings(self) -> dict[str, int | bool]:
+        """Where the job departs from the session's settings."""
+        departures: dict[str, int | bool] = {}
+        if self.partitions:
+            departures["spark.sql.shuffle.partitions"] = self.partitions
+        if not self.publish_at_once:
+            departures["spark.sql.streaming.noDataMicroBatches.enabled"] = False
+        return departures
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts.
-    with _starting:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, options.partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    with _starting, temporary_settings(spark, options.settings()):
+        return writer.start()
 
 
 def for_each_batch(

@@ -32,7 +32,22 @@ def replacing(table: VersionedTable) -> BatchHandler:
     return _after_state_update(table, lambda rows, batch: table.overwrite(rows, batch=batch))
 
 
+def accumulating(table: VersionedTable, rule: MergeRule) -> BatchHandler:
+    """Merge each batch's groups into those of the query's earlier batches.
+
+    A query with a new checkpoint reads its input from the start, so its first batch replaces whatever
+    another query left in the table.
+    """
+
+    def write(rows: DataFrame, batch: StreamBatch) -> None:
+        if batch.is_first:
+            table.overwrite(rows, batch=batch)
+        else:
+            merge(table, rows, rule, batch=batch)
+
+    return write
+
+
 def upserting(table: VersionedTable, keys: Sequence[str]) -> BatchHandler:
     """For update mode: the groups that a batch changed replace their rows in the table."""
-    rule = MergeRule(keys, null_keys_match=True, unique_keys=True)
-    return _after_state_update(table, lambda rows, batch: merge(table, rows, rule, batch=batch))
+    return _after_state_update(table, accumulating(table, MergeRule(keys, null_keys_match=True, unique_keys=True)))

@@ -39,6 +39,9 @@ class AmbiguousMerge(ChangeRefused):
 
 
 def _affected_rows(table: VersionedTable, base: Version, condition: str) -> dict[int, int]:
+    """The number of rows that meet the condition, for each data file that has any."""
+    if not base.paths:
+        return {}
     return dict(table.read(base.number).where(condition).groupBy(F.expr(FILE_ID)).count().collect())
 
 

@@ -1,5 +1,7 @@
 """A named set of versioned tables under one folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.sources.files import Files, base_name
@@ -36,10 +38,11 @@ class Database:
         table.overwrite(rows)
         return table
 
-    def publish(self, name: str) -> str:
-        """Offer the latest version of a table to this session's SQL, and return the name to use there."""
-        view = f"{self.name}_{name}"
-        self.table(name).read().createOrReplaceTempView(view)
+    def publish(self, name: str, as_of: int | datetime | None = None) -> str:
+        """Offer a version of a table, by default the latest, to this session's SQL. Returns the name to use there."""
+        table = self.table(name)
+        view = f"{self.name}_{name}" + ("" if as_of is None else f"_v{table.resolve(as_of).number}")
+        table.read(as_of).createOrReplaceTempView(view)
         return view
 
     def read(self, name: str) -> DataFrame:

@@ -1,12 +1,15 @@
 from collections.abc import Iterator
+from concurrent.futures import Future
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from plantlake.session import temporary_settings
 from plantlake.streaming.runner import StreamOptions
 from plantlake.tables.database import Database
 from plantlake.tables.versioned import VersionedTable
-from tests.support import setting, start_session
+from tests.support import Query, given_tables, running, start_session
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,23 @@ def spark(tmp_path_factory) -> SparkSession:
     return start_session(tmp_path_factory.mktemp("warehouse"))
 
 
+@pytest.fixture(scope="module")
+def data_dir() -> str:
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, data_dir) -> Iterator[dict[Query, Future]]:
+    with running(request, spark, data_dir) as started:
+        yield started
+
+
+@pytest.fixture
+def result(query, started_queries) -> pa.Table:
+    """What the ``query`` under test returns for the tables in ``data_dir``."""
+    return started_queries[query].result()
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database(spark, str(tmp_path / "database"))
@@ -32,5 +52,5 @@ def options(tmp_path) -> StreamOptions:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Treat every table as too large to broadcast."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.schemas import FEED_SCHEMA, INPUT_SCHEMAS, PLANT_SCHEMA, READING_SCHEMA
@@ -138,32 +139,29 @@ def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
     assert_same_rows(found, expected)
 
 
+def checks(*queries: Query) -> pytest.MarkDecorator:
+    """Run a test once for each of these as its ``query``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 @contextmanager
-def running(spark: SparkSession, runs: Iterable[tuple[Query, str]]) -> Iterator[dict[tuple[Query, str], Future]]:
-    """Start queries on their folders, a few at a time and each in its own session.
+def running(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[Query, Future]]:
+    """Start the queries that a module's selected tests check, a few at a time and each in its own session.
 
     On small tables a query mostly waits for Spark's planner, so one at a time would leave the cores idle.
     """
 
-    def run(query: Query, data_dir: str) -> pa.Table:
+    def run(query: Query) -> pa.Table:
         return query(spark.newSession(), data_dir).toArrow()
 
+    tests = [test for test in request.session.items if test.module is request.module and "query" in test.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     try:
-        yield {pair: pool.submit(run, *pair) for pair in dict.fromkeys(runs)}
+        yield {query: pool.submit(run, query) for query in queries}
     finally:
         pool.shutdown(cancel_futures=True)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    usual = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

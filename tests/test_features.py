@@ -76,11 +76,9 @@ def test_updated_features_equal_a_rebuild(spark, database, no_broadcast, seed):
 def test_a_stream_that_only_revises_features_ends_with_those_of_a_rebuild(spark, database, tmp_path, options):
     batches = [messy_readings(100, seed=3), messy_readings(30, seed=4, first_id=80)]
     landing, features = LandingTable(spark, str(tmp_path / "landing"), FEED_SCHEMA), database.table(FEATURES)
-    landing.replay(
-        feed_of(spark, *batches),
-        len(batches),
-        lambda: keep_features(landing.read_stream(), database.table("live"), features, options, rebuild_share=2),
-    )
+    readings = database.table("live_readings")
+    for _ in landing.replay(feed_of(spark, *batches), len(batches)):
+        keep_features(landing.read_stream(), readings, features, options, rebuild_share=2).awaitTermination()
     assert features.latest().operation == "MERGE"
     assert_same_rows(features.read(), searched_features(upserted(*batches)))
 

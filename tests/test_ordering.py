@@ -25,7 +25,8 @@ def test_a_group_with_half_the_rows_is_spread_over_many_slices(spark):
 def test_greater_keys_never_get_an_earlier_slice(spark):
     rows = messy_readings(300, seed=1)
     readings = readings_of(spark, rows)
-    slices = dict(Slicing.of(readings, TIME_ORDER, slices=8).numbered(readings, "slice").select("id", "slice").collect())
+    sliced = Slicing.of(readings, TIME_ORDER, slices=8).numbered(readings, "slice")
+    slices = dict(sliced.select("id", "slice").collect())
     along_order = [slices[row.id] for row in in_time_order(rows)]
     assert along_order == sorted(along_order)
     assert set(along_order) == set(range(8))

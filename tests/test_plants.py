@@ -13,20 +13,11 @@ from plantlake.operators.plants import (
 )
 from plantlake.operators.windows import PLANT_GROUP, figures, fleet_figures_beside_plants, newest, window_totals
 from plantlake.schemas import READING_SCHEMA
+from plantlake.session import temporary_settings
 from plantlake.sources.scratch import materialize
 from plantlake.streaming.landing import LandingTable
 from plantlake.streaming.runner import append_to_folder
-from tests.support import (
-    Reading,
-    assert_same_rows,
-    at,
-    messy_readings,
-    physical_plan,
-    plants_of,
-    readings_of,
-    rows_of,
-    setting,
-)
+from tests.support import Reading, assert_same_rows, at, messy_readings, physical_plan, plants_of, readings_of, rows_of
 
 DAY = 24 * 60
 REGISTER = [(1, "hot", "GAS"), (1, "hot", "GAS"), (2, "hot", None), (None, "D1", "WIND"), (3, None, "SOLAR")]
@@ -38,12 +29,12 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
     dimension = spark.range(80).selectExpr("int(id % 40) AS key", "id AS detail")
     joined = join_dimension(facts, dimension, ["key"], how, rows_per_salt=300)
     assert "_salt" in physical_plan(joined)
-    assert_same_rows(joined.select("id", "key", "detail"), facts.join(dimension, "key", how).select("id", "key", "detail"))
+    assert_same_rows(joined, facts.join(dimension, "key", how))
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcast):
     facts, dimension = spark.range(0, 8000, 1, 8).selectExpr("0L AS key"), spark.range(10).toDF("key")
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = join_dimension(facts, dimension, ["key"], rows_per_salt=500)
         assert joined.selectExpr("spark_partition_id()").distinct().count() > 2
 
@@ -51,7 +42,7 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcast):
 def test_a_few_rows_of_a_large_dimension_are_broadcast_but_not_all_of_it(spark):
     facts = spark.range(100_000).toDF("key")
     dimension = materialize(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS detail"))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10k"):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert "BroadcastHashJoin" in physical_plan(join_dimension(facts, dimension.where("key % 500 = 0"), ["key"]))
         assert "BroadcastHashJoin" not in physical_plan(join_dimension(facts, dimension, ["key"]))
 

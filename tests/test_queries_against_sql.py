@@ -4,7 +4,7 @@ import pytest
 
 from plantlake.queries import cleaning, explore, features, gold, ingest, registry, scoring, streams, tables
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, given_tables, running
+from tests.support import assert_matches_sql, checks, given_tables
 
 QUERY_SQL = {
     query: vars(module)[f"{name.upper()}_SQL"]
@@ -19,13 +19,6 @@ def data_dir(tmp_path_factory):
     return write_odd_tables(given_tables("sf0.001"), tmp_path_factory.mktemp("tables"))
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    with running(spark, [(query, data_dir) for query in selected]) as started:
-        yield started
-
-
-@pytest.mark.parametrize("query", QUERY_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(query, results, data_dir):
-    assert_matches_sql(results[query, data_dir].result(), data_dir, QUERY_SQL[query])
+@checks(*QUERY_SQL)
+def test_query_matches_its_sql(query, result, data_dir):
+    assert_matches_sql(result, data_dir, QUERY_SQL[query])

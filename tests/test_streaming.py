@@ -7,16 +7,19 @@ from pyspark.errors import StreamingQueryException
 
 from plantlake.operators.windows import figures, newest, plant_window_totals
 from plantlake.schemas import FEED_SCHEMA
+from plantlake.session import temporary_settings
 from plantlake.streaming.details import append_first_deliveries, append_quality_gold, upsert_readings
 from plantlake.streaming.figures import (
     keep_device_activity,
     keep_display,
+    keep_plant_windows,
     keep_running_average,
     keep_sliding_windows,
     publish_final_windows,
 )
 from plantlake.streaming.landing import LandingTable
-from tests.support import BAD, Reading, assert_same_rows, at, feed_of, messy_readings, plants_of, rows_of, setting
+from plantlake.streaming.runner import StreamOptions
+from tests.support import BAD, Reading, assert_same_rows, at, feed_of, messy_readings, plants_of, rows_of
 
 
 @pytest.fixture
@@ -62,7 +65,7 @@ def test_a_window_is_published_once_and_too_late_readings_are_dropped(spark, lan
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal
 
-    with setting(spark, "spark.sql.session.timeZone", "Australia/Adelaide"):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Australia/Adelaide"}):
         deliver(Reading(1, at(0.5)), Reading(2, at(30)))
         catch_up()
         deliver(Reading(3, at(0.5)), Reading(4, at(21)), Reading(5, at(41)), Reading(6, None))
@@ -108,19 +111,30 @@ def test_the_display_is_exact_although_it_remembers_only_its_own_rows(spark, lan
     assert_same_rows(figures(table.read()), newest(figures(plant_window_totals(landing.read(), plants))))
 
 
+@pytest.mark.parametrize("job", [keep_display, keep_plant_windows])
+def test_a_job_with_a_new_checkpoint_does_not_add_to_old_figures(spark, landing, deliver, table, tmp_path, job):
+    deliver(Reading(1))
+    for checkpoint in ("lost", "new"):
+        options = StreamOptions(str(tmp_path / checkpoint))
+        job(landing.read_stream(), table=table, options=options, plants=plants_of(spark, [(1, "A")])).awaitTermination()
+    assert rows_of(table.read().select("count")) == [(1,), (1,)]
+
+
 def test_deliveries_that_share_a_micro_batch_keep_their_order(database, landing, deliver, tmp_path, options):
     first, latest = database.table("first"), database.table("latest")
     deliver(Reading(1, at(9), reading_1=10.0), Reading(1, at(9), reading_1=10.0))
     deliver(Reading(1, at(0), reading_1=None))
     append_first_deliveries(landing.read_stream(), first, options).awaitTermination()
-    upsert_readings(landing.read_stream(), latest, replace(options, checkpoint=str(tmp_path / "other"))).awaitTermination()
+    upsert_readings(landing.read_stream(), latest, StreamOptions(str(tmp_path / "other"))).awaitTermination()
     assert rows_of(first.read()) == [(*Reading(1, at(9), reading_1=10.0), 1)]
     assert rows_of(latest.read()) == [Reading(1, at(0), reading_1=None)]
 
 
 def test_rows_that_fail_a_rule_are_counted_and_kept_out_of_gold(spark, database, landing, deliver, options):
     gold, log = database.table("gold"), database.table("log")
-    deliver(Reading(1), Reading(2, reading_1=BAD, reading_2=None), Reading(3, status="CORRUPTED"), Reading(4, status=None))
+    unchecked = Reading(3, status="CORRUPTED"), Reading(4, status=None)
+    deliver(Reading(1), Reading(2, reading_1=BAD, reading_2=None), *unchecked)
     append_quality_gold(landing.read_stream(), plants_of(spark, []), gold, log, options).awaitTermination()
     assert rows_of(gold.read().select("id", "plant_id")) == [(1, None)]
-    assert rows_of(log.read()) == [(0, "all", 1, 1), (0, "reading1", 1, 1), (0, "reading2", 1, 1), (0, "reading3", 2, 0)]
+    counts = rows_of(log.read().drop("micro_batch"))
+    assert counts == [("all", 1, 1), ("reading1", 1, 1), ("reading2", 1, 1), ("reading3", 2, 0)]

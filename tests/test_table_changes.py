@@ -53,6 +53,12 @@ def test_an_update_rewrites_only_the_files_with_such_rows(four_files):
     assert_same_rows(four_files.read(), [*ROWS[:-1], ROWS[-1]._replace(device_id="new")])
 
 
+def test_an_emptied_table_can_still_be_changed(spark, four_files):
+    assert counts(delete(four_files, "true")) == (0, 0, 40, 0)
+    assert counts(delete(four_files, "id = 1")) == counts(update(four_files, {"id": "2"}, "id = 1")) == (0, 0, 0, 0)
+    assert counts(merge(four_files, readings_of(spark, [Reading(1)]))) == (1, 0, 0, 1)
+
+
 def test_a_table_in_a_folder_with_an_awkward_name_can_be_changed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "Werk Süd 100%"))
     table.overwrite(readings_of(spark, ROWS), rows_per_file=10)

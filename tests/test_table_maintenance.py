@@ -37,8 +37,12 @@ def two_versions(spark, table):
 
 @pytest.fixture
 def bulky_rows(spark):
-    device, status = "IF(id % 3 = 0, 'hot', concat('D', hash(id) % 200))", "nullif(string(pmod(hash(id, 1), 9)), '0')"
-    return spark.range(0, 20_000, 1, 4).selectExpr("id", f"{device} AS device", f"{status} AS status", "md5(string(id))")
+    return spark.range(0, 20_000, 1, 4).selectExpr(
+        "id",
+        "IF(id % 3 = 0, 'hot', concat('D', hash(id) % 200)) AS device",
+        "nullif(string(pmod(hash(id, 1), 9)), '0') AS status",
+        "md5(string(id)) AS ballast",
+    )
 
 
 def test_a_restore_is_a_new_version(two_versions):

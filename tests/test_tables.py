@@ -32,6 +32,12 @@ def test_every_version_stays_readable_by_number_and_by_time(spark, table):
             reopened.read(missing)
 
 
+def test_the_latest_version_is_found_in_a_history_of_any_length(spark, table):
+    for number in range(20):
+        table.create(READING_SCHEMA)
+        assert VersionedTable(spark, table.location).latest().number == number
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.overwrite(spark.range(3))
     with pytest.raises(PySparkException, match="sensor on fire"):
@@ -91,7 +97,9 @@ def test_a_replayed_micro_batch_is_ignored(spark, table):
 
 
 def test_a_database_lists_its_tables_and_offers_them_to_sql(spark, database):
-    database.store("bronze", readings_of(spark, [Reading(1)]))
+    for number in (1, 2):
+        database.store("bronze", readings_of(spark, [Reading(number)]))
     database.table("never_written")
     assert database.table_names() == ["bronze"]
-    assert rows_of(spark.sql(f"SELECT id FROM {database.publish('bronze')}")) == [(1,)]
+    assert rows_of(spark.sql(f"SELECT id FROM {database.publish('bronze')}")) == [(2,)]
+    assert rows_of(spark.sql(f"SELECT id FROM {database.publish('bronze', as_of=0)}")) == [(1,)]
