@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.sql import quoted
+from plantlake.sources.scratch import materialize
 
 
 def _values(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -46,7 +47,7 @@ def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def repeated_source_keys(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
     """The keys that occur several times in a source, and whether each would stop a merge into ``target``."""
     copies = source.groupBy(*source.columns).agg(F.expr("count(1) AS _copies"))
-    repeated = (
+    repeated = materialize(
         copies.groupBy(key)
         .agg(F.expr("sum(_copies) AS source_rows"), F.expr("count(1) AS distinct_rows"))
         .where("source_rows > 1")

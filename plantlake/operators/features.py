@@ -3,7 +3,8 @@
 The latest non-empty window that ends at or before a reading is the one before the reading's own
 window, among the device's non-empty windows. So the as-of join is a lag over windows followed by a
 join on equal keys, and no reading is ever compared with a range of windows. The lag runs over
-aggregated rows, at most 288 per device and day however many readings the device sends.
+aggregated rows, at most 288 per device and day however many readings the device sends. The join is
+salted for a window that holds very many, as one does when a device's clock is stuck.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.operators.joins import join_salted
 from plantlake.operators.mutate import MergeRule
 from plantlake.schemas import LAGGED_MEANS, READINGS
 
 FEATURE_WINDOW = "5 minutes"
+FEATURE_INPUTS = ("id", "device_id", "reading_time", *READINGS)
 
 # How the rows of `feature_revisions` are merged into a feature table.
 APPLY_REVISIONS = MergeRule(keys=("id",), delete_when="obsolete", unique_keys=True)
@@ -63,7 +66,7 @@ def with_lagged_means(readings: DataFrame) -> DataFrame:
         .selectExpr(*_DEVICE_WINDOW, f"lag({_WINDOW_FEATURES}) {_ALONG_DEVICE} AS _lagged")
         .where("_lagged IS NOT NULL")
     )
-    return placed.join(lagged, _DEVICE_WINDOW).select(*readings.columns, "_lagged.*")
+    return join_salted(placed, lagged, _DEVICE_WINDOW).select(*readings.columns, "_lagged.*")
 
 
 def lagged_features(readings: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def feature_revisions(before: DataFrame, after: DataFrame, changes: DataFrame) -
         f"lag(IF(window_end IS NULL, NULL, {_WINDOW_FEATURES})) IGNORE NULLS {_ALONG_DEVICE} AS lagged",
         f"touched OR lag(touched) {_ALONG_DEVICE} AS stale",
     ).where("stale")
-    revised = _placed(after).join(stale, _DEVICE_WINDOW)
+    revised = join_salted(_placed(after), stale, _DEVICE_WINDOW)
     unplaced = changes.where("device_id IS NULL OR reading_time IS NULL")
     return revised.selectExpr(
         "id", *(f"lagged.{mean}" for mean in LAGGED_MEANS), "lagged IS NULL AS obsolete"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.sql import quoted
-from plantlake.operators.tuning import fits_broadcast
+from plantlake.operators.tuning import fits_broadcast, looks_small
 from plantlake.sources.literal import literal_rows
 
 HOT_KEY_SAMPLE_SHARE = 0.01
@@ -17,30 +17,32 @@ MAX_HOT_KEYS = 4096
 UNIFORM_SALTS = 32
 
 
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equal, non-null keys that gives no task all the facts of a hot key.
 
-    A dimension that passes the size check is broadcast. Beyond it both sides are shuffled: the facts
-    of a hot key are spread over several salts, and only that key's dimension rows are repeated for
-    them. In a stream, every key is salted.
+    A dimension that passes the size check is broadcast. Beyond it, the join is a :func:`join_salted`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a dimension join is 'inner' or 'left', not {how!r}")
-    keys = list(keys)
+    _require_fact_join(how)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return join_salted(facts, dimension, keys, how)
+
+
+def join_salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner or left join that spreads the facts of each hot key over several salts.
+
+    A sample of the facts tells which keys are hot, and only their dimension rows are repeated for the
+    salts. In a stream, every key is salted.
+    """
+    _require_fact_join(how)
     if facts.isStreaming:
         sides = [side.withColumn("_salts", F.lit(UNIFORM_SALTS)) for side in (facts, dimension)]
     else:
-        hot_keys = _hot_keys(facts, keys, rows_per_salt)
+        hot_keys = [] if looks_small(facts) else _hot_keys(facts, keys, rows_per_salt)
         if not hot_keys:
-            return facts.join(dimension, keys, how)
+            return facts.join(dimension, list(keys), how)
         salts = F.broadcast(literal_rows(facts.sparkSession, hot_keys, "_key bigint, _salts bigint"))
         sides = [
             side.withColumn("_key", _key_hash(facts, keys)).join(salts, "_key", "left").drop("_key")
@@ -52,6 +54,11 @@ def join_dimension(
     return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
 
 
+def _require_fact_join(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"a dimension join is 'inner' or 'left', not {how!r}")
+
+
 def lookup_sql(pairs: DataFrame, view: str, key: str, row: Sequence[str]) -> str:
     """Offer a table of unique keys and their values as ``view``, and return a subquery that looks up ``key`` in it.
 

@@ -14,22 +14,27 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether a DataFrame's estimated size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a DataFrame :func:`looks_small` or proves to be so.
 
     The estimate takes a few rows of a large table for all of it, so rows that fail by it are measured.
     """
-    limit = _broadcast_limit(rows)
-    if estimated_bytes(rows) <= limit:
+    if looks_small(rows):
         return True
+    limit = _broadcast_limit(rows)
     if limit < 0 or rows.count() * len(rows.columns) * _MIN_VALUE_BYTES > limit:
         return False
     return rows.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
 
 
 def gathered_if_small(rows: DataFrame) -> DataFrame:
-    """Read a table whose files are small enough to broadcast in one task, so that grouping it needs no shuffle."""
-    return rows.coalesce(1) if estimated_bytes(rows) <= _broadcast_limit(rows) else rows
+    """Read a table that :func:`looks_small` in one task, so that grouping it needs no shuffle."""
+    return rows.coalesce(1) if looks_small(rows) else rows
 
 
 def keep_computed(rows: DataFrame, condition: str) -> DataFrame:

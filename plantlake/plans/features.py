@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from plantlake.operators.features import (
     APPLY_REVISIONS,
+    FEATURE_INPUTS,
     FeatureLookup,
     feature_revisions,
     lagged_features,
@@ -14,6 +15,7 @@ from plantlake.operators.mutate import replace_by_key
 from plantlake.operators.sampling import repeatable_sample
 from plantlake.plans.batch import BRONZE
 from plantlake.schemas import LAGGED_MEANS
+from plantlake.sources.scratch import materialize
 from plantlake.tables.changes import merge
 from plantlake.tables.database import Database
 from plantlake.tables.versioned import VersionedTable, require_unique
@@ -62,6 +64,7 @@ def update_features(database: Database, readings: DataFrame, changes: DataFrame)
     ``readings`` is the state before the upsert, from which the table was built.
     """
     features = database.table(FEATURES)
-    merge(features, feature_revisions(readings, replace_by_key(readings, changes), changes), APPLY_REVISIONS)
+    upserted = materialize(replace_by_key(readings, changes).select(*FEATURE_INPUTS))
+    merge(features, feature_revisions(readings, upserted, changes), APPLY_REVISIONS)
     require_unique(features.read(), ["id"])
     return features

@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With thousands of partitions, Spark would otherwise report only average block sizes and miss the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task that writes to a few folders keeps a file open in each, and so needn't sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.operators.features import APPLY_REVISIONS, feature_revisions, lagged_features
+from plantlake.operators.features import APPLY_REVISIONS, FEATURE_INPUTS, feature_revisions, lagged_features
 from plantlake.operators.mutate import UPSERT_BY_ID
-from plantlake.schemas import FEATURE_SCHEMA, READINGS
+from plantlake.schemas import FEATURE_SCHEMA
 from plantlake.streaming.details import latest_deliveries
 from plantlake.streaming.runner import StreamOptions, for_each_batch
 from plantlake.tables.changes import merge
@@ -40,7 +40,7 @@ def keep_features(
             revisions = feature_revisions(readings.read(merged.number - 1), after, changes)
             merge(features, revisions, APPLY_REVISIONS, batch=batch)
 
-    needed = feed.select("id", "device_id", "reading_time", *READINGS, "batch_no")
+    needed = feed.select(*FEATURE_INPUTS, "batch_no")
     readings.ensure(needed.drop("batch_no").schema)
     features.ensure(FEATURE_SCHEMA)
     return for_each_batch(needed, apply, options)

@@ -77,9 +77,9 @@ def test_boosted_trees_learn_a_band_and_a_device(spark, boosted):
 
 
 def test_boosted_trees_do_not_depend_on_the_tasks_or_on_what_is_trained_alongside(train, boosted, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_DEALT_EXAMPLES", 0)
     monkeypatch.setattr(boosting, "HISTOGRAMS_PER_SUM", 3)
-    _, again = fit_boosted(train.repartition(5), [replace(SMALL_TREES, max_depth=1), SMALL_TREES])
+    others = replace(SMALL_TREES, max_depth=5), replace(SMALL_TREES, n_estimators=7)
+    again, *_ = fit_boosted(train.repartition(5), [SMALL_TREES, *others])
     assert again.parameters() == boosted.parameters()
 
 

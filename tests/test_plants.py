@@ -2,7 +2,7 @@
 
 import pytest
 
-from plantlake.operators.joins import join_dimension
+from plantlake.operators.joins import join_dimension, join_salted
 from plantlake.operators.plants import (
     GOLD_GROUP,
     gold_counts,
@@ -27,7 +27,7 @@ REGISTER = [(1, "hot", "GAS"), (1, "hot", "GAS"), (2, "hot", None), (None, "D1",
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
     facts = spark.range(0, 6000, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key")
     dimension = spark.range(80).selectExpr("int(id % 40) AS key", "id AS detail")
-    joined = join_dimension(facts, dimension, ["key"], how, rows_per_salt=300)
+    joined = join_salted(facts, dimension, ["key"], how, rows_per_salt=300)
     assert "_salt" in physical_plan(joined)
     assert_same_rows(joined, facts.join(dimension, "key", how))
 
@@ -35,7 +35,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
 def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcast):
     facts, dimension = spark.range(0, 8000, 1, 8).selectExpr("0L AS key"), spark.range(10).toDF("key")
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_dimension(facts, dimension, ["key"], rows_per_salt=500)
+        joined = join_salted(facts, dimension, ["key"], rows_per_salt=500)
         assert joined.selectExpr("spark_partition_id()").distinct().count() > 2
 
 

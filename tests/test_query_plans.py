@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantlake.operators.features import lagged_features
 from plantlake.plans.batch import backfilled
@@ -49,20 +50,14 @@ def test_a_backfill_is_shuffled_once_for_both_its_uses(spark, data_dir):
     assert "ReusedExchange" in physical_plan(merged)
 
 
-def test_the_join_of_a_window_with_half_the_readings_is_split(spark, no_broadcast):
-    readings = spark.range(0, 40_000, 1, 8).selectExpr(
+def test_the_readings_of_a_stuck_clock_get_their_features_in_several_tasks(spark, no_broadcast):
+    readings = spark.range(0, 400_001, 1, 8).selectExpr(
         "id",
-        "IF(id % 2 = 0, 'hot', string(id % 100)) AS device_id",
-        "timestampadd(MINUTE, IF(id % 2 = 0, int(id > 0) * 5, id DIV 500), TIMESTAMP_NTZ '2025-03-03') AS reading_time",
+        "'hot' AS device_id",
+        "timestampadd(MINUTE, IF(id = 0, 0, 5), TIMESTAMP_NTZ '2025-03-03') AS reading_time",
         *(f"1D AS {name}" for name in READINGS),
     )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with temporary_settings(spark, scaled_down):
-        joined = lagged_features(readings)
-        joined.toArrow()
-    assert "skew=true" in physical_plan(joined)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows_per_task = dict(lagged_features(readings).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(rows_per_task.values()) == 400_000
+    assert max(rows_per_task.values()) <= 200_000
