@@ -12,9 +12,9 @@ from dataclasses import asdict
 from datetime import datetime, timedelta
 from typing import Any
 
-from plantlake.ml.experiment import DEFAULT_EXPERIMENT, Experiment
+from plantlake.ml.experiment import DEFAULT_EXPERIMENT, METRICS, Experiment
 from plantlake.ml.registry import ModelRegistry
-from plantlake.ml.runs import best_run_id
+from plantlake.ml.runs import SCORE, best_run_id
 from plantlake.plans import training
 from plantlake.plans.analytics import ANALYTICS_TABLES, AnalyticsInputs, build_analytics_database
 from plantlake.plans.batch import BRONZE, run_batch_job
@@ -101,7 +101,7 @@ def retrain(database: Database, arguments: Namespace) -> Summary:
 
 def promote(database: Database, arguments: Namespace) -> Summary:
     """Make the experiment's best run the production model, and archive the one it replaces."""
-    run_id = best_run_id(Experiment(database, arguments.experiment).runs())
+    run_id = best_run_id(Experiment(database, arguments.experiment).runs(), arguments.metric)
     if run_id is None:
         raise LookupError(f"the experiment {arguments.experiment!r} has no scored run")
     return {"run_id": run_id, "model_version": ModelRegistry(database).promote(run_id)}
@@ -195,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     add(compare)
     add(search).add_argument("--trials", type=int, default=training.SEARCH_TRIALS)
     add(retrain)
-    add(promote)
+    add(promote).add_argument("--metric", choices=METRICS, default=SCORE, help="what makes a run the best")
 
     options = add(score)
     options.add_argument("--table", default=TRAINING, help="the rows to score")

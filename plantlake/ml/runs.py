@@ -1,37 +1,38 @@
-"""Searching a log of training runs by macro F1. Ties go to the latest start, then the smallest run id."""
+"""Searching a log of training runs by a metric. Ties go to the latest start, then the smallest run id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.sql import quoted
 from plantlake.functions.times import epoch_micros
 from plantlake.operators.ordering import with_position
 
 SCORE = "macro_avg__f1_score"
 ACCEPTABLE_SCORE = 0.5
 
-_TIES = (f"-{epoch_micros('start_time')}", "run_id")
-_BEST_FIRST = (f"-{SCORE}", *_TIES)
-_WORST_FIRST = (f"+{SCORE}", *_TIES)
 
+def _order(metric: str, best_first: bool = True) -> tuple[str, ...]:
+    return f"{'-' if best_first else '+'}{quoted(metric)}", f"-{epoch_micros('start_time')}", "run_id"
 
-def ranked_runs(runs: DataFrame, above: float = ACCEPTABLE_SCORE) -> DataFrame:
+
+def ranked_runs(runs: DataFrame, metric: str = SCORE, above: float = ACCEPTABLE_SCORE) -> DataFrame:
     """The runs that score above a bar, with their ``run_rank`` from 1 within their experiment."""
-    return with_position(runs.where(F.col(SCORE) > above), ["experiment_id"], _BEST_FIRST, "run_rank")
+    return with_position(runs.where(F.col(metric) > above), ["experiment_id"], _order(metric), "run_rank")
 
 
-def extreme_runs(runs: DataFrame) -> DataFrame:
+def extreme_runs(runs: DataFrame, metric: str = SCORE) -> DataFrame:
     """Per experiment, the number of scored runs and the id and score of the best and the worst."""
 
     def first(order: tuple[str, ...]) -> str:
-        return f"min_by(struct(run_id, {SCORE} AS score), struct({', '.join(order)}))"
+        return f"min_by(struct(run_id, {quoted(metric)} AS score), struct({', '.join(order)}))"
 
     return (
-        runs.where(f"{SCORE} IS NOT NULL")
+        runs.dropna(subset=metric)
         .groupBy("experiment_id")
         .agg(
             F.expr("count(1) AS scored_runs"),
-            F.expr(f"{first(_BEST_FIRST)} AS best"),
-            F.expr(f"{first(_WORST_FIRST)} AS worst"),
+            F.expr(f"{first(_order(metric))} AS best"),
+            F.expr(f"{first(_order(metric, best_first=False))} AS worst"),
         )
         .selectExpr(
             "experiment_id",
@@ -41,7 +42,7 @@ def extreme_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def best_run_id(runs: DataFrame) -> str | None:
+def best_run_id(runs: DataFrame, metric: str = SCORE) -> str | None:
     """The id of the best run of all experiments, if any run has a score."""
-    best = runs.where(f"{SCORE} IS NOT NULL").orderBy(*map(F.expr, _BEST_FIRST)).select("run_id").first()
+    best = runs.dropna(subset=metric).orderBy(*map(F.expr, _order(metric))).select("run_id").first()
     return best.run_id if best else None

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from plantlake.functions.sql import quoted
 from plantlake.operators.slicing import Slicing
 
-_MAX_BITS_PER_COLUMN = 16
-_SPARE_BITS = 4
+# A million cells. Each further bit adds a step to the generated code, which the JVM soon declines to compile.
+_MAX_BITS = 20
+_SPARE_BITS_PER_COLUMN = 4
 
 
 def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int, total: int | None = None) -> DataFrame:
@@ -18,7 +19,9 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int, total: i
     Each column is ranked into slices of its own sort order, and the ranks' bits are interleaved. Rows
     with the same ranks are divided by a hash, so a very common value fills many partitions, not one.
     """
-    bits = min(partitions.bit_length() + _SPARE_BITS, _MAX_BITS_PER_COLUMN, 63 // len(columns))
+    if not 1 <= len(columns) <= _MAX_BITS:
+        raise ValueError(f"a table is clustered on 1 to {_MAX_BITS} columns")
+    bits = min(partitions.bit_length() // len(columns) + _SPARE_BITS_PER_COLUMN, _MAX_BITS // len(columns))
     ranked, ranks = rows, [f"_rank_{number}" for number in range(len(columns))]
     for column, rank in zip(reversed(columns), ranks):
         ranked = Slicing.of(rows, [quoted(column)], 2**bits, total).numbered(ranked, rank)

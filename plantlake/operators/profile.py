@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.readings import all_good, any_bad, any_good, good_value
 from plantlake.functions.sql import array_of
+from plantlake.operators.tuning import for_sketching
 from plantlake.schemas import READINGS
 
 DRIFT_PERCENTILES = (5, 50, 95)
@@ -16,8 +17,8 @@ SILENCE_RESOLUTION = "1 hour"
 
 
 def value_counts(rows: DataFrame, column: str, rarest_first: bool = False) -> DataFrame:
-    """How often each value of a column occurs, null included, ordered by that count."""
-    return rows.groupBy(column).count().orderBy("count", ascending=rarest_first)
+    """How often each value of a column occurs, null included, ordered by that count and then by value."""
+    return rows.groupBy(column).count().orderBy("count", column, ascending=[rarest_first, True])
 
 
 def overview(readings: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def percentile_drift(
             f"percentile_approx({good_value(column)}, {shares}, {PERCENTILE_ACCURACY}) AS {column}"
             for column in READINGS
         )
-        per_type = rows.groupBy("device_type").agg(F.expr(f"struct({sketches}) AS {period}"))
+        per_type = for_sketching(rows).groupBy("device_type").agg(F.expr(f"struct({sketches}) AS {period}"))
         return per_type.selectExpr("struct(device_type) AS type", period)
 
     comparisons = array_of(

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+MAX_SKETCHES = 20_000
+
 _MIN_VALUE_BYTES = 8
 
 
@@ -37,6 +39,11 @@ def gathered_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if looks_small(rows) else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the tasks that read a table, without a shuffle. Each sends a sketch, and one task merges them all."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute.
 

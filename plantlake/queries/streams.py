@@ -5,8 +5,8 @@ checkpoint, catches up and stops, as it would under a scheduler.
 """
 
 import logging
-import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,12 @@ from plantlake.tables.history import StreamBatch
 
 log = logging.getLogger(__name__)
 
+# In how many deliveries a feed is replayed at most. With more batches than that, neighbouring ones share one.
 FEW_DELIVERIES = 3
 BATCH_BY_BATCH = 16
+
 FEED_BYTES_PER_PARTITION = 2**20
+LARGE_FEED_BYTES = 2**30
 
 StreamJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
 
@@ -46,12 +49,12 @@ StreamJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
 def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, deliveries: int = FEW_DELIVERIES) -> None:
     """Run a streaming job over the current readings, which arrive in at most that many deliveries."""
     feed, folder = load(spark, data_dir, "current_readings"), scratch_folder(spark, "stream")
-    useful_partitions = math.ceil((estimated_bytes(feed) + 1) / FEED_BYTES_PER_PARTITION)
-    partitions = min(useful_partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = estimated_bytes(feed)
+    partitions = min(size // FEED_BYTES_PER_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    options = StreamOptions(f"{folder}/checkpoint", partitions=partitions, state_on_disk=size > LARGE_FEED_BYTES)
     landing = LandingTable(spark, f"{folder}/landing", FEED_SCHEMA)
     for still_to_come in landing.replay(feed, deliveries):
-        options = StreamOptions(f"{folder}/checkpoint", partitions=partitions, publish_at_once=not still_to_come)
-        job(landing.read_stream(), options).awaitTermination()
+        job(landing.read_stream(), replace(options, publish_at_once=not still_to_come)).awaitTermination()
 
 
 def _windows_sql(readings: str, group: str = "") -> str:

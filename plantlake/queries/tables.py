@@ -115,7 +115,7 @@ APPEND_SCHEMA_EVOLUTION_SQL = "SELECT * FROM historical_readings UNION ALL BY NA
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's versions, each with its operation and the rows that it inserted, updated and deleted."""
-    return stored_silver(spark, data_dir).history().drop("committed_at")
+    return stored_silver(spark, data_dir).history().drop("committed_at", "detail")
 
 
 TABLE_HISTORY_SQL = f"""

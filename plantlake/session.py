@@ -44,7 +44,7 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""
     usual = {name: spark.conf.get(name) for name in settings}
     try:

@@ -12,6 +12,7 @@ from plantlake.tables.history import StreamBatch
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
 
 
@@ -28,20 +29,25 @@ class StreamOptions:
             state stores at the first start, and each store costs a file per micro-batch.
         publish_at_once: Whether windows that a micro-batch closes get an extra one to publish them.
             Otherwise they go out with the next input, which halves the batches of a busy feed.
+        state_on_disk: Whether state is held in RocksDB, so that it may outgrow the executors' memory.
+            This too is fixed at the first start.
     """
 
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
     publish_at_once: bool = True
+    state_on_disk: bool = True
 
-    def settings(self) -> dict[str, int | bool]:
+    def settings(self) -> dict[str, str]:
         """Where the job departs from the session's settings."""
-        departures: dict[str, int | bool] = {}
+        departures = {}
         if self.partitions:
-            departures["spark.sql.shuffle.partitions"] = self.partitions
+            departures["spark.sql.shuffle.partitions"] = str(self.partitions)
         if not self.publish_at_once:
-            departures["spark.sql.streaming.noDataMicroBatches.enabled"] = False
+            departures["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        if self.state_on_disk:
+            departures["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
         return departures
 
 

@@ -52,21 +52,23 @@ def delete(table: VersionedTable, condition: str) -> Version:
     rows, paths = table.take_files(base, affected)
     if affected:
         paths += table.write_files(delete_rows(rows, condition), base).paths
-    return table.commit(base, "DELETE", paths, rows_deleted=sum(affected.values()))
+    return table.commit(base, "DELETE", paths, detail=f"WHERE {condition}", rows_deleted=sum(affected.values()))
 
 
 def update(table: VersionedTable, assignments: Mapping[str, str], condition: str | None = None) -> Version:
     """Set columns to SQL expressions in the rows for which ``condition`` is true, or in all rows."""
     base = table.latest()
+    detail = "SET " + ", ".join(f"{name} = {value}" for name, value in assignments.items())
     if condition is None:
         new = table.write_files(update_rows(table.read(base.number), assignments), base)
-        return table.commit(base, "UPDATE", new.paths, rows_updated=new.row_count)
+        return table.commit(base, "UPDATE", new.paths, detail=detail, rows_updated=new.row_count)
     affected = _affected_rows(table, base, condition)
     rows, paths = table.take_files(base, affected)
     updated = update_rows(rows, assignments, condition)
     if affected:
         paths += table.write_files(updated, base).paths
-    return table.commit(base, "UPDATE", paths, rows_updated=sum(affected.values()))
+    detail += f" WHERE {condition}"
+    return table.commit(base, "UPDATE", paths, detail=detail, rows_updated=sum(affected.values()))
 
 
 def merge(

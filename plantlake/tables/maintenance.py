@@ -44,11 +44,12 @@ class VacuumReport:
     removable: list[str]
 
 
-def _take_over(table: VersionedTable, operation: str, state: Version, paths: Sequence[str]) -> Version:
+def _take_over(table: VersionedTable, source: VersionedTable, state: Version, paths: Sequence[str]) -> Version:
     base = table.base()
     counts = {"rows_inserted": state.row_count, "rows_deleted": base.row_count}
     definition = {"schema": state.schema, "constraints": state.constraints, "set_apart": state.set_apart}
-    return table.commit(base, operation, paths, **definition, **counts)
+    detail = f"version {state.number} of {source.location}"
+    return table.commit(base, "RESTORE" if source is table else "CLONE", paths, detail=detail, **definition, **counts)
 
 
 def _require_count(found: int, expected: int) -> None:
@@ -59,7 +60,7 @@ def _require_count(found: int, expected: int) -> None:
 def restore(table: VersionedTable, as_of: int | datetime) -> Version:
     """Make an earlier state the latest again, as a new version. No data is copied."""
     state = table.resolve(as_of)
-    return _take_over(table, "RESTORE", state, state.paths)
+    return _take_over(table, table, state, state.paths)
 
 
 def shallow_clone(source: VersionedTable, target: VersionedTable, as_of: int | datetime | None = None) -> Version:
@@ -69,7 +70,7 @@ def shallow_clone(source: VersionedTable, target: VersionedTable, as_of: int | d
     until the source expires that version.
     """
     state = source.resolve(as_of)
-    return _take_over(target, "CLONE", state, state.paths)
+    return _take_over(target, source, state, state.paths)
 
 
 def deep_clone(source: VersionedTable, target: VersionedTable, as_of: int | datetime | None = None) -> Version:
@@ -77,7 +78,7 @@ def deep_clone(source: VersionedTable, target: VersionedTable, as_of: int | date
     state = source.resolve(as_of)
     copy = target.write_files(source.read(state.number), state)
     _require_count(copy.row_count, state.row_count)
-    return _take_over(target, "CLONE", state, copy.paths)
+    return _take_over(target, source, state, copy.paths)
 
 
 def _report(before: dict[str, int], after: dict[str, int]) -> LayoutReport:
@@ -115,7 +116,7 @@ def cluster(table: VersionedTable, columns: Sequence[str], target_bytes: int = T
     clustered = z_ordered(table.read(base.number), columns, wanted, base.row_count)
     new = table.write_files(clustered, base, rows_per_file=base.row_count)
     _require_count(new.row_count, base.row_count)
-    table.commit(base, "OPTIMIZE", new.paths)
+    table.commit(base, "OPTIMIZE", new.paths, detail=f"clustered on {', '.join(columns)}")
     return _report(before, table.file_sizes())
 
 

@@ -31,7 +31,7 @@ FILE_ID = "crc32(binary(substring_index(_metadata.file_path, '/', -2)))"
 
 _SET_APART = "is_set_apart"
 _HISTORY_SCHEMA = """
-    number bigint, committed_at timestamp_ntz, operation string,
+    number bigint, committed_at timestamp_ntz, operation string, detail string,
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint
 """
 _BEFORE_CREATION = Version(number=-1, committed_at=datetime.min, operation="", schema=StructType())
@@ -196,7 +196,8 @@ class VersionedTable:
         """Refuse from now on any change with a row for which ``condition`` isn't true. Present rows must meet it."""
         base = self.latest()
         _require_rules(self.read(base.number), {name: condition})
-        return self.commit(base, "ADD CONSTRAINT", base.paths, constraints={**base.constraints, name: condition})
+        constraints = {**base.constraints, name: condition}
+        return self.commit(base, "ADD CONSTRAINT", base.paths, detail=f"{name}: {condition}", constraints=constraints)
 
     # The steps that every change is made of, for the jobs in `changes` and `maintenance`.
 
@@ -249,6 +250,7 @@ class VersionedTable:
         operation: str,
         paths: Sequence[str],
         batch: StreamBatch | None = None,
+        detail: str | None = None,
         rows_inserted: int = 0,
         rows_updated: int = 0,
         rows_deleted: int = 0,
@@ -260,6 +262,7 @@ class VersionedTable:
             number=base.number + 1,
             committed_at=max(utc_now(), base.committed_at + timedelta(microseconds=1)),
             operation=operation,
+            detail=detail,
             paths=list(paths),
             row_count=base.row_count + rows_inserted - rows_deleted,
             rows_inserted=rows_inserted,

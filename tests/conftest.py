@@ -9,6 +9,7 @@ from plantlake.session import temporary_settings
 from plantlake.streaming.runner import StreamOptions
 from plantlake.tables.database import Database
 from plantlake.tables.versioned import VersionedTable
+from tests.odd_tables import write_odd_tables
 from tests.support import Query, given_tables, running, start_session
 
 
@@ -17,9 +18,11 @@ def spark(tmp_path_factory) -> SparkSession:
     return start_session(tmp_path_factory.mktemp("warehouse"))
 
 
-@pytest.fixture(scope="module")
-def data_dir() -> str:
-    return given_tables("sf0.01")
+@pytest.fixture(scope="module", params=["made_up", "sf0.01"])
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param == "made_up":
+        return write_odd_tables(tmp_path_factory.mktemp("tables"))
+    return given_tables(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -1,9 +1,11 @@
-"""A folder of input tables with awkward rows added. All of these rows are made up for the tests."""
+"""Folders of input tables with awkward rows in them. All the rows in this module are made up for the tests."""
 
+import random
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from plantlake.schemas import INPUT_SCHEMAS, PLANT_SCHEMA, READING_COLUMNS
 from plantlake.sources.inputs import input_path
@@ -99,11 +101,60 @@ _ODD_ROWS = {
 }
 
 
-def write_odd_tables(source_dir: str, folder: Path) -> str:
-    """Copy the input tables of ``source_dir`` into ``folder``, with the awkward rows added."""
+def _fleet_readings(count: int, first_id: int, first_minute: int, drift: float = 1.0) -> list[Reading]:
+    """Twenty readings a minute, a few of them late. The status follows the true voltage and the temperature."""
+    draw, rows = random.Random(first_id), []
+    for number in range(count):
+        device_no = draw.choice([0, draw.randrange(12)])
+        voltage, temperature = draw.uniform(180, 260), draw.uniform(20, 100)
+        by_voltage = "STANDBY" if voltage < 200 else "OVERLOAD" if voltage > 240 else "NOMINAL"
+        rows.append(
+            Reading(
+                first_id + number,
+                at(first_minute + number // 10 / 2 - draw.choices([0, 30], [19, 1])[0]),
+                draw.choices([("RECTIFIER", "TRANSFORMER")[device_no % 2], None], [19, 1])[0],
+                f"D{device_no}" if device_no else "hot",
+                "FAULT" if temperature > 92 else by_voltage,
+                *(drift * voltage, draw.choices([draw.random(), BAD, None], [48, 1, 1])[0], temperature),
+            )
+        )
+    return rows
+
+
+_FLEET = {
+    "historical_readings": [
+        *_fleet_readings(2400, first_id=10_000, first_minute=0),
+        *(Reading(20_000 + minute, at(minute), "new type", "new device", "NEW") for minute in (200, 210)),
+    ],
+    "current_readings": [
+        (*row, batch_no)
+        for batch_no, drift in [(2, 1.0), (3, 0.98), (4, 0.7)]
+        for row in _fleet_readings(400, first_id=100_000 * batch_no, first_minute=20 + 20 * batch_no, drift=drift)
+    ],
+    "model_versions": [
+        (version, None, stage, at(version))
+        for version, stage in enumerate(["Archived", "Production", "Production", "Staging"], start=1)
+    ],
+    "model_weights": [
+        (2, "NOMINAL", "intercept", 1.0),
+        (3, "NOMINAL", "device_id=hot", 0.5),
+        (3, "STANDBY", "intercept", 200.0),
+        (3, "STANDBY", "reading_1", -1.0),
+        (3, "OVERLOAD", "intercept", -240.0),
+        (3, "OVERLOAD", "reading_1", 1.0),
+    ],
+}
+
+
+def _table(name: str, rows: list[tuple]) -> pa.Table:
+    schema = to_arrow_schema(INPUT_SCHEMAS[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_odd_tables(folder: Path, source_dir: str | None = None) -> str:
+    """Write the awkward rows to ``folder``, with the tables of ``source_dir`` or else with a small made-up fleet."""
     for name in INPUT_SCHEMAS:
-        given = pq.read_table(input_path(source_dir, name))
-        records = [dict(zip(given.column_names, row, strict=True)) for row in _ODD_ROWS.get(name, [])]
-        added = pa.Table.from_pylist(records, given.schema)
-        pq.write_table(pa.concat_tables([given, added]), input_path(str(folder), name))
+        awkward = _table(name, _ODD_ROWS.get(name, []))
+        usual = pq.read_table(input_path(source_dir, name)) if source_dir else _table(name, _FLEET.get(name, []))
+        pq.write_table(pa.concat_tables([usual.cast(awkward.schema), awkward]), input_path(str(folder), name))
     return str(folder)

@@ -83,6 +83,17 @@ def test_boosted_trees_do_not_depend_on_the_tasks_or_on_what_is_trained_alongsid
     assert again.parameters() == boosted.parameters()
 
 
+def test_training_survives_the_loss_of_its_cached_examples(spark, train, boosted, monkeypatch):
+    one_pass = boosting._histograms
+
+    def pass_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", pass_after_loss)
+    assert fit_boosted(train, [SMALL_TREES])[0].parameters() == boosted.parameters()
+
+
 def test_no_split_is_made_that_gains_less_than_gamma(train):
     (model,) = fit_boosted(train, [replace(SMALL_TREES, n_estimators=1, max_depth=1, gamma=1e9)])
     assert len(set(predictions(model.predict(train)).values())) == 1

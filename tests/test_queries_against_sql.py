@@ -16,7 +16,7 @@ QUERY_SQL = {
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    return write_odd_tables(given_tables("sf0.001"), tmp_path_factory.mktemp("tables"))
+    return write_odd_tables(tmp_path_factory.mktemp("tables"), given_tables("sf0.001"))
 
 
 @checks(*QUERY_SQL)

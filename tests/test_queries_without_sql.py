@@ -159,7 +159,8 @@ def test_the_sample_holds_about_five_percent_of_every_device_and_status(result,
 @checks(explore.spot_check_sample)
 def test_a_spot_check_gives_a_few_different_readings(result, data_dir):
     bronze = set(rows_of(run_sql(data_dir, "FROM historical_readings")))
-    assert 0 < len(set(rows_of(result)) & bronze) == result.num_rows <= 10
+    assert len(set(rows_of(result)) & bronze) == result.num_rows <= 10
+    assert result.num_rows > 0 or 0.999 ** len(bronze) > 1e-9
 
 
 @checks(gold.gold_view_preview)

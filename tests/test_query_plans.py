@@ -11,7 +11,12 @@ from plantlake.queries import explore, features, gold, scoring, streams
 from plantlake.schemas import READINGS
 from plantlake.session import temporary_settings
 from plantlake.sources.inputs import load
-from tests.support import checks, physical_plan
+from tests.support import checks, given_tables, physical_plan
+
+
+@pytest.fixture
+def data_dir():
+    return given_tables("sf0.01")
 
 
 @pytest.fixture

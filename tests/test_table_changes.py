@@ -53,6 +53,14 @@ def test_an_update_rewrites_only_the_files_with_such_rows(four_files):
     assert_same_rows(four_files.read(), [*ROWS[:-1], ROWS[-1]._replace(device_id="new")])
 
 
+def test_the_history_says_what_each_change_was_about(spark, four_files):
+    delete(four_files, "id = 1")
+    update(four_files, {"reading_1": "0"}, "id = 2")
+    four_files.append(readings_of(spark, []))
+    details = dict(four_files.history().select("table_version", "detail").collect())
+    assert details == {0: None, 1: "WHERE id = 1", 2: "SET reading_1 = 0 WHERE id = 2", 3: None}
+
+
 def test_an_emptied_table_can_still_be_changed(spark, four_files):
     assert counts(delete(four_files, "true")) == (0, 0, 40, 0)
     assert counts(delete(four_files, "id = 1")) == counts(update(four_files, {"id": "2"}, "id = 1")) == (0, 0, 0, 0)

@@ -22,7 +22,7 @@ def test_every_version_stays_readable_by_number_and_by_time(spark, table):
     assert rows_of(reopened.read(1)) == [Reading(1), Reading(2)]
     assert reopened.resolve(second.committed_at).number == 1
     assert reopened.resolve(second.committed_at - instant).number == 0
-    assert rows_of(reopened.history().drop("committed_at")) == [
+    assert rows_of(reopened.history().drop("committed_at", "detail")) == [
         (0, "CREATE", 1, 0, 0, 1),
         (1, "APPEND", 1, 0, 0, 2),
         (2, "OVERWRITE", 0, 0, 2, 0),
