@@ -7,6 +7,7 @@ that fall into a daylight-saving gap. These expressions measure from the epoch i
 from datetime import datetime, timezone
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROS_IN_2000_YEARS = 730_485 * 86_400 * 10**6
 
 
 def epoch_micros(time: str) -> str:
@@ -14,14 +15,17 @@ def epoch_micros(time: str) -> str:
     return f"CAST(CAST({time} - {_EPOCH} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
 
 
-def to_instant(time: str) -> str:
-    """A zone-free UTC time as a ``timestamp``, the only type that watermarks accept."""
-    return f"timestamp_micros({epoch_micros(time)})"
+def to_event_time(time: str) -> str:
+    """A zone-free time in the form that a watermark needs: a ``timestamp``, exactly 2000 years later.
 
+    A watermark starts at 1970 and drops what is older, such as the readings of a clock that was reset.
+    """
+    return f"timestamp_micros({epoch_micros(time)} + {_MICROS_IN_2000_YEARS})"
 
-def from_instant(instant: str) -> str:
-    """A ``timestamp`` as its zone-free UTC time."""
-    return f"{_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
+
+def from_event_time(event_time: str) -> str:
+    """The inverse of :func:`to_event_time`."""
+    return f"{_EPOCH} + (unix_micros({event_time}) - {_MICROS_IN_2000_YEARS}) * INTERVAL '0.000001' SECOND"
 
 
 def as_utc(moment: datetime) -> datetime:

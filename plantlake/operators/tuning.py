@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 
 MAX_SKETCHES = 20_000
+FILES_PER_CORE = 3
+MIN_FILE_ROWS = 40_000
+MAX_FILE_ROWS = 8_000_000
 
 _MIN_VALUE_BYTES = 8
+_TYPICAL_STORED_ROW_BYTES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +43,12 @@ def gathered_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if looks_small(rows) else rows
 
 
+def file_row_limit(rows: DataFrame) -> int:
+    """How many rows to put into one file. One task reads or rewrites a file, so each core should get a few."""
+    files = FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(rows) // _TYPICAL_STORED_ROW_BYTES // files, MIN_FILE_ROWS), MAX_FILE_ROWS)
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Bound the tasks that read a table, without a shuffle. Each sends a sketch, and one task merges them all."""
     return rows.coalesce(MAX_SKETCHES)

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled join whose smaller side proves to have small partitions hashes them instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # With thousands of partitions, Spark would otherwise report only average block sizes and miss the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A task that writes to a few folders keeps a file open in each, and so needn't sort its rows.

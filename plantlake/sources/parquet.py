@@ -1,5 +1,6 @@
 """Plain Parquet folders, and catalog tables over them."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantlake.sources.files import Files
 from plantlake.sources.literal import literal_rows
 
 
@@ -46,8 +48,11 @@ def export_table(rows: DataFrame, name: str, folder: str, mode: str = "errorifex
     to. Returns the table as read by ``name``, after checking that it holds every row.
     """
     spark = rows.sparkSession
+    folder, registered = Files(spark).qualified(folder), spark.catalog.tableExists(name)
+    if registered and _location(spark, name) != folder:
+        raise ValueError(f"the catalog already has a table {name}, which isn't at {folder}")
     written = write_parquet(rows, folder, mode=mode)["row_count"]
-    if spark.catalog.tableExists(name):
+    if registered:
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
@@ -56,3 +61,8 @@ def export_table(rows: DataFrame, name: str, folder: str, mode: str = "errorifex
     if found != written:
         raise ExportMismatch(f"wrote {written} rows to {folder}, but the table {name} has {found}")
     return table
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    (description,) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table}).first()
+    return json.loads(description).get("location", "")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.functions.times import from_instant, to_instant
+from plantlake.functions.times import from_event_time, to_event_time
 from plantlake.operators.mutate import MergeRule
 from plantlake.operators.windows import (
     DISPLAY_ROWS,
@@ -64,11 +64,12 @@ def publish_final_windows(
 ) -> StreamingQuery:
     """Append each of the fleet's windows once, when the feed has moved ``lateness`` past its end.
 
-    The window's state is then discarded, and readings that still arrive for it are dropped.
+    The window's state is then discarded, and readings that still arrive for it are dropped. The query's
+    progress reports show the watermark as :func:`to_event_time` gives it.
     """
-    timed = readings.where("reading_time IS NOT NULL").withColumn("reading_time", F.expr(to_instant("reading_time")))
+    timed = readings.dropna(subset="reading_time").withColumn("reading_time", F.expr(to_event_time("reading_time")))
     windows = figures(window_totals(timed.withWatermark("reading_time", lateness)))
-    zone_free = windows.withColumns({bound: F.expr(from_instant(bound)) for bound in WINDOW})
+    zone_free = windows.withColumns({bound: F.expr(from_event_time(bound)) for bound in WINDOW})
     return append_to_folder(zone_free, folder, options)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plantlake.operators.tuning import file_row_limit
 from plantlake.sources.files import Files, base_name
 from plantlake.sources.parquet import write_parquet
 
@@ -61,7 +62,8 @@ class LandingTable:
             return []
         delivery = f"(bigint(batch_no) - {first}) * {deliveries} DIV {last - first + 1} AS delivery"
         folder = f"{self._pending_folder}/{uuid.uuid4().hex}"
-        feed.selectExpr(*self.schema.names, delivery).write.partitionBy("delivery").parquet(folder)
+        writer = feed.selectExpr(*self.schema.names, delivery).write.option("maxRecordsPerFile", file_row_limit(feed))
+        writer.partitionBy("delivery").parquet(folder)
         return sorted(self._files.sizes(folder), key=lambda path: int(base_name(path).removeprefix("delivery=")))
 
     def _move_in(self, folder: str) -> None:

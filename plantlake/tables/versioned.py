@@ -16,15 +16,11 @@ from pyspark.sql.types import StructType
 
 from plantlake.functions.times import utc_now
 from plantlake.operators.quality import ALL_RULES, Rules, rule_counts
-from plantlake.operators.tuning import estimated_bytes
+from plantlake.operators.tuning import file_row_limit
 from plantlake.sources.files import Files, OwnFolders
 from plantlake.sources.parquet import read_parquet, write_parquet
 from plantlake.tables.history import History, StreamBatch, Version, VersionUnavailable
 
-MIN_FILE_ROWS = 40_000
-MAX_FILE_ROWS = 8_000_000
-_TYPICAL_ROW_BYTES = 16
-
 # A data file is known by a checksum of the end of its path, which is cheap to carry through a join.
 # If two files share one, a change merely rewrites both.
 FILE_ID = "crc32(binary(substring_index(_metadata.file_path, '/', -2)))"
@@ -217,7 +213,7 @@ class VersionedTable:
         _require_rules(rows, base.constraints)
         folder = self.own_folders.new()
         columns = list(columns or rows.columns)
-        options: dict[str, Any] = {"maxRecordsPerFile": rows_per_file or self._rows_per_file(rows)}
+        options: dict[str, Any] = {"maxRecordsPerFile": rows_per_file or file_row_limit(rows)}
         if base.set_apart:
             rows = rows.withColumn(_SET_APART, F.expr(f"({base.set_apart}) IS TRUE"))
             columns.append(_SET_APART)
@@ -226,11 +222,6 @@ class VersionedTable:
         paths = list(self.files.sizes(folder)) if base.set_apart else [folder]
         return NewFiles(paths if measured["row_count"] else [], measured["row_count"], measured)
 
-    def _rows_per_file(self, rows: DataFrame) -> int:
-        """Changes rewrite whole files, so even a small table is cut into a file for each core."""
-        even_share = estimated_bytes(rows) // _TYPICAL_ROW_BYTES // self.spark.sparkContext.defaultParallelism
-        return min(max(even_share, MIN_FILE_ROWS), MAX_FILE_ROWS)
-
     def take_files(self, base: Version, file_ids: Collection[int]) -> tuple[DataFrame, list[str]]:
         """The rows of some data files of a version, and the paths that hold all its other rows."""
         taken, others = [], []

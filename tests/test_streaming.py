@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, failures and late readings."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,6 +76,22 @@ def test_a_window_is_published_once_and_too_late_readings_are_dropped(spark, lan
     assert open_windows == 3
 
 
+def test_a_reset_clock_is_not_late_in_the_first_batch(spark, landing, deliver, tmp_path, options):
+    deliver(Reading(1, datetime(1969, 12, 31, 19)), Reading(2))
+    publish_final_windows(landing.read_stream(), str(tmp_path / "final"), options).awaitTermination()
+    published = spark.read.parquet(str(tmp_path / "final")).select("window_end", "count")
+    assert rows_of(published) == [(datetime(1969, 12, 31, 19, minute), 1) for minute in (1, 2)]
+
+
+def test_a_backlog_can_be_worked_off_a_few_files_at_a_time(landing, deliver, table, options):
+    for voltage in (10.0, 20.0, 60.0):
+        deliver(Reading(1, reading_1=voltage))
+    query = keep_running_average(landing.read_stream(max_files_per_batch=2), table, options)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 1]
+    assert rows_of(table.read()) == [("RECTIFIER", "NOMINAL", 30.0)]
+
+
 def test_a_batch_that_failed_after_its_write_is_not_counted_twice(landing, deliver, table, options):
     def fail(batch):
         raise RuntimeError("power cut")
