@@ -3,10 +3,9 @@
 Every command works on the database in one folder and prints what it did as a line of JSON.
 """
 
-import argparse
 import json
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta
@@ -33,6 +32,7 @@ from plantlake.tables.database import Database
 
 Summary = dict[str, Any]
 Command = Callable[[Database, Namespace], Summary]
+AddCommand = Callable[[Command], ArgumentParser]
 
 LIVE_DASHBOARD = "live_dashboard"
 
@@ -156,71 +156,85 @@ def version_or_moment(text: str) -> int | datetime:
     return int(text) if text.isdigit() else datetime.fromisoformat(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="plantlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(command: Command) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        options.add_argument("database", help="the folder that holds the tables")
-        if command in (compare, search, retrain, promote, monitor):
-            options.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="the name of the series of runs")
-        if command in (optimize, history, clone, restore, expire):
-            options.add_argument("table")
-        if command in (batch, deliver, dashboard):
-            options.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="how the inputs are stored")
-        options.set_defaults(command=command)
+def _add_pipeline_commands(add: AddCommand) -> None:
+    def with_inputs(command: Command, *names: str) -> ArgumentParser:
+        options = add(command)
+        for name in names:
+            options.add_argument(name, required=True, help="a path, or a catalog table with --format table")
+        options.add_argument("--format", choices=INPUT_FORMATS, default="parquet", help="how the inputs are stored")
         return options
 
-    an_input = {"required": True, "help": "a path, or a catalog table with --format table"}
-    a_version = {"type": version_or_moment, "help": "a version number or a UTC time in ISO format"}
-
-    options = add(batch)
-    for name in ("--historical", "--backfill", "--plants"):
-        options.add_argument(name, **an_input)
+    with_inputs(batch, "--historical", "--backfill", "--plants")
 
     options = add(incremental)
     options.add_argument("--landing", required=True, help="the folder that sensor CSV files arrive in")
     options.add_argument("--plants", required=True, help="the plant register as CSV")
 
     add(analytics).add_argument("--inputs", required=True, help="a folder of <table>.parquet inputs")
+    with_inputs(deliver, "--readings")
 
-    add(deliver).add_argument("--readings", **an_input)
-
-    options = add(dashboard)
-    options.add_argument("--plants", **an_input)
+    options = with_inputs(dashboard, "--plants")
     options.add_argument("--interval", help="such as '10 seconds'; without one, the job stops when caught up")
 
+
+def _add_model_commands(add: AddCommand) -> None:
+    def in_experiment(command: Command) -> ArgumentParser:
+        options = add(command)
+        options.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="the name of the series of runs")
+        return options
+
     add(features).add_argument("--table", default=BRONZE, help="the readings")
-    add(compare)
-    add(search).add_argument("--trials", type=int, default=training.SEARCH_TRIALS)
-    add(retrain)
-    add(promote).add_argument("--metric", choices=METRICS, default=SCORE, help="what makes a run the best")
+    in_experiment(compare)
+    in_experiment(search).add_argument("--trials", type=int, default=training.SEARCH_TRIALS)
+    in_experiment(retrain)
+    in_experiment(promote).add_argument("--metric", choices=METRICS, default=SCORE, help="what makes a run the best")
 
     options = add(score)
     options.add_argument("--table", default=TRAINING, help="the rows to score")
-    options.add_argument("--output", default=PREDICTIONS)
+    options.add_argument("--output", default=PREDICTIONS, help="the table to write")
 
-    options = add(monitor)
+    options = in_experiment(monitor)
     options.add_argument("--table", default=TRAINING, help="the labelled readings")
     options.add_argument("--threshold", type=float, default=RETRAIN_BELOW, help="the least weighted F1 to accept")
 
-    options = add(optimize)
-    options.add_argument("--cluster-by", nargs="+", metavar="COLUMN")
-    options.add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
 
-    add(history).add_argument("--last", type=int, default=20, help="how many versions to list")
+def _add_table_commands(add: AddCommand) -> None:
+    def on_table(command: Command) -> ArgumentParser:
+        options = add(command)
+        options.add_argument("table", help="the name of a table in the database")
+        return options
 
-    options = add(clone)
-    options.add_argument("target")
+    a_version = {"type": version_or_moment, "help": "a version number or a UTC time in ISO format"}
+    on_table(history).add_argument("--last", type=int, default=20, help="how many versions to list")
+    on_table(restore).add_argument("as_of", **a_version)
+
+    options = on_table(clone)
+    options.add_argument("target", help="the name of the copy")
     options.add_argument("--as-of", **a_version)
-    options.add_argument("--shallow", action="store_true")
+    options.add_argument("--shallow", action="store_true", help="share the table's files instead of copying them")
 
-    add(restore).add_argument("as_of", **a_version)
+    options = on_table(optimize)
+    options.add_argument("--cluster-by", nargs="+", metavar="COLUMN", help="the columns that lookups filter on")
+    options.add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES, help="the target file size")
 
-    options = add(expire)
+    options = on_table(expire)
     options.add_argument("--retain-hours", type=float, default=maintenance.SAFE_RETENTION / timedelta(hours=1))
     options.add_argument("--no-retention-check", action="store_true", help="allow a retention of under a week")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="plantlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command) -> ArgumentParser:
+        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        options.add_argument("database", help="the folder that holds the tables")
+        options.set_defaults(command=command)
+        return options
+
+    _add_pipeline_commands(add)
+    _add_model_commands(add)
+    _add_table_commands(add)
     return parser
 
 

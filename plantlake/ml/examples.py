@@ -33,10 +33,12 @@ class Examples:
 
 
 def numeric_features(features: Sequence[str]) -> list[str]:
+    """The features that are measurements, in the order given."""
     return [name for name in features if name not in CATEGORIES]
 
 
 def category_features(features: Sequence[str]) -> list[str]:
+    """The features that are names, in the order given."""
     return [name for name in features if name in CATEGORIES]
 
 

@@ -49,9 +49,11 @@ class ModelRegistry:
         concurrently(self._spark, copies)
 
     def versions(self) -> DataFrame:
+        """One row per version, with its run, stage and time of creation."""
         return self._versions.read()
 
     def production_version(self) -> int | None:
+        """The version that serves, if any does."""
         return production_version(self.versions())
 
     def load(self, version: int) -> StatusModel:

@@ -40,6 +40,11 @@ def gold_rows(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return with_plants(readings, plants.select("device_id", "plant_id", "plant_type")).select(*GOLD_COLUMNS)
 
 
+def gold_view(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """:func:`gold_rows` for others to query. The join is left plain, so that Spark plans it around their filters."""
+    return readings.join(plants, "device_id").select(*GOLD_COLUMNS)
+
+
 def gold_counts(readings: DataFrame, plants: DataFrame, weight: str = "1L") -> DataFrame:
     """The number of :func:`gold_rows` per plant, device type and status.
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 MAX_SKETCHES = 20_000
-FILES_PER_CORE = 3
+
+# A write is cut into at least this many files, as far as the bounds on a file's rows allow.
+WANTED_FILES = 24
 MIN_FILE_ROWS = 40_000
 MAX_FILE_ROWS = 8_000_000
 
@@ -44,9 +46,8 @@ def gathered_if_small(rows: DataFrame) -> DataFrame:
 
 
 def file_row_limit(rows: DataFrame) -> int:
-    """How many rows to put into one file. One task reads or rewrites a file, so each core should get a few."""
-    files = FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(estimated_bytes(rows) // _TYPICAL_STORED_ROW_BYTES // files, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    """How many rows to put into one file. One task reads or rewrites a file, so even a small table needs several."""
+    return min(max(estimated_bytes(rows) // _TYPICAL_STORED_ROW_BYTES // WANTED_FILES, MIN_FILE_ROWS), MAX_FILE_ROWS)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

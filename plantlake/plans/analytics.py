@@ -41,6 +41,7 @@ class AnalyticsInputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "AnalyticsInputs":
+        """The tables of these names in a folder of input tables."""
         return cls(*(load(spark, data_dir, table.name) for table in fields(cls)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlake.operators.plants import (
     daily_health,
     gold_counts,
-    gold_rows,
+    gold_view,
     mapping_issues,
     with_plant_of_the_day,
     with_plants,
@@ -69,7 +69,7 @@ def gold_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history, backfill = load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings")
     readings, plants = tidied(backfilled(history, backfill)), load(spark, data_dir, "dim_plant")
-    gold_rows(readings, plants).drop(*READINGS).createOrReplaceTempView(STATUS_VIEW)
+    gold_view(readings, plants).drop(*READINGS).createOrReplaceTempView(STATUS_VIEW)
     return Database.in_scratch_space(spark).store(GOLD_COUNTS, gold_counts(readings, plants)).read()
 
 
@@ -78,7 +78,7 @@ GOLD_STATUS_COUNTS_SQL = _gold_counts_sql(BACKFILL_MERGE_SQL)
 
 def gold_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the raw readings with their plants as a SQL view, and show a hundred of its rows."""
-    joined = gold_rows(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant"))
+    joined = gold_view(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant"))
     joined.createOrReplaceTempView(RAW_VIEW)
     return spark.sql(f"SELECT * FROM {RAW_VIEW} LIMIT {PREVIEW_ROWS}")
 

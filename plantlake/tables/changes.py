@@ -25,6 +25,7 @@ from plantlake.operators.mutate import (
     unmatched_rows,
     update_rows,
 )
+from plantlake.operators.tuning import gathered_if_small
 from plantlake.sources.parquet import read_parquet, write_parquet
 from plantlake.sources.scratch import temporary_folder
 from plantlake.tables.history import StreamBatch, Version
@@ -167,9 +168,8 @@ def _merge_files(
 
 def _matches_per_file(target: DataFrame, source: DataFrame, rule: MergeRule) -> list[Row]:
     """One row per data file with a match. The join is outer so that the target is never the side broadcast."""
-    source_keys = source.groupBy(*rule.keys).agg(
-        F.expr("count(1) AS _copies"), F.expr(f"bool_or({rule.delete_when}) AS _deletes")
-    )
+    per_key = F.expr("count(1) AS _copies"), F.expr(f"bool_or({rule.delete_when}) AS _deletes")
+    source_keys = gathered_if_small(source).groupBy(*rule.keys).agg(*per_key)
     return (
         rule.join(target.select(*rule.keys, F.expr(f"{FILE_ID} AS _file")), source_keys, "left")
         .groupBy(F.expr("_file AS id"))

@@ -107,6 +107,7 @@ class VersionedTable:
         return len(self.versions) > 0
 
     def latest(self) -> Version:
+        """The newest version. Raises :class:`VersionUnavailable` if the table doesn't exist."""
         return self.versions.latest()
 
     def resolve(self, as_of: int | datetime | None = None) -> Version:

@@ -49,6 +49,12 @@ def test_tables_that_grow_with_the_fleet_are_not_broadcast_beyond_the_limit(no_b
     assert "Broadcast" not in plan
 
 
+def test_a_filter_on_the_gold_view_reaches_both_scans(spark, data_dir, no_broadcast):
+    gold.gold_view_preview(spark, data_dir)
+    one_device = spark.sql(f"SELECT * FROM {gold.RAW_VIEW} WHERE device_id = 'A'")
+    assert physical_plan(one_device).count("EqualTo(device_id,A)") == 2
+
+
 def test_a_backfill_is_shuffled_once_for_both_its_uses(spark, data_dir):
     merged = backfilled(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings"))
     merged.toArrow()

@@ -113,6 +113,8 @@ def test_a_job_with_an_interval_keeps_running(spark, landing, deliver, table, op
     try:
         for voltage, average in [(10.0, 10.0), (20.0, 15.0)]:
             deliver(Reading(1, reading_1=voltage))
+            # The first wait can be ended by a trigger that looked for files just before the delivery.
+            query.processAllAvailable()
             query.processAllAvailable()
             assert rows_of(table.read()) == [("RECTIFIER", "NOMINAL", average)]
     finally:
