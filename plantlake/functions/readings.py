@@ -5,16 +5,18 @@ from collections.abc import Mapping, Sequence
 from plantlake.functions.sql import all_of, any_of, double_literal, text_literal
 from plantlake.schemas import READINGS, STATUS
 
-# What the devices send: the value of a failed measurement, the status of a junk row, the status of
-# a healthy device, and device ids known to be mistyped, with their right spelling.
+# What the devices send: the value of a failed measurement, the statuses of a junk row, a healthy device
+# and a failed one, and device ids known to be mistyped, with their right spelling.
 BAD_VALUE = 999.99
 CORRUPTED = "CORRUPTED"
 NOMINAL = "NOMINAL"
+FAULT = "FAULT"
 MISTYPED_DEVICES = {"7G007TTTTT": "7G007T"}
 
 IS_CORRUPTED = f"{STATUS} = '{CORRUPTED}'"
 HAS_USABLE_STATUS = f"{STATUS} != '{CORRUPTED}'"
 IS_ABNORMAL = f"{STATUS} != '{NOMINAL}'"
+IS_FAULTY = f"{STATUS} = '{FAULT}'"
 
 
 def is_bad(column: str, marker: float = BAD_VALUE) -> str:

@@ -1,4 +1,4 @@
-"""First looks at a table: volumes, frequencies, gaps and shifts in the distribution of readings."""
+"""First looks at a table: volumes, frequencies, gaps, delays and shifts in the distribution of readings."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.readings import all_good, any_bad, any_good, good_value
 from plantlake.functions.sql import array_of
+from plantlake.functions.times import epoch_micros
+from plantlake.operators.joins import join_dimension
 from plantlake.operators.tuning import for_sketching
 from plantlake.schemas import READINGS
+from plantlake.sources.scratch import materialize
 
 DRIFT_PERCENTILES = (5, 50, 95)
 PERCENTILE_ACCURACY = 1000
 SILENCE_RESOLUTION = "1 hour"
 
+_MICROS_PER_MINUTE = 60 * 10**6
+
 
 def value_counts(rows: DataFrame, column: str, rarest_first: bool = False) -> DataFrame:
     """How often each value of a column occurs, null included, ordered by that count and then by value."""
@@ -40,6 +45,14 @@ def silent_periods(readings: DataFrame, group: Sequence[str], resolution: str =
     return gaps.where("silent_from < silent_until")
 
 
+def delay_counts(feed: DataFrame) -> DataFrame:
+    """How many readings are how many ``minutes_behind`` the newest reading of their batch, rounded up."""
+    times = feed.dropna(subset="reading_time").selectExpr("batch_no", f"{epoch_micros('reading_time')} AS micros")
+    newest = materialize(times.groupBy("batch_no").agg(F.max("micros").alias("newest")))
+    minutes_behind = f"(newest - micros + {_MICROS_PER_MINUTE - 1}) DIV {_MICROS_PER_MINUTE} AS minutes_behind"
+    return join_dimension(times, newest, ["batch_no"]).groupBy(F.expr(minutes_behind)).count()
+
+
 def daily_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per ``reading_date``, with one column for each named table. A day that a table lacks counts 0."""
     days = [

@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 from plantlake.sources.scratch import materialize
 
+# Slices reach their tasks by a hash, so it takes several per core for the load to even out.
+SLICES_PER_CORE = 8
 MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 2**16
@@ -51,12 +53,12 @@ class Slicing:
     def of(cls, rows: DataFrame, keys: Sequence[str], slices: int | None = None, total: int | None = None) -> "Slicing":
         """Cuts that divide ``rows`` evenly.
 
-        ``slices`` is raised to a power of two. By default there are two per core, as far as the bounds
+        ``slices`` is raised to a power of two. By default there are a few per core, as far as the bounds
         on a slice's size allow. A caller who knows the number of rows can give it as ``total``.
         """
         total = rows.count() if total is None else total
         if slices is None:
-            even_share = total // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+            even_share = total // (SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
             slices = min(total // min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS), MAX_SLICES)
         if slices <= 1:
             return cls(keys)

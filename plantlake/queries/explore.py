@@ -1,11 +1,12 @@
-"""Getting to know the raw readings: frequencies, bad values, samples and drift."""
+"""Getting to know the raw readings: frequencies, bad values, faults, delays, samples and drift."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.functions.readings import any_bad
+from plantlake.functions.readings import HAS_USABLE_STATUS, IS_FAULTY, any_bad
 from plantlake.operators.dedupe import copies_under_other_keys
+from plantlake.operators.episodes import episodes
 from plantlake.operators.plants import spelling_suggestions
-from plantlake.operators.profile import overview, percentile_drift, value_counts
+from plantlake.operators.profile import delay_counts, overview, percentile_drift, value_counts
 from plantlake.operators.sampling import spot_sample
 from plantlake.plans.features import ensure_sample
 from plantlake.schemas import STATUS
@@ -85,6 +86,36 @@ def sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 SENTINEL_ROWS_SQL = "SELECT * FROM historical_readings WHERE 999.99 IN (reading_1, reading_2, reading_3)"
 
 
+def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch in which a device reported a fault, and when it recovered. Junk statuses don't end one."""
+    return episodes(load(spark, data_dir, "historical_readings").where(HAS_USABLE_STATUS), IS_FAULTY)
+
+
+FAULT_EPISODES_SQL = """
+    WITH readings AS (
+        SELECT *, count(*) FILTER (device_operational_status <> 'FAULT') OVER device AS episode,
+               lead(reading_time) OVER device AS next_time
+        FROM historical_readings
+        WHERE device_id IS NOT NULL AND reading_time IS NOT NULL AND device_operational_status <> 'CORRUPTED'
+        WINDOW device AS (PARTITION BY device_id ORDER BY reading_time, id))
+    SELECT device_id, first(id ORDER BY reading_time, id) AS first_id, min(reading_time) AS first_time,
+           max(reading_time) AS last_time, IF(count(next_time) = count(*), max(next_time), NULL) AS over_at
+    FROM readings WHERE device_operational_status = 'FAULT' GROUP BY device_id, episode
+"""
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's readings trail their deliveries, which tells how much lateness a stream should allow."""
+    return delay_counts(load(spark, data_dir, "current_readings"))
+
+
+FEED_DELAYS_SQL = """
+    SELECT ceil(epoch(newest - reading_time) / 60)::BIGINT AS minutes_behind, count(*) AS count
+    FROM (SELECT *, max(reading_time) OVER (PARTITION BY batch_no) AS newest FROM current_readings)
+    WHERE reading_time IS NOT NULL GROUP BY ALL
+"""
+
+
 def bronze_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable five percent sample of bronze for model development."""
     return ensure_sample(Database.in_scratch_space(spark), load(spark, data_dir, "historical_readings")).read()
