@@ -83,13 +83,17 @@ class Files:
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. An existing file is an error."""
         draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
-        system, located = self.locate(draft)
+        self.write_bytes(draft, text.encode())
+        self.rename(draft, path)
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file. An existing file is an error."""
+        system, located = self.locate(path)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.rename(draft, path)
 
 
 class OwnFolders:
