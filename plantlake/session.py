@@ -1,12 +1,13 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -58,6 +59,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a copy of their session with other settings, which thus reach no other query."""
+    spark, view = rows.sparkSession, f"moved_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run jobs that don't depend on each other at the same time and return their results in order.
 
