@@ -29,16 +29,19 @@ CODES_PER_WORD = 2
 CALIBRATION_FOLDS = 4
 
 # A code tells its class if this share of the class's documents hold it, which is so many times the other class's
-# share, with so high a G statistic.
+# share, with a G statistic that chance reaches once in a thousand.
 MIN_SUPPORT = 0.01
 MIN_LIFT = 20.0
-MIN_EVIDENCE = 14.0
+MIN_EVIDENCE = 10.83
 
 # The savings, in bytes, that are tried as the threshold for a window.
 THRESHOLDS = range(1, 13)
 
-# Zstandard stores a window as it is unless that saves several bytes, so each starts with this many zero codes.
-_LEAD_IN = 4
+# Zstandard stores a window as it is unless compressing saves several bytes, so each starts with zeros that do.
+_LEAD_IN = bytes(32)
+
+# Without a dictionary it searches in another way, so none is left empty.
+_FILLER = bytes(range(1, 65))
 
 _COMPRESSION = dict(strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=3, window_log=17, hash_log=16)
 
@@ -66,7 +69,7 @@ def _coded(texts: pa.Array) -> Hashes:
 def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     # Codes are random bytes, so a dictionary's entropy tables would add only noise: it is loaded as plain content.
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
-    content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+    content = zstandard.ZstdCompressionDict(_FILLER + dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
@@ -84,15 +87,16 @@ class Dictionaries:
         text_no = owners(bounds_of(counts))
         starts = coded.bounds[text_no] + width * ranges(np.zeros_like(counts), counts)
         ends = np.minimum(starts + width, coded.bounds[text_no + 1])
-        data, lead_in = coded.values.tobytes(), bytes(8 * _LEAD_IN)
-        windows = [lead_in + data[start:end] for start, end in zip((8 * starts).tolist(), (8 * ends).tolist())]
+        data = coded.values.tobytes()
+        windows = [_LEAD_IN + data[start:end] for start, end in zip((8 * starts).tolist(), (8 * ends).tolist())]
         return _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic), bounds_of(counts)
 
 
 def _features(savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
-    """For each text: a constant, and the logarithms of its flagged windows and, if it has any, of all its windows."""
+    """For each text: a constant, and the number and percentage of its flagged windows on a logarithmic scale."""
     flagged = counts_within(savings >= threshold, bounds)
-    return np.column_stack([np.ones(len(flagged)), np.log1p(flagged), np.log1p(np.diff(bounds)) * (flagged > 0)])
+    percentage = 100 * flagged / np.maximum(np.diff(bounds), 1)
+    return np.column_stack([np.ones(len(flagged)), np.log1p(flagged), np.log1p(percentage)])
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
