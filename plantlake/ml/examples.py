@@ -1,11 +1,11 @@
 """Labelled examples, their split by time, and the sets of columns that models learn from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
-from plantlake.operators.slicing import is_among_first
+from plantlake.operators.slicing import is_among_first, split_at
 from plantlake.operators.splits import TIME_ORDER, TRAIN_SHARE, rows_in_share
 from plantlake.schemas import LAGGED_MEANS, READINGS, STATUS
 
@@ -13,6 +13,7 @@ CATEGORIES = ("device_type", "device_id")
 FIVE_FEATURES = (*CATEGORIES, *READINGS)
 EIGHT_FEATURES = (*FIVE_FEATURES, *LAGGED_MEANS)
 
+# How many different statuses a model takes unless it is told otherwise.
 MAX_LABELS = 256
 
 
@@ -48,19 +49,27 @@ def complete_examples(rows: DataFrame) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
-def split_examples(rows: DataFrame, share: float = TRAIN_SHARE) -> Examples:
-    """Split the complete examples by time, so that a model is tested only on what came after its training.
+def _earliest(examples: DataFrame, count: int, total: int) -> tuple[DataFrame, DataFrame]:
+    """Exactly the first ``count`` examples by time, and the rest. Only a feed can hold copies of a row."""
+    if "batch_no" in examples.columns:
+        return split_at(examples, [*TIME_ORDER, "batch_no"], count, total)
+    is_early = is_among_first(examples, TIME_ORDER, count, total)
+    return examples.where(is_early), examples.where(~is_early)
+
 
-    Copies of one row stay on the same side, so that none of them is both learned and tested.
-    """
+def split_examples(rows: DataFrame, share: float = TRAIN_SHARE) -> Examples:
+    """Split the complete examples by time, so that a model is tested only on what came after its training."""
     examples = complete_examples(rows)
     total = examples.count()
     train_rows = rows_in_share(total, share)
-    is_feed = "batch_no" in rows.columns
-    trains = is_among_first(examples, [*TIME_ORDER, "batch_no"] if is_feed else TIME_ORDER, train_rows, total)
-    if is_feed:
-        train_rows = examples.where(trains).count()
-    return Examples(examples.where(trains), examples.where(~trains), train_rows, total - train_rows)
+    return Examples(*_earliest(examples, train_rows, total), train_rows, total - train_rows)
+
+
+def shortened(examples: Examples, train_rows: int) -> Examples:
+    """The same test examples, with no more than the first ``train_rows`` to train on."""
+    if train_rows >= examples.train_rows:
+        return examples
+    return replace(examples, train=_earliest(examples.train, train_rows, examples.train_rows)[0], train_rows=train_rows)
 
 
 def collect_few(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -29,15 +29,15 @@ class LinearModel(StatusModel):
     coefficients: Sequence[Sequence[float]]
 
     @classmethod
-    def from_weights(cls, weights: DataFrame, version: int | None) -> "LinearModel":
+    def from_weights(cls, weights: DataFrame, version: int | None, max_labels: int = MAX_LABELS) -> "LinearModel":
         """The model stored as rows of ``model_version, class_label, feature_name, weight``.
 
         Known features are ``intercept``, the three readings, ``device_type=V`` and ``device_id=V``.
-        Any other name counts as a feature that is always 0.
+        Any other name counts as a feature that is always 0. More than ``max_labels`` labels are refused.
         """
         own = gathered_if_small(weights).where(F.col("model_version") == F.lit(version))
         dense = array_of(f"sum(IF(feature_name = '{name}', weight, 0))" for name in (INTERCEPT, *READINGS))
-        per_label = sorted(collect_few(own.groupBy("class_label").agg(F.expr(dense)), MAX_LABELS, "labels"))
+        per_label = sorted(collect_few(own.groupBy("class_label").agg(F.expr(dense)), max_labels, "labels"))
         labels = [label for label, _ in per_label]
         if not labels:
             return cls([], FIVE_FEATURES, literal_rows(weights.sparkSession, [], ENCODING_SCHEMA), [])

@@ -95,6 +95,22 @@ def is_among_first(
     return _sort_key(order) <= _key_at(rows.select(_sort_key(order).alias("key")), count, total, few_keys)
 
 
+def split_at(rows: DataFrame, order: Sequence[str], count: int, total: int) -> tuple[DataFrame, DataFrame]:
+    """Exactly the first ``count`` rows along ``order``, and the rest. Rows that tie must be copies of each other."""
+    if count <= 0 or count >= total:
+        return rows.where(F.lit(count > 0)), rows.where(F.lit(count <= 0))
+    key = _sort_key(order)
+    mark = _key_at(rows.select(key.alias("key")), count, total, DIRECTLY_RANKED_KEYS)
+    below, up_to = rows.select(F.count_if(key < mark), F.count_if(key <= mark)).first()
+    if up_to == count:
+        return rows.where(key <= mark), rows.where(key > mark)
+    copies = rows.where(key == mark)
+    return (
+        rows.where(key < mark).union(copies.limit(count - below)),
+        rows.where(key > mark).union(copies.limit(up_to - count)),
+    )
+
+
 def _key_at(keys: DataFrame, rank: int, total: int, few_keys: int) -> Column:
     """The key of that rank, from 1, by Floyd and Rivest's selection.
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
+from plantlake.ml.boosting import BoostingSettings
 from plantlake.ml.ridge import RidgeSettings
 from plantlake.queries.features import TRAINING_DATA_BUILD_SQL
 from plantlake.schemas import LAGGED_MEANS, READINGS, STATUS
@@ -79,3 +80,25 @@ def averaged_metrics(labels: pd.Series, predictions: pd.Series) -> dict[str, flo
         for average, weights in [("macro_avg", None), ("weighted_avg", counts.support)]
         for metric, values in per_label.items()
     }
+
+
+def boosted_margins(inputs: np.ndarray, labels: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Each label's margin for each example after plain boosting: one whole tree after another, trying every split."""
+
+    def tree(rows: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+        def saved(part: np.ndarray) -> float:
+            return gradient[part].sum() ** 2 / (curvature[part].sum() + 1) / 2
+
+        halves = [(rows & (row <= cut), rows & (row > cut)) for row in inputs for cut in np.unique(row)]
+        allowed = [pair for pair in halves if depth and min(curvature[part].sum() for part in pair) >= 1]
+        best = max(allowed, key=lambda pair: sum(map(saved, pair)), default=None)
+        if best is None or sum(map(saved, best)) - saved(rows) <= settings.gamma:
+            return rows * -settings.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + 1)
+        return sum(tree(part, gradient, curvature, depth - 1) for part in best)
+
+    targets = labels == np.unique(labels)[:, None]
+    margins, everything = np.zeros(targets.shape), np.ones(len(labels), bool)
+    for _ in range(settings.n_estimators):
+        shares = np.exp(margins) / np.exp(margins).sum(axis=0)
+        margins += [tree(everything, p - y, 2 * p * (1 - p), settings.max_depth) for p, y in zip(shares, targets)]
+    return margins

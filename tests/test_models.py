@@ -3,23 +3,25 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from plantlake.ml import boosting
 from plantlake.ml.boosting import BoostingSettings, fit_boosted
 from plantlake.ml.encoding import Vocabulary
-from plantlake.ml.examples import CATEGORIES, FIVE_FEATURES, TooManyValues, split_examples
+from plantlake.ml.examples import CATEGORIES, FIVE_FEATURES, TooManyValues, shortened, split_examples
 from plantlake.ml.linear import LinearModel
 from plantlake.ml.metrics import class_report, confusion_counts
 from plantlake.ml.ridge import RidgeSettings, fit_ridge
 from plantlake.ml.store import ModelStore
+from plantlake.ml.trees import Trees
 from plantlake.plans.training import RIDGE_CANDIDATES
-from plantlake.schemas import MODEL_WEIGHT_SCHEMA, STATUS
+from plantlake.schemas import MODEL_WEIGHT_SCHEMA, READINGS, STATUS
 from plantlake.sources.literal import literal_rows
 from plantlake.streaming.landing import LandingTable
 from plantlake.streaming.runner import append_to_folder
-from tests.exact_models import assert_same_weights, ridge_solution
-from tests.support import Reading, assert_same_rows, at, physical_plan, readings_of, rows_of
+from tests.exact_models import assert_same_weights, boosted_margins, ridge_solution
+from tests.support import Reading, assert_same_rows, at, feed_of, physical_plan, readings_of, rows_of
 
 PLAIN_RIDGE = RidgeSettings(features=FIVE_FEATURES)
 SMALL_TREES = BoostingSettings(n_estimators=5, max_depth=3, features=FIVE_FEATURES)
@@ -76,8 +78,22 @@ def test_boosted_trees_learn_a_band_and_a_device(spark, boosted):
     assert [predicted[row.id] for row in ODD_ROWS] == ["FAULT", "FAULT", None]
 
 
+def test_trees_of_depth_three_equal_those_of_plain_sequential_boosting(spark):
+    draw = np.random.default_rng(0)
+    inputs = draw.integers(8, size=(3, 900)).astype(float)
+    labels = np.array(list("ABC"))[(inputs[0] * inputs[1] // 9 + (inputs[2] > 4) + (draw.random(900) < 0.2)).astype(int) % 3]
+    rows = [Reading(no, at(no), "R", "A", *row) for no, row in enumerate(zip(labels.tolist(), *inputs.tolist()))]
+    settings = BoostingSettings(n_estimators=10, max_depth=3, features=READINGS)
+    assert settings.n_estimators * settings.max_depth > boosting.PASSES_PER_CACHE
+
+    (model,) = fit_boosted(readings_of(spark, rows), [settings])
+    margins = Trees(*map(np.array, model.parameters().values())).margins(inputs, settings.n_estimators)
+    np.testing.assert_allclose(margins, boosted_margins(inputs, labels, settings), atol=1e-3)
+
+
 def test_boosted_trees_do_not_depend_on_the_tasks_or_on_what_is_trained_alongside(train, boosted, monkeypatch):
     monkeypatch.setattr(boosting, "HISTOGRAMS_PER_SUM", 3)
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 4)
     others = replace(SMALL_TREES, max_depth=5), replace(SMALL_TREES, n_estimators=7)
     again, *_ = fit_boosted(train.repartition(5), [SMALL_TREES, *others])
     assert again.parameters() == boosted.parameters()
@@ -90,6 +106,7 @@ def test_training_survives_the_loss_of_its_cached_examples(spark, train, boosted
         spark.catalog.clearCache()
         return one_pass(*arguments)
 
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 7)
     monkeypatch.setattr(boosting, "_histograms", pass_after_loss)
     assert fit_boosted(train, [SMALL_TREES])[0].parameters() == boosted.parameters()
 
@@ -105,9 +122,13 @@ def test_a_model_without_examples_predicts_null(spark, fit, settings):
     assert predictions(model.predict(readings_of(spark, [Reading(1)]))) == {1: None}
 
 
-def test_a_label_column_of_free_text_is_refused(spark):
+def test_a_label_column_of_free_text_is_refused_unless_the_settings_allow_it(spark):
+    rows = readings_of(spark, [Reading(number, status=str(number)) for number in range(300)])
     with pytest.raises(TooManyValues):
-        fit_boosted(readings_of(spark, [Reading(number, status=str(number)) for number in range(300)]), [SMALL_TREES])
+        fit_boosted(rows, [SMALL_TREES])
+    with pytest.raises(TooManyValues):
+        fit_ridge(rows, [replace(PLAIN_RIDGE, max_type_and_label_pairs=299)])
+    assert len(fit_boosted(rows, [BoostingSettings(1, 1, features=READINGS, max_labels=300)])[0].labels) == 300
 
 
 def test_a_stored_linear_model_breaks_ties_by_label_and_ignores_unknown_features(spark, linear):
@@ -151,6 +172,13 @@ def test_incomplete_examples_are_left_out_and_the_latest_are_tested(spark):
     assert (rows_of(examples.train), rows_of(examples.test)) == (complete[2:], complete[:2])
 
 
+def test_copies_at_the_mark_are_divided_so_that_exactly_four_fifths_train(spark):
+    examples = split_examples(feed_of(spark, [Reading(1), *[Reading(2)] * 4]))
+    assert (rows_of(examples.train.select("id")), rows_of(examples.test.select("id"))) == ([(1,), *[(2,)] * 3], [(2,)])
+    assert rows_of(shortened(examples, 2).train.select("id")) == [(1,), (2,)]
+    assert shortened(examples, 9).train_rows == 4
+
+
 def test_null_and_unseen_categories_set_no_position(spark):
     known = [Reading(1, device_id="a"), Reading(2, device_id="B")]
     vocabulary = Vocabulary.learn(readings_of(spark, known), CATEGORIES)
