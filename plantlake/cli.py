@@ -11,16 +11,18 @@ from dataclasses import asdict
 from datetime import datetime, timedelta
 from typing import Any
 
+from plantlake.functions.sql import not_true
 from plantlake.ml.experiment import DEFAULT_EXPERIMENT, METRICS, Experiment
 from plantlake.ml.registry import ModelRegistry
 from plantlake.ml.runs import SCORE, best_run_id
 from plantlake.plans import training
 from plantlake.plans.analytics import ANALYTICS_TABLES, AnalyticsInputs, build_analytics_database
-from plantlake.plans.batch import BRONZE, run_batch_job
+from plantlake.plans.batch import BRONZE, GOLD, restate_gold, run_batch_job
 from plantlake.plans.deployment import PREDICTIONS, score_table
 from plantlake.plans.features import TRAINING, refresh_features
 from plantlake.plans.incremental import IncrementalJob
 from plantlake.plans.monitoring import RETRAIN_BELOW, check_and_retrain
+from plantlake.plans.unfamiliar_csv import load_unfamiliar_csv
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA
 from plantlake.session import build_session
 from plantlake.sources.inputs import INPUT_FORMATS, read_input
@@ -28,6 +30,7 @@ from plantlake.streaming.figures import keep_display
 from plantlake.streaming.landing import LandingTable
 from plantlake.streaming.runner import StreamOptions
 from plantlake.tables import maintenance
+from plantlake.tables.changes import move_rows
 from plantlake.tables.database import Database
 
 Summary = dict[str, Any]
@@ -54,6 +57,17 @@ def incremental(database: Database, arguments: Namespace) -> Summary:
     return {"gold_rows": job.gold().count()}
 
 
+def load(database: Database, arguments: Namespace) -> Summary:
+    """Load CSV files without a declared schema, into one table for each layout that they prove to have."""
+    return {"tables": load_unfamiliar_csv(database, arguments.files, arguments.prefix).tables}
+
+
+def register(database: Database, arguments: Namespace) -> Summary:
+    """Replace the plant register, and restate gold for the devices whose plants changed."""
+    changed = restate_gold(database, read_input(database.spark, arguments.plants, PLANT_SCHEMA, arguments.format))
+    return {"changed_devices": changed, "gold_version": database.table(GOLD).latest().number}
+
+
 def analytics(database: Database, arguments: Namespace) -> Summary:
     """Build every table that analysts use from a folder of input tables."""
     build_analytics_database(database, AnalyticsInputs.from_folder(database.spark, arguments.inputs))
@@ -95,7 +109,7 @@ def search(database: Database, arguments: Namespace) -> Summary:
 
 def retrain(database: Database, arguments: Namespace) -> Summary:
     """Fit and record the five-feature boosted trees on the latest training table."""
-    run = training.retrain(database, arguments.experiment)
+    run = training.retrain(database, arguments.experiment, train_rows=arguments.train_rows)
     return {"run_id": run.run_id, **run.metrics}
 
 
@@ -107,6 +121,22 @@ def promote(database: Database, arguments: Namespace) -> Summary:
     return {"run_id": run_id, "model_version": ModelRegistry(database).promote(run_id)}
 
 
+def stage(database: Database, arguments: Namespace) -> Summary:
+    """Register a run's model as the candidate, which live scoring runs beside the production model."""
+    return {"model_version": ModelRegistry(database).register(arguments.run_id)}
+
+
+def rollout(database: Database, arguments: Namespace) -> Summary:
+    """Make a registered version the production model, and archive the one it replaces."""
+    ModelRegistry(database).roll_out(arguments.version)
+    return {"model_version": arguments.version}
+
+
+def rollback(database: Database, arguments: Namespace) -> Summary:
+    """Archive the production model, and bring back the one that it replaced."""
+    return {"model_version": ModelRegistry(database).roll_back()}
+
+
 def score(database: Database, arguments: Namespace) -> Summary:
     """Write a table's rows with the production model's prediction to another table."""
     return {"table": arguments.output, "rows": score_table(database, arguments.table, arguments.output).row_count}
@@ -118,6 +148,15 @@ def monitor(database: Database, arguments: Namespace) -> Summary:
     return asdict(check) if check else {"rows_scored": 0}
 
 
+def constrain(database: Database, arguments: Namespace) -> Summary:
+    """Add a check constraint to a table. Rows that break it stop the command, unless they may go to a quarantine."""
+    table = database.table(arguments.table)
+    if arguments.quarantine:
+        move_rows(table, database.table(arguments.quarantine), not_true(arguments.condition))
+    version = table.add_constraint(arguments.name, arguments.condition)
+    return {"version": version.number, "rows": version.row_count}
+
+
 def optimize(database: Database, arguments: Namespace) -> Summary:
     """Compact a table's small files, or cluster all its rows on some columns."""
     table = database.table(arguments.table)
@@ -146,7 +185,7 @@ def restore(database: Database, arguments: Namespace) -> Summary:
 
 
 def expire(database: Database, arguments: Namespace) -> Summary:
-    """Give up a table's old versions, and list the files that only they needed."""
+    """Give up a table's old versions, and list the folders that only they needed."""
     retention = timedelta(hours=arguments.retain_hours)
     return asdict(maintenance.vacuum(database.table(arguments.table), retention, not arguments.no_retention_check))
 
@@ -170,6 +209,11 @@ def _add_pipeline_commands(add: AddCommand) -> None:
     options.add_argument("--landing", required=True, help="the folder that sensor CSV files arrive in")
     options.add_argument("--plants", required=True, help="the plant register as CSV")
 
+    options = add(load)
+    options.add_argument("files", help="a CSV file, or a folder of them")
+    options.add_argument("--prefix", required=True, help="how the names of the tables begin")
+
+    with_inputs(register, "--plants")
     add(analytics).add_argument("--inputs", required=True, help="a folder of <table>.parquet inputs")
     with_inputs(deliver, "--readings")
 
@@ -186,8 +230,11 @@ def _add_model_commands(add: AddCommand) -> None:
     add(features).add_argument("--table", default=BRONZE, help="the readings")
     in_experiment(compare)
     in_experiment(search).add_argument("--trials", type=int, default=training.SEARCH_TRIALS)
-    in_experiment(retrain)
+    in_experiment(retrain).add_argument("--train-rows", type=int, help="learn from only so many of the earliest rows")
     in_experiment(promote).add_argument("--metric", choices=METRICS, default=SCORE, help="what makes a run the best")
+    add(stage).add_argument("run_id", help="a recorded run")
+    add(rollout).add_argument("version", type=int, help="a registered version")
+    add(rollback)
 
     options = add(score)
     options.add_argument("--table", default=TRAINING, help="the rows to score")
@@ -208,6 +255,11 @@ def _add_table_commands(add: AddCommand) -> None:
     on_table(history).add_argument("--last", type=int, default=20, help="how many versions to list")
     on_table(restore).add_argument("as_of", **a_version)
 
+    options = on_table(constrain)
+    options.add_argument("name", help="the name of the constraint")
+    options.add_argument("condition", help="the SQL condition that every row must meet")
+    options.add_argument("--quarantine", help="the table that takes the rows which don't")
+
     options = on_table(clone)
     options.add_argument("target", help="the name of the copy")
     options.add_argument("--as-of", **a_version)

@@ -29,6 +29,11 @@ _SHAPES = {
 # One field with the comma after it. A quoted field may hold commas and doubled quotes.
 _FIELD = r'((?:"[^"]*+")*+[^,]*+),'
 
+# A string or bare word, with the colon before it if it is a member's value, or else any one character.
+_JSON_TOKEN = r'(?s)(?::\s*+)?(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++)|.'
+_JSON_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
 def parsed(text: str, kind: DataType) -> str:
     """The value of type ``kind`` that a text field stands for; null if it is empty or doesn't fit."""
@@ -56,3 +61,28 @@ def csv_fields(line: str) -> str:
     raw_fields = f"regexp_extract_all(concat({line}, ','), {text_literal(_FIELD)}, 1)"
     unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return f"""IF(contains({line}, '"'), transform({raw_fields}, field -> {unquoted}), split({line}, ','))"""
+
+
+def json_settings(text: str) -> str:
+    """The members of a JSON object that are strings, numbers or booleans, as an array of ``key`` and ``value``.
+
+    Numbers keep their spelling, which Spark's parser would normalise, so every such value is first
+    rewritten as a string that starts with a mark. Anything but one valid object gives null. Of
+    members with the same name, the first counts.
+    """
+    token, opens_string, holds_scalar = map(text_literal, (_JSON_TOKEN, r'\A:\s*"', rf"\A:\s*({_JSON_SCALAR})\z"))
+    marked = f"""
+        array_join(transform(regexp_extract_all({text}, {token}, 0), token ->
+            IF(token RLIKE {opens_string},
+               concat(':"=', substr(token, instr(token, '"') + 1)),
+               regexp_replace(token, {holds_scalar}, ':"=$1"'))), '')
+    """
+    # The parser would ignore whatever follows an object, but not inside an array.
+    objects = f"from_json(concat('[', {marked}, ',null]'), 'array<map<string, string>>', {_STRICT_JSON})"
+    settings = """
+        transform(
+            filter(map_entries(found[0]), (member, place) ->
+                   startswith(member.value, '=') AND array_position(map_keys(found[0]), member.key) = place + 1),
+            member -> struct(member.key AS key, substr(member.value, 2) AS value))
+    """
+    return f"transform(array({objects}), found -> IF(size(found) = 2, {settings}, NULL))[0]"

@@ -6,6 +6,7 @@ table and is applied by a join. It is never collected into a list.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,9 +103,11 @@ def codes_of(encodings: DataFrame, category: str) -> DataFrame:
     return encodings.where(f"column_name = {text_literal(category)}").select("value", "codes")
 
 
-def with_codes(rows: DataFrame, encodings: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def with_codes(
+    rows: DataFrame, encodings: DataFrame, categories: Sequence[str], **join_options: Any
+) -> tuple[DataFrame, list[str]]:
     """The rows with a column of codes per category, null for an unknown value, and those columns' names."""
     outputs = [f"_codes_{len(rows.columns) + number}" for number in range(len(categories))]
     for column, output in zip(categories, outputs):
-        rows = join_dimension(rows, codes_of(encodings, column).toDF(column, output), [column], "left")
+        rows = join_dimension(rows, codes_of(encodings, column).toDF(column, output), [column], "left", **join_options)
     return rows, outputs

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from plantlake.functions.sql import quoted
 from plantlake.ml.encoding import codes_of, with_codes
 from plantlake.ml.examples import category_features
-from plantlake.operators.joins import lookup_sql
+from plantlake.operators.joins import UNIFORM_SALTS, lookup_sql
+from plantlake.operators.tuning import fits_broadcast
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,19 +40,28 @@ class StatusModel(ABC):
     def parameters(self) -> dict[str, Any]:
         """The fields that the subclass adds, as JSON values that its constructor accepts."""
 
-    def with_category_codes(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    @cached_property
+    def _codes_are_small(self) -> dict[str, bool]:
+        """For each category, whether its codes can be broadcast. The check can take a job, so it is made once."""
+        return {name: fits_broadcast(codes_of(self.encodings, name)) for name in category_features(self.features)}
+
+    def with_category_codes(self, rows: DataFrame, stream_salts: int = UNIFORM_SALTS) -> tuple[DataFrame, list[str]]:
         """The rows with the codes of their category values, and the names of those columns."""
-        return with_codes(rows, self.encodings, category_features(self.features))
+        names = []
+        for category, is_small in self._codes_are_small.items():
+            rows, added = with_codes(rows, self.encodings, [category], stream_salts=stream_salts, is_small=is_small)
+            names += added
+        return rows, names
 
-    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+    def predict(self, rows: DataFrame, output: str = "prediction", stream_salts: int = UNIFORM_SALTS) -> DataFrame:
         """Add the predicted label to rows, which may be a stream."""
-        return predict_with(rows, {output: self})
+        return predict_with(rows, {output: self}, stream_salts)
 
-    def register(self, name: str, row_schema: StructType) -> None:
+    def register(self, name: str, row_schema: StructType, salts: int = UNIFORM_SALTS) -> None:
         """Make the model a SQL function on whole rows of that schema, to be called as ``name(*)``."""
-        spark = self.encodings.sparkSession
+        spark, columns = self.encodings.sparkSession, row_schema.names
         lookups = {
-            f"_{column}": lookup_sql(codes_of(self.encodings, column), f"{name}_{column}", column, row_schema.names)
+            f"_{column}": lookup_sql(codes_of(self.encodings, column), f"{name}_{column}", column, columns, salts)
             for column in category_features(self.features)
         }
         row = [f"{quoted(field.name)} {field.dataType.simpleString()}" for field in row_schema]
@@ -64,11 +75,11 @@ class StatusModel(ABC):
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
-def predict_with(rows: DataFrame, models: Mapping[str, StatusModel]) -> DataFrame:
+def predict_with(rows: DataFrame, models: Mapping[str, StatusModel], stream_salts: int = UNIFORM_SALTS) -> DataFrame:
     """Add one column of predictions per model, in one pass. Models with the same encodings share their joins."""
     coded, codes, predictions = rows, {}, []
     for output, model in models.items():
         if id(model.encodings) not in codes:
-            coded, codes[id(model.encodings)] = model.with_category_codes(coded)
+            coded, codes[id(model.encodings)] = model.with_category_codes(coded, stream_salts)
         predictions.append(model.prediction(codes[id(model.encodings)]).alias(output))
     return coded.select(*rows.columns, *predictions)

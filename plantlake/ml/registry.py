@@ -1,6 +1,8 @@
 """The model registry: numbered versions of the status model, each in a stage."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantlake.functions.sql import text_literal
@@ -8,17 +10,18 @@ from plantlake.functions.times import utc_now
 from plantlake.ml.experiment import model_store
 from plantlake.ml.linear import LinearModel
 from plantlake.ml.model import StatusModel
-from plantlake.operators.mutate import update_rows
 from plantlake.operators.tuning import gathered_if_small
 from plantlake.schemas import MODEL_VERSION_SCHEMA, MODEL_WEIGHT_SCHEMA
 from plantlake.session import concurrently
 from plantlake.sources.literal import literal_rows
-from plantlake.tables.changes import update
+from plantlake.tables.changes import replace_rows, update
 from plantlake.tables.database import Database
 
-STAGING, PRODUCTION, ARCHIVED = STAGES = ("Staging", "Production", "Archived")
+UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
 _PRODUCTION_VERSION = f"max(IF(model_stage = '{PRODUCTION}', model_version, NULL))"
+_CANDIDATE_VERSION = f"IF(max_by(model_stage, model_version) = '{STAGING}', max(model_version), NULL)"
+_PROMOTION_SCHEMA = "promotion_no bigint, model_version bigint, replaced_version bigint"
 
 
 def production_version(versions: DataFrame) -> int | None:
@@ -38,6 +41,7 @@ class ModelRegistry:
         self._store = model_store(database)
         self._versions = database.table("model_versions")
         self._weights = database.table("model_weights")
+        self._promotions = database.table("model_promotions")
         self._versions.ensure(MODEL_VERSION_SCHEMA)
         self._weights.ensure(MODEL_WEIGHT_SCHEMA)
 
@@ -56,39 +60,80 @@ class ModelRegistry:
         """The version that serves, if any does."""
         return production_version(self.versions())
 
+    def serving(self) -> tuple[int | None, int | None]:
+        """The production version, and the candidate: the newest version, if that is in Staging."""
+        return tuple(gathered_if_small(self.versions()).selectExpr(_PRODUCTION_VERSION, _CANDIDATE_VERSION).first())
+
     def load(self, version: int) -> StatusModel:
         """The model of a version, read from storage."""
-        entry = self.versions().where(F.col("model_version") == version).first()
-        if entry is None:
-            raise LookupError(f"the registry has no version {version}")
-        if entry.run_id is not None and entry.run_id in self._store:
-            return self._store.load(entry.run_id)
+        run_id = self._entry(version).run_id
+        if run_id is not None and run_id in self._store:
+            return self._store.load(run_id)
         return LinearModel.from_weights(self._weights.read(), version)
 
-    def register(self, run_id: str) -> int:
-        """Add a run's model as a new version in Staging, and return its number."""
-        return self._add(run_id, STAGING)
+    def highest_version(self) -> int | None:
+        """The newest version of any stage, if there is one."""
+        return gathered_if_small(self.versions()).selectExpr("max(model_version)").first()[0]
 
-    def promote(self, run_id: str) -> int:
-        """Add a run's model as the new production version and archive the one it replaces.
+    def register(self, run_id: str | None, stage: str = STAGING) -> int:
+        """Add a run's model as a new version, and return its number."""
+        version = (self.highest_version() or 0) + 1
+        entry = version, run_id, _known_stage(stage), utc_now()
+        self._versions.append(literal_rows(self._spark, [entry], MODEL_VERSION_SCHEMA))
+        return version
 
-        Both happen in one change, so a reader always finds a production model.
-        """
-        return self._add(run_id, PRODUCTION)
+    def register_copy(self, version: int, stage: str = STAGING) -> int:
+        """Add the model of an existing version, with its weights, as a new one."""
+        run_id, copy = self._entry(version).run_id, self.highest_version() + 1
+        weights = self._weights.read().where(F.col("model_version") == version).withColumn("model_version", F.lit(copy))
+        replace_rows(self._weights, literal_rows(self._spark, [(copy,)], "model_version bigint"), weights)
+        return self.register(run_id, stage)
 
     def move(self, version: int, stage: str) -> None:
         """Put a version into another stage. Other versions keep theirs."""
-        if stage not in STAGES:
-            raise ValueError(f"unknown stage {stage!r}; expected one of {STAGES}")
-        if self.versions().where(F.col("model_version") == version).isEmpty():
+        stage = _known_stage(stage)
+        self._set_stages({self._entry(version).model_version: stage})
+
+    def roll_out(self, version: int) -> None:
+        """Make a version the production model and archive the one it replaces, remembering which that was.
+
+        Both stages change together, so a reader always finds a production model.
+        """
+        version, replaced = self._entry(version).model_version, self.production_version()
+        if replaced != version:
+            promotion = self._promotions.base().row_count + 1, version, replaced
+            self._promotions.append(literal_rows(self._spark, [promotion], _PROMOTION_SCHEMA))
+            self._set_stages({version: PRODUCTION, replaced: ARCHIVED})
+
+    def promote(self, run_id: str) -> int:
+        """:meth:`register` a run's model and :meth:`roll_out` that version, whose number is returned."""
+        version = self.register(run_id)
+        self.roll_out(version)
+        return version
+
+    def roll_back(self) -> int | None:
+        """Archive the production model, and restore and return the version that its promotion replaced, if any."""
+        version, promotion = self.production_version(), None
+        if version is not None and self._promotions.exists():
+            own = self._promotions.read().where(F.col("model_version") == version)
+            promotion = own.orderBy(F.desc("promotion_no")).first()
+        if promotion is None:
+            raise LookupError("the registry records no promotion of a production model")
+        self._set_stages({version: ARCHIVED, promotion.replaced_version: PRODUCTION})
+        return promotion.replaced_version
+
+    def _entry(self, version: int) -> Row:
+        entry = self.versions().where(F.col("model_version") == version).first()
+        if entry is None:
             raise LookupError(f"the registry has no version {version}")
-        update(self._versions, {"model_stage": text_literal(stage)}, f"model_version = {version:d}")
-
-    def _add(self, run_id: str, stage: str) -> int:
-        versions = gathered_if_small(self.versions())
-        highest, replaced = versions.selectExpr("nvl(max(model_version), 0)", _PRODUCTION_VERSION).collect()[0]
-        if stage == PRODUCTION and replaced is not None:
-            versions = update_rows(versions, {"model_stage": text_literal(ARCHIVED)}, f"model_version = {replaced}")
-        entry = literal_rows(self._spark, [(highest + 1, run_id, stage, utc_now())], MODEL_VERSION_SCHEMA)
-        self._versions.overwrite(gathered_if_small(versions.unionByName(entry)))
-        return highest + 1
+        return entry
+
+    def _set_stages(self, stages: Mapping[int | None, str]) -> None:
+        cases = [f"WHEN {version} THEN {text_literal(stage)}" for version, stage in stages.items() if version is not None]
+        update(self._versions, {"model_stage": f"CASE model_version {' '.join(cases)} ELSE model_stage END"})
+
+
+def _known_stage(stage: str) -> str:
+    if stage not in STAGES:
+        raise ValueError(f"unknown stage {stage!r}; expected one of {STAGES}")
+    return stage

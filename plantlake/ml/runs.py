@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.parsing import json_settings
 from plantlake.functions.sql import quoted
 from plantlake.functions.times import epoch_micros
 from plantlake.operators.ordering import with_position
@@ -46,3 +47,19 @@ def best_run_id(runs: DataFrame, metric: str = SCORE) -> str | None:
     """The id of the best run of all experiments, if any run has a score."""
     best = runs.dropna(subset=metric).orderBy(*map(F.expr, _order(metric))).select("run_id").first()
     return best.run_id if best else None
+
+
+def setting_scores(runs: DataFrame, metric: str = SCORE) -> DataFrame:
+    """For each value of each setting that a kind of model logged: its runs, their mean score, and the best of them."""
+    score = quoted(metric)
+    return (
+        runs.selectExpr("*", f"inline({json_settings('run_params')}) AS (param_name, param_value)")
+        .groupBy("model_name", "param_name", "param_value")
+        .agg(
+            F.expr("count(1) AS runs"),
+            F.expr(f"count({score}) AS scored_runs"),
+            F.expr(f"avg({score}) AS mean_score"),
+            F.expr(f"max({score}) AS best_score"),
+            F.expr(f"min_by(run_id, IF({score} IS NULL, NULL, struct({', '.join(_order(metric))}))) AS best_run_id"),
+        )
+    )

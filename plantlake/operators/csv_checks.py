@@ -5,18 +5,21 @@ Lines are judged one by one and then counted, so a long file is spread over as m
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from plantlake.functions.parsing import csv_fields, fits, has_text
 from plantlake.functions.sql import all_of
 from plantlake.operators.tuning import keep_computed
 from plantlake.schemas import READING_SCHEMA, READINGS
 
+INFERRED_TYPES = {"integer": LongType(), "double": DoubleType(), "timestamp": TimestampNTZType(), "string": StringType()}
+
 # Why a sensor line is set aside, with the columns that each reason covers, in order of precedence.
 _FIELD_REASONS = {"bad_id": ("id",), "bad_time": ("reading_time",), "bad_reading": READINGS}
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The lines that aren't blank, with their ``fields``."""
     return lines.where(has_text("line_text")).selectExpr("*", f"{csv_fields('line_text')} AS fields")
 
 
@@ -24,7 +27,7 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type that fits its values and how many there are.
 
     The types are ``integer``, ``double``, ``timestamp`` and, if nothing else fits or there are no
-    values, ``string``.
+    values, ``string``. The lines need a column ``is_header``.
     """
     narrowest_type = f"""
         CASE WHEN is_header OR field = '' THEN NULL
@@ -39,8 +42,8 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
              ELSE 'string' END
     """
     return (
-        _with_fields(lines)
-        .selectExpr("file_name", "line_no = 1 AS is_header", "posexplode(fields) AS (position, field)")
+        with_fields(lines)
+        .selectExpr("file_name", "is_header", "posexplode(fields) AS (position, field)")
         .selectExpr(
             "file_name", "position + 1 AS column_no", "IF(is_header, field, NULL) AS name", f"{narrowest_type} AS type"
         )
@@ -66,5 +69,5 @@ def malformed_sensor_lines(lines: DataFrame) -> DataFrame:
         f"WHEN NOT {all_of(map(field_fits, names))} THEN '{reason}'" for reason, names in _FIELD_REASONS.items()
     ]
     reason = f"CASE {' '.join(branches)} END AS reason"
-    judged = _with_fields(lines.where("line_no != 1")).selectExpr("file_name", "line_no", reason, "line_text")
+    judged = with_fields(lines.where("line_no != 1")).selectExpr("file_name", "line_no", reason, "line_text")
     return keep_computed(judged, "reason IS NOT NULL")

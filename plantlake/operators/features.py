@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.operators.joins import join_salted
-from plantlake.operators.mutate import MergeRule
 from plantlake.schemas import LAGGED_MEANS, READINGS
 
 FEATURE_WINDOW = "5 minutes"
 FEATURE_INPUTS = ("id", "device_id", "reading_time", *READINGS)
 
-# How the rows of `feature_revisions` are merged into a feature table.
-APPLY_REVISIONS = MergeRule(keys=("id",), delete_when="obsolete", unique_keys=True)
-
 _DEVICE_WINDOW = ["device_id", "window_start"]
 _ALONG_DEVICE = "OVER (PARTITION BY device_id ORDER BY window_start)"
 _WINDOW_FEATURES = f"struct(window_end, {', '.join(LAGGED_MEANS)})"
@@ -58,45 +54,24 @@ def window_means(readings: DataFrame) -> DataFrame:
     return _means(_with_window_start(readings))
 
 
-def with_lagged_means(readings: DataFrame) -> DataFrame:
-    """The readings whose device has an earlier window, with that window's end and means."""
+def with_lagged_means(readings: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The readings whose device has an earlier window, with that window's end and means.
+
+    ``others``, such as the history before a live feed, count towards the windows but aren't returned.
+    """
     placed = _placed(readings)
+    known = placed if others is None else _placed(readings.select(*FEATURE_INPUTS).union(others.select(*FEATURE_INPUTS)))
     lagged = (
-        _means(placed)
+        _means(known)
         .selectExpr(*_DEVICE_WINDOW, f"lag({_WINDOW_FEATURES}) {_ALONG_DEVICE} AS _lagged")
         .where("_lagged IS NOT NULL")
     )
     return join_salted(placed, lagged, _DEVICE_WINDOW).select(*readings.columns, "_lagged.*")
 
 
-def lagged_features(readings: DataFrame) -> DataFrame:
-    """The rows of the feature table: a reading's id and its lagged means."""
-    return with_lagged_means(readings).select("id", *LAGGED_MEANS)
-
-
-def feature_revisions(before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
-    """The feature rows that may differ once the readings in ``changes`` were upserted by id.
-
-    ``before`` and ``after`` are the readings on either side of the upsert. The result covers the
-    changed readings and those in the window that follows one which a reading entered or left.
-    ``obsolete`` marks the ids that have no features now.
-    """
-    replaced = before.join(changes.select("id"), "id", "left_semi")
-    places = changes.select("device_id", "reading_time").union(replaced.select("device_id", "reading_time"))
-    touched = _placed(places).select(*_DEVICE_WINDOW).distinct()
-    # Only aggregated windows are joined by device alone, so a busy device's readings never meet in one task.
-    filled = _means(_placed(after)).join(touched.select("device_id"), "device_id", "left_semi")
-    windows = filled.join(touched.withColumn("touched", F.lit(True)), _DEVICE_WINDOW, "full")
-    stale = windows.selectExpr(
-        *_DEVICE_WINDOW,
-        f"lag(IF(window_end IS NULL, NULL, {_WINDOW_FEATURES})) IGNORE NULLS {_ALONG_DEVICE} AS lagged",
-        f"touched OR lag(touched) {_ALONG_DEVICE} AS stale",
-    ).where("stale")
-    revised = join_salted(_placed(after), stale, _DEVICE_WINDOW)
-    unplaced = changes.where("device_id IS NULL OR reading_time IS NULL")
-    return revised.selectExpr(
-        "id", *(f"lagged.{mean}" for mean in LAGGED_MEANS), "lagged IS NULL AS obsolete"
-    ).unionByName(unplaced.selectExpr("id", "true AS obsolete"), allowMissingColumns=True)
+def lagged_features(readings: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The id and lagged means of each of :func:`with_lagged_means`."""
+    return with_lagged_means(readings, others).select("id", *LAGGED_MEANS)
 
 
 def with_features(rows: DataFrame, lookups: Sequence[FeatureLookup]) -> DataFrame:

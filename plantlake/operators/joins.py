@@ -11,34 +11,46 @@ from plantlake.sources.literal import literal_rows
 
 HOT_KEY_SAMPLE_SHARE = 0.01
 ROWS_PER_SALT = 50_000
-MAX_HOT_KEYS = 4096
 
-# Where the facts aren't known beforehand, as in a stream, every key gets this many salts.
+# Where the facts aren't known beforehand, as in a stream, every key gets this many salts by default.
 UNIFORM_SALTS = 32
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    stream_salts: int = UNIFORM_SALTS,
+    is_small: bool | None = None,
+) -> DataFrame:
     """An inner or left join on equal, non-null keys that gives no task all the facts of a hot key.
 
     A dimension that passes the size check is broadcast. Beyond it, the join is a :func:`join_salted`.
+    A caller who joins one dimension often can make that check once and give its outcome as ``is_small``.
     """
     _require_fact_join(how)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if is_small is None else is_small:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return join_salted(facts, dimension, keys, how)
+    return join_salted(facts, dimension, keys, how, stream_salts=stream_salts)
 
 
 def join_salted(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    stream_salts: int = UNIFORM_SALTS,
 ) -> DataFrame:
     """An inner or left join that spreads the facts of each hot key over several salts.
 
     A sample of the facts tells which keys are hot, and only their dimension rows are repeated for the
-    salts. In a stream, every key is salted.
+    salts. In a stream, every key gets ``stream_salts``.
     """
     _require_fact_join(how)
     if facts.isStreaming:
-        sides = [side.withColumn("_salts", F.lit(UNIFORM_SALTS)) for side in (facts, dimension)]
+        sides = [side.withColumn("_salts", F.lit(stream_salts)) for side in (facts, dimension)]
     else:
         hot_keys = [] if looks_small(facts) else _hot_keys(facts, keys, rows_per_salt)
         if not hot_keys:
@@ -59,7 +71,7 @@ def _require_fact_join(how: str) -> None:
         raise ValueError(f"a dimension join is 'inner' or 'left', not {how!r}")
 
 
-def lookup_sql(pairs: DataFrame, view: str, key: str, row: Sequence[str]) -> str:
+def lookup_sql(pairs: DataFrame, view: str, key: str, row: Sequence[str], salts: int = UNIFORM_SALTS) -> str:
     """Offer a table of unique keys and their values as ``view``, and return a subquery that looks up ``key`` in it.
 
     Spark runs the subquery as a join. If the table is too large to broadcast, that join is salted with
@@ -69,8 +81,8 @@ def lookup_sql(pairs: DataFrame, view: str, key: str, row: Sequence[str]) -> str
     if fits_broadcast(pairs):
         pairs = F.broadcast(pairs)
     else:
-        pairs = pairs.selectExpr("*", f"explode(sequence(0, {UNIFORM_SALTS - 1})) AS _salt")
-        match += f" AND _salt = pmod(hash({', '.join(map(quoted, row))}), {UNIFORM_SALTS})"
+        pairs = pairs.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+        match += f" AND _salt = pmod(hash({', '.join(map(quoted, row))}), {salts})"
     pairs.createOrReplaceTempView(view)
     return f"(SELECT first(_value) FROM {view} WHERE {match})"
 
@@ -81,7 +93,10 @@ def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
-    """The hashes of the heaviest keys and how many salts each needs. All other keys join unsalted."""
+    """The hashes of the heaviest keys and how many salts each needs.
+
+    There are at most four per shuffle partition, so a key that isn't among them fills under a quarter of one.
+    """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled_per_salt = rows_per_salt * HOT_KEY_SAMPLE_SHARE
     heaviest = (
@@ -90,6 +105,6 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> list
         .count()
         .where(f"count > {sampled_per_salt}")
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .limit(4 * partitions)
     )
     return heaviest.selectExpr("key", f"least(bigint(ceil(count / {sampled_per_salt})), {4 * partitions})").collect()

@@ -13,11 +13,14 @@ _MAX_BITS = 20
 _SPARE_BITS_PER_COLUMN = 4
 
 
-def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int, total: int | None = None) -> DataFrame:
+def z_ordered(
+    rows: DataFrame, columns: Sequence[str], partitions: int, total: int | None = None, within: str | None = None
+) -> DataFrame:
     """The same rows in even partitions that each cover a narrow range of every one of the ``columns``.
 
     Each column is ranked into slices of its own sort order, and the ranks' bits are interleaved. Rows
     with the same ranks are divided by a hash, so a very common value fills many partitions, not one.
+    The SQL expression ``within``, such as a table's partitioning, takes precedence over that order.
     """
     if not 1 <= len(columns) <= _MAX_BITS:
         raise ValueError(f"a table is clustered on 1 to {_MAX_BITS} columns")
@@ -30,9 +33,10 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], partitions: int, total: i
         for bit in range(bits)
         for lane, rank in enumerate(ranks)
     )
+    order = [*([F.expr(within)] if within else []), "_z", *columns]
     return (
         ranked.select(*rows.columns, F.expr(f"{interleaved} AS _z"))
-        .repartitionByRange(partitions, "_z", *columns, F.xxhash64(*rows.columns))
-        .sortWithinPartitions("_z", *columns)
+        .repartitionByRange(partitions, *order, F.xxhash64(*rows.columns))
+        .sortWithinPartitions(*order)
         .drop("_z")
     )

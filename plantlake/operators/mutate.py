@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions.sql import all_of, not_true, quoted, text_literal
 
-IN_TARGET, IN_SOURCE = "_in_target", "_in_source"
+IN_SOURCE = "_in_source"
 
 
 @dataclass(frozen=True)
@@ -21,14 +21,12 @@ class MergeRule:
             expressions over ``target.<column>`` and ``source.<column>``.
         delete_when: A condition on a source row under which it removes its match and is never inserted.
         null_keys_match: Whether null is a key value like any other, as it is in a grouped result.
-        unique_keys: A promise that neither side holds a key twice, which allows cheaper plans.
     """
 
     keys: Sequence[str]
     update: Sequence[str] | Mapping[str, str] | None = None
     delete_when: str = "false"
     null_keys_match: bool = False
-    unique_keys: bool = False
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Join two tables on the keys. Their columns are then known as ``target.*`` and ``source.*``."""
@@ -44,7 +42,6 @@ class MergeRule:
 
 
 MERGE_BY_ID = MergeRule(keys=("id",))
-UPSERT_BY_ID = MergeRule(keys=("id",), unique_keys=True)
 
 
 def _require_columns(names: Iterable[str], columns: Sequence[str]) -> None:
@@ -80,39 +77,29 @@ def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule = MERGE_BY_
 
     No target row may match several source rows; ``dedupe.unambiguous_rows`` sees to that.
     """
-    return traced_merge(target, source, rule).drop(IN_TARGET, IN_SOURCE)
+    return traced_merge(target, source, rule).drop(IN_SOURCE)
 
 
-def traced_merge(target: DataFrame, source: DataFrame, rule: MergeRule, read_once: bool = False) -> DataFrame:
-    """:func:`merge_rows` with the flags ``IN_TARGET`` and ``IN_SOURCE``, which tell where each row comes from.
+def traced_merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """:func:`merge_rows` with the flag ``IN_SOURCE``, which marks the rows that were updated or inserted.
 
-    With ``read_once``, one full outer join shuffles both sides. Otherwise inserts are found by a join
-    of their own, so that a small source can be broadcast and the target's rows stay together.
+    Inserts are found by a join of their own, not by a full outer one, so that a small source can be broadcast.
     """
     assignments = rule.assignments(target.columns)
 
     def merged_value(name: str) -> str:
-        own, offered = f"target.{quoted(name)}", f"source.{quoted(name)}"
-        return f"""
-            CAST(CASE WHEN _stays IS NULL THEN {own}
-                      WHEN _exists IS NULL THEN {offered}
-                      ELSE {assignments.get(name, own)} END
-                 AS {target.schema[name].dataType.simpleString()}) AS {quoted(name)}
-        """
-
-    existing = target.selectExpr("*", "true AS _exists")
+        own, kind = f"target.{quoted(name)}", target.schema[name].dataType.simpleString()
+        return f"CAST(IF(_stays IS NULL, {own}, {assignments.get(name, own)}) AS {kind}) AS {quoted(name)}"
+
     incoming = source.selectExpr("*", f"{not_true(rule.delete_when)} AS _stays")
-    flags = f"_exists IS NOT NULL AS {IN_TARGET}", f"_stays IS NOT NULL AS {IN_SOURCE}"
-    paired = rule.join(existing, incoming, "full" if read_once else "left").where("_stays IS NOT FALSE")
-    merged = paired.selectExpr(*map(merged_value, target.columns), *flags)
-    if read_once:
-        return merged
+    paired = rule.join(target, incoming, "left").where("_stays IS NOT FALSE")
+    merged = paired.selectExpr(*map(merged_value, target.columns), f"_stays IS NOT NULL AS {IN_SOURCE}")
     inserted = unmatched_rows(target, source, rule).to(target.schema.toNullable())
-    return inserted.selectExpr("*", f"false AS {IN_TARGET}", f"true AS {IN_SOURCE}").union(merged)
+    return inserted.selectExpr("*", f"true AS {IN_SOURCE}").union(merged)
 
 
-def replace_by_key(target: DataFrame, source: DataFrame, rule: MergeRule = UPSERT_BY_ID) -> DataFrame:
-    """A merge of whole rows with unique keys. It joins the target to the source's keys alone."""
+def replace_by_key(target: DataFrame, source: DataFrame, rule: MergeRule = MERGE_BY_ID) -> DataFrame:
+    """The source's rows in place of all target rows with their keys. It joins the target to those keys alone."""
     untouched = rule.join(target, source.select(*rule.keys), "left_anti")
     incoming = delete_rows(source, rule.delete_when).select(*target.columns)
     return untouched.union(incoming.to(target.schema.toNullable()))

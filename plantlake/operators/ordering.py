@@ -57,19 +57,19 @@ def with_neighbours(
     narrow, order = _narrowed(rows, group, order, keep, slicing, f"struct({', '.join(columns)}) AS _values")
     in_slice = _over([*group, "_slice"], order)
     at_edge = "(previous IS NULL OR next IS NULL)"
+    paired = narrow.selectExpr("*", f"lag(_values) {in_slice} AS previous", f"lead(_values) {in_slice} AS next")
     # The first and last rows of a group's slices meet in one partition, where they are adjacent.
     among_edges = _over([*group, f"IF({at_edge}, -1, _slice)"], order)
-    return (
-        narrow.selectExpr("*", f"lag(_values) {in_slice} AS previous", f"lead(_values) {in_slice} AS next")
-        .where(f"_row IS NOT NULL OR {at_edge}")
-        .selectExpr(
-            "_row",
-            f"coalesce(previous, lag(_values) {among_edges}) AS previous",
-            f"coalesce(next, lead(_values) {among_edges}) AS next",
-        )
-        .where("_row IS NOT NULL")
-        .select("_row.*", "previous", "next")
+    # A few kept rows just travel along with them. If all are kept, the first shuffle is read twice instead.
+    keeps_all = keep == "true"
+    joined_up = paired.where(at_edge if keeps_all else f"_row IS NOT NULL OR {at_edge}").selectExpr(
+        "_row",
+        f"coalesce(previous, lag(_values) {among_edges}) AS previous",
+        f"coalesce(next, lead(_values) {among_edges}) AS next",
     )
+    if keeps_all:
+        joined_up = joined_up.union(paired.where(f"NOT {at_edge}").select(*joined_up.columns))
+    return joined_up.where("_row IS NOT NULL").select("_row.*", "previous", "next")
 
 
 def with_nearest_values(

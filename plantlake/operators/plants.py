@@ -3,6 +3,8 @@
 The register grows with the fleet, so it is broadcast only while it passes the size check.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -12,11 +14,16 @@ from plantlake.functions.readings import IS_ABNORMAL
 from plantlake.operators.joins import join_dimension
 from plantlake.operators.tuning import gathered_if_small
 from plantlake.schemas import READINGS, STATUS
+from plantlake.sources.literal import literal_rows
 from plantlake.sources.scratch import materialize
 
 GOLD_COLUMNS = ("plant_id", "device_id", "plant_type", "device_type", STATUS, "reading_time", *READINGS)
 GOLD_GROUP = ("plant_id", "plant_type", "device_type", STATUS)
 
+PEEKED_PER_WANTED_ROW = 20
+
+_LISTING = ("device_id", "plant_id", "plant_type")
+
 
 def with_plants(readings: DataFrame, plants: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each reading with every register row of its device, whatever the dates. Works on streams too.
@@ -35,6 +42,18 @@ def listings(plants: DataFrame, *columns: str) -> DataFrame:
     return gathered_if_small(plants).groupBy("device_id", *columns).agg(F.expr("count(1) AS listings"))
 
 
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The devices and plants with another number of rows in two states of the register or of gold."""
+    both = before.selectExpr(*_LISTING, "false AS is_after").union(after.selectExpr(*_LISTING, "true AS is_after"))
+    counts = F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) AS rows_after")
+    return both.groupBy(*_LISTING).agg(*counts).where("rows_before != rows_after")
+
+
+def changed_devices(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The devices whose gold rows differ under two registers. Dates play no part in gold."""
+    return count_changes(before, after).select("device_id").dropna().distinct()
+
+
 def gold_rows(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """The readings of registered devices with their plants, in the gold table's columns."""
     return with_plants(readings, plants.select("device_id", "plant_id", "plant_type")).select(*GOLD_COLUMNS)
@@ -45,6 +64,19 @@ def gold_view(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return readings.join(plants, "device_id").select(*GOLD_COLUMNS)
 
 
+def devices_with_gold_rows(readings: DataFrame, plants: DataFrame, wanted_rows: int) -> list[str] | None:
+    """A few quiet devices that together have at least ``wanted_rows`` gold rows, if a peek at the readings shows any."""
+    seen = Counter(device for (device,) in readings.select("device_id").take(PEEKED_PER_WANTED_ROW * wanted_rows))
+    candidates = F.broadcast(literal_rows(readings.sparkSession, zip(seen), "device_id string"))
+    registered = plants.join(candidates, "device_id", "left_semi").select("device_id").distinct()
+    chosen = []
+    for (device,) in sorted(registered.collect(), key=lambda row: (seen[row.device_id], row.device_id)):
+        chosen.append(device)
+        if (wanted_rows := wanted_rows - seen[device]) <= 0:
+            return chosen
+    return None
+
+
 def gold_counts(readings: DataFrame, plants: DataFrame, weight: str = "1L") -> DataFrame:
     """The number of :func:`gold_rows` per plant, device type and status.
 

@@ -1,6 +1,7 @@
 """First looks at a table: volumes, frequencies, gaps, delays and shifts in the distribution of readings."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from plantlake.sources.scratch import materialize
 DRIFT_PERCENTILES = (5, 50, 95)
 PERCENTILE_ACCURACY = 1000
 SILENCE_RESOLUTION = "1 hour"
+STRAY_DAY_SHARE = 0.1
 
 _MICROS_PER_MINUTE = 60 * 10**6
 
@@ -34,23 +36,37 @@ def overview(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("count(DISTINCT device_id) AS devices", *span, *counts)
 
 
-def silent_periods(readings: DataFrame, group: Sequence[str], resolution: str = SILENCE_RESOLUTION) -> DataFrame:
-    """The stretches of whole windows of length ``resolution`` without a reading, between a group's first and last.
+def reporting_period(readings: DataFrame, least_share: float = STRAY_DAY_SHARE) -> tuple[date | None, date | None]:
+    """The first and the last day with ``least_share`` of the busiest day's readings. Reset clocks fall outside it."""
+    days = readings.dropna(subset="reading_time").groupBy(F.expr("date(reading_time) AS day")).count()
+    busy = days.withColumn("most", F.expr("max(count) OVER ()")).where(F.col("count") >= least_share * F.col("most"))
+    return tuple(busy.selectExpr("min(day)", "max(day)").first())
+
+
+def silent_periods(
+    readings: DataFrame, group: Sequence[str], period: tuple[date, date], resolution: str = SILENCE_RESOLUTION
+) -> DataFrame:
+    """The stretches of whole windows without a reading, between a group's first and last on the days of ``period``.
 
     The readings are first reduced to the windows they fall into, so the calendar bounds a group's rows.
     """
-    windows = readings.select(*group, F.window("reading_time", resolution)).distinct()
+    within = readings.where(F.expr("date(reading_time)").between(*map(F.lit, period)))
+    windows = within.select(*group, F.window("reading_time", resolution)).distinct()
     next_start = f"lead(window.start) OVER (PARTITION BY {', '.join(group)} ORDER BY window.start)"
     gaps = windows.selectExpr(*group, "window.end AS silent_from", f"{next_start} AS silent_until")
     return gaps.where("silent_from < silent_until")
 
 
 def delay_counts(feed: DataFrame) -> DataFrame:
-    """How many readings are how many ``minutes_behind`` the newest reading of their batch, rounded up."""
+    """How many readings are how many ``minutes_behind`` the newest reading of all earlier batches, rounded up.
+
+    That is the lateness that a watermark sees. A reading that is ahead of them all is 0 minutes behind.
+    """
     times = feed.dropna(subset="reading_time").selectExpr("batch_no", f"{epoch_micros('reading_time')} AS micros")
-    newest = materialize(times.groupBy("batch_no").agg(F.max("micros").alias("newest")))
-    minutes_behind = f"(newest - micros + {_MICROS_PER_MINUTE - 1}) DIV {_MICROS_PER_MINUTE} AS minutes_behind"
-    return join_dimension(times, newest, ["batch_no"]).groupBy(F.expr(minutes_behind)).count()
+    earlier_batches = "OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    newest = materialize(times.groupBy("batch_no").agg(F.expr(f"max(max(micros)) {earlier_batches} AS newest")))
+    minutes = f"greatest((newest - micros + {_MICROS_PER_MINUTE - 1}) DIV {_MICROS_PER_MINUTE}, 0)"
+    return join_dimension(times, newest, ["batch_no"]).groupBy(F.expr(f"{minutes} AS minutes_behind")).count()
 
 
 def daily_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Random samples of rows."""
+"""Random samples of rows, and random values for them."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,11 @@ def repeatable_sample(rows: DataFrame, share: float, seed: int, keys: Sequence[s
     return rows.where(f"shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), 11) < {int(share * 2**53)}L")
 
 
+def repeatable_uniform(seed: int, keys: Sequence[str] = ("id",)) -> str:
+    """SQL for a number from 0 up to 1 that, unlike ``rand(seed)``, depends only on the seed and the row's keys."""
+    return f"(shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), 16) / {2**48}D)"
+
+
 def spot_sample(rows: DataFrame, share: float = 0.001, at_most: int = 10) -> DataFrame:
     """A few rows that differ from run to run. Reading stops as soon as there are enough."""
     return rows.sample(share).limit(at_most)

@@ -54,8 +54,12 @@ def window_totals(
 
 def plant_window_totals(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """:func:`window_totals` per plant. A reading counts once for every register row of its device."""
-    listed = with_plants(readings, listings(plants, "plant_id", "plant_type"))
-    return window_totals(listed, PLANT_GROUP, weight="listings")
+    return listed_window_totals(readings, listings(plants, "plant_id", "plant_type"))
+
+
+def listed_window_totals(readings: DataFrame, listed: DataFrame) -> DataFrame:
+    """:func:`plant_window_totals` for a register that is already reduced to its ``listings``."""
+    return window_totals(with_plants(readings, listed), PLANT_GROUP, weight="listings")
 
 
 def added_totals(first: DataFrame, second: DataFrame) -> DataFrame:

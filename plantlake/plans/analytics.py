@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.functions.readings import any_good, is_good
 from plantlake.operators.plants import gold_rows
-from plantlake.plans.batch import BRONZE, GOLD, INTERPOLATIONS, SILVER, build_silver
+from plantlake.plans.batch import BRONZE, GOLD, INTERPOLATIONS, PLANTS, SILVER, build_silver
 from plantlake.schemas import READING_COLUMNS, READING_SCHEMA, READINGS, STATUS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import load
@@ -22,7 +22,7 @@ from plantlake.tables.versioned import ConstraintViolation
 
 log = logging.getLogger(__name__)
 
-PLANTS, CONSTRAINED, CLONE = "dim_plant", "silver_constrained", "silver_clone"
+CONSTRAINED, CLONE = "silver_constrained", "silver_clone"
 LABELED, UNLABELED, DASHBOARD = "current_labeled", "current_unlabeled", "readings_agg"
 ANALYTICS_TABLES = (PLANTS, BRONZE, SILVER, INTERPOLATIONS, CONSTRAINED, CLONE, GOLD, LABELED, UNLABELED, DASHBOARD)
 

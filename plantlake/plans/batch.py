@@ -9,24 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from plantlake.functions.readings import IS_CORRUPTED, any_bad, corrected_device, is_mistyped
 from plantlake.functions.sql import any_of
 from plantlake.operators.dedupe import one_row_per_key, unambiguous_rows
-from plantlake.operators.mutate import UPSERT_BY_ID, MergeRule, delete_rows, replace_by_key, update_rows
-from plantlake.operators.plants import GOLD_GROUP, gold_counts, gold_rows
+from plantlake.operators.mutate import MergeRule, delete_rows, replace_by_key, update_rows
+from plantlake.operators.plants import GOLD_COLUMNS, GOLD_GROUP, changed_devices, gold_counts, gold_rows
+from plantlake.operators.quality import quality_counts, quality_readings
 from plantlake.operators.repair import device_slicing, interpolated, interpolations
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA, READINGS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import read_input
-from plantlake.sources.scratch import materialize
-from plantlake.tables.changes import delete, merge, update
+from plantlake.sources.scratch import materialize, staged
+from plantlake.tables.changes import delete, merge, replace_rows, update
 from plantlake.tables.database import Database
+from plantlake.tables.history import StreamBatch
+from plantlake.tables.readings import BY_DAY
 
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, INTERPOLATIONS, GOLD, GOLD_COUNTS = "bronze", "silver", "interpolations", "gold", "gold_counts"
+PLANTS = "dim_plant"
 
-TAKE_READINGS = MergeRule(keys=("id",), update=READINGS, unique_keys=True)
+TAKE_READINGS = MergeRule(keys=("id",), update=READINGS)
 
 _NEEDS_CLEANING = any_of([any_bad(), IS_CORRUPTED, is_mistyped()])
-_REPLACE_COUNTS = MergeRule(GOLD_GROUP, delete_when="count = 0", null_keys_match=True, unique_keys=True)
+_SILVER_PARTITIONS = f"IF({_NEEDS_CLEANING}, 'unclean', string({BY_DAY}))"
+_SAME_GROUP = MergeRule(GOLD_GROUP, null_keys_match=True)
 
 
 @dataclass(frozen=True)
@@ -82,19 +87,20 @@ def cleansed(readings: DataFrame, backfill: DataFrame) -> DataFrame:
 def build_silver(database: Database, bronze: DataFrame, backfill: DataFrame) -> SilverReport:
     """Build silver in five versions: created, backfilled, repaired, rid of corrupted rows, corrected.
 
-    Repairs come before the delete and the correction, so corrupted rows still serve as neighbours. The
-    few rows that need cleaning are stored apart, so the last three steps leave all other files alone.
+    Repairs come before the delete and the correction, so corrupted rows still serve as neighbours.
+    Silver is partitioned by day, but the few rows that need cleaning wait in a partition of their own,
+    so the last three steps rewrite nothing else.
     """
     silver = database.table(SILVER)
     _, prepared, slicing = concurrently(
         database.spark,
         [
-            partial(silver.overwrite, bronze, set_apart=_NEEDS_CLEANING),
+            partial(silver.overwrite, bronze, partition_by=_SILVER_PARTITIONS),
             partial(prepare_backfill, backfill),
             partial(device_slicing, bronze.unionByName(backfill)),
         ],
     )
-    after_backfill = merge(silver, prepared.rows, UPSERT_BY_ID, source_is_stored=True)
+    after_backfill = merge(silver, prepared.rows, source_is_stored=True)
     repairs = database.store(INTERPOLATIONS, interpolations(silver.read(), slicing=slicing))
     after_repair = merge(silver, repairs.read(), TAKE_READINGS, source_is_stored=True, matches_lie_in=any_bad())
     delete(silver, IS_CORRUPTED)
@@ -102,10 +108,16 @@ def build_silver(database: Database, bronze: DataFrame, backfill: DataFrame) ->
     return SilverReport(after_backfill.number, after_repair.number, prepared.skipped_ids)
 
 
+def store_passing_readings(database: Database, readings: DataFrame) -> DataFrame:
+    """Build silver by dropping what fails the quality rules instead of repairing it, and return the counts per rule."""
+    database.store(SILVER, quality_readings(readings))
+    return quality_counts(readings)
+
+
 def run_batch_job(
     spark: SparkSession, historical: str, backfill: str, plants: str, output: str, input_format: str = "parquet"
 ) -> BatchReport:
-    """Write bronze, silver, gold and the gold counts of the database at ``output``.
+    """Write bronze, silver, the register, gold and the gold counts of the database at ``output``.
 
     The three inputs are paths, or table names if ``input_format`` is ``table``. Running the job again
     gives the same tables, as new versions.
@@ -115,11 +127,12 @@ def run_batch_job(
     bronze = database.store(BRONZE, read_input(spark, historical, READING_SCHEMA, input_format))
     cleaning = build_silver(database, bronze.read(), read_input(spark, backfill, READING_SCHEMA, input_format))
     silver = database.table(SILVER)
-    gold, _, skipped, still_bad = concurrently(
+    gold, _, _, skipped, still_bad = concurrently(
         spark,
         [
             partial(database.store, GOLD, gold_rows(silver.read(), register)),
             partial(database.store, GOLD_COUNTS, gold_counts(silver.read(), register)),
+            partial(database.store, PLANTS, register),
             cleaning.skipped_ids.count,
             silver.read(cleaning.repaired_version).where(any_bad()).count,
         ],
@@ -134,16 +147,53 @@ def update_gold_counts(database: Database, readings: DataFrame, changes: DataFra
 
     ``readings`` is the state before the upsert. Only the changes and the rows they replace are counted.
     """
-    counts = database.table(GOLD_COUNTS)
     replaced = readings.join(changes.select("id"), "id", "left_semi")
-    signed = changes.selectExpr("*", "1L AS sign").unionByName(replaced.selectExpr("*", "-1L AS sign"))
-    shifts = gold_counts(tidied(signed), plants, weight="sign").where("count != 0")
-    moved = materialize(
-        _REPLACE_COUNTS.join(counts.read(), shifts, "right").selectExpr(
-            *(f"source.{name}" for name in GOLD_GROUP),
-            "nvl(target.count, 0) AS count_before",
-            "nvl(target.count, 0) + source.count AS count_after",
-        )
-    )
-    merge(counts, moved.selectExpr(*GOLD_GROUP, "count_after AS count"), _REPLACE_COUNTS, source_is_stored=True)
+    moved = materialize(moved_gold_counts(database, tidied(replaced), tidied(changes), plants))
+    store_moved_counts(database, moved)
     return moved
+
+
+def moved_gold_counts(
+    database: Database, removed: DataFrame, added: DataFrame, plants: DataFrame, batch: StreamBatch | None = None
+) -> DataFrame:
+    """The stored gold counts that change when silver loses and gains these rows, ``count_before`` and ``count_after``."""
+    counts = database.table(GOLD_COUNTS)
+    signed = added.selectExpr("*", "1L AS sign").unionByName(removed.selectExpr("*", "-1L AS sign"))
+    shifts = gold_counts(signed, plants, weight="sign").where("count != 0")
+    return _SAME_GROUP.join(counts.read(counts.before(batch)), shifts, "right").selectExpr(
+        *(f"source.{name}" for name in GOLD_GROUP),
+        "nvl(target.count, 0) AS count_before",
+        "nvl(target.count, 0) + source.count AS count_after",
+    )
+
+
+def store_moved_counts(database: Database, moved: DataFrame, batch: StreamBatch | None = None) -> None:
+    """Write :func:`moved_gold_counts` to the table, from which emptied groups disappear."""
+    remaining = moved.where("count_after != 0").withColumnRenamed("count_after", "count")
+    replace_rows(database.table(GOLD_COUNTS), moved.select(*GOLD_GROUP), remaining, batch=batch)
+
+
+def restate_gold(database: Database, plants: DataFrame) -> int:
+    """Replace the register, and make gold and its counts what the batch job would now build.
+
+    Only the readings of devices whose plants changed are joined anew, as one version of gold. The
+    number of those devices is returned. The register is replaced last, so a run that fails can be repeated.
+    """
+    with staged(plants) as (plants, _), staged(changed_devices(database.read(PLANTS), plants)) as (devices, measured):
+        if measured["row_count"]:
+            silver = database.read(SILVER)
+            restated = gold_rows(silver, plants.join(devices, "device_id", "left_semi"))
+            recount = partial(database.store, GOLD_COUNTS, gold_counts(silver, plants))
+            concurrently(database.spark, [partial(replace_rows, database.table(GOLD), devices, restated), recount])
+        database.store(PLANTS, plants)
+    return measured["row_count"]
+
+
+def publish_gold_view(database: Database) -> str:
+    """Offer silver with its plants as a SQL view that holds no rows of its own, and return the view's name."""
+    view = f"{database.name}_gold_view"
+    database.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        SELECT {", ".join(GOLD_COLUMNS)} FROM {database.publish(SILVER)} JOIN {database.publish(PLANTS)} USING (device_id)
+    """)
+    return view

@@ -1,26 +1,21 @@
 """The feature jobs: a table of lagged means by reading id, and the training table that draws on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from plantlake.operators.features import (
-    APPLY_REVISIONS,
-    FEATURE_INPUTS,
-    FeatureLookup,
-    feature_revisions,
-    lagged_features,
-    with_features,
-    with_lagged_means,
-)
-from plantlake.operators.mutate import replace_by_key
+from plantlake.operators.features import FEATURE_INPUTS, FeatureLookup, lagged_features, with_features, with_lagged_means
 from plantlake.operators.sampling import repeatable_sample
 from plantlake.plans.batch import BRONZE
-from plantlake.schemas import LAGGED_MEANS
-from plantlake.sources.scratch import materialize
-from plantlake.tables.changes import merge
+from plantlake.schemas import FEATURE_SCHEMA, LAGGED_MEANS
+from plantlake.session import concurrently
 from plantlake.tables.database import Database
-from plantlake.tables.versioned import VersionedTable, require_unique
+from plantlake.tables.history import StreamBatch
+from plantlake.tables.readings import BY_DAY, ReadingTable, Revision
+from plantlake.tables.versioned import VersionedTable
 
 SAMPLE, FEATURES, TRAINING = "bronze_sample", "window_features", "training_data"
+FEATURE_READINGS = "feature_readings"
 
 SAMPLE_SHARE = 0.05
 SAMPLE_SEED = 42
@@ -38,7 +33,7 @@ def ensure_sample(database: Database, bronze: DataFrame) -> VersionedTable:
 def build_features(database: Database, readings: DataFrame) -> VersionedTable:
     """Overwrite the feature table. It is published only if no id occurs twice in it."""
     features = database.table(FEATURES)
-    features.overwrite(lagged_features(readings), unique_keys=["id"])
+    features.overwrite(with_lagged_means(readings).to(FEATURE_SCHEMA), unique_keys=["id"], partition_by=BY_DAY)
     return features
 
 
@@ -53,18 +48,33 @@ def training_rows(readings: DataFrame) -> DataFrame:
     return with_lagged_means(readings).drop("window_end").where(_HAS_FEATURES)
 
 
+def scoring_rows(live: DataFrame, history: DataFrame) -> DataFrame:
+    """Every live reading with its lagged means as training would make them, or nulls. It supersedes its id in history."""
+    features = lagged_features(live, others=history.join(live.select("id"), "id", "left_anti"))
+    return with_features(live, [FeatureLookup(features, LAGGED_MEANS)])
+
+
 def refresh_features(database: Database, source: str = BRONZE) -> VersionedTable:
     """Rebuild the feature and training tables from the latest version of the table ``source``."""
     return build_training_data(database, database.read(source))
 
 
-def update_features(database: Database, readings: DataFrame, changes: DataFrame) -> VersionedTable:
-    """Bring the feature table up to date with readings upserted by id, without rebuilding it.
+def start_feature_upkeep(database: Database, readings: DataFrame) -> VersionedTable:
+    """:func:`build_features`, keeping the inputs that :func:`update_features` needs."""
+    keep_inputs = partial(ReadingTable(database, FEATURE_READINGS).overwrite, readings.select(*FEATURE_INPUTS))
+    return concurrently(database.spark, [partial(build_features, database, readings), keep_inputs])[0]
+
 
-    ``readings`` is the state before the upsert, from which the table was built.
+def update_features(database: Database, changes: DataFrame, batch: StreamBatch | None = None) -> VersionedTable:
+    """Upsert readings by their unique ids, and make the feature table equal to a rebuild.
+
+    Only the days that a changed reading enters or leaves are computed again, with each such device's
+    next day, and only for those devices.
     """
     features = database.table(FEATURES)
-    upserted = materialize(replace_by_key(readings, changes).select(*FEATURE_INPUTS))
-    merge(features, feature_revisions(readings, upserted, changes), APPLY_REVISIONS)
-    require_unique(features.read(), ["id"])
+
+    def revise(revision: Revision) -> None:
+        revision.replace(features, with_lagged_means(revision.readings).where("affected"))
+
+    ReadingTable(database, FEATURE_READINGS).upsert(changes.select(*FEATURE_INPUTS), revise, batch=batch)
     return features

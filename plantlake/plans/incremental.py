@@ -10,7 +10,7 @@ from plantlake.operators.quality import READING_RULES, Rules, quality_readings
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA
 from plantlake.session import concurrently
 from plantlake.sources.csv import read_csv, read_csv_stream
-from plantlake.sources.parquet import read_parquet
+from plantlake.sources.parquet import file_stream, read_parquet
 from plantlake.streaming.details import log_quality
 from plantlake.streaming.runner import StreamOptions, append_to_folder, for_each_batch
 from plantlake.tables.database import Database
@@ -62,7 +62,7 @@ class IncrementalJob:
         return StreamOptions(self._database.folder("checkpoints", f"incremental_{stream}"))
 
     def _follow(self, folder: str) -> DataFrame:
-        return self._spark.readStream.schema(READING_SCHEMA).parquet(folder)
+        return file_stream(self._spark).schema(READING_SCHEMA).parquet(folder)
 
     def _refine(self) -> None:
         self._catch_up_silver()

@@ -6,23 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.functions.readings import IS_CORRUPTED, corrected_device, is_mistyped
 from plantlake.operators.dedupe import repeated_source_keys
-from plantlake.operators.mutate import UPSERT_BY_ID, MergeRule
-from plantlake.operators.profile import daily_counts, silent_periods
-from plantlake.operators.quality import quality_counts, quality_readings
+from plantlake.operators.mutate import MERGE_BY_ID, MergeRule
+from plantlake.operators.profile import daily_counts, reporting_period, silent_periods
 from plantlake.operators.repair import adjacent_readings, interpolation_risks, interpolations, nearest_good_repairs
-from plantlake.plans.batch import INTERPOLATIONS, SILVER, TAKE_READINGS, backfilled, build_silver, prepare_backfill
+from plantlake.plans.batch import (
+    INTERPOLATIONS,
+    SILVER,
+    TAKE_READINGS,
+    backfilled,
+    build_silver,
+    prepare_backfill,
+    store_passing_readings,
+)
 from plantlake.session import concurrently
 from plantlake.sources.inputs import load
 from plantlake.tables.changes import AmbiguousMerge, delete, merge, update
 from plantlake.tables.database import Database
+from plantlake.tables.readings import BY_DAY
 from plantlake.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def stored_history(spark: SparkSession, data_dir: str, name: str = SILVER) -> VersionedTable:
+def stored_history(spark: SparkSession, data_dir: str, partition_by: str | None = BY_DAY) -> VersionedTable:
     """A new table that starts as the historical readings."""
-    return Database.in_scratch_space(spark).store(name, load(spark, data_dir, "historical_readings"))
+    return Database.in_scratch_space(spark).store(SILVER, load(spark, data_dir, "historical_readings"), partition_by)
 
 
 def stored_silver(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -37,7 +45,7 @@ def _merge_backfill(spark: SparkSession, data_dir: str, rule: MergeRule) -> Data
     silver, backfill = concurrently(
         spark,
         [
-            lambda: database.store(SILVER, load(spark, data_dir, "historical_readings")),
+            lambda: database.store(SILVER, load(spark, data_dir, "historical_readings"), BY_DAY),
             lambda: prepare_backfill(load(spark, data_dir, "backfill_readings")),
         ],
     )
@@ -59,7 +67,7 @@ UNAMBIGUOUS_BACKFILL_SQL = """
 
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the backfill into silver. Ids whose backfill rows differ are skipped and listed in a table."""
-    return _merge_backfill(spark, data_dir, UPSERT_BY_ID)
+    return _merge_backfill(spark, data_dir, MERGE_BY_ID)
 
 
 BACKFILL_MERGE_SQL = f"""
@@ -120,18 +128,24 @@ BACKFILL_DAILY_COUNTS_SQL = f"""
 
 
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which the whole fleet is silent, ``before`` and ``after`` the backfill: what is left to fetch."""
+    """The hours in which the whole fleet is silent, ``before`` and ``after`` the backfill: what is left to fetch.
+
+    Only the history's reporting period counts, so a clock that was reset opens no gap.
+    """
     history, backfill = load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings")
     before = history.selectExpr("'before' AS stage", "reading_time")
     after = backfilled(history, backfill).selectExpr("'after' AS stage", "reading_time")
-    return silent_periods(before.union(after), ["stage"])
+    return silent_periods(before.union(after), ["stage"], reporting_period(history))
 
 
 MISSING_PERIODS_SQL = f"""
+    WITH busy AS (SELECT reading_time::DATE AS day FROM historical_readings WHERE day IS NOT NULL
+                  GROUP BY day QUALIFY count(*) >= 0.1 * max(count(*)) OVER ())
     SELECT stage, hour + INTERVAL 1 HOUR AS silent_from,
            lead(hour) OVER (PARTITION BY stage ORDER BY hour) AS silent_until
     FROM (SELECT 'before' AS stage, date_trunc('hour', reading_time) AS hour FROM historical_readings
           UNION SELECT 'after', date_trunc('hour', reading_time) FROM ({BACKFILL_MERGE_SQL}))
+    WHERE hour::DATE BETWEEN (SELECT min(day) FROM busy) AND (SELECT max(day) FROM busy)
     QUALIFY silent_from < silent_until
 """
 
@@ -245,22 +259,25 @@ def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_silver(spark, data_dir).read()
 
 
-SILVER_VERSIONS_SQL = f"""
-    WITH v0 AS (SELECT * FROM historical_readings),
-         v1 AS ({BACKFILL_MERGE_SQL}),
-         v2 AS (SELECT * EXCLUDE (is_bad) FROM ({_interpolated_sql("v1")})),
-         v3 AS (SELECT * FROM v2 WHERE device_operational_status IS DISTINCT FROM 'CORRUPTED'),
-         v4 AS (SELECT * REPLACE (IF(device_id = '7G007TTTTT', '7G007T', device_id) AS device_id) FROM v3)
-"""
+def silver_versions_sql(merged: str) -> str:
+    """A WITH clause for the states ``v0`` to ``v4`` of silver, of which the query ``merged`` gives the second."""
+    return f"""
+        WITH v0 AS (SELECT * FROM historical_readings),
+             v1 AS ({merged}),
+             v2 AS (SELECT * EXCLUDE (is_bad) FROM ({_interpolated_sql("v1")})),
+             v3 AS (SELECT * FROM v2 WHERE device_operational_status IS DISTINCT FROM 'CORRUPTED'),
+             v4 AS (SELECT * REPLACE (IF(device_id = '7G007TTTTT', '7G007T', device_id) AS device_id) FROM v3)
+    """
+
+
+SILVER_VERSIONS_SQL = silver_versions_sql(BACKFILL_MERGE_SQL)
 
 SILVER_CLEANSE_SQL = f"{SILVER_VERSIONS_SQL} SELECT * FROM v4"
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings that pass the quality rules as silver, and count passes and failures per rule."""
-    readings = load(spark, data_dir, "historical_readings")
-    Database.in_scratch_space(spark).store(SILVER, quality_readings(readings))
-    return quality_counts(readings)
+    return store_passing_readings(Database.in_scratch_space(spark), load(spark, data_dir, "historical_readings"))
 
 
 EXPECTATION_METRICS_SQL = " UNION ALL ".join(

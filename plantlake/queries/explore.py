@@ -105,13 +105,14 @@ FAULT_EPISODES_SQL = """
 
 
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the feed's readings trail their deliveries, which tells how much lateness a stream should allow."""
+    """How far the feed's readings trail earlier deliveries, which tells how much lateness a stream should allow."""
     return delay_counts(load(spark, data_dir, "current_readings"))
 
 
 FEED_DELAYS_SQL = """
-    SELECT ceil(epoch(newest - reading_time) / 60)::BIGINT AS minutes_behind, count(*) AS count
-    FROM (SELECT *, max(reading_time) OVER (PARTITION BY batch_no) AS newest FROM current_readings)
+    SELECT greatest(ceil(epoch(newest - reading_time) / 60), 0)::BIGINT AS minutes_behind, count(*) AS count
+    FROM (SELECT *, (SELECT max(reading_time) FROM current_readings WHERE batch_no < r.batch_no) AS newest
+          FROM current_readings r)
     WHERE reading_time IS NOT NULL GROUP BY ALL
 """
 

@@ -9,7 +9,7 @@ from plantlake.ml.examples import CATEGORIES
 from plantlake.operators.features import window_means, with_lagged_means
 from plantlake.operators.splits import TRAIN_ROWS, TRAIN_SHARE, approximate_cutoff, rows_in_share, split_name
 from plantlake.plans.batch import prepare_backfill
-from plantlake.plans.features import FEATURES, build_features, build_training_data, update_features
+from plantlake.plans.features import FEATURES, build_training_data, start_feature_upkeep, update_features
 from plantlake.queries.cleaning import BACKFILL_MERGE_SQL
 from plantlake.queries.streams import BATCH_BY_BATCH, LATEST_DELIVERIES_SQL, replay_feed
 from plantlake.schemas import LAGGED_MEANS, STATUS
@@ -17,6 +17,7 @@ from plantlake.session import concurrently
 from plantlake.sources.inputs import load
 from plantlake.streaming.features import keep_features
 from plantlake.tables.database import Database
+from plantlake.tables.versioned import require_unique
 
 
 def _window_means_sql(readings: str) -> str:
@@ -72,11 +73,13 @@ def feature_backfill_update(spark: SparkSession, data_dir: str) -> DataFrame:
     _, backfill = concurrently(
         spark,
         [
-            lambda: build_features(database, history),
+            lambda: start_feature_upkeep(database, history),
             lambda: prepare_backfill(load(spark, data_dir, "backfill_readings")),
         ],
     )
-    return update_features(database, history, backfill.rows).read()
+    features = update_features(database, backfill.rows).read()
+    require_unique(features, ["id"])
+    return features.select("id", *LAGGED_MEANS)
 
 
 FEATURE_BACKFILL_UPDATE_SQL = _lagged_means_sql(BACKFILL_MERGE_SQL, "id")
@@ -85,9 +88,8 @@ FEATURE_BACKFILL_UPDATE_SQL = _lagged_means_sql(BACKFILL_MERGE_SQL, "id")
 def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lagged features of the live feed current, so that the eight-feature model can score it."""
     database = Database.in_scratch_space(spark)
-    readings, features = database.table("live_readings"), database.table(FEATURES)
-    replay_feed(spark, data_dir, lambda feed, options: keep_features(feed, readings, features, options), BATCH_BY_BATCH)
-    return features.read()
+    replay_feed(spark, data_dir, lambda feed, options: keep_features(feed, database, options), BATCH_BY_BATCH)
+    return database.read(FEATURES).select("id", *LAGGED_MEANS)
 
 
 STREAM_WINDOW_FEATURES_SQL = _lagged_means_sql(LATEST_DELIVERIES_SQL, "id")

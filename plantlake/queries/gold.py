@@ -1,9 +1,15 @@
 """Gold: readings with their plants, the reports built on them, and the jobs that write it all."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from plantlake.functions.readings import is_bad
+from plantlake.functions.sql import text_literal
 from plantlake.operators.plants import (
+    count_changes,
     daily_health,
+    devices_with_gold_rows,
     gold_counts,
     gold_view,
     mapping_issues,
@@ -15,23 +21,30 @@ from plantlake.plans.analytics import ANALYTICS_TABLES, AnalyticsInputs, build_a
 from plantlake.plans.batch import (
     GOLD,
     GOLD_COUNTS,
+    PLANTS,
     backfilled,
+    build_silver,
     cleansed,
     prepare_backfill,
+    publish_gold_view,
+    restate_gold,
     run_batch_job,
     tidied,
     update_gold_counts,
 )
 from plantlake.queries.cleaning import BACKFILL_MERGE_SQL, SILVER_CLEANSE_SQL, SILVER_VERSIONS_SQL
+from plantlake.queries.ingest import PLANT_DIMENSION_LOAD_SQL
 from plantlake.queries.streams import STREAM_PLANT_DASHBOARD_SQL
 from plantlake.queries.tables import CONSTRAINED_INSERT_SQL
-from plantlake.schemas import READINGS
+from plantlake.schemas import PLANT_SCHEMA, READINGS, STATUS
 from plantlake.session import concurrently
+from plantlake.sources.csv import read_csv, restore_csv_files
 from plantlake.sources.inputs import input_path, load
 from plantlake.sources.literal import literal_rows
+from plantlake.sources.scratch import scratch_folder
 from plantlake.tables.database import Database
 
-STATUS_VIEW, RAW_VIEW = "gold_statuses", "raw_gold_readings"
+CLEANED_VIEW, RAW_VIEW = "gold_readings", "raw_gold_readings"
 PREVIEW_ROWS = 100
 
 
@@ -51,12 +64,16 @@ def _gold_counts_sql(readings: str) -> str:
     """
 
 
-def batch_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch job, from raw readings and backfill to cleaned readings with their plants."""
+def _batch_database(spark: SparkSession, data_dir: str) -> Database:
     database = Database.in_scratch_space(spark)
     inputs = [input_path(data_dir, name) for name in ("historical_readings", "backfill_readings", "dim_plant")]
     run_batch_job(spark, *inputs, output=database.location)
-    return database.read(GOLD)
+    return database
+
+
+def batch_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job, from raw readings and backfill to cleaned readings with their plants."""
+    return _batch_database(spark, data_dir).read(GOLD)
 
 
 BATCH_BRONZE_TO_GOLD_SQL = _gold_sql(SILVER_CLEANSE_SQL)
@@ -65,22 +82,77 @@ BATCH_BRONZE_TO_GOLD_SQL = _gold_sql(SILVER_CLEANSE_SQL)
 def gold_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned readings' counts by plant, device type and status, and offer the counted rows as a view.
 
-    Repairs change no row's group, so the counts do without them and the view leaves the values out.
+    Repairs change no row's group, so the counts do without them. The view makes them when it is queried.
     """
     history, backfill = load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings")
-    readings, plants = tidied(backfilled(history, backfill)), load(spark, data_dir, "dim_plant")
-    gold_view(readings, plants).drop(*READINGS).createOrReplaceTempView(STATUS_VIEW)
-    return Database.in_scratch_space(spark).store(GOLD_COUNTS, gold_counts(readings, plants)).read()
+    plants, database = load(spark, data_dir, "dim_plant"), Database.in_scratch_space(spark)
+    counts, _ = concurrently(
+        spark,
+        [
+            lambda: database.store(GOLD_COUNTS, gold_counts(tidied(backfilled(history, backfill)), plants)),
+            lambda: gold_view(cleansed(history, backfill), plants).createOrReplaceTempView(CLEANED_VIEW),
+        ],
+    )
+    return counts.read()
 
 
 GOLD_STATUS_COUNTS_SQL = _gold_counts_sql(BACKFILL_MERGE_SQL)
 
 
 def gold_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the raw readings with their plants as a SQL view, and show a hundred of its rows."""
-    joined = gold_view(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant"))
-    joined.createOrReplaceTempView(RAW_VIEW)
-    return spark.sql(f"SELECT * FROM {RAW_VIEW} LIMIT {PREVIEW_ROWS}")
+    """Define the raw readings with their plants as a SQL view, and show a hundred of its rows.
+
+    A bare ``LIMIT`` would shuffle both tables first, so the view is asked for a few devices known to suffice.
+    """
+    readings, plants = load(spark, data_dir, "historical_readings"), load(spark, data_dir, "dim_plant")
+    gold_view(readings, plants).createOrReplaceTempView(RAW_VIEW)
+    devices = devices_with_gold_rows(readings, plants, PREVIEW_ROWS)
+    chosen = f"device_id IN ({', '.join(map(text_literal, devices))})" if devices else "true"
+    return spark.sql(f"SELECT * FROM {RAW_VIEW} WHERE {chosen} LIMIT {PREVIEW_ROWS}")
+
+
+def gold_view_sensor_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's range per plant, device type and status, asked through SQL of the view of cleaned gold."""
+    database = Database.in_scratch_space(spark)
+    database.store(PLANTS, load(spark, data_dir, "dim_plant"))
+    build_silver(database, load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings"))
+    return spark.sql(f"""
+        SELECT plant_id, device_type, {STATUS}, reading_name, count(*) AS row_count, count(value) AS filled_values,
+               count_if({is_bad("value")}) AS bad_values,
+               min(value) AS minimum, avg(value) AS average, max(value) AS maximum
+        FROM {publish_gold_view(database)} UNPIVOT INCLUDE NULLS (value FOR reading_name IN ({", ".join(READINGS)}))
+        GROUP BY ALL
+    """)
+
+
+GOLD_VIEW_SENSOR_RANGES_SQL = f"""
+    SELECT plant_id, device_type, device_operational_status, 'reading_' || n AS reading_name, count(*) AS row_count,
+           count(x) AS filled_values, count(*) FILTER (x = 999.99) AS bad_values,
+           min(x) AS minimum, avg(x) AS average, max(x) AS maximum
+    FROM (SELECT *, unnest([1, 2, 3]) AS n, unnest([reading_1, reading_2, reading_3]) AS x
+          FROM ({BATCH_BRONZE_TO_GOLD_SQL}))
+    GROUP BY ALL
+"""
+
+
+def gold_after_register_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the stored gold tables under a new export of the register, and show whose readings came, went or moved."""
+    export = scratch_folder(spark, "csv")
+    restore_export = partial(restore_csv_files, load(spark, data_dir, "plant_csv_lines"), export)
+    database, _ = concurrently(spark, [partial(_batch_database, spark, data_dir), restore_export])
+    before = database.read(GOLD)
+    restate_gold(database, read_csv(spark, export, PLANT_SCHEMA))
+    return count_changes(before, database.read(GOLD))
+
+
+GOLD_AFTER_REGISTER_UPDATE_SQL = f"""
+    SELECT device_id, plant_id, plant_type, count(*) FILTER (NOT is_new) AS rows_before,
+           count(*) FILTER (is_new) AS rows_after
+    FROM ({SILVER_CLEANSE_SQL})
+    JOIN (SELECT *, false AS is_new FROM dim_plant UNION ALL SELECT *, true FROM ({PLANT_DIMENSION_LOAD_SQL}))
+    USING (device_id)
+    GROUP BY ALL HAVING rows_before <> rows_after
+"""
 
 
 def history_quality_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plantlake.operators.csv_checks import inferred_columns, malformed_sensor_lines
 from plantlake.operators.profile import daily_counts
-from plantlake.plans.analytics import PLANTS, UNLABELED, store_current_readings
-from plantlake.plans.batch import BRONZE
+from plantlake.plans.analytics import UNLABELED, store_current_readings
+from plantlake.plans.batch import BRONZE, PLANTS
 from plantlake.plans.incremental import IncrementalJob
+from plantlake.plans.unfamiliar_csv import column_profiles, load_unfamiliar_csv
 from plantlake.schemas import PLANT_SCHEMA, READING_SCHEMA
+from plantlake.session import concurrently
 from plantlake.sources.csv import read_csv, restore_csv_files
 from plantlake.sources.files import Files, base_name
 from plantlake.sources.inputs import load
@@ -22,11 +24,12 @@ from plantlake.streaming.landing import LandingTable
 from plantlake.tables.database import Database
 
 FILE_DELIVERIES = 3
+CSV_SOURCES = ("sensor", "plant")
 
 
-def _csv_files(spark: SparkSession, data_dir: str, lines: str, schema: StructType) -> str:
+def _csv_files(spark: SparkSession, data_dir: str, lines: str) -> str:
     folder = scratch_folder(spark, "csv")
-    restore_csv_files(load(spark, data_dir, lines), folder, schema)
+    restore_csv_files(load(spark, data_dir, lines), folder)
     return folder
 
 
@@ -36,7 +39,7 @@ def _deliver_sensor_files(spark: SparkSession, data_dir: str, step: Callable[[In
     files.make_folder(landing)
     job = IncrementalJob(Database.in_scratch_space(spark), landing)
     lines = load(spark, data_dir, "sensor_csv_lines")
-    deliveries = restore_csv_files(lines, scratch_folder(spark, "csv"), READING_SCHEMA, bundles=FILE_DELIVERIES)
+    deliveries = restore_csv_files(lines, scratch_folder(spark, "csv"), bundles=FILE_DELIVERIES)
     for delivery in deliveries:
         files.rename(delivery, f"{landing}/{base_name(delivery)}")
         step(job)
@@ -79,7 +82,7 @@ _SENSOR_FILE_ROWS_SQL = f"""
 def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sensor CSV exports into a typed bronze table, uncleaned, and read it back by name."""
     database = Database.in_scratch_space(spark)
-    files = _csv_files(spark, data_dir, "sensor_csv_lines", READING_SCHEMA)
+    files = _csv_files(spark, data_dir, "sensor_csv_lines")
     database.store(BRONZE, read_csv(spark, files, READING_SCHEMA))
     return spark.table(database.publish(BRONZE))
 
@@ -90,7 +93,7 @@ BRONZE_CSV_LOAD_SQL = f"SELECT * EXCLUDE (file_name) FROM ({_SENSOR_FILE_ROWS_SQ
 def plant_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plant register from CSV into the dimension table, and read it back by name."""
     database = Database.in_scratch_space(spark)
-    files = _csv_files(spark, data_dir, "plant_csv_lines", PLANT_SCHEMA)
+    files = _csv_files(spark, data_dir, "plant_csv_lines")
     database.store(PLANTS, read_csv(spark, files, PLANT_SCHEMA))
     return spark.table(database.publish(PLANTS))
 
@@ -104,24 +107,58 @@ PLANT_DIMENSION_LOAD_SQL = f"""
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each sensor export, which show the files that stray from the declared schema."""
-    return inferred_columns(load(spark, data_dir, "sensor_csv_lines"))
-
-
-CSV_SCHEMA_INFERENCE_SQL = f"""
-    WITH cells AS (
-        SELECT file_name, line_no, unnest(fields) AS field, generate_subscripts(fields, 1)::INT AS column_no
-        FROM ({_split_lines_sql("sensor_csv_lines")}))
-    SELECT h.file_name, h.column_no, h.field AS column_name,
-           CASE WHEN count(v.field) = 0 THEN 'string'
-                WHEN count(v.field) = count({_integer_sql("v.field")}) THEN 'integer'
-                WHEN count(v.field) = count({_double_sql("v.field")}) THEN 'double'
-                WHEN count(v.field) = count({_time_sql("v.field")}) THEN 'timestamp'
-                ELSE 'string' END AS inferred_type,
-           count(v.field) AS filled_values
-    FROM (FROM cells WHERE line_no = 1) h
-    LEFT JOIN (FROM cells WHERE line_no <> 1 AND field <> '') v USING (file_name, column_no)
-    GROUP BY h.file_name, h.column_no, h.field
-"""
+    return inferred_columns(load(spark, data_dir, "sensor_csv_lines").selectExpr("*", "line_no = 1 AS is_header"))
+
+
+def _inferred_columns_sql(table: str) -> str:
+    return f"""
+        WITH cells AS (
+            SELECT file_name, line_no, unnest(fields) AS field, generate_subscripts(fields, 1)::INT AS column_no
+            FROM ({_split_lines_sql(table)}))
+        SELECT h.file_name, h.column_no, h.field AS column_name,
+               CASE WHEN count(v.field) = 0 THEN 'string'
+                    WHEN count(v.field) = count({_integer_sql("v.field")}) THEN 'integer'
+                    WHEN count(v.field) = count({_double_sql("v.field")}) THEN 'double'
+                    WHEN count(v.field) = count({_time_sql("v.field")}) THEN 'timestamp'
+                    ELSE 'string' END AS inferred_type,
+               count(v.field) AS filled_values
+        FROM (FROM cells WHERE line_no = 1) h
+        LEFT JOIN (FROM cells WHERE line_no <> 1 AND field <> '') v USING (file_name, column_no)
+        GROUP BY h.file_name, h.column_no, h.field
+    """
+
+
+CSV_SCHEMA_INFERENCE_SQL = _inferred_columns_sql("sensor_csv_lines")
+
+
+def inferred_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sensor and plant exports into typed tables without a declared schema, and profile each column."""
+    database = Database.in_scratch_space(spark)
+
+    def load_and_profile(source: str) -> DataFrame:
+        loaded = load_unfamiliar_csv(database, _csv_files(spark, data_dir, f"{source}_csv_lines"), source)
+        return column_profiles(loaded).selectExpr(f"'{source}' AS source", "*")
+
+    return DataFrame.union(*concurrently(spark, [partial(load_and_profile, source) for source in CSV_SOURCES]))
+
+
+INFERRED_CSV_LOAD_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, file_name, column_no, column_name, inferred_type AS stored_type,
+           count(line_no) AS row_count, count(line_no) - count(field) AS null_values,
+           CASE inferred_type WHEN 'integer' THEN count(DISTINCT try_cast(field AS BIGINT))
+                              WHEN 'string' THEN count(DISTINCT field)
+                              ELSE count(DISTINCT number) + count(DISTINCT moment) END AS distinct_values,
+           min(number) AS min_number, max(number) AS max_number, min(moment) AS min_time, max(moment) AS max_time
+    FROM (SELECT *, nullif(fields[column_no], '') AS field,
+                 try_cast(IF(inferred_type IN ('integer', 'double'), field, NULL) AS DOUBLE) AS number,
+                 try_cast(IF(inferred_type = 'timestamp', field, NULL) AS TIMESTAMP) AS moment
+          FROM ({_inferred_columns_sql(f"{source}_csv_lines")})
+          LEFT JOIN (FROM ({_split_lines_sql(f"{source}_csv_lines")}) WHERE line_no <> 1) USING (file_name))
+    GROUP BY file_name, column_no, column_name, inferred_type
+    """
+    for source in CSV_SOURCES
+)
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +188,7 @@ INCREMENTAL_FILE_INGEST_SQL = _SENSOR_FILE_ROWS_SQL
 
 def incremental_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry arriving sensor exports through bronze and the quality rules to gold, a delivery at a time."""
-    plant_files = _csv_files(spark, data_dir, "plant_csv_lines", PLANT_SCHEMA)
+    plant_files = _csv_files(spark, data_dir, "plant_csv_lines")
     return _deliver_sensor_files(spark, data_dir, lambda job: job.run(plant_files)).gold()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantlake.ml.registry import ModelRegistry
-from plantlake.ml.runs import SCORE, best_run_id, extreme_runs, ranked_runs
+from plantlake.ml.runs import SCORE, best_run_id, extreme_runs, ranked_runs, setting_scores
 from plantlake.sources.inputs import load
 from plantlake.tables.database import Database
 
@@ -37,6 +37,11 @@ BEST_AND_WORST_RUNS_SQL = f"""
 """
 
 
+def run_parameter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded runs by each value of each setting that they logged, to see which gave the best macro F1."""
+    return setting_scores(load(spark, data_dir, "model_runs"))
+
+
 def promote_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the best recorded run as the production model, in a copy of the registry, and return that."""
     registry = ModelRegistry(Database.in_scratch_space(spark))

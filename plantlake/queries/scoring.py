@@ -1,29 +1,34 @@
 """Using the registry's production model: scoring in batch, SQL and streams, and judging how it does."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.ml.examples import collect_few
 from plantlake.ml.linear import LinearModel
 from plantlake.ml.metrics import class_report, confusion_counts, confusion_per_model, disagreements, weighted_f1
 from plantlake.ml.model import predict_with
-from plantlake.ml.registry import ARCHIVED, ModelRegistry, production_version
+from plantlake.ml.registry import ARCHIVED, STAGING, UNSTAGED, ModelRegistry, production_version
 from plantlake.operators.plants import devices_per_plant
 from plantlake.plans.analytics import LABELED
 from plantlake.plans.deployment import MODEL_FUNCTION
 from plantlake.plans.monitoring import assess, check_and_retrain, current_device_states, performance_log
-from plantlake.queries.streams import replay_feed
+from plantlake.queries.streams import BATCH_BY_BATCH, STREAM_DEDUPLICATE_SQL, replay_feed
 from plantlake.schemas import FEED_SCHEMA, READINGS, STATUS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import load
 from plantlake.sources.literal import literal_rows
 from plantlake.sources.scratch import scratch_folder
-from plantlake.streaming.scoring import append_predictions, keep_model_quality, read_predictions
+from plantlake.streaming.alerts import keep_fault_alerts
+from plantlake.streaming.runner import StreamOptions
+from plantlake.streaming.scoring import append_predictions, append_served_predictions, keep_model_quality, read_predictions
 from plantlake.tables.database import Database
 
-MAX_ACTIVE_VERSIONS = 64
+# So many models share one pass over the readings. More would make its plan too large to compile.
+VERSIONS_PER_PASS = 16
 
 _LABEL = f"{STATUS} AS label"
 
@@ -152,14 +157,17 @@ MODEL_DISAGREEMENTS_SQL = f"""
 def challenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted F1 of every version that isn't archived on the current readings, to see which should serve."""
     active = load(spark, data_dir, "model_versions").where(F.col("model_stage") != ARCHIVED).select("model_version")
-    versions = [version for (version,) in collect_few(active, MAX_ACTIVE_VERSIONS, "active model versions")]
-    if not versions:
-        return literal_rows(spark, [], "model_version bigint, rows_scored bigint, correct_rows bigint, score double")
-    weights = load(spark, data_dir, "model_weights")
-    loaded = concurrently(spark, [partial(LinearModel.from_weights, weights, version) for version in versions])
-    models = dict(zip(map(str, versions), loaded))
-    confusion = confusion_per_model(load(spark, data_dir, "current_readings"), models, "model_version")
-    return weighted_f1(confusion, ["model_version"]).withColumn("model_version", F.expr("bigint(model_version)"))
+    versions, weights = [version for (version,) in active.collect()], load(spark, data_dir, "model_weights")
+
+    def scores(group: Sequence[int]) -> DataFrame:
+        loaded = concurrently(spark, [partial(LinearModel.from_weights, weights, version) for version in group])
+        models = dict(zip(map(str, group), loaded))
+        confusion = confusion_per_model(load(spark, data_dir, "current_readings"), models, "model_version")
+        return weighted_f1(confusion, ["model_version"]).withColumn("model_version", F.expr("bigint(model_version)"))
+
+    passes = [scores(versions[first : first + VERSIONS_PER_PASS]) for first in range(0, len(versions), VERSIONS_PER_PASS)]
+    no_scores = literal_rows(spark, [], "model_version bigint, rows_scored bigint, correct_rows bigint, score double")
+    return reduce(DataFrame.union, passes, no_scores)
 
 
 def retrain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,9 +214,9 @@ STREAM_SCORE_SQL = f"SELECT id, batch_no, reading_time, device_id, {_LABEL}, pre
 def stream_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's weighted F1 on the live feed per five minutes, to see when drift sets in."""
     _, model = _production_model(spark, data_dir)
-    table = Database.in_scratch_space(spark).table("model_quality")
-    replay_feed(spark, data_dir, lambda feed, options: keep_model_quality(feed, model, table, options))
-    return table.read()
+    confusion, quality = map(Database.in_scratch_space(spark).table, ("live_confusion", "model_quality"))
+    replay_feed(spark, data_dir, lambda feed, options: keep_model_quality(feed, model, confusion, quality, options))
+    return quality.read()
 
 
 STREAM_MODEL_QUALITY_SQL = f"""
@@ -217,6 +225,68 @@ STREAM_MODEL_QUALITY_SQL = f"""
 """
 
 
+def stream_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per device and run of predicted faults in the live feed, with how many the reported status confirms."""
+    _, model = _production_model(spark, data_dir)
+    judged, alerts = map(Database.in_scratch_space(spark).table, ("judged_readings", "fault_alerts"))
+
+    def job(feed: DataFrame, options: StreamOptions) -> StreamingQuery:
+        return keep_fault_alerts(feed, model, judged, alerts, options)
+
+    replay_feed(spark, data_dir, job, BATCH_BY_BATCH)
+    return alerts.read()
+
+
+STREAM_FAULT_ALERTS_SQL = f"""
+    WITH hits AS (
+        SELECT *, reading_time > lag(reading_time) OVER device + INTERVAL 5 MINUTE AS starts_anew
+        FROM ({scored_sql(STREAM_DEDUPLICATE_SQL)})
+        WHERE prediction = 'FAULT' AND device_id IS NOT NULL AND reading_time IS NOT NULL
+              AND 999.99 NOT IN (reading_1, reading_2, reading_3)
+        WINDOW device AS (PARTITION BY device_id ORDER BY reading_time))
+    SELECT device_id, min(reading_time) AS alert_start, max(reading_time) AS alert_end, count(*) AS fault_readings,
+           count(*) FILTER (device_operational_status = 'FAULT') AS confirmed_readings
+    FROM (SELECT *, count(*) FILTER (starts_anew) OVER (PARTITION BY device_id ORDER BY reading_time) AS n FROM hits)
+    GROUP BY device_id, n
+"""
+
+
+def model_rollout_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed while a copy of the newest model is staged, promoted after a third and rolled back after two."""
+    database = Database.in_scratch_space(spark)
+    registry, scored = ModelRegistry(database), database.table("served_predictions")
+    registry.take_over(load(spark, data_dir, "model_versions"), load(spark, data_dir, "model_weights"))
+    batches, steps = load(spark, data_dir, "current_readings").select("batch_no").distinct().count(), []
+    if (newest := registry.highest_version()) is not None:
+        candidate = registry.register_copy(newest, UNSTAGED)
+        registry.move(candidate, STAGING)
+        steps = [(batches // 3, partial(registry.roll_out, candidate)), (2 * batches // 3, registry.roll_back)]
+    batches_done = count()
+
+    def job(feed: DataFrame, options: StreamOptions) -> StreamingQuery:
+        done = next(batches_done)
+        for due, step in steps:
+            if due == done:
+                step()
+        return append_served_predictions(feed, registry, scored, options)
+
+    replay_feed(spark, data_dir, job, BATCH_BY_BATCH)
+    return scored.read().select("id", "batch_no", "model_version", "prediction", "shadow_prediction")
+
+
+_NEWEST_VERSION_SQL = "(SELECT max(model_version) FROM model_versions)"
+
+MODEL_ROLLOUT_ROLLBACK_SQL = f"""
+    SELECT id, batch_no, IF(phase = 1, {_NEWEST_VERSION_SQL} + 1, {PRODUCTION_VERSION_SQL}) AS model_version,
+           IF(phase = 1, scored.prediction, incumbent) AS prediction,
+           IF(phase = 0, scored.prediction, NULL) AS shadow_prediction
+    FROM ({scored_sql(f"SELECT * RENAME (prediction AS incumbent) FROM ({SCORED_FEED_SQL})", _NEWEST_VERSION_SQL)}) scored
+    JOIN (SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS place, count(*) OVER () AS n,
+                 (place > n // 3)::INT + (place > 2 * n // 3)::INT AS phase
+          FROM current_readings GROUP BY batch_no) USING (batch_no)
+"""
+
+
 def predicted_status_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plant, how many devices the model places in each state, judged by their latest good reading."""
     _, model = _production_model(spark, data_dir)

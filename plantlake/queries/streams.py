@@ -4,56 +4,49 @@ The feed is delivered to a landing table piece by piece. After each delivery the
 checkpoint, catches up and stops, as it would under a scheduler.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.operators.tuning import estimated_bytes
 from plantlake.operators.windows import figures, fleet_figures_beside_plants, newest, window_totals
 from plantlake.plans.analytics import DASHBOARD
-from plantlake.queries.cleaning import stored_history
+from plantlake.plans.batch import GOLD
+from plantlake.queries.cleaning import silver_versions_sql, stored_history
 from plantlake.schemas import FEED_SCHEMA
 from plantlake.sources.inputs import load
 from plantlake.sources.parquet import read_parquet
 from plantlake.sources.scratch import scratch_folder
 from plantlake.streaming.details import append_first_deliveries, append_quality_gold, upsert_readings
 from plantlake.streaming.figures import (
-    keep_device_activity,
     keep_display,
     keep_plant_windows,
     keep_running_average,
     keep_sliding_windows,
     publish_final_windows,
 )
+from plantlake.streaming.gold import keep_cleaned_gold, start_cleaned_gold
 from plantlake.streaming.landing import LandingTable
 from plantlake.streaming.runner import StreamOptions, append_to_folder
 from plantlake.tables.database import Database
-from plantlake.tables.history import StreamBatch
 
-log = logging.getLogger(__name__)
-
-# In how many deliveries a feed is replayed at most. With more batches than that, neighbouring ones share one.
+# A job whose result doesn't depend on the order of batches gets the feed in a few deliveries, any other batch by batch.
 FEW_DELIVERIES = 3
-BATCH_BY_BATCH = 16
-
-FEED_BYTES_PER_PARTITION = 2**20
-LARGE_FEED_BYTES = 2**30
+BATCH_BY_BATCH = None
 
 StreamJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
 
 
-def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, deliveries: int = FEW_DELIVERIES) -> None:
-    """Run a streaming job over the current readings, which arrive in at most that many deliveries."""
-    feed, folder = load(spark, data_dir, "current_readings"), scratch_folder(spark, "stream")
-    size = estimated_bytes(feed)
-    partitions = min(size // FEED_BYTES_PER_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    options = StreamOptions(f"{folder}/checkpoint", partitions=partitions, state_on_disk=size > LARGE_FEED_BYTES)
-    landing = LandingTable(spark, f"{folder}/landing", FEED_SCHEMA)
-    for still_to_come in landing.replay(feed, deliveries):
+def replay_options(spark: SparkSession) -> StreamOptions:
+    """A new checkpoint, and a state store for each core."""
+    return StreamOptions(scratch_folder(spark, "checkpoint"), partitions=spark.sparkContext.defaultParallelism)
+
+
+def replay_feed(spark: SparkSession, data_dir: str, job: StreamJob, deliveries: int | None = FEW_DELIVERIES) -> None:
+    """Run a streaming job over the current readings as they arrive in so many deliveries, or batch by batch."""
+    landing, options = LandingTable(spark, scratch_folder(spark, "landing"), FEED_SCHEMA), replay_options(spark)
+    for still_to_come in landing.replay(load(spark, data_dir, "current_readings"), deliveries):
         job(landing.read_stream(), replace(options, publish_at_once=not still_to_come)).awaitTermination()
 
 
@@ -174,40 +167,6 @@ def stream_watermarked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, [folder], figures(window_totals(load(spark, data_dir, "current_readings"))).schema)
 
 
-class _DrillFailure(RuntimeError):
-    """The failure that the recovery drill causes on purpose."""
-
-
-def stream_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the device activity job fails once after writing a batch, and is started again."""
-    table, failed_batches = Database.in_scratch_space(spark).table("device_activity"), []
-
-    def fail_once(batch: StreamBatch) -> None:
-        if batch.number == 1 and not failed_batches:
-            failed_batches.append(batch)
-            raise _DrillFailure(f"batch {batch.number} is written, but not recorded as done")
-
-    def run_and_recover(feed: DataFrame, options: StreamOptions) -> StreamingQuery:
-        query = keep_device_activity(feed, table, options, after_write=fail_once)
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            if _DrillFailure.__name__ not in str(failure):
-                raise
-            log.info("restarting from %s", options.checkpoint)
-            return keep_device_activity(feed, table, options)
-        return query
-
-    replay_feed(spark, data_dir, run_and_recover)
-    return table.read()
-
-
-STREAM_CRASH_RECOVERY_SQL = """
-    SELECT device_id, device_operational_status, count(*) AS count, max(reading_time) AS last_reading_time
-    FROM current_readings GROUP BY ALL
-"""
-
-
 def stream_quality_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's readings that pass the quality rules to gold, with their plants."""
     database, plants = Database.in_scratch_space(spark), load(spark, data_dir, "dim_plant")
@@ -250,3 +209,19 @@ STREAM_UPSERT_SILVER_SQL = f"""
     SELECT * FROM historical_readings WHERE id NOT IN (SELECT id FROM current_readings)
     UNION ALL SELECT * FROM ({LATEST_DELIVERIES_SQL})
 """
+
+
+def stream_cleaned_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep cleaned gold current from the feed, revising earlier repairs when late or corrected readings arrive."""
+    database, plants = Database.in_scratch_space(spark), load(spark, data_dir, "dim_plant")
+    start_cleaned_gold(database, load(spark, data_dir, "historical_readings"), plants)
+    replay_feed(spark, data_dir, lambda feed, options: keep_cleaned_gold(feed, database, plants, options), BATCH_BY_BATCH)
+    return database.read(GOLD)
+
+
+STREAM_CLEANED_GOLD_SQL = f"""
+    {silver_versions_sql(STREAM_UPSERT_SILVER_SQL)}
+    SELECT id, plant_id, device_id, plant_type, device_type, device_operational_status, reading_time,
+           reading_1, reading_2, reading_3
+    FROM v4 JOIN dim_plant USING (device_id)
+"""

@@ -1,7 +1,7 @@
 """Guarding and maintaining stored tables: constraints, schemas, versions, clones and file layout."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake.functions.readings import IS_ABNORMAL, IS_CORRUPTED, all_good, any_bad, any_good, is_bad
+from plantlake.functions.sql import not_true
+from plantlake.operators.sampling import repeatable_uniform
 from plantlake.plans.analytics import CLONE, CONSTRAINED, READING_CONSTRAINTS
 from plantlake.plans.batch import BRONZE
 from plantlake.queries.cleaning import SILVER_VERSIONS_SQL, UNAMBIGUOUS_BACKFILL_SQL, stored_history, stored_silver
@@ -16,7 +18,7 @@ from plantlake.schemas import READING_SCHEMA, STATUS
 from plantlake.session import concurrently
 from plantlake.sources.inputs import load
 from plantlake.sources.literal import literal_rows
-from plantlake.tables.changes import change_log, delete
+from plantlake.tables.changes import change_log, delete, move_rows
 from plantlake.tables.database import Database
 from plantlake.tables.history import VersionUnavailable
 from plantlake.tables.maintenance import RetentionTooShort, cluster, compact, deep_clone, restore, shallow_clone, vacuum
@@ -28,6 +30,9 @@ LOOKUP_FILE_BYTES = 10_485_760
 SMALL_FILES = 32
 SMALL_FILE_ROWS = 100_000
 
+# The channels that upgraded sensors will report: the seed of each one's trial values, and what they are divided by.
+TRIAL_CHANNELS = {"reading_4": (10000, 8), "reading_5": (1000, 9)}
+
 
 def constrained_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer three sets of readings to a table whose constraints refuse any insert with a bad reading."""
@@ -67,6 +72,57 @@ CONSTRAINED_INSERT_SQL = """
 """
 
 
+def constrain_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each reading's constraint to a filled table before and after quarantining what breaks it, then append."""
+    table, quarantine = stored_history(spark, data_dir), Database.in_scratch_space(spark).table("quarantine")
+    outcomes = []
+
+    def attempt(name: str | None, change: Callable[[], object]) -> None:
+        try:
+            change()
+            violating = 0
+        except ConstraintViolation as refusal:
+            violating = refusal.failed_rows
+        totals = table.latest().row_count, quarantine.base().row_count, len(table.latest().constraints)
+        outcomes.append((len(outcomes) + 1, name, violating, not violating, *totals))
+
+    for name, condition in READING_CONSTRAINTS.items():
+        attempt(name, partial(table.add_constraint, name, condition))
+        move_rows(table, quarantine, not_true(condition))
+        attempt(name, partial(table.add_constraint, name, condition))
+    reopened = VersionedTable(spark, table.location)
+    attempt(None, partial(reopened.append, load(spark, data_dir, "backfill_readings")))
+    schema = """
+        attempt_no int, constraint_name string, violating_rows bigint, accepted boolean,
+        table_rows bigint, quarantined_rows bigint, constraints_in_force int
+    """
+    return literal_rows(spark, outcomes, schema)
+
+
+CONSTRAIN_EXISTING_TABLE_SQL = """
+    WITH stored AS (
+        SELECT coalesce(list_position([(r <> 999.99) IS TRUE FOR r IN [reading_1, reading_2, reading_3]], false), 9)
+                   AS first_broken
+        FROM historical_readings),
+    offered AS (
+        SELECT count(*) AS total, count(*) FILTER ((999.99 IN (reading_1, reading_2, reading_3)) IS NOT FALSE) AS bad
+        FROM backfill_readings)
+    SELECT n::INT AS attempt_no, IF(n < 7, 'reading_' || (n + 1) // 2 || '_check', NULL) AS constraint_name,
+           IF(n < 7, (SELECT count(*) FROM stored WHERE 2 * first_broken - 1 = n), bad) AS violating_rows,
+           IF(n < 7, NOT EXISTS (FROM stored WHERE 2 * first_broken - 1 = n), bad = 0) AS accepted,
+           (SELECT count(*) FROM stored WHERE 2 * first_broken > n) + IF(n = 7 AND bad = 0, total, 0) AS table_rows,
+           (SELECT count(*) FROM stored WHERE 2 * first_broken <= n) AS quarantined_rows,
+           (n // 2)::INT AS constraints_in_force
+    FROM range(1, 8) attempts(n), offered
+"""
+
+
+def seeded_trial_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with repeatable random values in the two new channels, to rehearse the wider schema."""
+    channels = [f"{repeatable_uniform(seed)} / {divisor} AS {name}" for name, (seed, divisor) in TRIAL_CHANNELS.items()]
+    return load(spark, data_dir, "historical_readings").selectExpr("*", *channels)
+
+
 def append_schema_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer four appends to a table that refuses those with columns it doesn't have."""
     table = stored_history(spark, data_dir)
@@ -236,7 +292,7 @@ COMPACT_SMALL_FILES_SQL = "SELECT * FROM historical_readings"
 
 def clustered_device_lookup(spark: SparkSession, data_dir: str, device_id: str = "7G007R") -> DataFrame:
     """Cluster bronze on device and status, then look up one device's abnormal readings in it."""
-    bronze = stored_history(spark, data_dir, BRONZE)
+    bronze = stored_history(spark, data_dir, partition_by=None)
     log.info("clustered %s: %s", bronze.location, cluster(bronze, ["device_id", STATUS], LOOKUP_FILE_BYTES))
     return bronze.read().where(F.col("device_id") == device_id).where(IS_ABNORMAL)
 

@@ -39,7 +39,7 @@ FEED_SCHEMA = _schema(*READING_SCHEMA, batch_no=IntegerType())
 
 UPGRADED_READING_SCHEMA = _schema(*READING_SCHEMA, reading_4=DoubleType(), reading_5=DoubleType())
 
-FEATURE_SCHEMA = _schema(id=LongType(), **dict.fromkeys(LAGGED_MEANS, DoubleType()))
+FEATURE_SCHEMA = _schema(id=LongType(), reading_time=TimestampNTZType(), **dict.fromkeys(LAGGED_MEANS, DoubleType()))
 
 PLANT_SCHEMA = _schema(
     plant_id=LongType(),

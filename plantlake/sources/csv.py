@@ -1,16 +1,28 @@
-"""CSV exports: reading them as a batch or a stream, and restoring them from a table of lines."""
+"""CSV exports: reading them as a batch or a stream, and restoring them from a table of lines.
 
-from pyspark.sql import DataFrame, SparkSession
+Line 1 of a file is its header, whatever it holds. Spark's CSV source would take the first line with
+text instead, and so lose a row after a blank line 1. Files are therefore read as text, and each line
+is then handed to Spark's CSV parser.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.functions.parsing import has_text, parsed
-from plantlake.functions.sql import quoted, text_literal
+from plantlake.functions.sql import quoted
 from plantlake.sources.files import Files
+from plantlake.sources.parquet import file_stream
 
 LINES_PER_PIECE = 1_000_000
 
-# A header line, commas, double quotes that are doubled inside a field, and files at any depth.
-_DIALECT = {"header": "true", "escape": '"', "recursiveFileLookup": "true"}
+# Commas, and double quotes that are doubled inside a field.
+_DIALECT = {"escape": '"'}
 
 # A restored export is a folder `export=<name>` whose name is escaped three times: here, by Spark's
 # partitioned writer, and in the path's URI form. The last character keeps the name from being empty.
@@ -23,13 +35,33 @@ _FILE_NAME = f"""
 """
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def is_first(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Whether a row is the first that its task reads from a file split. Only the split's number comes to Python."""
+        previous = np.array([-1])
+        for batch in batches:
+            splits = np.concatenate([previous, batch.to_numpy()])
+            previous = splits[-1:]
+            yield pa.array(splits[1:] != splits[:-1])
+
+    split = F.expr("shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_block_start), 1)")
+    is_header = is_first.asNondeterministic()(split) & F.expr("_metadata.file_block_start = 0")
+    text = reader.text(path, recursiveFileLookup=True)
+    return text.select(F.expr(f"{_FILE_NAME} AS file_name"), is_header.alias("is_header"), F.expr("value AS line_text"))
+
+
+def _typed(lines: DataFrame, schema: StructType, with_file_name: bool) -> DataFrame:
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    data = lines.where(f"NOT is_header AND {has_text('line_text')}")
+    columns = [f"{parsed(f'fields.{quoted(field.name)}', field.dataType)} AS {quoted(field.name)}" for field in schema]
+    split = data.select("file_name", F.from_csv("line_text", as_text.toDDL(), _DIALECT).alias("fields"))
+    return split.selectExpr(*(["file_name"] if with_file_name else []), *columns)
 
 
-def _typed(text_rows: DataFrame, schema: StructType, with_file_name: bool) -> DataFrame:
-    columns = [f"{parsed(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema]
-    return text_rows.selectExpr(*([f"{_FILE_NAME} AS file_name"] if with_file_name else []), *columns)
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at any depth under a path, as ``file_name``, ``is_header`` and ``line_text``."""
+    return _lines(spark.read, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, with_file_name: bool = False) -> DataFrame:
@@ -38,37 +70,39 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, with_file_name:
     A missing, empty or unparsable field is null while the rest of its row stays. Extra fields and
     blank lines are ignored.
     """
-    return _typed(spark.read.schema(_as_text(schema)).options(**_DIALECT).csv(path), schema, with_file_name)
+    return _typed(read_csv_lines(spark, path), schema, with_file_name)
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema: StructType, with_file_name: bool = False) -> DataFrame:
-    """Watch a folder for CSV files and read each new one as :func:`read_csv` does."""
-    return _typed(spark.readStream.schema(_as_text(schema)).options(**_DIALECT).csv(folder), schema, with_file_name)
+    """Watch a folder for CSV files and read each new one as :func:`read_csv` does, however old its time stamp."""
+    return _typed(_lines(file_stream(spark), folder), schema, with_file_name)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read unfamiliar CSV files, with names from the header and types from an extra pass over the data."""
-    return spark.read.options(**_DIALECT, inferSchema="true").csv(path)
+    """A first look at unfamiliar CSV files of one kind, with Spark's own inference of names and types."""
+    return spark.read.csv(path, header=True, inferSchema=True, recursiveFileLookup=True, **_DIALECT)
 
 
 def restore_csv_files(
-    lines: DataFrame, folder: str, schema: StructType, bundles: int = 1, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, folder: str, bundles: int = 1, lines_per_piece: int = LINES_PER_PIECE
 ) -> list[str]:
-    """Write a table of ``file_name, line_no, line_text`` out as CSV files.
+    """Write a table of ``file_name, line_no, line_text`` out as CSV files, with every line as it is.
 
-    The exports are divided among at most ``bundles`` subfolders, which are returned. A long export is
-    cut into pieces that different tasks write. Each piece starts with a header of the declared
-    columns, which takes the place of line 1.
+    A null line, and a line 1 that is missing, are written as empty ones. A long export is cut into
+    pieces that different tasks write, each starting with line 1. The exports are divided among at
+    most ``bundles`` subfolders, which are returned.
     """
-    body = lines.where(f"line_no != 1 AND {has_text('line_text')}").selectExpr(
-        f"pmod(hash(file_name), {bundles}) AS bundle",
-        f"{_EXPORT_FOLDER} AS export",
-        f"line_no DIV {lines_per_piece} AS piece",
-        "line_no",
-        "line_text",
+    placed = lines.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece}"))
+    headers = placed.select("file_name", "piece").distinct().join(lines.where("line_no = 1"), "file_name", "left")
+    folders = ["bundle", "export", "piece"]
+    (
+        placed.where("line_no != 1")
+        .unionByName(headers.drop("line_no"), allowMissingColumns=True)
+        .selectExpr("*", f"pmod(hash(file_name), {bundles}) AS bundle", f"{_EXPORT_FOLDER} AS export")
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "line_no")
+        .selectExpr(*folders, "nvl(line_text, '') AS text")
+        .write.partitionBy(*folders)
+        .text(folder)
     )
-    header = text_literal(",".join(schema.names) + "\n")
-    starts_piece = "row_number() OVER (PARTITION BY bundle, export, piece ORDER BY line_no) = 1"
-    text = f"IF({starts_piece}, concat({header}, line_text), line_text) AS text"
-    body.selectExpr("bundle", "export", "piece", text).write.partitionBy("bundle", "export", "piece").text(folder)
-    return list(Files(lines.sparkSession).sizes(folder))
+    return Files(lines.sparkSession).entries(folder)

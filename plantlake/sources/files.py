@@ -1,6 +1,7 @@
 """Small-file and folder operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Collection
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._filter_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
@@ -45,24 +47,12 @@ class Files:
         system.deleteOnExit(located)
         return self.qualified(path)
 
-    def sizes(self, path: str) -> dict[str, int]:
-        """The entries of a folder, or the one file named, with their sizes in bytes.
-
-        Names that start with a dot or an underscore are left out, as Spark's readers leave them out.
-        """
-        system, located = self.locate(path)
-        entries = {entry.getPath().toString(): entry.getLen() for entry in system.listStatus(located)}
-        return {entry: entries[entry] for entry in sorted(entries) if not base_name(entry).startswith((".", "_"))}
-
-    def parquet_sizes(self, path: str) -> dict[str, int]:
-        """The Parquet files at any depth under a path, with their sizes in bytes."""
-        found = {}
-        for entry, size in self.sizes(path).items():
-            if entry.endswith(".parquet"):
-                found[entry] = size
-            elif entry != path:
-                found.update(self.parquet_sizes(entry))
-        return found
+    def entries(self, folder: str, pattern: str = "[!._]*") -> list[str]:
+        """The paths in a folder whose names match a glob. It is meant for subfolders: Spark lists data files itself."""
+        system, located = self.locate(folder)
+        if not system.exists(located):
+            return []
+        return sorted(entry.getPath().toString() for entry in system.listStatus(located, self._filter_class(pattern)))
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that isn't taken yet."""
@@ -109,19 +99,14 @@ class OwnFolders:
         self._made.append(folder := f"{self._parent}/{uuid.uuid4().hex}")
         return folder
 
-    def remove_files_except(self, needed: set[str]) -> list[str]:
-        """Remove the Parquet files in the folders handed out so far, other than the ``needed`` ones."""
-        folders = filter(self._files.exists, self._made)
-        unneeded = [file for folder in folders for file in self._files.parquet_sizes(folder) if file not in needed]
-        self._remove(unneeded)
-        return unneeded
-
-    def remove_all(self) -> None:
-        """Remove the folders handed out so far, with everything in them."""
-        self._remove(self._made)
-        self._made = []
-
-    def _remove(self, paths: list[str]) -> None:
-        for path in paths:
+    def remove_all(self, among: Collection[str] | None = None) -> list[str]:
+        """Remove the folders handed out so far and return them; with ``among``, only those or subfolders that it names."""
+        if among is None:
+            doomed, self._made = self._made, []
+        else:
+            own = (path for folder in self._made for path in [folder, *self._files.entries(folder, "*=*")])
+            doomed = [path for path in own if path in among]
+        for path in doomed:
             system, located = self._files.locate(path)
             system.delete(located, True)
+        return doomed

@@ -6,11 +6,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from plantlake.sources.files import Files
 from plantlake.sources.literal import literal_rows
 
+# By default a stream ignores, without a word, any file whose time stamp is a week older than the newest it has seen.
+_ANY_FILE_AGE = "3650000d"
+
 
 class ExportMismatch(RuntimeError):
     """An export doesn't read back with as many rows as were written to it."""
@@ -21,6 +25,11 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for a stream of files that takes each one once, also a backfill that kept its old time stamps."""
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+
+
 def write_parquet(
     rows: DataFrame,
     folder: str,

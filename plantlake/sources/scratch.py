@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +58,20 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folders.remove_all()
 
 
+@contextmanager
+def staged(rows: DataFrame, **measures: str) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Compute rows once for the length of a ``with`` block. Yields them with the SQL aggregates in ``measures``."""
+    with temporary_folder(rows.sparkSession) as folder:
+        measured = write_parquet(rows, folder, measures)
+        yield read_parquet(rows.sparkSession, [folder], rows.schema), measured
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into scratch space, for a result that several later jobs read."""
+    """Compute rows once into scratch space, for a result that several later jobs read.
+
+    It stays until the application ends, since the caller gets a lazy DataFrame over it. A job that
+    finishes its own work uses :func:`staged`.
+    """
     return materialize_counted(rows)[0]
 
 

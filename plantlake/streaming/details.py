@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlake.operators.dedupe import first_per_key, last_per_key
-from plantlake.operators.mutate import UPSERT_BY_ID
 from plantlake.operators.plants import with_plants
 from plantlake.operators.quality import READING_RULES, Rules, quality_counts, quality_readings
 from plantlake.session import concurrently
 from plantlake.streaming.runner import StreamOptions, for_each_batch
 from plantlake.tables.changes import insert_new, merge
 from plantlake.tables.history import StreamBatch
+from plantlake.tables.readings import BY_DAY
 from plantlake.tables.versioned import VersionedTable
 
 
@@ -65,7 +65,7 @@ def upsert_readings(feed: DataFrame, table: VersionedTable, options: StreamOptio
     """Merge the feed into a table of readings, so that the latest delivery of each id wins."""
 
     def upsert(rows: DataFrame, batch: StreamBatch) -> None:
-        merge(table, latest_deliveries(rows), UPSERT_BY_ID, batch=batch)
+        merge(table, latest_deliveries(rows), batch=batch)
 
-    table.ensure(feed.drop("batch_no").schema)
+    table.ensure(feed.drop("batch_no").schema, BY_DAY)
     return for_each_batch(feed, upsert, options)

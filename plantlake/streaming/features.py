@@ -3,44 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plantlake.operators.features import APPLY_REVISIONS, FEATURE_INPUTS, feature_revisions, lagged_features
-from plantlake.operators.mutate import UPSERT_BY_ID
+from plantlake.operators.features import FEATURE_INPUTS
+from plantlake.plans.features import FEATURE_READINGS, FEATURES, update_features
 from plantlake.schemas import FEATURE_SCHEMA
 from plantlake.streaming.details import latest_deliveries
 from plantlake.streaming.runner import StreamOptions, for_each_batch
-from plantlake.tables.changes import merge
-from plantlake.tables.history import StreamBatch
-from plantlake.tables.versioned import VersionedTable
+from plantlake.tables.database import Database
+from plantlake.tables.readings import BY_DAY, ReadingTable
 
-# From this share of all readings on, a batch reaches into nearly every file of the feature table.
-REBUILD_SHARE = 0.05
 
+def keep_features(feed: DataFrame, database: Database, options: StreamOptions) -> StreamingQuery:
+    """After every batch, make the feature table equal to a rebuild over the latest delivery of each id so far.
 
-def keep_features(
-    feed: DataFrame,
-    readings: VersionedTable,
-    features: VersionedTable,
-    options: StreamOptions,
-    rebuild_share: float = REBUILD_SHARE,
-) -> StreamingQuery:
-    """After every batch, make ``features`` equal to a rebuild over the latest delivery of each id so far.
-
-    A correction can take a reading out of a window of any age, so the readings are kept in a table
-    of their own, not in the query's state. Only the features that a batch can affect are merged in,
-    unless the batch holds ``rebuild_share`` of all readings, when it is cheaper to write them all anew.
+    A correction can take a reading out of a window of any age, so the readings are kept in a table,
+    not in the query's state. After ``start_feature_upkeep``, the feed continues that history.
     """
-
-    def apply(rows: DataFrame, batch: StreamBatch) -> None:
-        changes = latest_deliveries(rows)
-        merged = merge(readings, changes, UPSERT_BY_ID, batch=batch)
-        after = readings.read(merged.number)
-        if merged.rows_inserted + merged.rows_updated >= rebuild_share * merged.row_count:
-            features.overwrite(lagged_features(after), batch=batch)
-        else:
-            revisions = feature_revisions(readings.read(merged.number - 1), after, changes)
-            merge(features, revisions, APPLY_REVISIONS, batch=batch)
-
     needed = feed.select(*FEATURE_INPUTS, "batch_no")
-    readings.ensure(needed.drop("batch_no").schema)
-    features.ensure(FEATURE_SCHEMA)
-    return for_each_batch(needed, apply, options)
+    ReadingTable(database, FEATURE_READINGS).ensure(needed.drop("batch_no").schema)
+    database.table(FEATURES).ensure(FEATURE_SCHEMA, BY_DAY)
+    return for_each_batch(needed, lambda rows, batch: update_features(database, latest_deliveries(rows), batch), options)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantlake.functions.times import from_event_time, to_event_time
 from plantlake.operators.mutate import MergeRule
+from plantlake.operators.plants import listings
 from plantlake.operators.windows import (
     DISPLAY_ROWS,
     FLEET_GROUP,
@@ -20,14 +21,15 @@ from plantlake.operators.windows import (
     added_totals,
     average_voltage,
     figures,
+    listed_window_totals,
     newest,
-    plant_window_totals,
     window_totals,
     with_average,
 )
 from plantlake.schemas import STATUS
+from plantlake.sources.scratch import materialize
 from plantlake.streaming.runner import StreamOptions, append_to_folder, for_each_batch
-from plantlake.streaming.sinks import accumulating, replacing, upserting
+from plantlake.streaming.sinks import BY_WINDOW_DAY, accumulating, replacing, upserting
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.versioned import VersionedTable
 
@@ -41,7 +43,6 @@ _ADD_PLANT_TOTALS = MergeRule(
         "average": "try_divide(target.voltage_sum + source.voltage_sum, target.voltages + source.voltages)",
     },
     null_keys_match=True,
-    unique_keys=True,
 )
 
 
@@ -56,7 +57,7 @@ def keep_sliding_windows(readings: DataFrame, table: VersionedTable, options: St
     """Upsert the fleet's window figures that each batch changed. No reading is too late to revise them."""
     windows = figures(window_totals(readings))
     table.ensure(windows.schema)
-    return for_each_batch(windows, upserting(table, ("window_start", *FLEET_GROUP)), options, "update")
+    return for_each_batch(windows, upserting(table, ("window_start", *FLEET_GROUP), BY_WINDOW_DAY), options, "update")
 
 
 def publish_final_windows(
@@ -98,6 +99,11 @@ def keep_device_activity(
     return for_each_batch(activity, write, options, "update")
 
 
+def _stored_listings(plants: DataFrame) -> DataFrame:
+    """The register grouped by device once, when a query starts, and not again in each of its batches."""
+    return materialize(listings(plants, "plant_id", "plant_type"))
+
+
 def keep_plant_windows(
     readings: DataFrame, plants: DataFrame, table: VersionedTable, options: StreamOptions
 ) -> StreamingQuery:
@@ -108,10 +114,11 @@ def keep_plant_windows(
     """
 
     def totals(rows: DataFrame) -> DataFrame:
-        return with_average(plant_window_totals(rows, plants))
+        return with_average(listed_window_totals(rows, listed))
 
+    listed = _stored_listings(plants)
     table.ensure(totals(readings).schema)
-    add = accumulating(table, _ADD_PLANT_TOTALS)
+    add = accumulating(table, _ADD_PLANT_TOTALS, BY_WINDOW_DAY)
     return for_each_batch(readings, lambda rows, batch: add(totals(rows), batch), options)
 
 
@@ -129,7 +136,7 @@ def keep_display(
     """
 
     def totals(of_rows: DataFrame) -> DataFrame:
-        return window_totals(of_rows) if plants is None else plant_window_totals(of_rows, plants)
+        return window_totals(of_rows) if listed is None else listed_window_totals(of_rows, listed)
 
     def refresh(batch_rows: DataFrame, batch: StreamBatch) -> None:
         shown = newest(totals(batch_rows), rows)
@@ -137,5 +144,6 @@ def keep_display(
             shown = newest(added_totals(shown, table.read().drop("average")), rows)
         table.overwrite(with_average(shown), batch=batch)
 
+    listed = None if plants is None else _stored_listings(plants)
     table.ensure(with_average(totals(readings)).schema)
     return for_each_batch(readings, refresh, options)

@@ -1,14 +1,14 @@
 """Landing areas: folders that deliveries arrive in whole, and that streams watch."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plantlake.operators.tuning import file_row_limit
 from plantlake.sources.files import Files, base_name
-from plantlake.sources.parquet import write_parquet
+from plantlake.sources.parquet import file_stream, write_parquet
 
 
 class LandingTable:
@@ -31,7 +31,7 @@ class LandingTable:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows as they arrive. Without a limit, each micro-batch takes all deliveries that are new."""
-        reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        reader = file_stream(self._spark).schema(self.schema).option("recursiveFileLookup", "true")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self._rows_folder)
@@ -43,28 +43,21 @@ class LandingTable:
         self._move_in(folder)
         return delivered
 
-    def replay(self, feed: DataFrame, deliveries: int) -> Iterator[int]:
-        """Deliver a recorded feed in ``batch_no`` order, yielding after each delivery how many are still to come.
+    def replay(self, feed: DataFrame, deliveries: int | None = None) -> Iterator[int]:
+        """Deliver a recorded feed again in ``batch_no`` order, yielding after each delivery how many are to come.
 
-        The whole feed is divided into at most ``deliveries`` runs of whole batches. An empty feed
-        is one empty delivery.
+        Every batch is a delivery of its own, unless ``deliveries`` asks for them to be dealt evenly
+        into so many runs. An empty feed is one empty delivery.
         """
-        folders = self._divide(feed, deliveries)
-        for delivered, folder in enumerate(folders, start=1):
-            self._move_in(folder)
-            yield len(folders) - delivered
-        if not folders:
-            yield 0
-
-    def _divide(self, feed: DataFrame, deliveries: int) -> Sequence[str]:
-        first, last = feed.selectExpr("min(batch_no)", "max(batch_no)").collect()[0]
-        if first is None:
-            return []
-        delivery = f"(bigint(batch_no) - {first}) * {deliveries} DIV {last - first + 1} AS delivery"
         folder = f"{self._pending_folder}/{uuid.uuid4().hex}"
-        writer = feed.selectExpr(*self.schema.names, delivery).write.option("maxRecordsPerFile", file_row_limit(feed))
-        writer.partitionBy("delivery").parquet(folder)
-        return sorted(self._files.sizes(folder), key=lambda path: int(base_name(path).removeprefix("delivery=")))
+        writer = feed.selectExpr(*self.schema.names, "batch_no AS delivery").write
+        writer.option("maxRecordsPerFile", file_row_limit(feed)).parquet(folder, partitionBy="delivery")
+        batches = sorted(self._files.entries(folder), key=lambda path: int(base_name(path).removeprefix("delivery=")))
+        runs = max(min(deliveries or len(batches), len(batches)), 1)
+        for run in range(runs):
+            for batch in batches[run * len(batches) // runs : (run + 1) * len(batches) // runs]:
+                self._move_in(batch)
+            yield runs - run - 1
 
     def _move_in(self, folder: str) -> None:
         self._files.rename(folder, f"{self._rows_folder}/{uuid.uuid4().hex}")

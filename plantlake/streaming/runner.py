@@ -1,19 +1,23 @@
 """Starting streaming queries that keep their progress in a checkpoint."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plantlake.session import temporary_settings
+from plantlake.session import with_settings
 from plantlake.tables.history import StreamBatch
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.Lock()
+# State is always held in RocksDB, so that it may outgrow the executors' memory, and saved as a log of its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -29,34 +33,31 @@ class StreamOptions:
             state stores at the first start, and each store costs a file per micro-batch.
         publish_at_once: Whether windows that a micro-batch closes get an extra one to publish them.
             Otherwise they go out with the next input, which halves the batches of a busy feed.
-        state_on_disk: Whether state is held in RocksDB, so that it may outgrow the executors' memory.
-            This too is fixed at the first start.
     """
 
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
     publish_at_once: bool = True
-    state_on_disk: bool = True
 
     def settings(self) -> dict[str, str]:
         """Where the job departs from the session's settings."""
-        departures = {}
+        departures = dict(_STATE_ON_DISK)
         if self.partitions:
             departures["spark.sql.shuffle.partitions"] = str(self.partitions)
         if not self.publish_at_once:
             departures["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        if self.state_on_disk:
-            departures["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
         return departures
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
+def _writer(stream: DataFrame, options: StreamOptions) -> DataStreamWriter:
+    """A writer for a stream in a session of its own, so that the job's settings reach no other query.
+
+    The running query is therefore known by the handle that starts it, and not listed in the caller's session.
+    """
+    writer = with_settings(stream, options.settings()).writeStream
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
-    # A query copies the session's settings as it starts.
-    with _starting, temporary_settings(spark, options.settings()):
-        return writer.start()
+    return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger)
 
 
 def for_each_batch(
@@ -68,9 +69,9 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, StreamBatch(query_id, number))
 
-    return _start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(identify), options)
+    return _writer(stream, options).outputMode(output_mode).foreachBatch(identify).start()
 
 
 def append_to_folder(stream: DataFrame, folder: str, options: StreamOptions) -> StreamingQuery:
     """Start a query that appends each row once to a Parquet folder, which other streams can follow."""
-    return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), options)
+    return _writer(stream, options).start(folder, "parquet")

@@ -1,23 +1,35 @@
 """Scoring the live feed with a status model, and watching how well it does."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantlake.ml.metrics import confusion_counts, weighted_f1
-from plantlake.ml.model import StatusModel
+from plantlake.ml.model import StatusModel, predict_with
+from plantlake.ml.registry import ModelRegistry
+from plantlake.operators.joins import UNIFORM_SALTS
 from plantlake.sources.parquet import read_parquet
+from plantlake.sources.scratch import staged
 from plantlake.streaming.runner import StreamOptions, append_to_folder, for_each_batch
-from plantlake.streaming.sinks import replacing
-from plantlake.tables.versioned import VersionedTable
+from plantlake.streaming.sinks import BY_WINDOW_DAY
+from plantlake.tables.changes import replace_rows
+from plantlake.tables.history import StreamBatch
+from plantlake.tables.versioned import VersionedTable, partition_name
 
 QUALITY_WINDOW = "5 minutes"
 
 
-def append_predictions(readings: DataFrame, model: StatusModel, folder: str, options: StreamOptions) -> StreamingQuery:
-    """Append each reading with its ``prediction`` to a folder. The model stays the same until a restart."""
-    return append_to_folder(model.predict(readings), folder, options)
+def append_predictions(
+    readings: DataFrame, model: StatusModel, folder: str, options: StreamOptions, salts: int = UNIFORM_SALTS
+) -> StreamingQuery:
+    """Append each reading with its ``prediction`` to a folder. The model stays the same until a restart.
+
+    If the model's codes are too large to broadcast, each device's readings are spread over ``salts`` tasks.
+    """
+    return append_to_folder(model.predict(readings, stream_salts=salts), folder, options)
 
 
 def read_predictions(spark: SparkSession, folder: str, reading_schema: StructType) -> DataFrame:
@@ -25,18 +37,59 @@ def read_predictions(spark: SparkSession, folder: str, reading_schema: StructTyp
     return read_parquet(spark, [folder], StructType([*reading_schema, StructField("prediction", StringType())]))
 
 
+def append_served_predictions(
+    readings: DataFrame, registry: ModelRegistry, table: VersionedTable, options: StreamOptions
+) -> StreamingQuery:
+    """Score each micro-batch with the models that the registry names at that moment, and append it to a table.
+
+    A promotion or a rollback thus takes effect without a restart. ``shadow_prediction`` comes from the
+    candidate, while there is one. Without a production model, ``model_version`` and ``prediction`` are null.
+    """
+    load = lru_cache(maxsize=2)(registry.load)
+
+    def scored(rows: DataFrame, production: int | None, candidate: int | None) -> DataFrame:
+        versions = {"prediction": production, "shadow_prediction": candidate}
+        models = {name: load(version) for name, version in versions.items() if version is not None}
+        predictions = [F.col(name) if name in models else F.lit(None).cast("string").alias(name) for name in versions]
+        version = F.lit(production).cast("bigint").alias("model_version")
+        return predict_with(rows, models).select(*rows.columns, version, *predictions)
+
+    def append(rows: DataFrame, batch: StreamBatch) -> None:
+        table.append(scored(rows, *registry.serving()), batch=batch)
+
+    table.ensure(scored(readings, None, None).schema)
+    return for_each_batch(readings, append, options)
+
+
 def keep_model_quality(
-    readings: DataFrame, model: StatusModel, table: VersionedTable, options: StreamOptions, window: str = QUALITY_WINDOW
+    readings: DataFrame,
+    model: StatusModel,
+    confusion: VersionedTable,
+    quality: VersionedTable,
+    options: StreamOptions,
+    window: str = QUALITY_WINDOW,
+    salts: int = UNIFORM_SALTS,
 ) -> StreamingQuery:
-    """Keep the model's weighted F1 per time window in a table. Late readings revise their window.
+    """Keep the model's confusion counts and its weighted F1 per time window. Late readings revise their window.
 
-    The state is one count per window, label and prediction, however many readings arrive.
+    The state is one count per window, label and prediction, however many readings arrive. A batch
+    emits only the counts that it changed, and only their windows are scored again.
     """
+    counts = confusion_counts(model.predict(readings, stream_salts=salts), [F.window("reading_time", window)])
+    counts = counts.selectExpr("window.start AS window_start", "label", "prediction", "count")
+    schemas = {confusion: counts.schema, quality: weighted_f1(counts, ["window_start"]).schema}
 
-    def per_window(confusion: DataFrame) -> DataFrame:
-        return weighted_f1(confusion.selectExpr("*", "window.start AS window_start"), ["window_start"])
+    def revise(rows: DataFrame, batch: StreamBatch) -> None:
+        for table, schema in schemas.items():
+            # A query with a new checkpoint counts from the start, so nothing of an earlier one may stay.
+            if batch.is_first and table.latest().row_count and not table.latest().contains(batch):
+                table.create(schema, partition_by=BY_WINDOW_DAY)
+        with staged(rows, days=f"collect_set({partition_name(BY_WINDOW_DAY)})") as (changed, measured):
+            days, windows = measured["days"], changed.select("window_start")
+            replace_rows(confusion, changed.drop("count"), changed, days, batch)
+            whole_windows = confusion.read(partitions=days).join(windows, "window_start", "left_semi")
+            replace_rows(quality, windows, weighted_f1(whole_windows, ["window_start"]), days, batch)
 
-    counts = confusion_counts(model.predict(readings), [F.window("reading_time", window)])
-    table.ensure(per_window(counts).schema)
-    replace = replacing(table)
-    return for_each_batch(counts, lambda rows, batch: replace(per_window(rows), batch), options, "complete")
+    for table, schema in schemas.items():
+        table.ensure(schema, BY_WINDOW_DAY)
+    return for_each_batch(counts, revise, options, "update")

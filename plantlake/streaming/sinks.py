@@ -14,6 +14,9 @@ from plantlake.tables.changes import merge
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.versioned import VersionedTable
 
+# How tables of time windows are partitioned, so that a batch rewrites only the days that it reaches.
+BY_WINDOW_DAY = "date(window_start)"
+
 
 def _after_state_update(table: VersionedTable, write: BatchHandler) -> BatchHandler:
     """A stateful query saves its state as its rows are read, so even an ignored batch is read to the end."""
@@ -32,7 +35,7 @@ def replacing(table: VersionedTable) -> BatchHandler:
     return _after_state_update(table, lambda rows, batch: table.overwrite(rows, batch=batch))
 
 
-def accumulating(table: VersionedTable, rule: MergeRule) -> BatchHandler:
+def accumulating(table: VersionedTable, rule: MergeRule, partition_by: str | None = None) -> BatchHandler:
     """Merge each batch's groups into those of the query's earlier batches.
 
     A query with a new checkpoint reads its input from the start, so its first batch replaces whatever
@@ -41,13 +44,13 @@ def accumulating(table: VersionedTable, rule: MergeRule) -> BatchHandler:
 
     def write(rows: DataFrame, batch: StreamBatch) -> None:
         if batch.is_first:
-            table.overwrite(rows, batch=batch)
+            table.overwrite(rows, partition_by=partition_by, batch=batch)
         else:
             merge(table, rows, rule, batch=batch)
 
     return write
 
 
-def upserting(table: VersionedTable, keys: Sequence[str]) -> BatchHandler:
+def upserting(table: VersionedTable, keys: Sequence[str], partition_by: str | None = None) -> BatchHandler:
     """For update mode: the groups that a batch changed replace their rows in the table."""
-    return _after_state_update(table, accumulating(table, MergeRule(keys, null_keys_match=True, unique_keys=True)))
+    return _after_state_update(table, accumulating(table, MergeRule(keys, null_keys_match=True), partition_by))

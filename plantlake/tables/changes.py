@@ -1,12 +1,12 @@
 """DELETE, UPDATE and MERGE on a stored table, each as one new version, and the log of what they changed.
 
-A first job reads only the columns that decide which rows are affected, and counts them per file. A
-second job rewrites those files. All other files are carried over unread.
+A first job reads only the columns that decide which rows are affected, and counts them per folder. A
+second job rewrites those folders. All others are carried over unread.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,24 +15,20 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZTy
 from plantlake.functions.sql import all_of, quoted, text_literal
 from plantlake.operators.mutate import (
     IN_SOURCE,
-    IN_TARGET,
     MERGE_BY_ID,
     MergeRule,
     delete_rows,
-    replace_by_key,
     row_changes,
     traced_merge,
     unmatched_rows,
     update_rows,
 )
 from plantlake.operators.tuning import gathered_if_small
-from plantlake.sources.parquet import read_parquet, write_parquet
-from plantlake.sources.scratch import temporary_folder
+from plantlake.session import concurrently
+from plantlake.sources.parquet import read_parquet
+from plantlake.sources.scratch import staged
 from plantlake.tables.history import StreamBatch, Version
-from plantlake.tables.versioned import FILE_ID, ChangeRefused, VersionedTable
-
-# Up to this size, going through a whole table costs less than finding out which of its files matter.
-SMALL_TABLE_ROWS = 250_000
+from plantlake.tables.versioned import FOLDER_ID, ChangeRefused, VersionedTable, by_partition, folder_id
 
 
 class AmbiguousMerge(ChangeRefused):
@@ -40,22 +36,32 @@ class AmbiguousMerge(ChangeRefused):
 
 
 def _affected_rows(table: VersionedTable, base: Version, condition: str) -> dict[int, int]:
-    """The number of rows that meet the condition, for each data file that has any."""
+    """The number of rows that meet the condition, for each folder that has any."""
     if not base.paths:
         return {}
-    return dict(table.read(base.number).where(condition).groupBy(F.expr(FILE_ID)).count().collect())
+    return dict(table.read(base.number).where(condition).groupBy(F.expr(FOLDER_ID)).count().collect())
 
 
 def delete(table: VersionedTable, condition: str) -> Version:
     """Remove the rows for which ``condition`` is true."""
     base = table.latest()
     affected = _affected_rows(table, base, condition)
-    rows, paths = table.take_files(base, affected)
+    rows, paths = table.take_folders(base, affected)
     if affected:
         paths += table.write_files(delete_rows(rows, condition), base).paths
     return table.commit(base, "DELETE", paths, detail=f"WHERE {condition}", rows_deleted=sum(affected.values()))
 
 
+def move_rows(table: VersionedTable, destination: VersionedTable, condition: str) -> Version:
+    """Move the rows for which ``condition`` is true to another table, such as a quarantine.
+
+    They are copied before they are deleted. If the job fails in between, a rerun doesn't copy them again.
+    """
+    attempt = StreamBatch(f"{table.location} WHERE {condition}", table.latest().number)
+    destination.append(table.read().where(condition), batch=attempt)
+    return delete(table, condition)
+
+
 def update(table: VersionedTable, assignments: Mapping[str, str], condition: str | None = None) -> Version:
     """Set columns to SQL expressions in the rows for which ``condition`` is true, or in all rows."""
     base = table.latest()
@@ -64,7 +70,7 @@ def update(table: VersionedTable, assignments: Mapping[str, str], condition: str
         new = table.write_files(update_rows(table.read(base.number), assignments), base)
         return table.commit(base, "UPDATE", new.paths, detail=detail, rows_updated=new.row_count)
     affected = _affected_rows(table, base, condition)
-    rows, paths = table.take_files(base, affected)
+    rows, paths = table.take_folders(base, affected)
     updated = update_rows(rows, assignments, condition)
     if affected:
         paths += table.write_files(updated, base).paths
@@ -80,99 +86,74 @@ def merge(
     matches_lie_in: str = "true",
     batch: StreamBatch | None = None,
 ) -> Version:
-    """Apply source rows to the table as ``rule`` says.
+    """Apply source rows to the table as ``rule`` says. A source row changes every target row that it matches.
 
-    Raises :class:`AmbiguousMerge`, and leaves the table as it was, if several source rows would change
-    the same target row.
+    Raises :class:`AmbiguousMerge`, and leaves the table as it was, if several source rows match the
+    same target row.
 
     Args:
         source_is_stored: Whether the source is a plain read of stored rows. Any other source is computed
             into scratch space before it is read more than once.
-        matches_lie_in: A condition that every matched target row is known to meet. Files without such
-            rows aren't searched.
+        matches_lie_in: A condition that every matched target row is known to meet. No other rows are searched.
     """
     if done := table.versions.made_by(batch):
         return done
+    if not source_is_stored:
+        with staged_with_range(source, rule.keys[0]) as (stored, key_range):
+            return merge(table, stored, rule, True, all_of([matches_lie_in, key_range]), batch)
     base = table.latest()
-    if rule.unique_keys and base.row_count <= SMALL_TABLE_ROWS:
-        return _merge_whole(table, base, source, rule, batch)
-    if source_is_stored:
-        return _merge_files(table, base, source, rule, matches_lie_in, batch)
-    with _staged(source, rule.keys[0]) as (staged, key_range):
-        return _merge_files(table, base, staged, rule, all_of([matches_lie_in, key_range]), batch)
+    matches = _matches_per_folder(table.read(base.number).where(matches_lie_in), source, rule) if base.paths else []
+    if ambiguous := sum(folder.ambiguous for folder in matches):
+        raise AmbiguousMerge(f"{ambiguous} rows of {table.location} match more than one source row")
+    rows, paths = table.take_folders(base, {folder.id for folder in matches})
+    merged = by_partition(traced_merge(rows, source, rule), base)
+    new = table.write_files(merged, base, {"applied": f"count_if({IN_SOURCE})"}, base.schema.names)
+    deleted = sum(folder.deleted for folder in matches)
+    updated = sum(folder.matched for folder in matches) - deleted
+    counts = {"rows_inserted": new.measures["applied"] - updated, "rows_updated": updated, "rows_deleted": deleted}
+    return table.commit(base, "MERGE", paths + new.paths, batch, **counts)
 
 
 def insert_new(
     table: VersionedTable, source: DataFrame, keys: Sequence[str] = ("id",), batch: StreamBatch | None = None
 ) -> Version:
-    """Append the source rows whose keys the table doesn't have yet. No file is rewritten."""
+    """Append the source rows whose keys the table doesn't have yet. Nothing is rewritten."""
     if done := table.versions.made_by(batch):
         return done
-    base, rule = table.latest(), MergeRule(keys)
-    present = table.read(base.number)
-    if base.row_count <= SMALL_TABLE_ROWS:
-        new = table.write_files(rule.join(source, present, "left_anti").to(base.schema), base)
-    else:
-        with _staged(source, keys[0]) as (staged, key_range):
-            new = table.write_files(unmatched_rows(present.where(key_range), staged, rule).to(base.schema), base)
-    return table.commit(base, "MERGE", [*base.paths, *new.paths], batch, rows_inserted=new.row_count)
-
-
-def _merge_whole(
-    table: VersionedTable, base: Version, source: DataFrame, rule: MergeRule, batch: StreamBatch | None
-) -> Version:
-    """Rewrite the whole table in one job, which also counts what happened."""
-    merged = traced_merge(table.read(base.number), source, rule, read_once=True)
-    measures = {"kept": f"count_if({IN_TARGET})", "updated": f"count_if({IN_TARGET} AND {IN_SOURCE})"}
-    new = table.write_files(merged, base, measures, base.schema.names)
-    kept = new.measures["kept"]
-    if kept > base.row_count:
-        raise AmbiguousMerge(f"rows of {table.location} match more than one source row")
-    return table.commit(
-        base,
-        "MERGE",
-        new.paths,
-        batch,
-        rows_inserted=new.row_count - kept,
-        rows_updated=new.measures["updated"],
-        rows_deleted=base.row_count - kept,
-    )
+    with staged_with_range(source, keys[0]) as (stored, key_range):
+        return table.append(unmatched_rows(table.read().where(key_range), stored, MergeRule(keys)), batch=batch)
 
 
-def _merge_files(
-    table: VersionedTable, base: Version, source: DataFrame, rule: MergeRule, searched: str, batch: StreamBatch | None
+def replace_rows(
+    table: VersionedTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    partitions: Collection[str] | None = None,
+    batch: StreamBatch | None = None,
 ) -> Version:
-    """Find the files that hold a match among the ``searched`` rows, and rewrite only those."""
-    matches = _matches_per_file(table.read(base.number).where(searched), source, rule) if base.row_count else []
-    if ambiguous := sum(file.ambiguous for file in matches):
-        raise AmbiguousMerge(f"{ambiguous} rows of {table.location} match more than one source row")
-    rows, paths = table.take_files(base, {file.id for file in matches})
-    if rule.unique_keys and rule.update is None:
-        untouched, incoming = rows.withColumn(IN_SOURCE, F.lit(False)), source.withColumn(IN_SOURCE, F.lit(True))
-        merged = replace_by_key(untouched, incoming, rule)
-    else:
-        merged = traced_merge(rows, source, rule)
-    new = table.write_files(merged, base, {"applied": f"count_if({IN_SOURCE})"}, base.schema.names)
-    deleted = sum(file.deleted for file in matches)
-    updated = sum(file.matched for file in matches) - deleted
-    return table.commit(
-        base,
-        "MERGE",
-        paths + new.paths,
-        batch,
-        rows_inserted=new.measures["applied"] - updated,
-        rows_updated=updated,
-        rows_deleted=deleted,
-    )
+    """Delete the rows that equal one of ``keys`` in its columns, nulls included, and insert ``rows``.
 
+    A caller who knows in which ``partitions`` the old rows lie names them. No others are then even read.
+    """
+    if done := table.versions.made_by(batch):
+        return done
+    base = table.latest()
+    old, paths = table.take_folders(base, set(map(folder_id, table.folders(base, partitions))))
+    kept = MergeRule(keys.columns, null_keys_match=True).join(old, keys, "left_anti").withColumn(IN_SOURCE, F.lit(False))
+    both = by_partition(kept.union(rows.to(base.schema).withColumn(IN_SOURCE, F.lit(True))), base)
+    write = partial(table.write_files, both, base, {"kept": f"count_if(NOT {IN_SOURCE})"}, base.schema.names)
+    new, old_rows = concurrently(table.spark, [write, old.count])
+    counts = {"rows_inserted": new.row_count - new.measures["kept"], "rows_deleted": old_rows - new.measures["kept"]}
+    return table.commit(base, "REPLACE", paths + new.paths, batch, **counts)
 
-def _matches_per_file(target: DataFrame, source: DataFrame, rule: MergeRule) -> list[Row]:
-    """One row per data file with a match. The join is outer so that the target is never the side broadcast."""
+
+def _matches_per_folder(target: DataFrame, source: DataFrame, rule: MergeRule) -> list[Row]:
+    """One row per folder with a match. The join is outer so that the target is never the side broadcast."""
     per_key = F.expr("count(1) AS _copies"), F.expr(f"bool_or({rule.delete_when}) AS _deletes")
     source_keys = gathered_if_small(source).groupBy(*rule.keys).agg(*per_key)
     return (
-        rule.join(target.select(*rule.keys, F.expr(f"{FILE_ID} AS _file")), source_keys, "left")
-        .groupBy(F.expr("_file AS id"))
+        rule.join(target.select(*rule.keys, F.expr(f"{FOLDER_ID} AS _folder")), source_keys, "left")
+        .groupBy(F.expr("_folder AS id"))
         .agg(
             F.expr("count(_copies) AS matched"),
             F.expr("count_if(_deletes) AS deleted"),
@@ -184,26 +165,34 @@ def _matches_per_file(target: DataFrame, source: DataFrame, rule: MergeRule) ->
 
 
 @contextmanager
-def _staged(source: DataFrame, key: str) -> Iterator[tuple[DataFrame, str]]:
+def staged_with_range(source: DataFrame, key: str) -> Iterator[tuple[DataFrame, str]]:
     """The source in scratch space, and a condition on the range of its key that Parquet statistics can answer."""
-    spark, column, kind = source.sparkSession, quoted(key), source.schema[key].dataType
-    with temporary_folder(spark) as folder:
-        ends = write_parquet(source, folder, {"low": f"string(min({column}))", "high": f"string(max({column}))"})
+    column, kind = quoted(key), source.schema[key].dataType
+    with staged(source, low=f"string(min({column}))", high=f"string(max({column}))") as (stored, ends):
         key_range = "true"
         if ends["low"] is not None and isinstance(kind, (IntegralType, StringType, DateType, TimestampNTZType)):
             low, high = (f"CAST({text_literal(ends[end])} AS {kind.simpleString()})" for end in ("low", "high"))
             key_range = f"{column} >= {low} AND {column} <= {high} OR {column} IS NULL"
-        yield read_parquet(spark, [folder], source.schema), key_range
+        yield stored, key_range
+
+
+def _rows_only_in(table: VersionedTable, version: Version, other: Version) -> DataFrame:
+    """The rows of the folders that one version has and the other lacks, in the columns of the later of the two."""
+    schema = max(version, other, key=lambda each: each.number).schema
+    return read_parquet(table.spark, sorted(set(version.paths) - set(other.paths)), schema)
+
+
+def appended_rows(table: VersionedTable, append: Version) -> DataFrame:
+    """The rows that an append added."""
+    return _rows_only_in(table, append, table.resolve(append.number - 1))
 
 
 def change_log(table: VersionedTable, key: str = "id", since: int = 0) -> DataFrame:
-    """The :func:`row_changes` of each ``table_version`` after ``since``. Files that two versions share aren't read."""
+    """The :func:`row_changes` of each ``table_version`` after ``since``. Folders that two share aren't read."""
     versions = [table.resolve(number) for number in range(since, table.latest().number + 1)]
-    files = {version.number: set(table.file_sizes(version.number)) for version in versions}
 
     def changes(older: Version, newer: Version) -> DataFrame:
-        sides = files[older.number] - files[newer.number], files[newer.number] - files[older.number]
-        rows = (read_parquet(table.spark, sorted(side), newer.schema) for side in sides)
-        return row_changes(*rows, key).selectExpr(f"{newer.number}L AS table_version", "*")
+        sides = _rows_only_in(table, older, newer), _rows_only_in(table, newer, older)
+        return row_changes(*sides, key).selectExpr(f"{newer.number}L AS table_version", "*")
 
     return reduce(DataFrame.union, map(changes, versions, versions[1:] or versions))

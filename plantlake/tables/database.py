@@ -32,17 +32,22 @@ class Database:
             self._tables.setdefault(name, VersionedTable(self.spark, self.folder("tables", name)))
         return self._tables[name]
 
-    def store(self, name: str, rows: DataFrame) -> VersionedTable:
+    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> VersionedTable:
         """Write rows as the table ``name``, in place of what it held."""
         table = self.table(name)
-        table.overwrite(rows)
+        table.overwrite(rows, partition_by=partition_by)
         return table
 
     def publish(self, name: str, as_of: int | datetime | None = None) -> str:
-        """Offer a version of a table, by default the latest, to this session's SQL. Returns the name to use there."""
+        """Offer a table to this session's SQL, and return the name to use there.
+
+        Without ``as_of``, the view follows every change that is made through this database object.
+        """
         table = self.table(name)
         view = f"{self.name}_{name}" + ("" if as_of is None else f"_v{table.resolve(as_of).number}")
         table.read(as_of).createOrReplaceTempView(view)
+        if as_of is None:
+            table.after_commit = lambda: self.publish(name)
         return view
 
     def read(self, name: str) -> DataFrame:
@@ -51,8 +56,7 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The tables that exist, in alphabetical order."""
-        folder = f"{self.location}/tables"
-        names = map(base_name, self._files.sizes(folder)) if self._files.exists(folder) else ()
+        names = map(base_name, self._files.entries(f"{self.location}/tables"))
         return [name for name in names if self.table(name).exists()]
 
     def folder(self, kind: str, name: str) -> str:

@@ -1,14 +1,19 @@
 """Jobs that look after a table: restoring, cloning, compacting, clustering and expiring versions."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
 from plantlake.functions.times import utc_now
 from plantlake.operators.layout import z_ordered
+from plantlake.sources.files import base_name
 from plantlake.tables.history import Version
-from plantlake.tables.versioned import ChangeRefused, VersionedTable, file_id
+from plantlake.tables.versioned import FOLDER_ID, ChangeRefused, VersionedTable, folder_id, partition_name
 
 TARGET_FILE_BYTES = 128 * 2**20
 SAFE_RETENTION = timedelta(days=7)
@@ -37,7 +42,7 @@ class LayoutReport:
 
 @dataclass(frozen=True)
 class VacuumReport:
-    """``removed`` files are gone. ``removable`` ones are unneeded too, but were written by other runs."""
+    """``removed`` folders are gone. ``removable`` ones are unneeded too, but were written by other runs."""
 
     oldest_readable_version: int
     removed: list[str]
@@ -47,7 +52,7 @@ class VacuumReport:
 def _take_over(table: VersionedTable, source: VersionedTable, state: Version, paths: Sequence[str]) -> Version:
     base = table.base()
     counts = {"rows_inserted": state.row_count, "rows_deleted": base.row_count}
-    definition = {"schema": state.schema, "constraints": state.constraints, "set_apart": state.set_apart}
+    definition = {"schema": state.schema, "constraints": state.constraints, "partition_by": state.partition_by}
     detail = f"version {state.number} of {source.location}"
     return table.commit(base, "RESTORE" if source is table else "CLONE", paths, detail=detail, **definition, **counts)
 
@@ -81,59 +86,85 @@ def deep_clone(source: VersionedTable, target: VersionedTable, as_of: int | date
     return _take_over(target, source, state, copy.paths)
 
 
-def _report(before: dict[str, int], after: dict[str, int]) -> LayoutReport:
-    return LayoutReport(len(before), sum(before.values()), len(after), sum(after.values()))
+def _folder_sizes(table: VersionedTable, paths: Sequence[str]) -> dict[int, Row]:
+    """By ``FOLDER_ID``: the number of data ``files``, their ``bytes`` and the ``largest``. Spark lists them."""
+    if not paths:
+        return {}
+    totals = F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("length").alias("largest")
+    listed = table.spark.read.format("binaryFile").load(list(paths))
+    return {folder.id: folder for folder in listed.groupBy(F.expr(f"{FOLDER_ID} AS id")).agg(*totals).collect()}
+
+
+def _totals(folders: Collection[Row]) -> tuple[int, int]:
+    return sum(folder.files for folder in folders), sum(folder.bytes for folder in folders)
+
+
+def _report(table: VersionedTable, before: Mapping[int, Row]) -> LayoutReport:
+    return LayoutReport(*_totals(before.values()), *_totals(_folder_sizes(table, table.latest().paths).values()))
+
+
+def _misfits(base: Version, paths: Sequence[str], sizes: Mapping[int, Row], target_bytes: int) -> dict[int, Row]:
+    """The folders of each partition that has a file above twice the target, or files below half of it on average."""
+    partitions = defaultdict(list)
+    for path in paths:
+        partitions[base_name(path) if base.partition_by else None].append(sizes[folder_id(path)])
+
+    def is_misfit(folders: Sequence[Row]) -> bool:
+        files, size = _totals(folders)
+        return files > 1 + 2 * size / target_bytes or any(folder.largest > 2 * target_bytes for folder in folders)
+
+    return {folder.id: folder for folders in filter(is_misfit, partitions.values()) for folder in folders}
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> LayoutReport:
-    """Rewrite the files below half or above twice the target size into files close to it, as one new version.
+    """Rewrite the partitions whose files are too small or too large into files close to the target, as one version.
 
     Neighbouring files are joined without a shuffle, which also keeps related rows together. Only if
     that misses the target are the rows dealt out anew: tiny files are mostly footers, and say little
     about how much room their rows take.
     """
     base = table.latest()
-    before = table.file_sizes(base.number)
-    misfits = {file: size for file, size in before.items() if not target_bytes / 2 <= size <= 2 * target_bytes}
-    wanted = math.ceil(sum(misfits.values()) / target_bytes)
-    if len(misfits) > 1 or wanted > 1:
-        rows, paths = table.take_files(base, set(map(file_id, misfits)))
-        most_rows = math.ceil(_FILE_SIZE_LEEWAY * target_bytes * base.row_count / sum(before.values()))
+    before = _folder_sizes(table, base.paths)
+    if misfits := _misfits(base, base.paths, before, target_bytes):
+        rows, paths = table.take_folders(base, misfits)
+        most_rows = math.ceil(_FILE_SIZE_LEEWAY * target_bytes * base.row_count / _totals(before.values())[1])
+        wanted = math.ceil(_totals(misfits.values())[1] / target_bytes)
         new = table.write_files(rows.coalesce(wanted), base, rows_per_file=most_rows)
-        sizes = [size for path in new.paths for size in table.files.sizes(path).values()]
-        needed = sum(sizes) / target_bytes
-        if max(sizes, default=0) > 2 * target_bytes or len(sizes) > 2 * needed + len(new.paths):
-            new = table.write_files(rows.repartition(math.ceil(needed)), base, rows_per_file=base.row_count)
+        written = _folder_sizes(table, new.paths)
+        if _misfits(base, new.paths, written, target_bytes):
+            order = F.expr(base.partition_by or "''"), F.expr("xxhash64(*)")
+            dealt = rows.repartitionByRange(math.ceil(_totals(written.values())[1] / target_bytes), *order)
+            new = table.write_files(dealt, base, rows_per_file=base.row_count)
         table.commit(base, "OPTIMIZE", paths + new.paths)
-    return _report(before, table.file_sizes())
+    return _report(table, before)
 
 
 def cluster(table: VersionedTable, columns: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> LayoutReport:
-    """Rewrite the table in Z-order, so that a filter on any one of the ``columns`` skips most files."""
+    """Rewrite each partition in Z-order, so that a filter on any one of the ``columns`` skips most files."""
     base = table.latest()
-    before = table.file_sizes(base.number)
-    wanted = max(1, math.ceil(sum(before.values()) / target_bytes))
-    clustered = z_ordered(table.read(base.number), columns, wanted, base.row_count)
+    before = _folder_sizes(table, base.paths)
+    wanted = max(1, math.ceil(_totals(before.values())[1] / target_bytes))
+    within = base.partition_by and partition_name(base.partition_by)
+    clustered = z_ordered(table.read(base.number), columns, wanted, base.row_count, within)
     new = table.write_files(clustered, base, rows_per_file=base.row_count)
     _require_count(new.row_count, base.row_count)
     table.commit(base, "OPTIMIZE", new.paths, detail=f"clustered on {', '.join(columns)}")
-    return _report(before, table.file_sizes())
+    return _report(table, before)
 
 
 def vacuum(table: VersionedTable, retention: timedelta = SAFE_RETENTION, check_retention: bool = True) -> VacuumReport:
-    """Expire the versions that were replaced longer ago than ``retention``, and free their files.
+    """Expire the versions that were replaced longer ago than ``retention``, and free their folders.
 
     Expired versions stay in the history, but reading one fails. A path found in storage or in a
-    history record is never deleted: only files that this very handle wrote are. The table's other
-    unneeded files are reported, for whoever manages the storage to remove.
+    history record is never deleted: only folders that this very handle wrote are. The table's other
+    unneeded folders are reported, for whoever manages the storage to remove.
     """
     if check_retention and retention < SAFE_RETENTION:
         raise RetentionTooShort(f"a retention below {SAFE_RETENTION} needs check_retention=False")
     versions = table.versions
     versions.expire_before(versions.count_until(utc_now() - retention) - 1)
     oldest = versions.oldest_readable()
-    kept_paths = {path for number in range(oldest, len(versions)) for path in versions.get(number).paths}
-    needed = {file for path in kept_paths for file in table.files.sizes(path)}
-    removed = table.own_folders.remove_files_except(needed)
-    stored = table.files.parquet_sizes(table.data_folder) if table.files.exists(table.data_folder) else ()
-    return VacuumReport(oldest, removed, [file for file in stored if file not in needed])
+    needed = {path for number in range(oldest, len(versions)) for path in versions.get(number).paths}
+    unneeded = {path for write in table.files.entries(table.data_folder) for path in table.folders_in(write)} - needed
+    removed = table.own_folders.remove_all(among=unneeded)
+    return VacuumReport(oldest, removed, sorted(unneeded.difference(removed)))

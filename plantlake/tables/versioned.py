@@ -2,10 +2,13 @@
 
 A change has Spark write new rows to a new folder and then publishes a history record. A job that
 fails in between leaves the table as it was. A table has one writer at a time.
+
+The unit of change is the folder, so a table that changes in parts should be partitioned, for example
+by day. Single files are Spark's business: none is ever listed or recorded here.
 """
 
 import zlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Any
@@ -17,15 +20,15 @@ from pyspark.sql.types import StructType
 from plantlake.functions.times import utc_now
 from plantlake.operators.quality import ALL_RULES, Rules, rule_counts
 from plantlake.operators.tuning import file_row_limit
-from plantlake.sources.files import Files, OwnFolders
+from plantlake.sources.files import Files, OwnFolders, base_name
 from plantlake.sources.parquet import read_parquet, write_parquet
 from plantlake.tables.history import History, StreamBatch, Version, VersionUnavailable
 
-# A data file is known by a checksum of the end of its path, which is cheap to carry through a join.
-# If two files share one, a change merely rewrites both.
-FILE_ID = "crc32(binary(substring_index(_metadata.file_path, '/', -2)))"
+# A row's folder is known by a checksum of the end of its path, which is cheap to carry through a join.
+# If two folders share one, a change merely rewrites both.
+FOLDER_ID = "crc32(binary(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)))"
 
-_SET_APART = "is_set_apart"
+_PARTITION = "in_partition"
 _HISTORY_SCHEMA = """
     number bigint, committed_at timestamp_ntz, operation string, detail string,
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint
@@ -48,8 +51,9 @@ class UnknownColumns(ChangeRefused):
 class ConstraintViolation(ChangeRefused):
     """Rows break check constraints. ``failures`` holds the number of failing rows for each constraint."""
 
-    def __init__(self, checked_rows: int, failures: Mapping[str, int]):
+    def __init__(self, checked_rows: int, failed_rows: int, failures: Mapping[str, int]):
         self.checked_rows = checked_rows
+        self.failed_rows = failed_rows
         self.failures = failures
         broken = ", ".join(f"{count} break {name}" for name, count in failures.items() if count)
         super().__init__(f"of {checked_rows} rows, {broken}")
@@ -81,14 +85,26 @@ def _require_rules(rows: DataFrame, constraints: Rules) -> None:
         together = counts.pop(ALL_RULES)
         if together.failed_rows:
             failures = {name: row.failed_rows for name, row in counts.items()}
-            raise ConstraintViolation(together.passed_rows + together.failed_rows, failures)
+            raise ConstraintViolation(together.passed_rows + together.failed_rows, together.failed_rows, failures)
 
 
-def file_id(path: str) -> int:
-    """What ``FILE_ID`` gives for the rows of a data file."""
+def folder_id(path: str) -> int:
+    """What ``FOLDER_ID`` gives for the rows of a folder."""
     return zlib.crc32("/".join(path.split("/")[-2:]).encode())
 
 
+def partition_name(value: str) -> str:
+    """SQL for the name of the partition that holds a value of a table's ``partition_by``."""
+    return f"nvl(nullif(regexp_replace(string({value}), '[^0-9A-Za-z-]', '_'), ''), 'none')"
+
+
+def by_partition(rows: DataFrame, base: Version) -> DataFrame:
+    """Bring each partition's rows together, a large one's in several tasks, so that not every task writes to all."""
+    if not base.partition_by:
+        return rows
+    return rows.withColumn(_PARTITION, F.expr(base.partition_by)).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 class VersionedTable:
     """A handle on the table at ``location``, which need not exist yet.
 
@@ -102,6 +118,7 @@ class VersionedTable:
         self.data_folder = f"{self.location}/data"
         self.versions = History(self.files, self.location)
         self.own_folders = OwnFolders(self.files, self.data_folder)
+        self.after_commit: Callable[[], object] = lambda: None
 
     def exists(self) -> bool:
         return len(self.versions) > 0
@@ -119,47 +136,48 @@ class VersionedTable:
             raise VersionUnavailable(f"version {version.number} of {self.location} has expired")
         return version
 
-    def read(self, as_of: int | datetime | None = None) -> DataFrame:
-        """The rows of a version. Later changes to the table don't show in the result."""
+    def before(self, batch: StreamBatch | None) -> int:
+        """The number of the version that a micro-batch starts from, also when it runs for the second time."""
+        done = self.versions.made_by(batch)
+        return done.number - 1 if done else self.latest().number
+
+    def read(self, as_of: int | datetime | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, or of its named ``partitions``. Later changes don't show in the result."""
         version = self.resolve(as_of)
-        return read_parquet(self.spark, version.paths, version.schema)
+        return read_parquet(self.spark, self.folders(version, partitions), version.schema)
 
     def history(self) -> DataFrame:
         """One row per version, with its time, operation and row counts."""
         records = self.spark.read.schema(_HISTORY_SCHEMA).json(self.versions.folder)
         return records.withColumnRenamed("number", "table_version")
 
-    def file_sizes(self, as_of: int | datetime | None = None) -> dict[str, int]:
-        """The data files of a version, with their sizes in bytes."""
-        return {file: size for path in self.resolve(as_of).paths for file, size in self.files.sizes(path).items()}
-
-    def create(self, schema: StructType, constraints: Rules | None = None) -> Version:
-        """Make the table empty, with these columns and check constraints."""
+    def create(self, schema: StructType, constraints: Rules | None = None, partition_by: str | None = None) -> Version:
+        """Make the table empty, with these columns, check constraints and partitions."""
         base = self.base()
-        changes = {"schema": schema.toNullable(), "constraints": dict(constraints or {}), "set_apart": None}
+        changes = {"schema": schema.toNullable(), "constraints": dict(constraints or {}), "partition_by": partition_by}
         return self.commit(base, "CREATE", [], rows_deleted=base.row_count, **changes)
 
-    def ensure(self, schema: StructType) -> Version:
+    def ensure(self, schema: StructType, partition_by: str | None = None) -> Version:
         """Create the table empty unless it exists."""
-        return self.latest() if self.exists() else self.create(schema)
+        return self.latest() if self.exists() else self.create(schema, partition_by=partition_by)
 
     def overwrite(
         self,
         rows: DataFrame,
         unique_keys: Sequence[str] = (),
-        set_apart: str | None = None,
+        partition_by: str | None = None,
         rows_per_file: int | None = None,
         batch: StreamBatch | None = None,
     ) -> Version:
         """Create the table from ``rows``, or replace its rows and columns with theirs.
 
-        If two of the rows share their ``unique_keys``, nothing is published. Rows that meet the condition
-        ``set_apart`` are from now on kept in files of their own, so that changing them rewrites no others.
+        If two of the rows share their ``unique_keys``, nothing is published. Each value of the SQL
+        expression ``partition_by`` gets folders of its own, so that changing its rows rewrites no others.
         """
         if done := self.versions.made_by(batch):
             return done
-        base = replace(self.base(), set_apart=set_apart)
-        new = self.write_files(rows, base, rows_per_file=rows_per_file)
+        base = replace(self.base(), partition_by=partition_by)
+        new = self.write_files(by_partition(rows, base), base, rows_per_file=rows_per_file)
         if unique_keys:
             require_unique(read_parquet(self.spark, new.paths, rows.schema), unique_keys)
         operation = "CREATE" if base.number == _BEFORE_CREATION.number else "OVERWRITE"
@@ -185,13 +203,15 @@ class VersionedTable:
         if added and not evolve_schema:
             raise UnknownColumns([column.name for column in added])
         schema = StructType([*base.schema, *added])
-        new = self.write_files(rows.to(schema), base)
+        new = self.write_files(by_partition(rows.to(schema), base), base)
         paths = [*base.paths, *new.paths]
         return self.commit(base, "APPEND", paths, batch, schema=schema, rows_inserted=new.row_count)
 
     def add_constraint(self, name: str, condition: str) -> Version:
         """Refuse from now on any change with a row for which ``condition`` isn't true. Present rows must meet it."""
         base = self.latest()
+        if base.constraints.get(name) == condition:
+            return base
         _require_rules(self.read(base.number), {name: condition})
         constraints = {**base.constraints, name: condition}
         return self.commit(base, "ADD CONSTRAINT", base.paths, detail=f"{name}: {condition}", constraints=constraints)
@@ -215,25 +235,28 @@ class VersionedTable:
         folder = self.own_folders.new()
         columns = list(columns or rows.columns)
         options: dict[str, Any] = {"maxRecordsPerFile": rows_per_file or file_row_limit(rows)}
-        if base.set_apart:
-            rows = rows.withColumn(_SET_APART, F.expr(f"({base.set_apart}) IS TRUE"))
-            columns.append(_SET_APART)
-            options["partitionBy"] = _SET_APART
+        if base.partition_by:
+            rows = rows.withColumn(_PARTITION, F.expr(partition_name(base.partition_by)))
+            columns.append(_PARTITION)
+            options["partitionBy"] = _PARTITION
         measured = write_parquet(rows, folder, measures, columns, **options)
-        paths = list(self.files.sizes(folder)) if base.set_apart else [folder]
-        return NewFiles(paths if measured["row_count"] else [], measured["row_count"], measured)
-
-    def take_files(self, base: Version, file_ids: Collection[int]) -> tuple[DataFrame, list[str]]:
-        """The rows of some data files of a version, and the paths that hold all its other rows."""
-        taken, others = [], []
-        for path in base.paths:
-            files = self.files.sizes(path)
-            wanted = [file for file in files if file_id(file) in file_ids]
-            if 0 < len(wanted) < len(files):
-                taken += wanted
-                others += [file for file in files if file_id(file) not in file_ids]
-            else:
-                (taken if wanted else others).append(path)
+        return NewFiles(self.folders_in(folder) if measured["row_count"] else [], measured["row_count"], measured)
+
+    def folders_in(self, written: str) -> list[str]:
+        """The folders that hold the data files of one write."""
+        return self.files.entries(written, f"{_PARTITION}=*") or [written]
+
+    def folders(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of a version that can hold rows of the named ``partitions``, or else all."""
+        if partitions is None or not version.partition_by:
+            return list(version.paths)
+        wanted = {f"{_PARTITION}={name}" for name in partitions}
+        return [path for path in version.paths if base_name(path) in wanted]
+
+    def take_folders(self, base: Version, folder_ids: Collection[int]) -> tuple[DataFrame, list[str]]:
+        """The rows of some folders of a version, and the folders that hold all its other rows."""
+        taken = [path for path in base.paths if folder_id(path) in folder_ids]
+        others = [path for path in base.paths if folder_id(path) not in folder_ids]
         return read_parquet(self.spark, taken, base.schema), others
 
     def commit(
@@ -263,4 +286,6 @@ class VersionedTable:
             last_batches={**base.last_batches, **({batch.query_id: batch.number} if batch else {})},
             **changed_fields,
         )
-        return self.versions.add(version)
+        self.versions.add(version)
+        self.after_commit()
+        return version

@@ -146,7 +146,7 @@ _FLEET = {
 }
 
 
-def _table(name: str, rows: list[tuple]) -> pa.Table:
+def input_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = to_arrow_schema(INPUT_SCHEMAS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
@@ -154,7 +154,7 @@ def _table(name: str, rows: list[tuple]) -> pa.Table:
 def write_odd_tables(folder: Path, source_dir: str | None = None) -> str:
     """Write the awkward rows to ``folder``, with the tables of ``source_dir`` or else with a small made-up fleet."""
     for name in INPUT_SCHEMAS:
-        awkward = _table(name, _ODD_ROWS.get(name, []))
-        usual = pq.read_table(input_path(source_dir, name)) if source_dir else _table(name, _FLEET.get(name, []))
+        awkward = input_table(name, _ODD_ROWS.get(name, []))
+        usual = pq.read_table(input_path(source_dir, name)) if source_dir else input_table(name, _FLEET.get(name, []))
         pq.write_table(pa.concat_tables([usual.cast(awkward.schema), awkward]), input_path(str(folder), name))
     return str(folder)

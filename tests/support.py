@@ -19,11 +19,13 @@ from plantlake.schemas import FEED_SCHEMA, INPUT_SCHEMAS, PLANT_SCHEMA, READING_
 from plantlake.session import build_session
 from plantlake.sources.inputs import input_path
 from plantlake.sources.literal import literal_rows
+from plantlake.tables.versioned import VersionedTable
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 BAD = 999.99
 START = datetime(2025, 3, 3)
+DAY = 24 * 60
 QUERIES_AT_ONCE = 6
 
 
@@ -45,6 +47,7 @@ class Reading(NamedTuple):
 def start_session(warehouse: Path) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(warehouse),
     }
@@ -55,9 +58,19 @@ def start_session(warehouse: Path) -> SparkSession:
 
 def given_tables(scale: str) -> str:
     """The folder of input tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def local(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
+
+
+def data_files(table: VersionedTable, as_of: int | None = None) -> set[Path]:
+    return {file for folder in table.resolve(as_of).paths for file in local(folder).glob("*.parquet")}
+
+
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
@@ -96,6 +109,12 @@ def messy_readings(count: int, seed: int, first_id: int = 0) -> list[Reading]:
     ]
 
 
+def over_days(rows: Sequence[Reading], days: int) -> list[Reading]:
+    """The same readings scattered over so many days."""
+    draw = random.Random(len(rows))
+    return [row._replace(reading_time=row.reading_time and row.reading_time + timedelta(draw.randrange(days))) for row in rows]
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row)
 

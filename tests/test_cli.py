@@ -1,12 +1,17 @@
 """The commands, run one after the other on the same database as a scheduler would."""
 
 import json
+import os
+import time
 
 import pytest
 
 from plantlake.cli import main
+from plantlake.plans.batch import publish_gold_view
 from plantlake.schemas import PLANT_SCHEMA, READING_COLUMNS
 from plantlake.sources.inputs import load
+from plantlake.tables.changes import update
+from plantlake.tables.versioned import ConstraintViolation
 from tests.support import BAD, Reading, at, given_tables, rows_of
 
 
@@ -56,6 +61,36 @@ def test_the_incremental_job_takes_each_file_once(command, export, plants, datab
     assert rows_of(database.read("quality_log").where("failed_rows > 0")) == [(0, "all", 1, 1), (0, "reading3", 1, 1)]
 
 
+def test_a_file_stamped_a_year_ago_is_taken_once_like_any_other(command, export, plants, tmp_path):
+    arguments = "--landing", str(tmp_path / "landing"), "--plants", plants
+    export("landing/today.csv", [Reading(1)])
+    command("incremental", *arguments)
+    os.utime(export("landing/backfill.csv", [Reading(2)]), (time.time() - 365 * 86_400,) * 2)
+    assert command("incremental", *arguments) == command("incremental", *arguments) == {"gold_rows": 2}
+
+
+def test_a_new_register_restates_gold_once(spark, command, export, plants, database):
+    history = export("history.csv", [Reading(1), Reading(2, device_id="7G007T"), Reading(3, device_id="new")])
+    command("batch", "--historical", history, "--backfill", export("none.csv", []), "--plants", plants, "--format", "csv")
+    view = publish_gold_view(database)
+    register = export("register.csv", [(1, "7G007T", "GAS", "2020-01-01"), *[(3, "new", "SOLAR")] * 2], PLANT_SCHEMA.names)
+    restated = [command("register", "--plants", register, "--format", "csv") for _ in range(2)]
+    assert restated == [{"changed_devices": changed, "gold_version": 1} for changed in (2, 0)]
+    assert rows_of(database.read("gold").select("plant_id", "device_id")) == [(1, "7G007T"), (3, "new"), (3, "new")]
+    assert rows_of(database.read("gold_counts").select("plant_id", "count")) == [(1, 1), (3, 2)]
+
+    update(database.table("silver"), {"reading_1": "7"})
+    assert rows_of(spark.sql(f"SELECT DISTINCT reading_1 FROM {view}")) == [(7.0,)]
+
+
+def test_unfamiliar_files_are_loaded_and_a_constraint_is_added(command, export, database):
+    (name,) = command("load", export("loads.csv", [(1, 5), (2, -5)], ["unit", "watts"]), "--prefix", "loads")["tables"]
+    with pytest.raises(ConstraintViolation):
+        command("constrain", name, "positive", "watts > 0")
+    assert command("constrain", name, "positive", "watts > 0", "--quarantine", "rejects") == {"version": 2, "rows": 1}
+    assert rows_of(database.read("rejects")) == [("loads.csv", 2, -5)]
+
+
 def test_the_dashboard_follows_deliveries(command, export, plants, database):
     for number, voltage in enumerate([10.0, 20.0]):
         readings = export(f"{number}.csv", [Reading(number, reading_1=voltage)])
@@ -79,6 +114,8 @@ def test_a_model_goes_from_features_to_production(spark, command, database):
     assert command("promote", "--experiment", "nightly") == {"run_id": run["run_id"], "model_version": 1}
     assert command("score") == {"table": "predictions", "rows": training_rows}
     assert command("monitor")["needed_retrain"] is False
+    assert command("stage", run["run_id"]) == command("rollout", "2") == {"model_version": 2}
+    assert command("rollback") == {"model_version": 1}
 
 
 def test_a_table_is_looked_after(spark, command, database):

@@ -5,7 +5,9 @@ from datetime import datetime
 import pytest
 
 from plantlake.operators.csv_checks import inferred_columns, malformed_sensor_lines
+from plantlake.plans.unfamiliar_csv import column_profiles, load_unfamiliar_csv
 from plantlake.schemas import CSV_LINE_SCHEMA, READING_COLUMNS, READING_SCHEMA
+from plantlake.session import temporary_settings
 from plantlake.sources.csv import read_csv, read_csv_inferred, restore_csv_files
 from plantlake.sources.literal import literal_rows
 from tests.support import rows_of
@@ -38,6 +40,52 @@ def test_a_field_that_does_not_parse_is_null_and_its_row_stays(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "16"], ids=["files that share a task", "files in several splits"])
+def test_exactly_the_first_physical_line_of_each_file_is_skipped(spark, tmp_path, split_bytes):
+    files = ["\n6\n7\n", f"  \r\n{HEADER}\r\n8\r\n", "9\n10", "", "id\n" + "\n".join(map(str, range(100, 140)))]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with temporary_settings(spark, settings):
+        ids = rows_of(read_csv(spark, str(tmp_path), READING_SCHEMA).select("id"))
+    assert ids == list(zip([6, 7, 8, 10, *range(100, 140), None]))
+
+
+def test_lines_are_restored_as_they_are(tmp_path, lines_of):
+    restore_csv_files(lines_of("", "6,x", "  ", None, HEADER), str(tmp_path / "restored"))
+    assert [file.read_text() for file in tmp_path.rglob("part-*")] == [f"\n6,x\n  \n\n{HEADER}\n"]
+
+
+def test_unfamiliar_files_share_a_table_only_if_names_and_types_agree(spark, database, tmp_path):
+    files = {
+        "a": "unit,load\n1,0.5\n01,\n\n2,5e-1,extra",
+        "b": "unit,load\n7,1.5",
+        "c": "unit,load\n7,2",
+        "d": "File_Name,,at,at\nx,,2025-03-15 01:02:03",
+        "e": "only a header",
+        "f": "\n1,2",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_text(content)
+    loaded = load_unfamiliar_csv(database, str(tmp_path / "in"), "odd")
+
+    tables = {"".join(sorted({row[0] for row in spark.table(view).collect()})): spark.table(view) for view in loaded.views}
+    assert set(tables) == {"ab", "c", "d", ""}
+    assert rows_of(tables["ab"]) == [("a", 1, 0.5), ("a", 1, None), ("a", 2, 0.5), ("b", 7, 1.5)]
+    assert tables["d"].columns == ["file_name", "File_Name_1", "_2", "at", "at_4"]
+    profiles, moment = {row[:2]: row[2:] for row in rows_of(column_profiles(loaded))}, datetime(2025, 3, 15, 1, 2, 3)
+    assert len(profiles) == 11
+    assert profiles["a", 1] == ("unit", "integer", 3, 0, 2, 1.0, 2.0, None, None)
+    assert profiles["a", 2] == ("load", "double", 3, 1, 1, 0.5, 0.5, None, None)
+    assert profiles["d", 3] == ("at", "timestamp", 1, 0, 1, None, None, moment, moment)
+    assert profiles["e", 1] == ("only a header", "string", 0, 0, 0, None, None, None, None)
+
+
 def test_an_unfamiliar_file_is_read_with_inferred_types(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text("unit,load,note\n1,0.5,fine\n2,3,\n")
@@ -49,7 +97,7 @@ def test_an_unfamiliar_file_is_read_with_inferred_types(spark, tmp_path):
 def test_a_long_export_is_restored_in_pieces_that_keep_its_name_and_every_line(spark, tmp_path, lines_of):
     name, folder = "_März/50% +1=.csv", tmp_path / "restored"
     lines = lines_of(HEADER, *map(str, range(25)), HEADER, file_name=name)
-    assert len(restore_csv_files(lines, str(folder), READING_SCHEMA, lines_per_piece=10)) == 1
+    assert len(restore_csv_files(lines, str(folder), lines_per_piece=10)) == 1
     assert len(list(folder.rglob("part-*"))) == 3
     restored = read_csv(spark, str(folder), READING_SCHEMA, with_file_name=True)
     assert rows_of(restored.select("file_name", "id")) == [(name, number) for number in [*range(25), None]]
@@ -63,7 +111,7 @@ def test_a_malformed_line_gets_the_first_reason_that_applies(lines_of):
 
 def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(lines_of):
     lines = lines_of("a,b,c,d,e", "1,1,2025-03-15 01:02:03,1,,extra", "-2,9223372036854775808,,2025-03-15 01:02:03")
-    assert rows_of(inferred_columns(lines).drop("file_name")) == [
+    assert rows_of(inferred_columns(lines.selectExpr("*", "line_no = 1 AS is_header")).drop("file_name")) == [
         (1, "a", "integer", 2),
         (2, "b", "double", 2),
         (3, "c", "timestamp", 1),

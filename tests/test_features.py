@@ -7,13 +7,34 @@ from statistics import mean
 import pytest
 
 from plantlake.operators.features import FeatureLookup, lagged_features, with_features
-from plantlake.plans.features import FEATURES, build_features, ensure_sample, update_features
+from plantlake.plans.features import (
+    FEATURE_READINGS,
+    FEATURES,
+    build_features,
+    ensure_sample,
+    scoring_rows,
+    start_feature_upkeep,
+    update_features,
+)
 from plantlake.schemas import FEED_SCHEMA
 from plantlake.sources.literal import literal_rows
 from plantlake.streaming.features import keep_features
 from plantlake.streaming.landing import LandingTable
+from plantlake.tables.readings import ReadingTable
 from plantlake.tables.versioned import DuplicateKey
-from tests.support import START, Reading, assert_same_rows, at, feed_of, messy_readings, readings_of, rows_of
+from tests.support import (
+    DAY,
+    START,
+    Reading,
+    assert_same_rows,
+    at,
+    data_files,
+    feed_of,
+    messy_readings,
+    over_days,
+    readings_of,
+    rows_of,
+)
 
 WINDOW = timedelta(minutes=5)
 
@@ -60,27 +81,53 @@ def test_emptying_a_window_changes_the_features_of_untouched_readings(spark, dat
     rows = [Reading(number, at(10 * number), reading_1=float(number)) for number in (1, 2, 3)]
     rows += [Reading(4, at(0), device_id="B"), Reading(5, at(10), device_id="B")]
     readings = readings_of(spark, rows)
-    assert first_means(build_features(database, readings).read()) == {2: 1.0, 3: 2.0, 5: 1.0}
+    assert first_means(start_feature_upkeep(database, readings).read()) == {2: 1.0, 3: 2.0, 5: 1.0}
     changes = readings_of(spark, [Reading(2, None), Reading(4, at(0), device_id="C")])
-    assert first_means(update_features(database, readings, changes).read()) == {3: 1.0}
+    assert first_means(update_features(database, changes).read()) == {3: 1.0}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_updated_features_equal_a_rebuild(spark, database, no_broadcast, seed):
-    rows, changes = messy_readings(150, seed), messy_readings(40, seed + 10, first_id=125)
-    build_features(database, readings_of(spark, rows))
-    features = update_features(database, readings_of(spark, rows), readings_of(spark, changes))
-    assert_same_rows(features.read(), searched_features(upserted(rows, changes)))
+@pytest.mark.parametrize("seed, days", [(1, 1), (2, 25)])
+def test_updated_features_equal_a_rebuild(spark, database, no_broadcast, seed, days):
+    rows, changes = (over_days(some, days) for some in (messy_readings(150, seed), messy_readings(40, seed + 10, 125)))
+    start_feature_upkeep(database, readings_of(spark, rows))
+    features = update_features(database, readings_of(spark, changes))
+    assert_same_rows(features.read().drop("reading_time"), searched_features(upserted(rows, changes)))
+    assert features.latest().row_count == features.read().count()
+
+
+def test_a_change_to_one_device_leaves_unrelated_days_unread_and_unwritten(spark, database):
+    rows = [Reading(10 * day + no, at(day * DAY), device_id=name) for day in range(8) for no, name in enumerate("AB")]
+    features, inputs = start_feature_upkeep(database, readings_of(spark, rows)), ReadingTable(database, FEATURE_READINGS)
+
+    def files_of(table, days):
+        return {file for file in data_files(table) for day in days if str(at(day * DAY).date()) in str(file)}
+
+    # With their pages wiped, these files can still tell the range of their ids, but fail any read of their rows.
+    for file in files_of(inputs.rows, [0, 1, 5, 6, 7]) | files_of(features, [0, 1, 2, 5, 6, 7]):
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(bytes(footer) + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    update_features(database, readings_of(spark, [Reading(30, at(3 * DAY), reading_1=9.0)]))
+
+    for table, days in [(inputs.rows, [3]), (inputs.calendar, [3]), (features, [3, 4])]:
+        assert data_files(table) - data_files(table, 0) == files_of(table, days)
+    assert first_means(features.read(partitions=["2025-03-06", "2025-03-07"])) == {30: 1.0, 31: 1.0, 40: 9.0, 41: 1.0}
 
 
 def test_a_stream_that_only_revises_features_ends_with_those_of_a_rebuild(spark, database, tmp_path, options):
-    batches = [messy_readings(100, seed=3), messy_readings(30, seed=4, first_id=80)]
-    landing, features = LandingTable(spark, str(tmp_path / "landing"), FEED_SCHEMA), database.table(FEATURES)
-    readings = database.table("live_readings")
-    for _ in landing.replay(feed_of(spark, *batches), len(batches)):
-        keep_features(landing.read_stream(), readings, features, options, rebuild_share=2).awaitTermination()
-    assert features.latest().operation == "MERGE"
-    assert_same_rows(features.read(), searched_features(upserted(*batches)))
+    batches = [over_days(messy_readings(100, seed=3), 9), over_days(messy_readings(30, seed=4, first_id=80), 9)]
+    landing = LandingTable(spark, str(tmp_path / "landing"), FEED_SCHEMA)
+    for _ in landing.replay(feed_of(spark, *batches)):
+        keep_features(landing.read_stream(), database, options).awaitTermination()
+    assert database.table(FEATURES).latest().operation == "REPLACE"
+    assert_same_rows(database.read(FEATURES).drop("reading_time"), searched_features(upserted(*batches)))
+
+
+def test_the_first_live_reading_of_a_device_gets_its_features_from_history(spark):
+    history = [Reading(1, at(0), reading_1=10.0), Reading(2, at(1), reading_1=20.0), Reading(3, at(2), reading_1=99.0)]
+    live = [Reading(3, at(2), reading_1=60.0), Reading(4, at(9 * DAY)), Reading(5, at(9 * DAY), device_id="new")]
+    assert first_means(scoring_rows(readings_of(spark, live), readings_of(spark, history))) == {3: None, 4: 30.0, 5: None}
 
 
 def test_features_with_a_repeated_id_are_not_published(spark, database):

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from plantlake.plans.training import RIDGE_CANDIDATES
-from plantlake.queries import explore, features, gold, scoring, streams, training
+from plantlake.queries import explore, features, gold, scoring, streams, tables, training
 from plantlake.schemas import READINGS, STATUS
 from tests.exact_models import Split, assert_same_weights, averaged_metrics, ridge_scores, ridge_solution
 from tests.support import BAD, assert_matches_sql, checks, rows_of, run_sql
@@ -32,7 +32,7 @@ def sql(data_dir):
 def test_the_search_tries_twenty_settings_and_marks_a_good_one(result, split):
     trials = result.to_pandas().set_index("trial_no").sort_index()
     assert list(trials.index) == list(range(1, 21))
-    assert not trials.duplicated(["n_estimators", "max_depth", "gamma"]).any()
+    assert not trials.duplicated(["n_estimators", "max_depth", "gamma"]).any() and trials.gamma.is_unique
     assert (trials.n_estimators.between(1, 14) & trials.max_depth.between(1, 3) & trials.gamma.between(0.01, 1)).all()
     assert list(trials.index[trials.is_best]) == [trials.loss.idxmin()]
     baseline = averaged_metrics(split.test[STATUS], pd.Series(split.commonest_label(), split.test.index))
@@ -68,6 +68,32 @@ def test_both_feature_sets_are_tested_on_every_label(result, split):
         assert (report.support - report.correct).sum() <= split.allowed_errors()
 
 
+@checks(training.training_size_curve)
+def test_each_point_of_the_curve_learns_from_exactly_the_first_examples(result, split):
+    points = {row[:2]: row[2:] for row in rows_of(result)}
+    sizes = [*(size for size in (250, 2500, 25_000) if size < len(split.train)), len(split.train)]
+    assert set(points) == {(name, size) for name in ("ridge_plain", "boosted_trees") for size in sizes}
+    for size in sizes:
+        predicted = ridge_scores(Split(split.train[:size], split.test), RIDGE_CANDIDATES["ridge_plain"]).idxmax(axis=1)
+        scores = (predicted == split.test[STATUS]).mean(), averaged_metrics(split.test[STATUS], predicted)["weighted_avg__f1_score"]
+        assert points["ridge_plain", size][:2] == points["boosted_trees", size][:2] == (split.train.index[size - 1], len(split.test))
+        assert points["ridge_plain", size][2:] == pytest.approx(scores)
+    assert (1 - points["boosted_trees", sizes[-1]][2]) * len(split.test) <= split.allowed_errors()
+
+
+@checks(tables.seeded_trial_channels)
+def test_trial_channels_are_uniform_independent_and_repeatable(spark, query, result, data_dir):
+    assert_matches_sql(result.drop_columns(["reading_4", "reading_5"]), data_dir, "FROM historical_readings")
+    assert rows_of(result) == rows_of(query(spark, data_dir).toArrow())
+    rows = result.to_pandas().assign(everything=True, day=lambda table: table.reading_time.dt.date)
+    assert rows.reading_4.between(0, 1 / 8, "left").all() and rows.reading_5.between(0, 1 / 9, "left").all()
+    assert rows.reading_4.is_unique and rows.reading_5.is_unique
+    rows["cell"] = 4 * (rows.reading_4 * 32).astype(int) + (rows.reading_5 * 36).astype(int)
+    for column in ("everything", "day", STATUS):
+        for _, cells in rows.groupby(column, dropna=False).cell:
+            assert abs(np.bincount(cells, minlength=16) - len(cells) / 16).max() <= 1.5 * math.sqrt(len(cells)) + 3
+
+
 @checks(training.model_retrain, training.boosted_trees_classifier)
 def test_boosted_trees_halve_the_errors_on_held_out_examples(by_id, split):
     assert by_id.label.to_dict() == split.test[STATUS].to_dict()
@@ -76,7 +102,8 @@ def test_boosted_trees_halve_the_errors_on_held_out_examples(by_id, split):
 
 @checks(training.score_unlabeled_readings)
 def test_unlabeled_readings_with_all_features_get_useful_predictions(by_id, split, sql):
-    truth = sql(f"FROM ({streams.LATEST_DELIVERIES_SQL}) LEFT JOIN ({features.STREAM_WINDOW_FEATURES_SQL}) USING (id)")
+    means = f"SELECT id, COLUMNS('mean_') FROM ({features.training_data_sql(streams.STREAM_UPSERT_SILVER_SQL)})"
+    truth = sql(f"FROM ({streams.LATEST_DELIVERIES_SQL}) LEFT JOIN ({means}) USING (id)")
     assert set(by_id.index) == set(truth.id)
     complete = truth.set_index("id").filter(regex=rf"reading_\d|{STATUS}")
     complete = complete.dropna(subset=complete.columns.drop(STATUS))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlake.operators.features import lagged_features
+from plantlake.operators.repair import adjacent_readings, device_slicing
 from plantlake.plans.batch import backfilled
 from plantlake.queries import explore, features, gold, scoring, streams
 from plantlake.schemas import READINGS
@@ -55,6 +56,21 @@ def test_a_filter_on_the_gold_view_reaches_both_scans(spark, data_dir, no_broadc
     assert physical_plan(one_device).count("EqualTo(device_id,A)") == 2
 
 
+@checks(gold.gold_view_preview)
+def test_the_preview_asks_both_tables_for_a_few_devices(no_broadcast, query, spark, data_dir):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert len(re.findall(r"PushedFilters: \[.*?In\(device_id", physical_plan(query(spark, data_dir)))) == 2
+
+
+def test_all_readings_are_shuffled_once_for_their_neighbours_and_only_the_edges_again(spark, data_dir):
+    readings = load(spark, data_dir, "historical_readings")
+    rows = adjacent_readings(readings, slicing=device_slicing(readings, slices=8))
+    rows.toArrow()
+    final_plan = physical_plan(rows).partition("Initial Plan")[0]
+    assert (final_plan.count("ReusedExchange"), len(re.findall(r"- Exchange", final_plan))) == (1, 2)
+    assert re.search(r"Filter \(isnull\(previous#\d+\) OR isnull\(next#\d+\)\)", final_plan)
+
+
 def test_a_backfill_is_shuffled_once_for_both_its_uses(spark, data_dir):
     merged = backfilled(load(spark, data_dir, "historical_readings"), load(spark, data_dir, "backfill_readings"))
     merged.toArrow()

@@ -6,9 +6,15 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plantlake.ml.linear import LinearModel
+from plantlake.operators.plants import gold_counts, gold_rows
+from plantlake.operators.repair import interpolated
 from plantlake.operators.windows import figures, newest, plant_window_totals
-from plantlake.schemas import FEED_SCHEMA
+from plantlake.plans.batch import GOLD, GOLD_COUNTS, SILVER, tidied
+from plantlake.schemas import FEED_SCHEMA, MODEL_WEIGHT_SCHEMA
 from plantlake.session import temporary_settings
+from plantlake.sources.literal import literal_rows
+from plantlake.streaming.alerts import keep_fault_alerts
 from plantlake.streaming.details import append_first_deliveries, append_quality_gold, upsert_readings
 from plantlake.streaming.figures import (
     keep_device_activity,
@@ -18,9 +24,24 @@ from plantlake.streaming.figures import (
     keep_sliding_windows,
     publish_final_windows,
 )
+from plantlake.streaming.gold import keep_cleaned_gold, start_cleaned_gold
 from plantlake.streaming.landing import LandingTable
-from plantlake.streaming.runner import StreamOptions
-from tests.support import BAD, Reading, assert_same_rows, at, feed_of, messy_readings, plants_of, rows_of
+from plantlake.streaming.runner import StreamOptions, for_each_batch
+from plantlake.streaming.scoring import keep_model_quality
+from tests.support import (
+    BAD,
+    DAY,
+    Reading,
+    assert_same_rows,
+    at,
+    data_files,
+    feed_of,
+    messy_readings,
+    over_days,
+    plants_of,
+    readings_of,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -157,3 +178,86 @@ def test_rows_that_fail_a_rule_are_counted_and_kept_out_of_gold(spark, database,
     assert rows_of(gold.read().select("id", "plant_id")) == [(1, None)]
     counts = rows_of(log.read().drop("micro_batch"))
     assert counts == [("all", 1, 1), ("reading1", 1, 1), ("reading2", 1, 1), ("reading3", 2, 0)]
+
+
+@pytest.fixture
+def model(spark):
+    """Predicts a fault where the voltage exceeds 100."""
+    weights = [(1, "FAULT", "reading_1", 1.0), (1, "NOMINAL", "intercept", 100.0)]
+    return LinearModel.from_weights(literal_rows(spark, weights, MODEL_WEIGHT_SCHEMA), 1)
+
+
+def power_cut():
+    raise RuntimeError("power cut")
+
+
+@pytest.mark.parametrize(
+    "deliveries, expected", [(None, [[number] for number in [*range(1, 9), 1000]]), (3, [[1, 2, 3], [4, 5, 6], [7, 8, 1000]])]
+)
+def test_a_replay_goes_by_the_batches_that_occur_and_not_by_their_range(spark, landing, options, deliveries, expected):
+    feed = feed_of(spark, *[[Reading(1)]] * 8).union(feed_of(spark, [Reading(1)], first_batch=1000))
+    seen = []
+
+    def note(rows, batch):
+        seen.append(sorted(row.batch_no for row in rows.collect()))
+
+    for _ in landing.replay(feed, deliveries):
+        for_each_batch(landing.read_stream(), note, options).awaitTermination()
+    assert seen == expected
+
+
+def test_only_the_windows_that_a_batch_reaches_are_scored_again(database, landing, deliver, options, model):
+    confusion, quality = database.table("confusion"), database.table("quality")
+    for rows in [(Reading(1, at(0)), Reading(2, at(DAY)), Reading(3, at(DAY + 9))), (Reading(4, at(DAY), status="FAULT"),)]:
+        deliver(*rows)
+        keep_model_quality(landing.read_stream(), model, confusion, quality, options).awaitTermination()
+    assert (quality.latest().rows_inserted, len(data_files(quality) & data_files(quality, 1))) == (1, 1)
+    assert_same_rows(quality.read(), [(at(0), 1, 1, 1.0), (at(DAY), 2, 1, 1 / 3), (at(DAY + 5), 1, 1, 1.0)])
+
+
+def test_late_hits_extend_and_join_alerts_also_across_a_failure(database, landing, deliver, options, model):
+    judged, alerts = database.table("judged"), database.table("alerts")
+
+    def hit(number, minute, **fields):
+        return Reading(number, at(minute), reading_1=200.0)._replace(**fields)
+
+    def catch_up():
+        keep_fault_alerts(landing.read_stream(), model, judged, alerts, options).awaitTermination()
+        return rows_of(alerts.read())
+
+    no_hits = Reading(5, at(2), status="FAULT"), hit(6, 2, reading_2=BAD), hit(7, 2, device_id=None)
+    deliver(hit(1, -6, status="FAULT"), hit(1, -6, status="FAULT"), hit(2, -1), hit(3, 4.5), hit(4, 30), *no_hits)
+    assert catch_up() == [("A", at(-6), at(-1), 2, 1), ("A", at(4.5), at(4.5), 1, 0), ("A", at(30), at(30), 1, 0)]
+
+    deliver(hit(8, 2), hit(5, 27), hit(9, 35, status="FAULT"), hit(10, 2, device_id="B"))
+    judged.after_commit = power_cut
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        catch_up()
+    assert catch_up() == [("A", at(-6), at(4.5), 4, 1), ("A", at(30), at(35), 2, 1), ("B", at(2), at(2), 1, 0)]
+
+
+def test_a_late_reading_revises_a_repair_of_days_before(spark, database, landing, deliver, options):
+    plants = plants_of(spark, [(1, "A")])
+    history = [Reading(1, at(0), reading_1=10.0), Reading(2, at(3 * DAY), reading_1=BAD), Reading(3, at(9 * DAY))]
+    start_cleaned_gold(database, readings_of(spark, history), plants)
+    assert rows_of(database.read(GOLD).select("id", "reading_1")) == [(1, 10.0), (2, 5.5), (3, 1.0)]
+    deliver(Reading(4, at(6 * DAY), status="CORRUPTED", reading_1=30.0))
+    keep_cleaned_gold(landing.read_stream(), database, plants, options).awaitTermination()
+    assert rows_of(database.read(GOLD).select("id", "reading_1")) == [(1, 10.0), (2, 20.0), (3, 1.0)]
+
+
+def test_cleaned_gold_equals_cleaning_at_once_after_a_batch_ran_twice(spark, database, landing, deliver, options):
+    plants = plants_of(spark, [(1, "hot"), (1, "hot"), (2, "D1", "WIND"), (None, "D2"), (3, "7G007T")])
+    history = [*over_days(messy_readings(150, seed=1), 12), Reading(-1, device_id="7G007TTTTT", reading_1=BAD)]
+    changes = [*over_days(messy_readings(30, seed=2, first_id=130), 12), Reading(-2, device_id="7G007TTTTT")]
+    start_cleaned_gold(database, readings_of(spark, history), plants)
+    deliver(*changes)
+    database.table(SILVER).after_commit = power_cut
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        keep_cleaned_gold(landing.read_stream(), database, plants, options).awaitTermination()
+    keep_cleaned_gold(landing.read_stream(), database, plants, options).awaitTermination()
+
+    silver = tidied(interpolated(readings_of(spark, {row.id: row for row in history + changes}.values())))
+    assert_same_rows(database.read(SILVER), silver)
+    assert_same_rows(database.read(GOLD).drop("id"), gold_rows(silver, plants))
+    assert_same_rows(database.read(GOLD_COUNTS), gold_counts(silver, plants))

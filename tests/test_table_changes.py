@@ -1,45 +1,36 @@
-"""DELETE, UPDATE and MERGE on stored tables, which leave unaffected files alone."""
+"""DELETE, UPDATE and MERGE on stored tables, which leave unaffected partitions alone."""
 
 import pytest
 
-from plantlake.operators.mutate import MERGE_BY_ID, UPSERT_BY_ID, MergeRule
+from plantlake.operators.mutate import MergeRule
 from plantlake.schemas import READINGS
+from plantlake.sources.files import Files
 from plantlake.sources.literal import literal_rows
 from plantlake.tables import changes
-from plantlake.tables.changes import AmbiguousMerge, change_log, delete, insert_new, merge, update
+from plantlake.tables.changes import AmbiguousMerge, change_log, delete, insert_new, merge, move_rows, replace_rows, update
+from plantlake.tables.maintenance import compact
 from plantlake.tables.versioned import ConstraintViolation, VersionedTable
-from tests.support import BAD, Reading, assert_same_rows, messy_readings, readings_of, rows_of
+from tests.support import BAD, Reading, assert_same_rows, data_files, messy_readings, readings_of, rows_of
 
 ROWS = sorted(messy_readings(40, seed=1))
 
 
 @pytest.fixture
 def four_files(spark, table):
-    """The ids 0 to 39, ten to a file."""
-    table.overwrite(readings_of(spark, ROWS).coalesce(1), rows_per_file=10)
+    """The ids 0 to 39, in four partitions of one file each."""
+    table.overwrite(readings_of(spark, ROWS), partition_by="id DIV 10")
     return table
 
 
-@pytest.fixture
-def as_large_table(monkeypatch):
-    monkeypatch.setattr(changes, "SMALL_TABLE_ROWS", 0)
-
-
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("as_large_table")
-
-
 def files_kept(table):
-    return len(table.file_sizes(0).keys() & table.file_sizes().keys())
+    return len(data_files(table, 0) & data_files(table))
 
 
 def counts(version):
     return version.rows_inserted, version.rows_updated, version.rows_deleted, version.row_count
 
 
-def test_a_delete_rewrites_only_the_files_with_such_rows(four_files):
+def test_a_delete_rewrites_only_the_partitions_with_such_rows(four_files):
     assert counts(delete(four_files, "id IN (3, 4)")) == (0, 0, 2, 38)
     assert files_kept(four_files) == 3
     assert_same_rows(four_files.read(), ROWS[:3] + ROWS[5:])
@@ -47,7 +38,7 @@ def test_a_delete_rewrites_only_the_files_with_such_rows(four_files):
     assert_same_rows(four_files.read(0), ROWS)
 
 
-def test_an_update_rewrites_only_the_files_with_such_rows(four_files):
+def test_an_update_rewrites_only_the_partitions_with_such_rows(four_files):
     assert counts(update(four_files, {"device_id": "'new'"}, "id = 39")) == (0, 1, 0, 40)
     assert files_kept(four_files) == 3
     assert_same_rows(four_files.read(), [*ROWS[:-1], ROWS[-1]._replace(device_id="new")])
@@ -81,55 +72,100 @@ def test_an_update_cannot_break_a_constraint(four_files):
     assert_same_rows(four_files.read(), ROWS)
 
 
-@pytest.mark.parametrize("rule", [MERGE_BY_ID, UPSERT_BY_ID], ids=["any keys", "unique keys"])
-def test_a_merge_replaces_and_inserts_and_can_be_repeated(spark, four_files, either_size, rule):
+def test_a_merge_replaces_and_inserts_and_can_be_repeated(spark, four_files):
     source = messy_readings(8, seed=2, first_id=35)
-    assert counts(merge(four_files, readings_of(spark, source), rule)) == (3, 5, 0, 43)
-    assert counts(merge(four_files, readings_of(spark, source), rule)) == (0, 8, 0, 43)
+    assert counts(merge(four_files, readings_of(spark, source))) == (3, 5, 0, 43)
+    assert counts(merge(four_files, readings_of(spark, source))) == (0, 8, 0, 43)
     assert_same_rows(four_files.read(), ROWS[:35] + source)
 
 
-def test_a_merge_into_a_large_table_rewrites_only_files_with_matches(spark, four_files, as_large_table):
-    merge(four_files, readings_of(spark, [Reading(0), Reading(39), Reading(99)]), UPSERT_BY_ID)
+def test_a_merge_rewrites_only_partitions_with_matches(spark, four_files):
+    merge(four_files, readings_of(spark, [Reading(0), Reading(39), Reading(99)]))
     assert files_kept(four_files) == 2
 
 
-def test_a_merge_can_update_some_columns_and_delete(spark, four_files, either_size):
-    rule = MergeRule(["id"], update=READINGS, delete_when="device_id = 'gone'", unique_keys=True)
+def test_a_merge_can_update_some_columns_and_delete(spark, four_files):
+    rule = MergeRule(["id"], update=READINGS, delete_when="device_id = 'gone'")
     source = [Reading(0), Reading(1, device_id="gone"), Reading(98, device_id="gone"), Reading(99)]
     assert counts(merge(four_files, readings_of(spark, source), rule)) == (1, 1, 1, 40)
     assert_same_rows(four_files.read(), [(*ROWS[0][:5], 1.0, 2.0, 3.0), *ROWS[2:], Reading(99)])
 
 
-def test_null_keys_can_match_in_a_stored_table(spark, table, either_size):
+def test_null_keys_can_match_in_a_stored_table(spark, table):
     schema = "name string, count bigint"
     table.overwrite(literal_rows(spark, [("a", 1), (None, 2)], schema))
-    rule = MergeRule(["name"], null_keys_match=True, unique_keys=True)
+    rule = MergeRule(["name"], null_keys_match=True)
     merge(table, literal_rows(spark, [("it's", 3), (None, 4)], schema), rule)
     assert rows_of(table.read()) == [("a", 1), ("it's", 3), (None, 4)]
 
 
-@pytest.mark.parametrize("rule", [MERGE_BY_ID, UPSERT_BY_ID], ids=["any keys", "unique keys"])
-def test_two_source_rows_for_one_target_row_refuse_the_merge(spark, four_files, either_size, rule):
+def test_two_source_rows_for_one_target_row_refuse_the_merge(spark, four_files):
     with pytest.raises(AmbiguousMerge):
-        merge(four_files, readings_of(spark, [Reading(1), Reading(1), Reading(99)]), rule)
+        merge(four_files, readings_of(spark, [Reading(1), Reading(1), Reading(99)]))
     assert four_files.latest().number == 0
 
 
+def test_repeated_source_rows_beside_a_delete_refuse_the_merge(spark, four_files):
+    source = readings_of(spark, [Reading(1), Reading(1), Reading(2, device_id="gone")])
+    with pytest.raises(AmbiguousMerge):
+        merge(four_files, source, MergeRule(["id"], delete_when="device_id = 'gone'"))
+    assert_same_rows(four_files.read(), ROWS)
+
+
+def test_every_target_row_with_a_repeated_id_is_updated_or_deleted(spark, table):
+    table.overwrite(readings_of(spark, [Reading(1), Reading(1), Reading(2), Reading(2)]))
+    source = [Reading(1, device_id="new"), Reading(2, device_id="gone")]
+    version = merge(table, readings_of(spark, source), MergeRule(["id"], delete_when="device_id = 'gone'"))
+    assert counts(version) == (0, 2, 2, 2)
+    assert rows_of(table.read()) == [source[0]] * 2
+
+
+def test_records_and_file_system_calls_do_not_grow_with_the_files(spark, database, monkeypatch):
+    calls, locate, costs = [], Files.locate, []
+    monkeypatch.setattr(Files, "locate", lambda files, path: calls.append(path) or locate(files, path))
+    for name, rows_per_file in [("some", 5), ("many", 1)]:
+        table = database.table(name)
+        table.overwrite(readings_of(spark, ROWS), partition_by="id DIV 10", rows_per_file=rows_per_file)
+        assert len(data_files(table)) == 40 // rows_per_file
+        calls.clear()
+        records = [delete(table, "id = 3"), merge(table, readings_of(spark, [Reading(15)]))]
+        compact(table)
+        costs.append((len(calls), [len(record.to_json()) for record in records]))
+    assert costs[0] == costs[1]
+
+
+def test_rows_are_replaced_by_key_within_the_named_partitions(spark, four_files):
+    keys = literal_rows(spark, [(1,), (2,)], "id bigint")
+    assert counts(replace_rows(four_files, keys, readings_of(spark, [Reading(1), Reading(77)]), ["0"])) == (2, 0, 2, 40)
+    assert files_kept(four_files) == 3
+    assert rows_of(four_files.read(partitions=["7"])) == [Reading(77)]
+    assert_same_rows(four_files.read(), [ROWS[0], Reading(1), *ROWS[3:], Reading(77)])
+
+
+def test_rows_reach_the_quarantine_unchanged_and_once_even_if_the_move_fails(database, four_files, monkeypatch):
+    quarantine = database.table("quarantine")
+    with monkeypatch.context() as failing, pytest.raises(ZeroDivisionError):
+        failing.setattr(changes, "delete", lambda *_: 1 / 0)
+        move_rows(four_files, quarantine, "id < 5")
+    move_rows(four_files, quarantine, "id < 5")
+    assert_same_rows(quarantine.read(), ROWS[:5])
+    assert_same_rows(four_files.read(), ROWS[5:])
+
+
 def test_repeated_source_rows_without_a_match_are_all_inserted(spark, four_files):
     assert counts(merge(four_files, readings_of(spark, [Reading(99), Reading(99)]))) == (2, 0, 0, 42)
 
 
-def test_inserting_new_keys_keeps_the_known_rows_and_their_files(spark, four_files, either_size):
+def test_inserting_new_keys_keeps_the_known_rows_and_their_files(spark, four_files):
     assert counts(insert_new(four_files, readings_of(spark, [Reading(39), Reading(40)]))) == (1, 0, 0, 41)
     assert files_kept(four_files) == 4
     assert_same_rows(four_files.read(), [*ROWS, Reading(40)])
 
 
 def test_rows_that_are_set_apart_change_without_touching_the_others(spark, table):
-    table.overwrite(readings_of(spark, ROWS).coalesce(1), set_apart=f"reading_1 = {BAD}")
+    table.overwrite(readings_of(spark, ROWS), partition_by=f"reading_1 <=> {BAD}")
     delete(table, f"reading_1 = {BAD}")
-    assert files_kept(table) == len(table.file_sizes()) == 1
+    assert files_kept(table) == len(data_files(table)) == 1
     assert_same_rows(table.read(), [row for row in ROWS if row.reading_1 != BAD])
 
 

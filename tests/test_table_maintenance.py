@@ -1,7 +1,6 @@
 """Restoring, cloning, compacting, clustering and expiring versions."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +9,7 @@ from plantlake.tables.changes import delete
 from plantlake.tables.history import VersionUnavailable
 from plantlake.tables.maintenance import RetentionTooShort, cluster, compact, deep_clone, restore, shallow_clone, vacuum
 from plantlake.tables.versioned import VersionedTable
-from tests.support import rows_of
+from tests.support import data_files, local, rows_of
 
 FILE_BYTES = 40_000
 
@@ -19,18 +18,14 @@ def ids(table, as_of=None):
     return [row[0] for row in rows_of(table.read(as_of).select("id"))]
 
 
-def local(path):
-    return Path(path.removeprefix("file:"))
-
-
 def checksum(rows):
     return rows.selectExpr("count(1)", "bit_xor(xxhash64(*))").collect()
 
 
 @pytest.fixture
 def two_versions(spark, table):
-    """The ids 0 to 3 in two files, and then without the 0."""
-    table.overwrite(spark.range(0, 4, 1, 2))
+    """The ids 0 to 3 in two partitions, and then without the 0."""
+    table.overwrite(spark.range(4), partition_by="id DIV 2")
     delete(table, "id = 0")
     return table
 
@@ -54,7 +49,7 @@ def test_a_deep_clone_has_only_files_of_its_own(database, two_versions):
     clone = database.table("clone")
     assert deep_clone(two_versions, clone, as_of=0).number == 0
     assert ids(clone) == [0, 1, 2, 3]
-    assert all(file.startswith(clone.location) for file in clone.file_sizes())
+    assert all(file.is_relative_to(local(clone.location)) for file in data_files(clone))
 
 
 def test_a_shallow_clone_copies_nothing_and_never_harms_its_source(spark, database, two_versions):
@@ -72,14 +67,22 @@ def test_compaction_brings_files_close_to_the_target_size(table, bulky_rows, row
     table.overwrite(bulky_rows, rows_per_file=rows_per_file)
     report = compact(table, FILE_BYTES)
     assert table.latest().number == 1
-    assert report.files_after == len(table.file_sizes()) <= 2 + 2 * report.bytes_after / FILE_BYTES
-    assert max(table.file_sizes().values()) <= 2 * FILE_BYTES
+    assert report.files_after == len(data_files(table)) <= 2 + 2 * report.bytes_after / FILE_BYTES
+    assert max(file.stat().st_size for file in data_files(table)) <= 2 * FILE_BYTES
     assert checksum(table.read()) == checksum(bulky_rows)
 
 
+def test_compaction_leaves_tidy_partitions_alone(spark, two_versions):
+    two_versions.append(spark.range(3, 4))
+    assert compact(two_versions).files_after == 2
+    assert len(data_files(two_versions) & data_files(two_versions, 2)) == 1
+    compact(two_versions)
+    assert (two_versions.latest().number, ids(two_versions)) == (3, [1, 2, 3, 3])
+
+
 def test_clustering_lets_a_filter_on_either_column_skip_most_files(table, bulky_rows):
     def share_of_files_to_read(column, value):
-        footers = [pq.read_metadata(local(file)).row_group(0) for file in table.file_sizes()]
+        footers = [pq.read_metadata(file).row_group(0) for file in data_files(table)]
         ranges = [footer.column(bulky_rows.columns.index(column)).statistics for footer in footers]
         return sum(span.has_min_max and span.min <= value <= span.max for span in ranges) / len(ranges)
 
@@ -88,7 +91,7 @@ def test_clustering_lets_a_filter_on_either_column_skip_most_files(table, bulky_
     cluster(table, ["device", "status"], FILE_BYTES // 2)
     assert share_of_files_to_read("device", "D42") < 0.5
     assert share_of_files_to_read("status", "3") < 0.5
-    assert max(table.file_sizes().values()) <= FILE_BYTES
+    assert max(file.stat().st_size for file in data_files(table)) <= FILE_BYTES
     assert checksum(table.read()) == checksum(bulky_rows)
 
 
@@ -101,7 +104,7 @@ def test_recent_versions_survive_a_vacuum_and_a_short_retention_is_refused(two_v
 
 def test_a_vacuum_leaves_only_the_files_of_the_latest_version(spark, two_versions):
     assert len(vacuum(two_versions, timedelta(0), check_retention=False).removed) == 1
-    assert set(local(two_versions.location).rglob("*.parquet")) == set(map(local, two_versions.file_sizes()))
+    assert set(local(two_versions.location).rglob("*.parquet")) == data_files(two_versions)
     assert ids(two_versions) == [1, 2, 3]
     assert two_versions.history().count() == 2
     with pytest.raises(VersionUnavailable, match="expired"):

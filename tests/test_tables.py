@@ -84,7 +84,7 @@ def test_a_constraint_can_be_added_only_if_the_rows_meet_it(spark, table):
     table.overwrite(readings_of(spark, [Reading(1)]))
     with pytest.raises(ConstraintViolation):
         table.add_constraint("large", "id > 1")
-    table.add_constraint("positive", "id > 0")
+    assert table.add_constraint("positive", "id > 0") == table.add_constraint("positive", "id > 0")
     with pytest.raises(ConstraintViolation, match="positive"):
         table.append(readings_of(spark, [Reading(0)]))
 
