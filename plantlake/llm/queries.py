@@ -17,7 +17,7 @@ from plantlake.llm.secret_scan import PATTERNS, scan_secrets
 from plantlake.llm.suffix_dedup import remove_repeats
 from plantlake.llm.token_files import read_token_files, write_token_files
 from plantlake.llm.tokenizer import ID_TYPE, vocabulary_path
-from plantlake.llm.toxicity import score_toxicity, train_toxicity
+from plantlake.llm.toxicity import score_toxicity
 from plantlake.llm.url_filter import UrlRule, judge_urls, path_of
 from plantlake.operators.joins import join_dimension
 from plantlake.sources.scratch import scratch_folder
@@ -48,7 +48,8 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """Pack documents into sequences of 1,024 byte-level tokens, and give each piece the checksum of its ids."""
-    pieces = pack_documents(documents, vocabulary_path(BYTE_VOCABULARY), scratch_folder(documents.sparkSession, "packed"))
+    folder = scratch_folder(documents.sparkSession, "packed")
+    pieces = pack_documents(documents, vocabulary_path(BYTE_VOCABULARY), folder)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -83,21 +84,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the compression classifier without the held-out labels, and score every document."""
-    documents = load_corpus(spark, data_dir, "documents")
-    model = train_toxicity(documents, load_corpus(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
-    return score_toxicity(documents, model).selectExpr(
-        "doc_id",
-        f"{HELD_OUT} AS held_out",
-        "toxicity.score",
-        "int(toxicity.score >= 0.5) AS predicted",
-        "toxicity.n_windows",
-        "toxicity.n_toxic_windows",
+    labels = load_corpus(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return score_toxicity(load_corpus(spark, data_dir, "documents"), labels).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "n_windows", "n_toxic_windows"
     )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that are 80% alike in five-word n-grams."""
-    return jaccard_classes(load_corpus(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "class_size")
+    classes = jaccard_classes(load_corpus(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links", "class_size")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +126,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     by_pattern = F.expr(f"filter(secrets, span -> span.rank < {len(PATTERNS)})")
     return scan_secrets(load_corpus(spark, data_dir, "documents")).select(

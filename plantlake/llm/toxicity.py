@@ -1,32 +1,36 @@
 """Telling toxic from ordinary text by which of two Zstandard dictionaries compresses it better.
 
-One dictionary is trained on toxic documents and one on ordinary ones. A text is cut into windows,
-and a window is flagged if the toxic dictionary makes it shorter by a calibrated number of bytes.
+One dictionary is trained on a bounded sample of toxic documents and one on ordinary ones. Every text
+is cut into windows, and a window is flagged if the toxic dictionary makes it shorter by some number
+of bytes. That threshold, and the score for a passage's flagged windows, are calibrated on all labels.
 
 Toxic documents are mostly ordinary words, and dictionaries trained on raw text differ more by chance
 than by class. Two steps remove that noise. Words are spelt as fixed-width codes, so that only a
 whole word or a word's stem can match. And codes that both classes use alike are left out of training.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.batches import bounds_of, counts_within, owners, ranges, slices, with_computed
+from plantlake.llm.batches import bounds_of, counts_within, slices, with_computed
 from plantlake.llm.corpus import whole_text
 from plantlake.llm.words import Hashes, chained, hashes_of, ngrams_of, normalised, split_words
 from plantlake.sources.literal import literal_rows
-from plantlake.sources.scratch import materialize
+from plantlake.sources.scratch import materialize, staged
 
 STEM_CHARACTERS = 5
-CODES_PER_WORD = 2
-CALIBRATION_FOLDS = 4
+FOLDS = 4
+
+# A text is as toxic as its worst passage of so many windows, however much harmless text surrounds that.
+PASSAGE_WINDOWS = 32
 
 # A code tells its class if this share of the class's documents hold it, which is so many times the other class's
 # share, with a G statistic that chance reaches once in a thousand.
@@ -45,12 +49,12 @@ _FILLER = bytes(range(1, 65))
 
 _COMPRESSION = dict(strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=3, window_log=17, hash_log=16)
 
-_SCORED = pa.struct([("score", pa.float64()), ("n_windows", pa.int64()), ("n_toxic_windows", pa.int64())])
+_WINDOW_COUNTS = pa.struct([("total", pa.int64()), ("flagged", pa.list_(pa.int64()))])
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``sample_documents`` and ``sample_bytes`` bound what is collected for training from each class."""
+    """``sample_documents`` and ``sample_bytes`` bound what is collected from each class to train its dictionary."""
 
     window_words: int = 24
     dictionary_bytes: int = 32 << 10
@@ -58,12 +62,22 @@ class ToxicitySettings:
     sample_bytes: int = 12 << 20
 
 
-def _coded(texts: pa.Array) -> Hashes:
-    """Each normalised word as two 8-byte codes: one for its stem, and one for all of it."""
+class _Coded(NamedTuple):
+    """A text as a row for each normalised word, with an 8-byte code for its stem and one for all of it.
+
+    ``likeness`` is the smallest hash of any five consecutive words, which near copies mostly share.
+    """
+
+    codes: np.ndarray
+    likeness: int
+
+
+def _coded(texts: pa.Array) -> list[_Coded]:
     vocabulary, numbers, bounds = split_words(normalised(texts))
     stems = hashes_of(pc.utf8_slice_codeunits(vocabulary, 0, STEM_CHARACTERS))
-    codes = np.column_stack([stems, chained(stems, hashes_of(vocabulary))])
-    return Hashes(codes.take(numbers, axis=0).ravel(), bounds * CODES_PER_WORD)
+    codes = Hashes(np.column_stack([stems, chained(stems, hashes_of(vocabulary))]).take(numbers, axis=0), bounds)
+    ngrams = ngrams_of(Hashes(codes.values[:, 1], bounds), 5, pad_short=True)
+    return [_Coded(codes.of(no), int(ngrams.of(no).min(initial=2**64 - 1))) for no in range(len(texts))]
 
 
 def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -74,50 +88,58 @@ def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
-@dataclass(frozen=True)
-class Dictionaries:
+def _most_in_a_passage(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    flagged, most = np.flatnonzero(flags), np.zeros(len(bounds) - 1, np.int64)
+    text_no = np.searchsorted(bounds, flagged, "right") - 1
+    passage_ends = np.minimum(flagged + PASSAGE_WINDOWS, bounds[text_no + 1])
+    np.maximum.at(most, text_no, np.searchsorted(flagged, passage_ends) - np.arange(len(flagged)))
+    return most
+
+
+class DictionaryPair(NamedTuple):
     toxic: bytes
     ordinary: bytes
-    window_words: int
 
-    def savings(self, coded: Hashes) -> tuple[np.ndarray, np.ndarray]:
+    def savings(self, texts: Sequence[_Coded], window_words: int) -> tuple[np.ndarray, np.ndarray]:
         """By how many bytes the toxic dictionary beats the ordinary one on each window, and each text's windows."""
-        width = self.window_words * CODES_PER_WORD
-        counts = -(-coded.counts // width)
-        text_no = owners(bounds_of(counts))
-        starts = coded.bounds[text_no] + width * ranges(np.zeros_like(counts), counts)
-        ends = np.minimum(starts + width, coded.bounds[text_no + 1])
-        data = coded.values.tobytes()
-        windows = [_LEAD_IN + data[start:end] for start, end in zip((8 * starts).tolist(), (8 * ends).tolist())]
-        return _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic), bounds_of(counts)
-
+        starts = [range(0, len(text.codes), window_words) for text in texts]
+        windows = [
+            _LEAD_IN + text.codes[start : start + window_words].tobytes()
+            for text, own_starts in zip(texts, starts)
+            for start in own_starts
+        ]
+        savings = _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
+        return savings, bounds_of(list(map(len, starts)))
 
-def _features(savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
-    """For each text: a constant, and the number and percentage of its flagged windows on a logarithmic scale."""
-    flagged = counts_within(savings >= threshold, bounds)
-    percentage = 100 * flagged / np.maximum(np.diff(bounds), 1)
-    return np.column_stack([np.ones(len(flagged)), np.log1p(flagged), np.log1p(percentage)])
 
+@dataclass(frozen=True)
+class Dictionaries:
+    """The pair trained on the whole sample comes last in ``pairs``, after one trained without each of its folds.
 
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
+    A text like one of the sample is compressed with the pair that hasn't seen it, so that its label
+    can serve the calibration like any other.
+    """
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    dictionaries: Dictionaries
-    threshold: int
-    weights: tuple[float, float, float]
+    pairs: Sequence[DictionaryPair]
+    fold_by_likeness: Mapping[int, int]
+    window_words: int
 
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        savings, bounds = self.dictionaries.savings(_coded(texts))
-        scores = _logistic(_features(savings, bounds, self.threshold) @ self.weights)
-        columns = [scores, np.diff(bounds), counts_within(savings >= self.threshold, bounds)]
-        return pa.StructArray.from_arrays(columns, fields=list(_SCORED))
+    def count_windows(self, texts: pa.Array) -> pa.StructArray:
+        """For each text, its windows in ``total``, and the most ``flagged`` in one passage at each threshold."""
+        coded = _coded(texts)
+        pair_nos = np.array([self.fold_by_likeness.get(text.likeness, FOLDS) for text in coded])
+        total, flagged = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(THRESHOLDS)), np.int64)
+        for pair_no in np.unique(pair_nos):
+            chosen = np.flatnonzero(pair_nos == pair_no)
+            savings, bounds = self.pairs[pair_no].savings([coded[no] for no in chosen], self.window_words)
+            total[chosen] = np.diff(bounds)
+            flagged[chosen] = np.transpose([_most_in_a_passage(savings >= least, bounds) for least in THRESHOLDS])
+        columns = [total, pa.array(flagged.tolist(), _WINDOW_COUNTS["flagged"].type)]
+        return pa.StructArray.from_arrays(columns, fields=list(_WINDOW_COUNTS))
 
 
-def _joined(documents: Sequence[np.ndarray]) -> Hashes:
-    return Hashes(np.concatenate([np.empty(0, np.uint64), *documents]), bounds_of([len(codes) for codes in documents]))
+def _joined(code_sets: Sequence[np.ndarray]) -> Hashes:
+    return Hashes(np.concatenate([np.empty(0, np.uint64), *code_sets]), bounds_of(list(map(len, code_sets))))
 
 
 def _telling_codes(own: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> pa.Array:
@@ -144,54 +166,24 @@ def _train_dictionary(own: Sequence[np.ndarray], other: Sequence[np.ndarray], si
         return b"".join(samples)[:size]
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.05) -> tuple[float, np.ndarray]:
-    """The loss and weights of a ridge logistic regression, by Newton's method."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(25):
-        scores = _logistic(features @ weights)
-        curvature = (features.T * scores * (1 - scores)) @ features + penalty * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, features.T @ (scores - labels) + penalty * weights)
-    margins = features @ weights
-    return float(np.sum(np.logaddexp(0, margins) - labels * margins)), weights
+def fit_dictionaries(toxic: pa.Array, ordinary: pa.Array, settings: ToxicitySettings) -> Dictionaries:
+    """Train on texts in memory. Of near copies one counts, or all their rare words would seem to tell the class."""
+    classes = [
+        {text.likeness: pc.unique(text.codes.ravel()).to_numpy() for at in slices(texts) for text in _coded(texts[at])}
+        for texts in (toxic, ordinary)
+    ]
+    folds = {likeness: no % FOLDS for texts in classes for no, likeness in enumerate(texts)}
 
+    def without(fold: int) -> DictionaryPair:
+        bad, good = ([codes for likeness, codes in texts.items() if folds[likeness] != fold] for texts in classes)
+        size = settings.dictionary_bytes
+        return DictionaryPair(_train_dictionary(bad, good, size), _train_dictionary(good, bad, size))
 
-def _without_copies(toxic: pa.Array, ordinary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """The coded texts and their labels, leaving out empty ones and all but one of those with the same smallest n-gram.
+    return Dictionaries([without(fold) for fold in range(FOLDS + 1)], folds, settings.window_words)
 
-    Every rare word of a much-copied document would otherwise seem to tell its class.
-    """
-    distinct = {}
-    for label, texts in enumerate([ordinary, toxic]):
-        for part in slices(texts):
-            coded = _coded(texts[part])
-            ngrams = ngrams_of(coded, 5 * CODES_PER_WORD, pad_short=True)
-            distinct.update(((ngrams.of(no).min(), label), coded.of(no)) for no in np.flatnonzero(coded.counts))
-    return list(distinct.values()), np.array([label for _, label in distinct], int)
-
-
-def _fit(toxic: pa.Array, ordinary: pa.Array, prior_odds: float, settings: ToxicitySettings) -> ToxicityModel:
-    documents, labels = _without_copies(toxic, ordinary)
-    if labels.all() or not labels.any():
-        return ToxicityModel(Dictionaries(b"", b"", settings.window_words), THRESHOLDS[0], (np.log(prior_odds), 0, 0))
-    code_sets = [pc.unique(codes).to_numpy() for codes in documents]
-
-    def train(chosen: np.ndarray) -> Dictionaries:
-        good, bad = ([code_sets[no] for no in np.flatnonzero(chosen & (labels == label))] for label in (0, 1))
-        both = (_train_dictionary(own, other, settings.dictionary_bytes) for own, other in [(bad, good), (good, bad)])
-        return Dictionaries(*both, settings.window_words)
-
-    folds, fold_of = range(CALIBRATION_FOLDS), np.arange(len(labels)) % CALIBRATION_FOLDS
-    unseen = [train(fold_of != fold).savings(_joined(documents[fold::CALIBRATION_FOLDS])) for fold in folds]
-    unseen_labels = labels[np.argsort(fold_of, kind="stable")]
-    fits = {
-        threshold: _fit_logistic(np.vstack([_features(*fold, threshold) for fold in unseen]), unseen_labels)
-        for threshold in THRESHOLDS
-    }
-    best = min(fits, key=lambda threshold: fits[threshold][0])
-    intercept, *slopes = fits[best][1].tolist()
-    # The classes were sampled at different rates.
-    intercept += np.log(prior_odds * (1 - labels.mean()) / labels.mean())
-    return ToxicityModel(train(np.ones(len(labels), bool)), best, (intercept, *slopes))
+
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
 
 
 def _draw(candidates: DataFrame, settings: ToxicitySettings) -> set[int]:
@@ -205,34 +197,97 @@ def _draw(candidates: DataFrame, settings: ToxicitySettings) -> set[int]:
     return chosen
 
 
-def train_toxicity(
+def train_dictionaries(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
-) -> ToxicityModel:
-    """Train on a bounded sample of the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
-
-    The threshold for windows and the weights of the score are calibrated on folds that the
-    dictionaries haven't seen, and corrected to the share of toxic documents among all labelled ones.
-
-    Rows with a null id, text or label teach nothing, and a repeated text is sampled once per class.
-    Without examples of both classes, the model gives every text the smoothed share of toxic labels.
-    """
+) -> Dictionaries:
+    """Train on a bounded sample of the different texts that ``labels`` marks with a ``toxic`` of 1 and of 0."""
     texts = documents.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
-    candidates = materialize(texts.selectExpr("doc_id", "text_hash", "octet_length(text) AS n_bytes").join(known, "doc_id"))
-    counts = dict(candidates.groupBy("toxic").count().collect())
-    toxic, ordinary = (_draw(candidates.where(F.col("toxic") == label), settings) for label in (1, 0))
-
+    sizes = texts.selectExpr("doc_id", "text_hash", "octet_length(text) AS n_bytes")
+    with staged(sizes.join(_known(labels), "doc_id")) as (candidates, _):
+        toxic, ordinary = (_draw(candidates.where(F.col("toxic") == label), settings) for label in (1, 0))
     wanted = literal_rows(documents.sparkSession, zip(toxic | ordinary), "text_hash bigint")
     sample = texts.join(F.broadcast(wanted), "text_hash", "left_semi").select("text_hash", whole_text()).distinct()
     text_of = dict(sample.collect())
     samples = (pa.array([text_of[key] for key in sorted(keys)], pa.string()) for keys in (toxic, ordinary))
-    return _fit(*samples, (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 1), settings)
+    return fit_dictionaries(*samples, settings)
+
+
+def with_window_counts(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """Add or replace the column ``windows`` with :meth:`Dictionaries.count_windows` of each whole text."""
+    return with_computed(documents, "windows", _WINDOW_COUNTS, dictionaries.count_windows)
+
+
+def _features(flagged: Column) -> list[Column]:
+    """A constant, and the number and the percentage of a passage's flagged windows on a logarithmic scale."""
+    passage = F.expr(f"greatest(least(windows.total, {PASSAGE_WINDOWS}), 1)")
+    return [F.lit(1.0), F.log1p(flagged), F.log1p(100 * flagged / passage)]
+
+
+class Calibration(NamedTuple):
+    """The saving that flags a window, and a logistic regression on the flagged ones in the column ``windows``."""
+
+    threshold: int
+    weights: Sequence[float]
+
+    def flagged_windows(self) -> Column:
+        return F.col("windows.flagged")[THRESHOLDS.index(self.threshold)]
+
+    def score(self) -> Column:
+        margin = sum(weight * feature for weight, feature in zip(self.weights, _features(self.flagged_windows())))
+        return 1 / (1 + F.exp(-margin))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace the column ``toxicity``: a ``score`` from 0 to 1, ``n_windows`` and ``n_toxic_windows``.
+def _fit_logistic(cells: np.ndarray, penalty: float = 0.05) -> tuple[float, list[float]]:
+    """The loss and weights of a ridge logistic regression on rows of label, features and count, by Newton's method."""
+    labels, features, counts = cells[:, 0], cells[:, 1:-1], cells[:, -1]
+    weights = np.zeros(features.shape[1])
+    for _ in range(30):
+        scores = 0.5 + 0.5 * np.tanh(features @ weights / 2)
+        curvature = (features.T * counts * scores * (1 - scores)) @ features + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, features.T @ (counts * (scores - labels)) + penalty * weights)
+    margins = features @ weights
+    return float(counts @ (np.logaddexp(0, margins) - labels * margins)), weights.tolist()
+
+
+def calibrate(counted: DataFrame, labels: DataFrame) -> Calibration:
+    """Choose the threshold and the weights that best explain the labels of all documents :func:`with_window_counts`.
+
+    The documents are counted by their features, which take few values because a passage is short.
+    """
+    grid = [feature.alias(f"feature_{no}") for no, feature in enumerate(_features(F.col("flagged")))]
+    counts = (
+        counted.select("doc_id", "windows")
+        .join(_known(labels), "doc_id")
+        .select("toxic", "windows", F.posexplode("windows.flagged").alias("place", "flagged"))
+        .groupBy("place", "toxic", *grid)
+        .count()
+    )
+    # One ordinary text without flags is always assumed, so that no labels mean no toxicity.
+    cells = np.array([*sorted(counts.collect()), *((place, 0, 1, 0, 0, 1) for place in range(len(THRESHOLDS)))], float)
+    fits = {least: _fit_logistic(cells[cells[:, 0] == place, 1:]) for place, least in enumerate(THRESHOLDS)}
+    best = min(fits, key=lambda least: fits[least][0])
+    return Calibration(best, fits[best][1])
+
+
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> DataFrame:
+    """Learn from ``labels``, and give each row its ``doc_id``, a ``score`` from 0 to 1, and ``n_windows``.
+
+    ``n_toxic_windows`` counts the flagged ones in the text's worst passage. Only the text enters a
+    score, all of it, and it is compressed once and never shuffled.
 
-    Only the text counts, all of it, and nothing is shuffled. A null or empty text has no windows
-    and the score of a text with none flagged. Every row keeps its other columns, whatever its id.
+    A null or empty text has no windows and the score of a text with none flagged. Every row gets a
+    result, also if it repeats or has no id. Null labels teach nothing and repeated ones count once;
+    without examples of both classes, all texts get the same score. Of equally good thresholds the
+    lowest is taken. Other columns are ignored, and an empty table gives an empty result.
     """
-    return with_computed(documents, "toxicity", _SCORED, model.score)
+    texts = documents.select("doc_id", "text")
+    counted = materialize(with_window_counts(texts, train_dictionaries(texts, labels, settings)).drop("text"))
+    calibration = calibrate(counted, labels)
+    return counted.select(
+        "doc_id",
+        calibration.score().alias("score"),
+        F.col("windows.total").alias("n_windows"),
+        calibration.flagged_windows().alias("n_toxic_windows"),
+    )

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 
 from plantlake.llm import queries
-from plantlake.llm.toxicity import ToxicitySettings, score_toxicity, train_toxicity
+from plantlake.llm.toxicity import ToxicitySettings, score_toxicity, train_dictionaries
 from plantlake.sources.literal import literal_rows
 from tests.llm.corpora import ODD_ROWS, cluttered, documents_of, given_rows, prose, words
-from tests.support import given_tables
+from tests.support import assert_same_rows, given_tables
 
 # Nonsense words, made up to stand for insults.
 INSULTS = ["grunk", "snorvel", "blargish", "zorp"]
 
+SMALL_SAMPLE = ToxicitySettings(sample_documents=50, sample_bytes=50_000)
+
 
 def toxic_text(length, seed):
     draw, parts = random.Random(seed), words(length, seed)
@@ -20,55 +22,66 @@ def toxic_text(length, seed):
     return " ".join(parts)
 
 
-def labels_of(spark, rows):
-    return literal_rows(spark, rows, "doc_id bigint, toxic int")
+LABELLED = [(no, (toxic_text if no % 5 == 0 else prose)(30 + no, no)) for no in range(300)]
+LABELS = [*((no, int(no % 5 == 0)) for no in range(300)), (0, 1), (None, 1), (9004, None), (-7, 1), (9001, 0)]
+UNSEEN = [
+    *((no, toxic_text(100, no).upper()) for no in range(1000, 1030)),
+    *((no, prose(100, no)) for no in range(2000, 2030)),
+    (3000, prose(30_000, "long")),
+    (3001, f"{prose(30_000, 'long')} {toxic_text(800, 2)}"),
+]
 
 
-def scores_of(spark, model, texts):
-    scored = score_toxicity(cluttered(documents_of(spark, enumerate(texts))), model)
-    return [row[0] for row in scored.orderBy("doc_id").select("toxicity.score").collect()]
+def labels_of(spark, rows):
+    return cluttered(literal_rows(spark, rows, "doc_id bigint, toxic int"))
 
 
 @pytest.fixture(scope="module")
-def corpus(spark):
-    rows = [(no, (toxic_text if no % 5 == 0 else prose)(30 + no, no)) for no in range(300)]
-    labels = [*((no, int(no % 5 == 0)) for no in range(300)), (0, 1), (None, 1), (9004, None), (-7, 1), (9001, 0)]
-    return cluttered(documents_of(spark, [*rows, *ODD_ROWS])), labels_of(spark, labels)
+def scored(spark):
+    documents = cluttered(documents_of(spark, [*LABELLED, *UNSEEN, *ODD_ROWS]))
+    return score_toxicity(documents, labels_of(spark, LABELS)).collect()
 
 
-@pytest.fixture(scope="module")
-def model(corpus):
-    return train_toxicity(*corpus)
+def test_unseen_texts_are_told_apart(scored):
+    score = {row.doc_id: row.score for row in scored}
+    assert min(score[no] for no in range(1000, 1030)) > 0.5
+    assert max(score[no] for no in range(2000, 2030)) < 0.1
+
+
+def test_a_long_text_is_read_to_its_end(scored):
+    clean, toxic_at_the_end = sorted(row for row in scored if row.doc_id in (3000, 3001))
+    assert clean.n_windows == 30_000 / ToxicitySettings.window_words
+    assert clean.score < 0.5 < toxic_at_the_end.score
 
 
-def test_unseen_texts_are_told_apart(spark, model):
-    assert min(scores_of(spark, model, [toxic_text(100, no).upper() for no in range(1000, 1030)])) > 0.5
-    assert max(scores_of(spark, model, [prose(100, no) for no in range(1000, 1030)])) < 0.1
+def test_odd_rows_get_a_low_score(scored):
+    odd = [(row.doc_id, 0 <= row.score < 0.5) for row in scored if row.doc_id not in range(4000)]
+    assert_same_rows(odd, [(doc_id, True) for doc_id, _ in ODD_ROWS])
 
 
-def test_a_long_text_is_read_to_its_end(spark, model):
-    clean, toxic_at_the_end = scores_of(spark, model, [prose(30_000, 1), f"{prose(30_000, 1)} {toxic_text(800, 2)}"])
-    assert clean < 0.5 < toxic_at_the_end
+def test_an_empty_table_gives_no_scores(spark):
+    assert score_toxicity(documents_of(spark, []), labels_of(spark, LABELS)).collect() == []
 
 
-def test_odd_texts_get_a_low_score(spark, model):
-    scores = scores_of(spark, model, [text for _, text in ODD_ROWS])
-    assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.5 for score in scores)
-    assert scores_of(spark, model, []) == []
+def test_the_sample_is_bounded_and_repeatable(spark):
+    documents, labels = documents_of(spark, LABELLED), labels_of(spark, LABELS)
+    dictionaries = train_dictionaries(documents, labels, SMALL_SAMPLE)
+    assert 50 < len(dictionaries.fold_by_likeness) <= 2 * SMALL_SAMPLE.sample_documents
+    assert dictionaries == train_dictionaries(documents.repartition(5), labels, SMALL_SAMPLE)
 
 
-def test_a_small_sample_suffices_and_is_repeatable(spark, corpus):
-    documents, labels = corpus
-    bounded = ToxicitySettings(sample_documents=50, sample_bytes=50_000)
-    model = train_toxicity(documents, labels, bounded)
-    assert model == train_toxicity(documents.repartition(5), labels, bounded)
-    assert [score > 0.5 for score in scores_of(spark, model, [toxic_text(200, -1), prose(200, -1)])] == [True, False]
+def test_the_calibration_uses_the_labels_beyond_the_sample(spark):
+    innocent_looking = [(no, "all quiet") for no in range(5000, 5080)]
+    labels = labels_of(spark, [*LABELS[:300], *((no, 1) for no, _ in innocent_looking)])
+    rows = score_toxicity(documents_of(spark, LABELLED + innocent_looking), labels, SMALL_SAMPLE).collect()
+    assert np.mean([row.score for row in rows]) == pytest.approx((60 + 80) / 380, abs=0.01)
+    assert np.mean([(row.score > 0.5) == (row.doc_id % 5 == 0) for row in rows if row.doc_id < 300]) > 0.97
 
 
-@pytest.mark.parametrize("labels, share", [([], 1 / 3), ([(1, 0), (2, 0)], 1 / 7), ([(1, 1), (2, 1)], 5 / 7)])
-def test_without_both_classes_every_text_gets_the_smoothed_share(spark, corpus, labels, share):
-    model = train_toxicity(corpus[0], labels_of(spark, labels))
-    assert scores_of(spark, model, [None, toxic_text(50, 1)]) == pytest.approx([share, share])
+@pytest.mark.parametrize("labels, toxic", [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
+def test_without_both_classes_every_text_gets_the_same_score(spark, labels, toxic):
+    (score,) = {row.score for row in score_toxicity(documents_of(spark, LABELLED), labels_of(spark, labels)).collect()}
+    assert (score >= 0.5) == toxic
 
 
 def test_held_out_documents_of_the_given_corpus_are_classified_well(spark):
