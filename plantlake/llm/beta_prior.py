@@ -47,7 +47,8 @@ def prior_strength(groups: DataFrame, *parent: str) -> float:
         )
         .where("groups >= 2")
     )
-    spread, variance = moments.selectExpr("sum(evidence * (mean - across))", "sum(evidence * (within - across))").first()
+    pooled = moments.selectExpr("sum(evidence * (mean - across))", "sum(evidence * (within - across))")
+    spread, variance = pooled.first()
     if spread is None:
         return DEFAULT_STRENGTH
     if variance * (MAX_STRENGTH + 1) <= max(spread, 1e-9):

@@ -132,7 +132,7 @@ def _item_blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Item
     blocks = math.ceil(total_bytes / settings.block_bytes)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield ItemIndex([row["item_id"] for row in rows], pa.array([row["text"] for row in rows], pa.string()), settings)
+        yield ItemIndex([row.item_id for row in rows], pa.array([row.text for row in rows], pa.string()), settings)
 
 
 def with_leaks(
@@ -157,7 +157,9 @@ def with_leaks(
     return reduce(add_block, _item_blocks(benchmark, settings), unsearched)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
     """The rows, with all their columns, in which :func:`with_leaks` finds no item."""
     leaks = unused_name(documents.columns, "leaks")
     return with_leaks(documents, benchmark, settings, leaks).where(F.size(leaks) == 0).drop(leaks)

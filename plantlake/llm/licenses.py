@@ -77,7 +77,8 @@ class LicenseMatcher:
     def _candidates(self, known: set[int]) -> Iterator[_Wording]:
         """The templates that aren't too large for a text with these known bigrams, nor for what it shares with them."""
         for wording in self._wordings[: bisect_right(self._sizes, len(known) * self._size_ratio)]:
-            if wording.required <= known and 0 < len(wording.bigrams) <= len(wording.bigrams & known) * self._size_ratio:
+            _, bigrams, required = wording
+            if required <= known and 0 < len(bigrams) <= len(bigrams & known) * self._size_ratio:
                 yield wording
 
     def _passages(self, bigrams: np.ndarray, wording: _Wording) -> Iterator[LicenseMatch]:

@@ -93,7 +93,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def measure_documents(documents: DataFrame, host: str = "source") -> DataFrame:
-    """For each row: ``doc_id``, its ``key``, its ``host``, the ``MEASURES`` and whether it fails each of the ``RULES``."""
+    """For each row: ``doc_id``, ``key``, ``host``, the ``MEASURES``, and whether it fails each of the ``RULES``."""
     result_type = pa.struct([(name, pa.int64()) for name in MEASURES])
     rows = documents.select("doc_id", row_key().alias("key"), F.col(quoted(host)).alias("host"), "text")
     measured = with_computed(rows, "measures", result_type, _measure).select("doc_id", "key", "host", "measures.*")
@@ -132,14 +132,12 @@ def judge_documents(documents: DataFrame, host: str = "source", policy: HostPoli
     """
     measured = materialize(measure_documents(documents, host))
     verdicts = host_verdicts(measured, policy).select("host", "host_failure_rate", "host_verdict")
+    host_lets_pass = f"host_verdict = 'trust' OR host_verdict = 'screen' AND NOT {any_of(STYLE_RULES)}"
     return (
         join_dimension(measured, verdicts, ["host"], "left")
         .fillna({"host_verdict": "screen"})
         .withColumn("base_failed", F.expr(any_of(BASE_RULES)))
-        .withColumn(
-            "kept",
-            F.expr(f"NOT base_failed AND (host_verdict = 'trust' OR host_verdict = 'screen' AND NOT {any_of(STYLE_RULES)})"),
-        )
+        .withColumn("kept", F.expr(f"NOT base_failed AND ({host_lets_pass})"))
     )
 
 

@@ -65,12 +65,12 @@ ALLOW_LIST = (
 _SPAN = "struct<start int, rank int, end int, kind string, secret_start int>"
 _ASCII = 128
 _TOTALS_BLOCK = 256
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -104,14 +104,14 @@ def _spans(text: Column, regex: str, group: int, rank: int, kind_of: Callable[[C
         spans = _let(ends, lambda ends: F.transform(matches, lambda _, no: span(ends, no)))
         return F.filter(spans, lambda span: span["kind"].isNotNull())
 
-    def judged(secrets: Column, kinds: Column) -> Column:
-        located = _let(F.regexp_extract_all(text, F.lit(regex), 0), lambda matches: locate(secrets, kinds, matches))
-        return F.when(F.exists(kinds, lambda kind: kind.isNotNull()), located).otherwise(F.array())
+    def located(secrets: Column, kinds: Column) -> Column:
+        spans = _let(F.regexp_extract_all(text, F.lit(regex), 0), lambda matches: locate(secrets, kinds, matches))
+        return F.when(F.exists(kinds, lambda kind: kind.isNotNull()), spans).otherwise(F.array())
 
-    return _let(
-        F.regexp_extract_all(text, F.lit(regex), group),
-        lambda secrets: _let(F.transform(secrets, lambda secret: kind_of(secret)), lambda kinds: judged(secrets, kinds)),
-    )
+    def judged(secrets: Column) -> Column:
+        return _let(F.transform(secrets, kind_of), lambda kinds: located(secrets, kinds))
+
+    return _let(F.regexp_extract_all(text, F.lit(regex), group), judged)
 
 
 def peak_entropy(string: Column, window: int) -> Column:
@@ -202,17 +202,19 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
 
     def pieces(wide: Column, secrets: Column, reached: Column) -> Column:
-        def up_to(secret: Column, no: Column) -> Column:
-            return F.when((no == 0) | (secret[0] > reached[no]), between(wide, reached[no], secret[0]))
+        """What lies before each secret, or null if that continues the one before; and what follows the last."""
+
+        def before(secret: Column, no: Column) -> Column:
+            return F.when((no == 0) | (secret.start > reached[no]), between(wide, reached[no], secret.start))
 
-        return F.array_append(F.transform(secrets, up_to), between(wide, F.element_at(reached, -1), F.length(text)))
+        return F.array_append(F.transform(secrets, before), between(wide, F.element_at(reached, -1), F.length(text)))
 
-    def joined(secrets: Column) -> Column:
-        reached = _let(F.transform(secrets, lambda secret: secret[1]), lambda ends: _running(ends, F.greatest))
-        kept = _let(reached, lambda reached: _let(F.encode(text, "UTF-32"), lambda wide: pieces(wide, secrets, reached)))
-        return F.array_join(kept, mask)
+    def joined(wide: Column, secrets: Column) -> Column:
+        reached = _let(secrets.end, lambda ends: _running(ends, F.greatest))
+        return F.array_join(_let(reached, lambda reached: pieces(wide, secrets, reached)), mask)
 
-    return _let(F.sort_array(F.transform(spans, lambda span: F.array(span["secret_start"], span["end"]))), joined)
+    secrets = F.transform(spans, lambda span: F.struct(span.secret_start.alias("start"), span.end.alias("end")))
+    return _let(F.encode(text, "UTF-32"), lambda wide: _let(F.sort_array(secrets), lambda found: joined(wide, found)))
 
 
 def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:

@@ -36,8 +36,8 @@ BLOCK_TOKENS = 1 << 16
 
 _TRAILER = struct.Struct("<IIQQQ8s")
 
-_SHARD_SCHEMA = pa.schema([("shard", pa.int64()), ("file", pa.string()), ("n_documents", pa.int64()), ("n_tokens", pa.int64())])
-_DOCUMENT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
+_SHARD_SCHEMA = pa.schema({"shard": pa.int64(), "file": pa.string(), "n_documents": pa.int64(), "n_tokens": pa.int64()})
+_DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 
 
 def bits_per_id(vocabulary_size: int) -> int:

@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 # A vocabulary is used chunk by chunk only if that gives the same ids for these texts as encoding them whole.
 _PROBES = [
     "One two  three\nfour \n five.\n\nSix, it's 's e.g. a,b... ",
-    " e ́ ΟΔΟΣ x  y　\n1 22,\t 3.33 - -\r\n ",
+    " e \u0301 ΟΔΟΣ x\u00a0 y\u3000\n1 22,\t 3.33 - -\r\n ",
 ]
 
 # Stands between chunks that are encoded in one call. No chunk can hold it, since texts are cut inside it.

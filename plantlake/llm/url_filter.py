@@ -90,7 +90,8 @@ def host_reputations(pages: DataFrame, policy: ReputationPolicy = ReputationPoli
     confidence, by the normal approximation. A page whose ``bad`` is null is unlabelled, and a host
     with only such pages inherits the reputation of its domain.
     """
-    counts = pages.groupBy(host_of(F.col("url")).alias("host")).agg(F.count_if("bad").alias("k"), F.count("bad").alias("n"))
+    by_host = pages.groupBy(host_of(F.col("url")).alias("host"))
+    counts = by_host.agg(F.count_if("bad").alias("k"), F.count("bad").alias("n"))
     groups, upwards = with_domain(counts, policy.public_suffix), []
     for height in range(1, len(LEVELS) + 1):
         groups = materialize(groups)
@@ -106,12 +107,12 @@ def host_reputations(pages: DataFrame, policy: ReputationPolicy = ReputationPoli
     for parent, (groups, strength) in zip(reversed(LEVELS), reversed(upwards)):
         priors = rated.selectExpr(parent, "bad_rate AS prior_rate", "variance AS prior_variance")
         rated = materialize(_posterior(join_dimension(groups, priors, [parent]), strength))
-    margin = NormalDist().inv_cdf(policy.confidence) * F.sqrt("variance")
-    return rated.select(*LEVELS, "k", "n", "bad_rate", F.greatest(F.col("bad_rate") - margin, F.lit(0.0)).alias("bad_rate_bound"))
+    bound = F.col("bad_rate") - NormalDist().inv_cdf(policy.confidence) * F.sqrt("variance")
+    return rated.select(*LEVELS, "k", "n", "bad_rate", F.greatest(bound, F.lit(0.0)).alias("bad_rate_bound"))
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``; of equally long ones the first."""
+    """The ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``; the first of equals."""
     choices = [F.lit(None).cast("struct<name string, verdict string>")]
     for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         if verdict not in ("allow", "block"):
@@ -135,7 +136,8 @@ def judge_urls(
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     reputations = host_reputations(unlabelled.union(outcomes.select("url", F.col("bad").cast("boolean"))), policy)
-    located = pages.drop("bad_rate", "bad_rate_bound").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    parts = {"host": host_of(F.col("url")), "path": path_of(F.col("url"))}
+    located = pages.drop("bad_rate", "bad_rate_bound").withColumns(parts)
     rated = join_dimension(located, reputations.select("host", "bad_rate", "bad_rate_bound"), ["host"], "left")
     rule = _fitting_rule(rules)
     by_reputation = F.when(F.col("bad_rate_bound") > policy.max_bad_rate, "block").otherwise("allow")

@@ -39,7 +39,7 @@ ODD_ROWS = [
     (9001, ""),
     (9002, " \t\n\x0b\x0c\r "),
     (9003, "x"),
-    (9004, "﻿Ünï İß ΟΔΟΣ é 中文 😀😀 a b c　d\x00e\x1f <|endoftext|> {{ }}\r\n\r\n  it's  1,234.5 "),
+    (9004, "\ufeffÜnï İß ΟΔΟΣ é 中文 😀😀 a b c\u3000d\x00e\x1f <|endoftext|> {{ }}\r\n\r\n  it's  1,234.5 "),
     (9005, "\n".join(prose(20, line) for line in range(2000))),
     (9006, "z" * 5000),
     (9007, prose(60, "twice")),

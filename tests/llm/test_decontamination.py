@@ -63,10 +63,11 @@ def test_edited_items_are_found_among_odd_rows(spark, block_bytes):
         *ODD_ROWS,
     ]
     items = items_of(spark, [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "x"), (None, prose(10, "large id"))])
-    searched = with_leaks(cluttered(documents_of(spark, rows)), cluttered(items), MatchSettings(block_bytes=block_bytes))
+    documents = cluttered(documents_of(spark, rows))
+    searched = with_leaks(documents, cluttered(items), MatchSettings(block_bytes=block_bytes))
     assert searched.count() == len(rows)
-    expected = [(1, 1, 10, 0, 11), (2, 1, 10, 2, 11), (4, 1, 10, 0, 50_010), (None, 1, 10, 0, 10), (2**62, None, 10, 0, 10)]
-    assert_same_rows(searched.selectExpr("doc_id", "inline(leaks)"), expected)
+    expected = [(1, 1, 10, 0, 11), (2, 1, 10, 2, 11), (4, 1, 10, 0, 50_010), (None, 1, 10, 0, 10)]
+    assert_same_rows(searched.selectExpr("doc_id", "inline(leaks)"), [*expected, (2**62, None, 10, 0, 10)])
 
 
 def test_only_contaminated_rows_go_and_nothing_is_shuffled(spark):
@@ -83,11 +84,12 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_leaks_of_the_given_documents_are_found(spark):
     def spaced(table, key):
-        return {no: " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""]) for no, text in given_rows(table, key, "text")}
+        return {no: re.sub(r"[\W_]+", " ", f" {text.lower()} ") for no, text in given_rows(table, key, "text")}
 
     texts, items = spaced("documents", "doc_id"), spaced("benchmark", "item_id")
     found = queries.benchmark_leaks(spark, given_tables("sf0.01")).collect()
     verbatim = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text}
     assert verbatim and verbatim == {(row.doc_id, row.item_id) for row in found if row.distance == 0}
     for row in found:
-        assert (row.distance, row.end_word) == occurrence_by_table(items[row.item_id].split(), texts[row.doc_id].split())
+        item, text = items[row.item_id].split(), texts[row.doc_id].split()
+        assert (row.distance, row.end_word) == occurrence_by_table(item, text)

@@ -45,7 +45,8 @@ def test_odd_rows_are_measured_like_any_other(spark):
 
 def test_the_given_documents_are_measured_rightly_and_the_good_ones_stay(spark):
     judged = queries.host_quality(spark, given_tables("sf0.01")).toArrow()
-    assert_same_rows(judged.select(BASE), [measured_by_loops(*row) for row in given_rows("documents", "doc_id", "text")])
+    rows = given_rows("documents", "doc_id", "text")
+    assert_same_rows(judged.select(BASE), [measured_by_loops(*row) for row in rows])
     verdicts = {row["doc_id"]: row["kept"] for row in judged.to_pylist() if not row["base_failed"]}
     outcomes = Counter((good, verdicts[no]) for no, good in given_rows("labels", "doc_id", "quality") if no in verdicts)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
@@ -59,7 +60,7 @@ def test_a_host_needs_evidence_to_be_blocked_or_trusted(spark, no_broadcast):
     documents = documents_of(spark, rows)
 
     verdicts = {row["host"]: row for row in host_verdicts(measure_documents(documents)).collect()}
-    assert [verdicts[name]["host_verdict"] for name, *_ in hosts[:5]] == ["block", "screen", "trust", "screen", "screen"]
+    assert [verdicts[name].host_verdict for name, *_ in hosts[:5]] == ["block", "screen", "trust", "screen", "screen"]
     assert (verdicts["farm"]["n"], verdicts["farm"]["k"], verdicts["farm"]["n_symbol_heavy"]) == (50, 45, 45)
     assert 0.15 < verdicts["unlucky"]["host_failure_rate"] < 0.5
 

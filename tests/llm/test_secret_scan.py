@@ -66,7 +66,8 @@ def test_incremental_entropy_equals_that_of_each_window(spark):
 
     draw = random.Random(0)
     texts = ["".join(draw.choices(string.printable[: draw.randint(1, 94)], k=size)) for size in range(1, 120)]
-    expected = [(text, max((entropy(text[at : at + 16]) for at in range(len(text) - 15)), default=None)) for text in texts]
+    peaks = [max((entropy(text[at : at + 16]) for at in range(len(text) - 15)), default=None) for text in texts]
+    expected = zip(texts, peaks)
     assert_same_rows(documents_of(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), 16)), expected)
 
 
@@ -98,15 +99,15 @@ def test_the_allow_list_suppresses_only_findings_by_entropy(spark):
 
 def test_redaction_masks_the_secrets_and_nothing_else(spark):
     cases = [
-        (f'😀 token = "{HEX}"﻿ and {RANDOM}', '😀 token = "[REDACTED]"﻿ and [REDACTED]'),
-        (f"{ACCESS}﻿é", "[REDACTED]﻿é"),
+        (f'😀 token = "{HEX}"\ufeff and {RANDOM}', '😀 token = "[REDACTED]"\ufeff and [REDACTED]'),
+        (f"{ACCESS}\ufeffé", "[REDACTED]\ufeffé"),
         (f"secret: a.{HEX}.b.{HEX} end", "secret: [REDACTED] end"),
         (f"é {HEX}" * 1000, "é [REDACTED]" * 1000),
     ]
-    documents = cluttered(documents_of(spark, [*ODD_ROWS, *((no, text) for no, (text, _) in enumerate(cases))]))
+    documents = cluttered(documents_of(spark, [*ODD_ROWS, *enumerate(text for text, _ in cases)]))
     redacted = redact_secrets(documents)
     assert redacted.columns == documents.columns
-    assert_same_rows(redacted.select("doc_id", "text"), [*ODD_ROWS, *((no, text) for no, (_, text) in enumerate(cases))])
+    assert_same_rows(redacted.select("doc_id", "text"), [*ODD_ROWS, *enumerate(masked for _, masked in cases)])
     assert redact_secrets(documents_of(spark, [])).collect() == [] == spans_of(spark, [])
 
 

@@ -78,7 +78,7 @@ def test_the_sparse_suffixes_reveal_every_repeat(parts):
     texts, repeats = list(map(b"".join, parts)), RepeatSettings(window=20, head=8)
     data, bounds = bytes_of(pa.array(texts, pa.binary()))
     stretches = [stretch for found in anchored_suffixes(data, bounds, repeats) for stretch in zip(*found)]
-    suffixes = sorted((bytes(data[anchor:end]), (bytes(data[first:anchor]), 0, 0, anchor)) for first, anchor, end in stretches)
+    suffixes = sorted((bytes(data[at:end]), (bytes(data[first:at]), 0, 0, at)) for first, at, end in stretches)
     entries = [(*entry, place) for entry, (_, place) in zip(with_lcps([suffix for suffix, _ in suffixes]), suffixes)]
     found = {place for *_, start, end in repeated_spans(entries, repeats) for place in range(start, end)}
     expected = zip(bounds, spans_by_counting(texts, 20))
@@ -119,7 +119,8 @@ def test_the_window_must_hold_the_head():
 
 
 def test_the_given_documents_lose_exactly_their_repeats(spark):
-    doc_ids, texts = zip(*((no, text.encode()) for no, text in given_rows("documents", "doc_id", "text", scale="sf0.001")))
+    rows = given_rows("documents", "doc_id", "text", scale="sf0.001")
+    doc_ids, texts = zip(*((doc_id, text.encode()) for doc_id, text in rows))
     expected = [
         (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, text, spans in zip(doc_ids, texts, spans_by_counting(texts, 200))

@@ -31,7 +31,7 @@ from tests.llm.corpora import ODD_ROWS, cluttered, documents_of, given_rows, pro
 from tests.support import assert_same_rows, given_tables
 
 BYTES, WORDS = queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY
-FRAGMENTS = [*" \n\t\r.,'aZs1é́  　\x85\x1c\x00😀Σ", "'ll", " the", "<|endoftext|>", "{{", " }}", "q" * 23]
+FRAGMENTS = [*" \n\t\r.,'aZs1é\u0301  \u3000\x85\x1c\x00😀Σ", "'ll", " the", "<|endoftext|>", "{{", " }}", "q" * 23]
 
 
 @cache
@@ -96,7 +96,8 @@ def test_leftovers_are_poured_together():
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, tmp_path):
     rows = [*ODD_ROWS, *((no, prose(no % 30, no)) for no in range(300))]
     packing = PackingSettings(sequence_length=64, end_id=5, open_windows=4)
-    pieces = pack_documents(cluttered(documents_of(spark, rows)), vocabulary_path(BYTES), f"{tmp_path}/p", packing).collect()
+    documents = cluttered(documents_of(spark, rows))
+    pieces = pack_documents(documents, vocabulary_path(BYTES), f"{tmp_path}/packed", packing).collect()
 
     def placed(doc_id, doc_tokens, start, ids):
         return [(doc_id, doc_tokens, start + no, id) for no, id in enumerate(np.frombuffer(ids, "<u4").tolist())]
@@ -140,7 +141,8 @@ def test_ids_of_any_width_come_back(bits):
     for count in (0, 1, 8, 61):
         ids = np.random.default_rng(count).integers(2**bits, size=count, dtype=np.uint32)
         packed = pack_bits(ids, bits)
-        assert packed == sum(int(id) << no * bits for no, id in enumerate(ids)).to_bytes(-(-count * bits // 8), "little")
+        as_one_number = sum(int(id) << no * bits for no, id in enumerate(ids))
+        assert packed == as_one_number.to_bytes(-(-count * bits // 8), "little")
         assert unpack_bits(packed, bits, count).tolist() == ids.tolist()
 
 

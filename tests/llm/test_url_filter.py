@@ -82,7 +82,7 @@ def test_reputation_is_inherited_and_blocks_only_with_confidence(spark, no_broad
 
 
 def test_a_host_is_shrunk_towards_its_domain_and_that_towards_its_suffix(spark):
-    unlabelled = literal_rows(spark, [("http://a.new.spam/", None), ("http://a.new.test/", None)], "url string, bad boolean")
+    unlabelled = pages_of(spark, ["http://a.new.spam/", "http://a.new.test/"]).selectExpr("url", "NULL AS bad")
     rate = {row.host: row.bad_rate for row in host_reputations(outcomes_of(spark, WEB).union(unlabelled)).collect()}
     assert rate["www.good0.test"] < rate["a.new.test"] < rate["www.once.test"] < rate["a.new.spam"]
     assert rate["a.new.test"] < 0.25 and rate["a.new.spam"] > 0.85
