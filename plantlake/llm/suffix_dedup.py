@@ -30,6 +30,9 @@ from plantlake.llm.batches import bytes_of, map_partitions, sliced
 from plantlake.llm.corpus import unused_name
 from plantlake.llm.sparse_suffixes import RepeatSettings, anchored_suffixes, repeated_spans
 from plantlake.llm.string_merge import decode_run, encode_run, merge_runs
+from plantlake.session import with_settings
+from plantlake.sources.parquet import read_parquet
+from plantlake.sources.scratch import scratch_folder
 
 # A task sorts this many suffixes at a time.
 RUN_SUFFIXES = 200_000
@@ -41,6 +44,8 @@ RANGE_BYTES = 64 << 20
 SAMPLES_PER_RANGE = 100
 MAX_SAMPLES = 1_000_000
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A parcel holds a part of a run, or spans that the sender has already found.
 _PARCEL_SCHEMA = pa.schema([("range", pa.int32()), ("run", pa.binary()), ("spans", pa.binary())])
 _SPAN_SCHEMA = pa.schema([(name, pa.int64()) for name in ("owner", "checksum", "start", "end")])
@@ -167,7 +172,10 @@ def _sample_windows(texts: DataFrame, stride: int, window: int) -> list[bytes]:
 
 
 def _find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The spans that repeated windows cover, which may overlap."""
+    """The spans that repeated windows cover, which may overlap.
+
+    They are written out, so that a lost executor never repeats the sort and its exchange can leave the disks.
+    """
     spark = texts.sparkSession
     total_bytes = texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
     n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // RANGE_BYTES)
@@ -175,7 +183,10 @@ def _find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     plan = spark.sparkContext.broadcast(plan_sort(_sample_windows(texts, stride, settings.window), n_ranges, settings))
     parcels = map_partitions(texts, lambda batches: _sort_runs(batches, plan.value, settings), _PARCEL_SCHEMA)
     by_range = parcels.repartitionById(n_ranges, "range")
-    return map_partitions(by_range, lambda batches: _merge_range(batches, settings), _SPAN_SCHEMA)
+    spans = map_partitions(by_range, lambda batches: _merge_range(batches, settings), _SPAN_SCHEMA)
+    folder = scratch_folder(spark, "repeats")
+    with_settings(spans, _FREE_SHUFFLE_FILES).write.parquet(folder)
+    return read_parquet(spark, [folder], spans.schema)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
