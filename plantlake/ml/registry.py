@@ -129,7 +129,7 @@ class ModelRegistry:
         return entry
 
     def _set_stages(self, stages: Mapping[int | None, str]) -> None:
-        cases = [f"WHEN {version} THEN {text_literal(stage)}" for version, stage in stages.items() if version is not None]
+        cases = [f"WHEN {number} THEN {text_literal(stage)}" for number, stage in stages.items() if number is not None]
         update(self._versions, {"model_stage": f"CASE model_version {' '.join(cases)} ELSE model_stage END"})
 
 

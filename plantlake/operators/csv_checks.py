@@ -12,7 +12,7 @@ from plantlake.functions.sql import all_of
 from plantlake.operators.tuning import keep_computed
 from plantlake.schemas import READING_SCHEMA, READINGS
 
-INFERRED_TYPES = {"integer": LongType(), "double": DoubleType(), "timestamp": TimestampNTZType(), "string": StringType()}
+INFERRED_TYPES = dict(integer=LongType(), double=DoubleType(), timestamp=TimestampNTZType(), string=StringType())
 
 # Why a sensor line is set aside, with the columns that each reason covers, in order of precedence.
 _FIELD_REASONS = {"bad_id": ("id",), "bad_time": ("reading_time",), "bad_reading": READINGS}

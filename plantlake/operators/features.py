@@ -60,7 +60,7 @@ def with_lagged_means(readings: DataFrame, others: DataFrame | None = None) -> D
     ``others``, such as the history before a live feed, count towards the windows but aren't returned.
     """
     placed = _placed(readings)
-    known = placed if others is None else _placed(readings.select(*FEATURE_INPUTS).union(others.select(*FEATURE_INPUTS)))
+    known = placed if others is None else _placed(readings.unionByName(others, allowMissingColumns=True))
     lagged = (
         _means(known)
         .selectExpr(*_DEVICE_WINDOW, f"lag({_WINDOW_FEATURES}) {_ALONG_DEVICE} AS _lagged")

@@ -65,7 +65,7 @@ def gold_view(readings: DataFrame, plants: DataFrame) -> DataFrame:
 
 
 def devices_with_gold_rows(readings: DataFrame, plants: DataFrame, wanted_rows: int) -> list[str] | None:
-    """A few quiet devices that together have at least ``wanted_rows`` gold rows, if a peek at the readings shows any."""
+    """A few quiet devices with at least ``wanted_rows`` gold rows in all, if a peek at the readings shows such."""
     seen = Counter(device for (device,) in readings.select("device_id").take(PEEKED_PER_WANTED_ROW * wanted_rows))
     candidates = F.broadcast(literal_rows(readings.sparkSession, zip(seen), "device_id string"))
     registered = plants.join(candidates, "device_id", "left_semi").select("device_id").distinct()

@@ -156,7 +156,7 @@ def update_gold_counts(database: Database, readings: DataFrame, changes: DataFra
 def moved_gold_counts(
     database: Database, removed: DataFrame, added: DataFrame, plants: DataFrame, batch: StreamBatch | None = None
 ) -> DataFrame:
-    """The stored gold counts that change when silver loses and gains these rows, ``count_before`` and ``count_after``."""
+    """``count_before`` and ``count_after`` of the stored groups that move when silver loses and gains these rows."""
     counts = database.table(GOLD_COUNTS)
     signed = added.selectExpr("*", "1L AS sign").unionByName(removed.selectExpr("*", "-1L AS sign"))
     shifts = gold_counts(signed, plants, weight="sign").where("count != 0")
@@ -194,6 +194,7 @@ def publish_gold_view(database: Database) -> str:
     view = f"{database.name}_gold_view"
     database.spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW {view} AS
-        SELECT {", ".join(GOLD_COLUMNS)} FROM {database.publish(SILVER)} JOIN {database.publish(PLANTS)} USING (device_id)
+        SELECT {", ".join(GOLD_COLUMNS)}
+        FROM {database.publish(SILVER)} JOIN {database.publish(PLANTS)} USING (device_id)
     """)
     return view

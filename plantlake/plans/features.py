@@ -4,7 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from plantlake.operators.features import FEATURE_INPUTS, FeatureLookup, lagged_features, with_features, with_lagged_means
+from plantlake.operators.features import (
+    FEATURE_INPUTS,
+    FeatureLookup,
+    lagged_features,
+    with_features,
+    with_lagged_means,
+)
 from plantlake.operators.sampling import repeatable_sample
 from plantlake.plans.batch import BRONZE
 from plantlake.schemas import FEATURE_SCHEMA, LAGGED_MEANS
@@ -49,7 +55,7 @@ def training_rows(readings: DataFrame) -> DataFrame:
 
 
 def scoring_rows(live: DataFrame, history: DataFrame) -> DataFrame:
-    """Every live reading with its lagged means as training would make them, or nulls. It supersedes its id in history."""
+    """Every live reading with its lagged means as in training, or nulls. It supersedes its id in the history."""
     features = lagged_features(live, others=history.join(live.select("id"), "id", "left_anti"))
     return with_features(live, [FeatureLookup(features, LAGGED_MEANS)])
 

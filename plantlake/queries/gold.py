@@ -136,7 +136,7 @@ GOLD_VIEW_SENSOR_RANGES_SQL = f"""
 
 
 def gold_after_register_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the stored gold tables under a new export of the register, and show whose readings came, went or moved."""
+    """Restate stored gold under a new export of the register, and show whose readings came, went or moved."""
     export = scratch_folder(spark, "csv")
     restore_export = partial(restore_csv_files, load(spark, data_dir, "plant_csv_lines"), export)
     database, _ = concurrently(spark, [partial(_batch_database, spark, data_dir), restore_export])

@@ -24,7 +24,12 @@ from plantlake.sources.literal import literal_rows
 from plantlake.sources.scratch import scratch_folder
 from plantlake.streaming.alerts import keep_fault_alerts
 from plantlake.streaming.runner import StreamOptions
-from plantlake.streaming.scoring import append_predictions, append_served_predictions, keep_model_quality, read_predictions
+from plantlake.streaming.scoring import (
+    append_predictions,
+    append_served_predictions,
+    keep_model_quality,
+    read_predictions,
+)
 from plantlake.tables.database import Database
 
 # So many models share one pass over the readings. More would make its plan too large to compile.
@@ -165,7 +170,7 @@ def challenger_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         confusion = confusion_per_model(load(spark, data_dir, "current_readings"), models, "model_version")
         return weighted_f1(confusion, ["model_version"]).withColumn("model_version", F.expr("bigint(model_version)"))
 
-    passes = [scores(versions[first : first + VERSIONS_PER_PASS]) for first in range(0, len(versions), VERSIONS_PER_PASS)]
+    passes = [scores(versions[at : at + VERSIONS_PER_PASS]) for at in range(0, len(versions), VERSIONS_PER_PASS)]
     no_scores = literal_rows(spark, [], "model_version bigint, rows_scored bigint, correct_rows bigint, score double")
     return reduce(DataFrame.union, passes, no_scores)
 
@@ -275,12 +280,13 @@ def model_rollout_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NEWEST_VERSION_SQL = "(SELECT max(model_version) FROM model_versions)"
+_INCUMBENT_SQL = f"SELECT * RENAME (prediction AS incumbent) FROM ({SCORED_FEED_SQL})"
 
 MODEL_ROLLOUT_ROLLBACK_SQL = f"""
     SELECT id, batch_no, IF(phase = 1, {_NEWEST_VERSION_SQL} + 1, {PRODUCTION_VERSION_SQL}) AS model_version,
            IF(phase = 1, scored.prediction, incumbent) AS prediction,
            IF(phase = 0, scored.prediction, NULL) AS shadow_prediction
-    FROM ({scored_sql(f"SELECT * RENAME (prediction AS incumbent) FROM ({SCORED_FEED_SQL})", _NEWEST_VERSION_SQL)}) scored
+    FROM ({scored_sql(_INCUMBENT_SQL, _NEWEST_VERSION_SQL)}) scored
     JOIN (SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS place, count(*) OVER () AS n,
                  (place > n // 3)::INT + (place > 2 * n // 3)::INT AS phase
           FROM current_readings GROUP BY batch_no) USING (batch_no)

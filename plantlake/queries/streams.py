@@ -215,7 +215,9 @@ def stream_cleaned_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep cleaned gold current from the feed, revising earlier repairs when late or corrected readings arrive."""
     database, plants = Database.in_scratch_space(spark), load(spark, data_dir, "dim_plant")
     start_cleaned_gold(database, load(spark, data_dir, "historical_readings"), plants)
-    replay_feed(spark, data_dir, lambda feed, options: keep_cleaned_gold(feed, database, plants, options), BATCH_BY_BATCH)
+    replay_feed(
+        spark, data_dir, lambda feed, options: keep_cleaned_gold(feed, database, plants, options), BATCH_BY_BATCH
+    )
     return database.read(GOLD)
 
 

@@ -99,14 +99,19 @@ class OwnFolders:
         self._made.append(folder := f"{self._parent}/{uuid.uuid4().hex}")
         return folder
 
-    def remove_all(self, among: Collection[str] | None = None) -> list[str]:
-        """Remove the folders handed out so far and return them; with ``among``, only those or subfolders that it names."""
-        if among is None:
-            doomed, self._made = self._made, []
-        else:
-            own = (path for folder in self._made for path in [folder, *self._files.entries(folder, "*=*")])
-            doomed = [path for path in own if path in among]
-        for path in doomed:
+    def remove_among(self, unneeded: Collection[str]) -> list[str]:
+        """Remove those of the folders handed out so far, and of their partitions, that are ``unneeded``."""
+        own = (path for folder in self._made for path in [folder, *self._files.entries(folder, "*=*")])
+        removed = [path for path in own if path in unneeded]
+        self._remove(removed)
+        return removed
+
+    def remove_all(self) -> None:
+        """Remove the folders handed out so far, with everything in them."""
+        self._remove(self._made)
+        self._made = []
+
+    def _remove(self, paths: list[str]) -> None:
+        for path in paths:
             system, located = self._files.locate(path)
             system.delete(located, True)
-        return doomed

@@ -18,7 +18,8 @@ from plantlake.tables.versioned import VersionedTable, partition_name
 ALERT_GAP = "5 minutes"
 
 _ALERT_SCHEMA = """
-    device_id string, alert_start timestamp_ntz, alert_end timestamp_ntz, fault_readings bigint, confirmed_readings bigint
+    device_id string, alert_start timestamp_ntz, alert_end timestamp_ntz,
+    fault_readings bigint, confirmed_readings bigint
 """
 _BY_START_DAY = "date(alert_start)"
 _COUNTS = ("fault_readings", "confirmed_readings")

@@ -9,6 +9,7 @@ from plantlake.schemas import FEATURE_SCHEMA
 from plantlake.streaming.details import latest_deliveries
 from plantlake.streaming.runner import StreamOptions, for_each_batch
 from plantlake.tables.database import Database
+from plantlake.tables.history import StreamBatch
 from plantlake.tables.readings import BY_DAY, ReadingTable
 
 
@@ -18,7 +19,11 @@ def keep_features(feed: DataFrame, database: Database, options: StreamOptions) -
     A correction can take a reading out of a window of any age, so the readings are kept in a table,
     not in the query's state. After ``start_feature_upkeep``, the feed continues that history.
     """
+
+    def apply(rows: DataFrame, batch: StreamBatch) -> None:
+        update_features(database, latest_deliveries(rows), batch)
+
     needed = feed.select(*FEATURE_INPUTS, "batch_no")
     ReadingTable(database, FEATURE_READINGS).ensure(needed.drop("batch_no").schema)
     database.table(FEATURES).ensure(FEATURE_SCHEMA, BY_DAY)
-    return for_each_batch(needed, lambda rows, batch: update_features(database, latest_deliveries(rows), batch), options)
+    return for_each_batch(needed, apply, options)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlake.operators.plants import GOLD_COLUMNS, gold_counts, with_plants
@@ -16,6 +17,7 @@ from plantlake.tables.changes import replace_rows
 from plantlake.tables.database import Database
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.readings import BY_DAY, ReadingTable, Revision
+from plantlake.tables.versioned import partition_name
 
 
 def _gold(silver: DataFrame, plants: DataFrame) -> DataFrame:
@@ -38,17 +40,19 @@ def keep_cleaned_gold(feed: DataFrame, database: Database, plants: DataFrame, op
     """After every batch, make silver, gold and the counts what cleaning all raw readings at once would give.
 
     The latest delivery of an id wins, and none is too late. A reading that is new, corrected or moved
-    changes the repairs of its old and new neighbours, so the days around it are cleaned again for its device.
+    changes the repairs of its old and new neighbours, so the days around it are cleaned again for its
+    device. Only the rows that then differ are replaced.
     """
     spark, silver, gold = database.spark, database.table(SILVER), database.table(GOLD)
 
     def revise(revision: Revision) -> None:
         cleaned = tidied(interpolated(revision.readings).where("affected").drop("affected"))
-        both = cleaned.selectExpr("*", "true AS is_new").unionByName(revision.stale_rows(silver), True)
-        with staged(both) as (both, _):
-            new, old = (both.where(condition).drop("is_new") for condition in ("is_new", "is_new IS NULL"))
+        signed = cleaned.selectExpr("*", "1 AS sign").union(revision.stale_rows(silver).selectExpr("*", "-1 AS sign"))
+        differing = signed.groupBy(*cleaned.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        with staged(differing, days=f"collect_set({partition_name(BY_DAY)})") as (differing, measured):
+            new, old = (differing.where(side).drop("sign") for side in ("sign > 0", "sign < 0"))
             moved = moved_gold_counts(database, old, new, plants, revision.batch)
-            replace = partial(replace_rows, keys=old.select("id"), partitions=revision.days, batch=revision.batch)
+            replace = partial(replace_rows, keys=old.select("id"), partitions=measured["days"], batch=revision.batch)
             writes = [partial(replace, silver, rows=new), partial(replace, gold, rows=_gold(new, plants))]
             concurrently(spark, [*writes, partial(store_moved_counts, database, moved, revision.batch)])
 

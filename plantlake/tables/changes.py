@@ -139,9 +139,9 @@ def replace_rows(
         return done
     base = table.latest()
     old, paths = table.take_folders(base, set(map(folder_id, table.folders(base, partitions))))
-    kept = MergeRule(keys.columns, null_keys_match=True).join(old, keys, "left_anti").withColumn(IN_SOURCE, F.lit(False))
-    both = by_partition(kept.union(rows.to(base.schema).withColumn(IN_SOURCE, F.lit(True))), base)
-    write = partial(table.write_files, both, base, {"kept": f"count_if(NOT {IN_SOURCE})"}, base.schema.names)
+    kept = MergeRule(keys.columns, null_keys_match=True).join(old, keys, "left_anti").selectExpr("*", "true AS _kept")
+    both = by_partition(kept.unionByName(rows.to(base.schema), allowMissingColumns=True), base)
+    write = partial(table.write_files, both, base, {"kept": "count(_kept)"}, base.schema.names)
     new, old_rows = concurrently(table.spark, [write, old.count])
     counts = {"rows_inserted": new.row_count - new.measures["kept"], "rows_deleted": old_rows - new.measures["kept"]}
     return table.commit(base, "REPLACE", paths + new.paths, batch, **counts)

@@ -166,5 +166,5 @@ def vacuum(table: VersionedTable, retention: timedelta = SAFE_RETENTION, check_r
     oldest = versions.oldest_readable()
     needed = {path for number in range(oldest, len(versions)) for path in versions.get(number).paths}
     unneeded = {path for write in table.files.entries(table.data_folder) for path in table.folders_in(write)} - needed
-    removed = table.own_folders.remove_all(among=unneeded)
+    removed = table.own_folders.remove_among(unneeded)
     return VacuumReport(oldest, removed, sorted(unneeded.difference(removed)))

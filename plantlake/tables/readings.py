@@ -32,7 +32,8 @@ _DEVICE_DAY = f"struct(device_id, {BY_DAY} AS day) AS device_day"
 _CALENDAR_DAY = "device_day.day"
 _ALONG_DEVICE = f"OVER (PARTITION BY device_day.device_id ORDER BY {_CALENDAR_DAY})"
 _DAYS_BY_KIND = {
-    kind: f"collect_set(IF({kind}, {partition_name(_CALENDAR_DAY)}, NULL))" for kind in ("touched", "affected", "needed")
+    kind: f"collect_set(IF({kind}, {partition_name(_CALENDAR_DAY)}, NULL))"
+    for kind in ("touched", "affected", "needed")
 }
 
 

@@ -112,7 +112,8 @@ def messy_readings(count: int, seed: int, first_id: int = 0) -> list[Reading]:
 def over_days(rows: Sequence[Reading], days: int) -> list[Reading]:
     """The same readings scattered over so many days."""
     draw = random.Random(len(rows))
-    return [row._replace(reading_time=row.reading_time and row.reading_time + timedelta(draw.randrange(days))) for row in rows]
+    times = [row.reading_time and row.reading_time + timedelta(draw.randrange(days)) for row in rows]
+    return [row._replace(reading_time=time) for row, time in zip(rows, times)]
 
 
 def _sort_key(row: tuple) -> tuple:

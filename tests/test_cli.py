@@ -71,9 +71,11 @@ def test_a_file_stamped_a_year_ago_is_taken_once_like_any_other(command, export,
 
 def test_a_new_register_restates_gold_once(spark, command, export, plants, database):
     history = export("history.csv", [Reading(1), Reading(2, device_id="7G007T"), Reading(3, device_id="new")])
-    command("batch", "--historical", history, "--backfill", export("none.csv", []), "--plants", plants, "--format", "csv")
+    inputs = "--historical", history, "--backfill", export("none.csv", [])
+    command("batch", *inputs, "--plants", plants, "--format", "csv")
     view = publish_gold_view(database)
-    register = export("register.csv", [(1, "7G007T", "GAS", "2020-01-01"), *[(3, "new", "SOLAR")] * 2], PLANT_SCHEMA.names)
+    listed = [(1, "7G007T", "GAS", "2020-01-01"), (3, "new", "SOLAR"), (3, "new", "SOLAR")]
+    register = export("register.csv", listed, PLANT_SCHEMA.names)
     restated = [command("register", "--plants", register, "--format", "csv") for _ in range(2)]
     assert restated == [{"changed_devices": changed, "gold_version": 1} for changed in (2, 0)]
     assert rows_of(database.read("gold").select("plant_id", "device_id")) == [(1, "7G007T"), (3, "new"), (3, "new")]

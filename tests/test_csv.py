@@ -74,7 +74,7 @@ def test_unfamiliar_files_share_a_table_only_if_names_and_types_agree(spark, dat
         (tmp_path / "in" / name).write_text(content)
     loaded = load_unfamiliar_csv(database, str(tmp_path / "in"), "odd")
 
-    tables = {"".join(sorted({row[0] for row in spark.table(view).collect()})): spark.table(view) for view in loaded.views}
+    tables = {"".join(sorted({row[0] for row in rows.collect()})): rows for rows in map(spark.table, loaded.views)}
     assert set(tables) == {"ab", "c", "d", ""}
     assert rows_of(tables["ab"]) == [("a", 1, 0.5), ("a", 1, None), ("a", 2, 0.5), ("b", 7, 1.5)]
     assert tables["d"].columns == ["file_name", "File_Name_1", "_2", "at", "at_4"]

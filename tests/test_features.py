@@ -97,7 +97,8 @@ def test_updated_features_equal_a_rebuild(spark, database, no_broadcast, seed, d
 
 def test_a_change_to_one_device_leaves_unrelated_days_unread_and_unwritten(spark, database):
     rows = [Reading(10 * day + no, at(day * DAY), device_id=name) for day in range(8) for no, name in enumerate("AB")]
-    features, inputs = start_feature_upkeep(database, readings_of(spark, rows)), ReadingTable(database, FEATURE_READINGS)
+    features = start_feature_upkeep(database, readings_of(spark, rows))
+    inputs = ReadingTable(database, FEATURE_READINGS)
 
     def files_of(table, days):
         return {file for file in data_files(table) for day in days if str(at(day * DAY).date()) in str(file)}
@@ -127,7 +128,8 @@ def test_a_stream_that_only_revises_features_ends_with_those_of_a_rebuild(spark,
 def test_the_first_live_reading_of_a_device_gets_its_features_from_history(spark):
     history = [Reading(1, at(0), reading_1=10.0), Reading(2, at(1), reading_1=20.0), Reading(3, at(2), reading_1=99.0)]
     live = [Reading(3, at(2), reading_1=60.0), Reading(4, at(9 * DAY)), Reading(5, at(9 * DAY), device_id="new")]
-    assert first_means(scoring_rows(readings_of(spark, live), readings_of(spark, history))) == {3: None, 4: 30.0, 5: None}
+    scored = scoring_rows(readings_of(spark, live), readings_of(spark, history))
+    assert first_means(scored) == {3: None, 4: 30.0, 5: None}
 
 
 def test_features_with_a_repeated_id_are_not_published(spark, database):

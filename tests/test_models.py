@@ -81,7 +81,8 @@ def test_boosted_trees_learn_a_band_and_a_device(spark, boosted):
 def test_trees_of_depth_three_equal_those_of_plain_sequential_boosting(spark):
     draw = np.random.default_rng(0)
     inputs = draw.integers(8, size=(3, 900)).astype(float)
-    labels = np.array(list("ABC"))[(inputs[0] * inputs[1] // 9 + (inputs[2] > 4) + (draw.random(900) < 0.2)).astype(int) % 3]
+    noisy_rule = inputs[0] * inputs[1] // 9 + (inputs[2] > 4) + (draw.random(900) < 0.2)
+    labels = np.array(list("ABC"))[noisy_rule.astype(int) % 3]
     rows = [Reading(no, at(no), "R", "A", *row) for no, row in enumerate(zip(labels.tolist(), *inputs.tolist()))]
     settings = BoostingSettings(n_estimators=10, max_depth=3, features=READINGS)
     assert settings.n_estimators * settings.max_depth > boosting.PASSES_PER_CACHE

@@ -42,6 +42,10 @@ def batches(*deliveries):
     return [(*row, number) for number, rows in enumerate(deliveries, start=1) for row in rows]
 
 
+def register(devices):
+    return [(1, device, None, None, None) for device in devices]
+
+
 def model_run(run_id, experiment, minute, score, params=None, model="ridge"):
     return run_id, experiment, None, None, at(minute), model, params, score, None
 
@@ -63,7 +67,8 @@ def test_best_and_worst_runs_ignore_unscored_ones(run):
 
 
 def test_settings_keep_their_spelling_and_anything_but_an_object_has_none(run):
-    broken = [None, "", "7", '[{"a": 1}]', '{"a": 1} x', '{"a": 1},{"a": 1}', "{'a': 1}", '{"a": 01}', '{"a": 1, "b": NaN}']
+    broken = [None, "", "7", '[{"a": 1}]', '{"a": 1} x', '{"a": 1},{"a": 1}']
+    broken += ["{'a': 1}", '{"a": 01}', '{"a": 1, "b": NaN}']
     runs = [
         model_run("a", 1, 0, 0.5, '{"a": 1, "nested": {"a": 2}, "list": ["x", ":1"], "none": null}'),
         model_run("b", 1, 1, 0.7, ' { "a" :1 , "a": 9, "b":1.0e-1 }\n'),
@@ -102,7 +107,8 @@ def test_statuses_come_commonest_first_and_devices_rarest_first(run):
 
 
 def test_running_averages_come_in_order_of_device_type(run):
-    feed = batches([Reading(1, device_type="T"), Reading(2, device_type="R")], [Reading(3, at(0), "T", reading_1=5.0)], [Reading(4, device_type=None)])
+    first = [Reading(1, device_type="T"), Reading(2, device_type="R")]
+    feed = batches(first, [Reading(3, at(0), "T", reading_1=5.0)], [Reading(4, device_type=None)])
     expected = [(None, "NOMINAL", 1.0), ("R", "NOMINAL", 1.0), ("T", "NOMINAL", 3.0)]
     assert run(streams.stream_running_average, current_readings=feed) == expected
 
@@ -115,7 +121,8 @@ def test_a_delay_is_measured_against_earlier_batches_only(run):
 
 def test_about_a_twentieth_of_the_given_feed_is_over_ten_minutes_late(spark):
     counts = dict(explore.feed_delays(spark, given_tables("sf0.01")).collect())
-    assert sum(count for minutes, count in counts.items() if minutes > 10) / sum(counts.values()) == pytest.approx(0.05, abs=0.01)
+    late = sum(count for minutes, count in counts.items() if minutes > 10)
+    assert late / sum(counts.values()) == pytest.approx(0.05, abs=0.01)
 
 
 def test_a_reset_clock_opens_no_gap_to_fetch(run):
@@ -131,7 +138,8 @@ def test_the_given_backfill_closes_both_gaps_of_the_history(spark):
 
 def test_daily_counts_follow_a_reading_that_the_backfill_moves(run):
     backfill = [Reading(1, at(DAY)), Reading(1, at(DAY)), Reading(3, None), Reading(4, at(0)), Reading(4, at(1))]
-    found = run(cleaning.backfill_daily_counts, historical_readings=[Reading(1), Reading(2)], backfill_readings=backfill)
+    history = [Reading(1), Reading(2)]
+    found = run(cleaning.backfill_daily_counts, historical_readings=history, backfill_readings=backfill)
     assert_same_rows(found, [(MARCH_3, 2, 2, 1), (MARCH_4, 0, 2, 1), (None, 0, 1, 1)])
 
 
@@ -144,8 +152,9 @@ def test_the_rows_that_pass_the_rules_are_stored_as_silver(spark, database):
 
 def test_the_mapping_audit_names_lost_multiplied_and_silent_devices(run):
     rows = [Reading(number, device_id=name) for number, name in enumerate(["fine", "lost", None, "twice", "twice"])]
-    plants = [(1, name, None, None, None) for name in ("fine", "twice", "twice", "spare", None)]
-    expected = [("lost", "no_plant", 1, 0, 0), (None, "no_plant", 1, 0, 0), ("twice", "multiplied", 2, 2, 4), ("spare", "no_readings", 0, 1, 0)]
+    plants = register(["fine", "twice", "twice", "spare", None])
+    expected = [("lost", "no_plant", 1, 0, 0), (None, "no_plant", 1, 0, 0)]
+    expected += [("twice", "multiplied", 2, 2, 4), ("spare", "no_readings", 0, 1, 0)]
     assert_same_rows(run(gold.plant_mapping_audit, historical_readings=rows, dim_plant=plants), expected)
 
 
@@ -156,15 +165,16 @@ def test_daily_health_counts_repaired_readings_once_for_each_register_row(run):
         Reading(3, at(3), status="CORRUPTED", reading_1=30.0),
         Reading(4, at(1), device_id="B", status=None, reading_1=5.0),
     ]
-    plants = [(1, name, None, None, None) for name in "ABB"]
-    found = run(gold.plant_daily_health, historical_readings=history, backfill_readings=[Reading(5, at(DAY))], dim_plant=plants)
+    backfill, plants = [Reading(5, at(DAY))], register("ABB")
+    found = run(gold.plant_daily_health, historical_readings=history, backfill_readings=backfill, dim_plant=plants)
     assert sorted(found) == [(1, MARCH_3, 4, 2, 1, (10 + 20 + 5 + 5) / 4), (1, MARCH_4, 1, 1, 0, 1.0)]
 
 
 def test_a_backfill_moves_gold_counts_and_the_stored_table_follows(spark, database, run):
     history = [Reading(1), Reading(2), Reading(3, status="STANDBY"), Reading(4, status="FAULT")]
-    changes, plants = [Reading(1, status=None), Reading(3, status="CORRUPTED"), Reading(5, status=None)], [(1, "A", "GAS", None, None)]
-    moved = run(gold.gold_counts_after_backfill, historical_readings=history, backfill_readings=changes, dim_plant=plants)
+    changes = [Reading(1, status=None), Reading(3, status="CORRUPTED"), Reading(5, status=None)]
+    plants, query = register("A"), gold.gold_counts_after_backfill
+    moved = run(query, historical_readings=history, backfill_readings=changes, dim_plant=plants)
     assert_same_rows([row[3:] for row in moved], [("NOMINAL", 2, 1), ("STANDBY", 1, 0), (None, 0, 2)])
 
     database.store(GOLD_COUNTS, gold_counts(readings_of(spark, history), plants_of(spark, plants)))
@@ -173,7 +183,8 @@ def test_a_backfill_moves_gold_counts_and_the_stored_table_follows(spark, databa
 
 
 def test_a_view_with_few_rows_is_previewed_whole(run):
-    found = run(gold.gold_view_preview, historical_readings=[Reading(1), Reading(2, device_id="B")], dim_plant=[(7, "A", "GAS", None, None)])
+    rows = [Reading(1), Reading(2, device_id="B")]
+    found = run(gold.gold_view_preview, historical_readings=rows, dim_plant=[(7, "A", "GAS", None, None)])
     assert found == [(7, "A", "GAS", "RECTIFIER", "NOMINAL", START, 1.0, 2.0, 3.0)]
 
 
@@ -197,7 +208,8 @@ def test_a_replay_takes_every_row_below_the_first_batch_s_greatest_id(run):
 
 def test_labels_are_numbered_by_code_point(run):
     rows = [Reading(number, status=name) for number, name in enumerate(["b", "Z", None, "É", "Z"])]
-    assert sorted(run(features.label_encoding, historical_readings=rows)) == [(0, 1, "b"), (1, 0, "Z"), (3, 2, "É"), (4, 0, "Z")]
+    found = run(features.label_encoding, historical_readings=rows)
+    assert sorted(found) == [(0, 1, "b"), (1, 0, "Z"), (3, 2, "É"), (4, 0, "Z")]
 
 
 def test_the_first_and_the_production_model_disagree_above_100_volts(run):
@@ -207,14 +219,16 @@ def test_the_first_and_the_production_model_disagree_above_100_volts(run):
 
 def test_a_device_counts_once_per_plant_by_its_latest_good_reading(run):
     first = [Reading(1, at(5), reading_1=200.0), Reading(2, at(9), reading_2=BAD), Reading(3, device_id="B")]
-    feed, plants = batches(first, [Reading(4, at(1)), Reading(5, device_id="C")]), [(1, name, None, None, None) for name in "AAB"]
+    feed, plants = batches(first, [Reading(4, at(1)), Reading(5, device_id="C")]), register("AAB")
     found = run(scoring.predicted_status_by_plant, current_readings=feed, dim_plant=plants, **MODELS)
     assert_same_rows(found, [(1, "FAULT", 1), (1, "NOMINAL", 1), (None, "NOMINAL", 1)])
 
 
 def test_a_late_reading_revises_the_quality_of_its_window(run):
-    feed = batches([Reading(1, at(1)), Reading(2, at(5)), Reading(3, at(5), status=None)], [Reading(4, at(4), status="FAULT")])
-    assert_same_rows(run(scoring.stream_model_quality, current_readings=feed, **MODELS), [(at(0), 2, 1, 1 / 3), (at(5), 1, 1, 1.0)])
+    first = [Reading(1, at(1)), Reading(2, at(5)), Reading(3, at(5), status=None)]
+    feed = batches(first, [Reading(4, at(4), status="FAULT")])
+    found = run(scoring.stream_model_quality, current_readings=feed, **MODELS)
+    assert_same_rows(found, [(at(0), 2, 1, 1 / 3), (at(5), 1, 1, 1.0)])
 
 
 def test_scoring_follows_the_staging_the_promotion_and_the_rollback(run):

@@ -75,9 +75,10 @@ def test_each_point_of_the_curve_learns_from_exactly_the_first_examples(result,
     assert set(points) == {(name, size) for name in ("ridge_plain", "boosted_trees") for size in sizes}
     for size in sizes:
         predicted = ridge_scores(Split(split.train[:size], split.test), RIDGE_CANDIDATES["ridge_plain"]).idxmax(axis=1)
-        scores = (predicted == split.test[STATUS]).mean(), averaged_metrics(split.test[STATUS], predicted)["weighted_avg__f1_score"]
-        assert points["ridge_plain", size][:2] == points["boosted_trees", size][:2] == (split.train.index[size - 1], len(split.test))
-        assert points["ridge_plain", size][2:] == pytest.approx(scores)
+        f1_score = averaged_metrics(split.test[STATUS], predicted)["weighted_avg__f1_score"]
+        ridge, boosted = points["ridge_plain", size], points["boosted_trees", size]
+        assert ridge[:2] == boosted[:2] == (split.train.index[size - 1], len(split.test))
+        assert ridge[2:] == pytest.approx(((predicted == split.test[STATUS]).mean(), f1_score))
     assert (1 - points["boosted_trees", sizes[-1]][2]) * len(split.test) <= split.allowed_errors()
 
 

@@ -192,7 +192,8 @@ def power_cut():
 
 
 @pytest.mark.parametrize(
-    "deliveries, expected", [(None, [[number] for number in [*range(1, 9), 1000]]), (3, [[1, 2, 3], [4, 5, 6], [7, 8, 1000]])]
+    "deliveries, expected",
+    [(None, [[number] for number in [*range(1, 9), 1000]]), (3, [[1, 2, 3], [4, 5, 6], [7, 8, 1000]])],
 )
 def test_a_replay_goes_by_the_batches_that_occur_and_not_by_their_range(spark, landing, options, deliveries, expected):
     feed = feed_of(spark, *[[Reading(1)]] * 8).union(feed_of(spark, [Reading(1)], first_batch=1000))
@@ -208,7 +209,8 @@ def test_a_replay_goes_by_the_batches_that_occur_and_not_by_their_range(spark, l
 
 def test_only_the_windows_that_a_batch_reaches_are_scored_again(database, landing, deliver, options, model):
     confusion, quality = database.table("confusion"), database.table("quality")
-    for rows in [(Reading(1, at(0)), Reading(2, at(DAY)), Reading(3, at(DAY + 9))), (Reading(4, at(DAY), status="FAULT"),)]:
+    first = [Reading(1, at(0)), Reading(2, at(DAY)), Reading(3, at(DAY + 9))]
+    for rows in (first, [Reading(4, at(DAY), status="FAULT")]):
         deliver(*rows)
         keep_model_quality(landing.read_stream(), model, confusion, quality, options).awaitTermination()
     assert (quality.latest().rows_inserted, len(data_files(quality) & data_files(quality, 1))) == (1, 1)

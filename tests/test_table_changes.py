@@ -7,7 +7,16 @@ from plantlake.schemas import READINGS
 from plantlake.sources.files import Files
 from plantlake.sources.literal import literal_rows
 from plantlake.tables import changes
-from plantlake.tables.changes import AmbiguousMerge, change_log, delete, insert_new, merge, move_rows, replace_rows, update
+from plantlake.tables.changes import (
+    AmbiguousMerge,
+    change_log,
+    delete,
+    insert_new,
+    merge,
+    move_rows,
+    replace_rows,
+    update,
+)
 from plantlake.tables.maintenance import compact
 from plantlake.tables.versioned import ConstraintViolation, VersionedTable
 from tests.support import BAD, Reading, assert_same_rows, data_files, messy_readings, readings_of, rows_of
