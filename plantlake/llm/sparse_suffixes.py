@@ -27,14 +27,19 @@ _POSITION_MASK = np.uint64((1 << 18) - 1)
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """``window`` is the least length of a repeat in bytes. ``head`` only trades fewer suffixes for larger groups."""
+    """``window`` is the least length of a repeat in bytes. The other two don't affect the result.
+
+    A shorter ``head`` gives fewer suffixes in larger groups. In one exchange, a task sends its
+    suffixes to at most ``fan_out`` others.
+    """
 
     window: int = 200
     head: int = 64
+    fan_out: int = 2048
 
     def __post_init__(self):
-        if not _HASHED_BYTES <= self.head <= self.window < 2**16:
-            raise ValueError(f"expected {_HASHED_BYTES} <= head <= window < 65536")
+        if not _HASHED_BYTES <= self.head <= self.window < 2**16 or self.fan_out < 2:
+            raise ValueError(f"expected {_HASHED_BYTES} <= head <= window < 65536, and a fan-out of 2 or more")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

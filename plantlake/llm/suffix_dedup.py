@@ -6,22 +6,28 @@
 3. Each range is merged by a loser tree that yields the common prefixes along with the order, and the
    repeats are read off them.
 
+With thousands of ranges the parts would become tiny, so the runs are then cut coarsely at first,
+merged, and cut again.
+
 Only suffixes at anchors are sorted (see ``sparse_suffixes``), and those with one head must meet in one
 task. Where a head is too frequent for that, every one of its windows is sorted as a suffix of its
 own, which a splitter may separate from any different one. Bytes are compared throughout, so the result
 is exact, and the sample affects only the balance.
 """
 
+import math
 from array import array
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate, chain, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -29,25 +35,27 @@ from pyspark.sql.pandas.types import from_arrow_type
 from plantlake.llm.batches import bytes_of, map_partitions, sliced
 from plantlake.llm.corpus import unused_name
 from plantlake.llm.sparse_suffixes import RepeatSettings, anchored_suffixes, repeated_spans
-from plantlake.llm.string_merge import decode_run, encode_run, merge_runs
+from plantlake.llm.string_merge import Entry, decode_run, encode_run, merge_runs
 from plantlake.session import with_settings
 from plantlake.sources.parquet import read_parquet
 from plantlake.sources.scratch import scratch_folder
 
 # A task sorts this many suffixes at a time.
-RUN_SUFFIXES = 200_000
+RUN_SUFFIXES = 150_000
 
 # There is a range for each shuffle partition, or for so many bytes of text if that gives more.
 RANGE_BYTES = 64 << 20
 
 # The splitters come from so many sampled windows for each range, but never more in all than the second number.
 SAMPLES_PER_RANGE = 100
-MAX_SAMPLES = 1_000_000
+MAX_SAMPLES = 4_000_000
+MIN_CROWDED_SAMPLES = 50
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A parcel holds a part of a run, or spans that the sender has already found.
 _PARCEL_SCHEMA = pa.schema([("range", pa.int32()), ("run", pa.binary()), ("spans", pa.binary())])
+_SATELLITES = pa.schema({"before": pa.binary(), "owner": pa.int64(), "checksum": pa.uint32(), "anchor": pa.uint32()})
 _SPAN_SCHEMA = pa.schema([(name, pa.int64()) for name in ("owner", "checksum", "start", "end")])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CUT_TYPE = pa.struct([("kept", pa.binary()), ("removed", _SPANS)])
@@ -59,26 +67,48 @@ class SortPlan(NamedTuple):
     splitters: list[bytes]
     crowded_heads: frozenset[bytes]
 
+    def strides(self, fan_out: int) -> list[int]:
+        """For each exchange, how many ranges it still treats as one."""
+        n_ranges = len(self.splitters) + 1
+        exchanges = max(math.ceil(math.log(n_ranges, fan_out)), 1)
+        return [math.ceil(n_ranges ** (1 / exchanges)) ** later for later in reversed(range(exchanges))]
+
+    def route(self, suffixes: Sequence[bytes], stride: int, sender: int) -> Iterator[tuple[int, slice]]:
+        """Cut sorted suffixes at every ``stride``-th splitter, and give each part to the task of one of its ranges."""
+        first = 0
+        while first < len(suffixes):
+            lowest = bisect_right(self.splitters, suffixes[first]) // stride * stride
+            highest = min(lowest + stride - 1, len(self.splitters))
+            end = bisect_left(suffixes, self.splitters[highest]) if highest < len(self.splitters) else len(suffixes)
+            yield lowest + sender % (highest - lowest + 1), slice(first, end)
+            first = end
+
+
+def _crowded_heads(weighted: Iterable[tuple[bytes, float]], head: int, n_ranges: int) -> set[bytes]:
+    """The heads of sampled suffixes that would fill a range by themselves."""
+    totals = Counter()
+    for suffix, weight in weighted:
+        totals[suffix[:head]] += weight
+    limit = max(totals.total() / n_ranges, MIN_CROWDED_SAMPLES)
+    return {prefix for prefix, total in totals.items() if total > limit}
+
 
 def plan_sort(windows: list[bytes], n_ranges: int, settings: RepeatSettings) -> SortPlan:
-    """Choose splitters from a sample of distinct windows. A head is crowded if it would fill a range by itself."""
-    head, per_suffix = settings.head, (settings.window - settings.head + 2) / 2
+    """Choose splitters from a sample of distinct windows, each standing for its suffix or, if crowded, for itself."""
+    if not windows:
+        return SortPlan([], frozenset())
+    head, windows_per_suffix = settings.head, (settings.window - settings.head + 2) / 2
     stretches = anchored_suffixes(*bytes_of(pa.array(windows, pa.binary())), settings)
     offsets = chain.from_iterable((anchors - firsts).tolist() for firsts, anchors, _ in stretches)
     suffixes = [window[offset:] for window, offset in zip(windows, offsets)]
-
-    def crowded(weighted: list[tuple[bytes, float]]) -> set[bytes]:
-        totals = Counter()
-        for suffix, weight in weighted:
-            totals[suffix[:head]] += weight
-        limit = max(totals.total() / n_ranges, SAMPLES_PER_RANGE / 2)
-        return {prefix for prefix, total in totals.items() if total > limit}
-
-    heads = crowded([(suffix, 1) for suffix in suffixes])
-    weighted = sorted((window, per_suffix) if suffix[:head] in heads else (suffix, 1) for window, suffix in zip(windows, suffixes))
-    heads |= crowded(weighted)
+    heads = _crowded_heads(((suffix, 1) for suffix in suffixes), head, n_ranges)
+    weighted = sorted(
+        (window, windows_per_suffix) if suffix[:head] in heads else (suffix, 1)
+        for window, suffix in zip(windows, suffixes)
+    )
+    heads |= _crowded_heads(weighted, head, n_ranges)
     reached = list(accumulate(weight for _, weight in weighted))
-    quantiles = (weighted[bisect_left(reached, reached[-1] * no / n_ranges)][0] for no in range(1, n_ranges) if weighted)
+    quantiles = (weighted[bisect_left(reached, reached[-1] * no / n_ranges)][0] for no in range(1, n_ranges))
     return SortPlan(sorted({found if found[:head] in heads else found[:head] for found in quantiles}), frozenset(heads))
 
 
@@ -96,6 +126,18 @@ def _as_spans(buffer: bytes | array) -> np.ndarray:
     return np.frombuffer(buffer, np.int64).reshape(-1, len(_SPAN_SCHEMA))
 
 
+def _span_parcel(spans: array, plan: SortPlan) -> pa.RecordBatch:
+    any_range = TaskContext.get().partitionId() % (len(plan.splitters) + 1)
+    return pa.record_batch([[any_range], [None], [_merged(_as_spans(spans)).tobytes()]], _PARCEL_SCHEMA)
+
+
+def _run_parcels(suffixes: Sequence[bytes], satellites: Sequence[tuple], plan: SortPlan, stride: int) -> pa.RecordBatch:
+    table = pa.table([list(map(itemgetter(no), satellites)) for no in range(len(_SATELLITES))], schema=_SATELLITES)
+    parts = dict(plan.route(suffixes, stride, TaskContext.get().partitionId()))
+    runs = [encode_run(suffixes[part], table[part]) for part in parts.values()]
+    return pa.record_batch([list(parts), runs, [None] * len(runs)], _PARCEL_SCHEMA)
+
+
 class _Run:
     """Suffixes that a task has cut and not yet sent, with the bytes before each and where it comes from."""
 
@@ -119,24 +161,19 @@ class _Run:
         for shift in range(len(stretch) - self._settings.window + 1):
             self.add(stretch[shift : shift + self._settings.window], b"", (owner, checksum, start + shift))
 
-    def send(self) -> pa.RecordBatch:
-        """Sort, cut at the splitters and start afresh."""
-        keys = sorted(self._places, key=lambda key: key[0])
-        cuts = [0, *(bisect_left(keys, splitter, key=lambda key: key[0]) for splitter in self._plan.splitters), len(keys)]
-        spans = _merged(_as_spans(self._spans)).tobytes()
-        parcels = [(TaskContext.get().partitionId() % (len(cuts) - 1), None, spans)]
-        for range_no, (first, end) in enumerate(zip(cuts, cuts[1:])):
-            if part := keys[first:end]:
-                suffixes, befores = zip(*part)
-                columns = [pa.array(befores, pa.binary()), *zip(*map(self._places.pop, part))]
-                satellites = pa.table(columns, ["before", "owner", "checksum", "anchor"])
-                parcels.append((range_no, encode_run(suffixes, satellites), None))
+    def send(self, stride: int) -> Iterator[pa.RecordBatch]:
+        """Sort, cut into parcels and start afresh."""
+        keys = sorted(self._places, key=itemgetter(0))
+        satellites = [(key[1], *self._places.pop(key)) for key in keys]
+        yield _run_parcels([suffix for suffix, _ in keys], satellites, self._plan, stride)
+        yield _span_parcel(self._spans, self._plan)
         self._places, self._spans = {}, array("q")
-        return pa.record_batch(list(zip(*parcels)), _PARCEL_SCHEMA)
 
 
-def _sort_runs(batches: Iterator[pa.RecordBatch], plan: SortPlan, settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
-    run = _Run(plan, settings)
+def _sort_runs(
+    plan: Broadcast, stride: int, settings: RepeatSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    run, crowded_heads = _Run(plan.value, settings), plan.value.crowded_heads
     for batch in sliced(batches):
         data, bounds = bytes_of(batch["text"])
         text, owners, checksums = data.tobytes(), batch["owner"].to_pylist(), batch["checksum"].to_pylist()
@@ -144,22 +181,37 @@ def _sort_runs(batches: Iterator[pa.RecordBatch], plan: SortPlan, settings: Repe
         for stretches in anchored_suffixes(data, bounds, settings):
             text_nos = np.searchsorted(bounds, stretches[0], "right") - 1
             for no, first, anchor, end in zip(text_nos.tolist(), *(column.tolist() for column in stretches)):
-                if plan.crowded_heads and text[anchor : anchor + settings.head] in plan.crowded_heads:
+                if crowded_heads and text[anchor : anchor + settings.head] in crowded_heads:
                     run.add_windows(text[first:end], (owners[no], checksums[no], first - starts[no]))
                 else:
                     run.add(text[anchor:end], text[first:anchor], (owners[no], checksums[no], anchor - starts[no]))
             if len(run) >= RUN_SUFFIXES:
-                yield run.send()
+                yield from run.send(stride)
     if len(run):
-        yield run.send()
+        yield from run.send(stride)
 
 
-def _merge_range(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
+def _receive(batches: Iterator[pa.RecordBatch]) -> tuple[Iterator[Entry], array]:
+    """The merged runs in a task's parcels, and the spans in them."""
     runs, spans = [], array("q")
     for batch in batches:
         runs += [decode_run(run.as_buffer()) for run in batch["run"].drop_null()]
         spans.frombytes(b"".join(batch["spans"].drop_null().to_pylist()))
-    spans.extend(chain.from_iterable(repeated_spans(merge_runs(runs), settings)))
+    return merge_runs(runs), spans
+
+
+def _pass_on(plan: Broadcast, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge short runs that span many ranges into long ones, and cut those more finely."""
+    merged, spans = _receive(batches)
+    while run := list(islice(merged, RUN_SUFFIXES)):
+        _, suffixes, satellites = zip(*run)
+        yield _run_parcels(suffixes, satellites, plan.value, stride)
+    yield _span_parcel(spans, plan.value)
+
+
+def _read_off_spans(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged, spans = _receive(batches)
+    spans.extend(chain.from_iterable(repeated_spans(merged, settings)))
     yield pa.record_batch(list(_merged(_as_spans(spans)).T), _SPAN_SCHEMA)
 
 
@@ -179,11 +231,17 @@ def _find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     spark = texts.sparkSession
     total_bytes = texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
     n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // RANGE_BYTES)
-    stride = total_bytes // min(SAMPLES_PER_RANGE * n_ranges, MAX_SAMPLES) + 1
-    plan = spark.sparkContext.broadcast(plan_sort(_sample_windows(texts, stride, settings.window), n_ranges, settings))
-    parcels = map_partitions(texts, lambda batches: _sort_runs(batches, plan.value, settings), _PARCEL_SCHEMA)
-    by_range = parcels.repartitionById(n_ranges, "range")
-    spans = map_partitions(by_range, lambda batches: _merge_range(batches, settings), _SPAN_SCHEMA)
+    every = total_bytes // min(SAMPLES_PER_RANGE * n_ranges, MAX_SAMPLES) + 1
+    plan = spark.sparkContext.broadcast(plan_sort(_sample_windows(texts, every, settings.window), n_ranges, settings))
+    first_stride, *later_strides = plan.value.strides(settings.fan_out)
+
+    # In a fixed order of its texts, a task that runs again cuts the same runs.
+    ordered = texts.sortWithinPartitions("owner", "checksum")
+    parcels = map_partitions(ordered, partial(_sort_runs, plan, first_stride, settings), _PARCEL_SCHEMA)
+    for stride in later_strides:
+        received = parcels.repartitionById(n_ranges, "range")
+        parcels = map_partitions(received, partial(_pass_on, plan, stride), _PARCEL_SCHEMA)
+    spans = map_partitions(parcels.repartitionById(n_ranges, "range"), partial(_read_off_spans, settings), _SPAN_SCHEMA)
     folder = scratch_folder(spark, "repeats")
     with_settings(spans, _FREE_SHUFFLE_FILES).write.parquet(folder)
     return read_parquet(spark, [folder], spans.schema)

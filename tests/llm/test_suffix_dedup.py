@@ -13,7 +13,7 @@ from plantlake.llm import queries, string_merge
 from plantlake.llm.batches import bytes_of
 from plantlake.llm.sparse_suffixes import RepeatSettings, anchored_suffixes, repeated_spans
 from plantlake.llm.string_merge import decode_run, encode_run, merge_runs
-from plantlake.llm.suffix_dedup import plan_sort, remove_repeats
+from plantlake.llm.suffix_dedup import SortPlan, plan_sort, remove_repeats
 from tests.llm.corpora import ODD_ROWS, cluttered, documents_of, edited, given_rows, prose
 from tests.support import assert_same_rows, given_tables
 
@@ -92,11 +92,19 @@ def test_200_bytes_are_a_repeat_and_199_are_not(spark):
     assert_same_rows(found, [*rows[:2], (3, "<>"), (4, "é"), rows[4], (6, "")])
 
 
-def test_near_copies_and_odd_rows_lose_exactly_their_repeats(spark):
+def test_many_ranges_are_reached_in_several_exchanges():
+    plan = SortPlan([bytes([letter]) for letter in b"bcdefgh"], frozenset())
+    assert [plan.strides(fan_out) for fan_out in (8, 3, 2)] == [[1], [3, 1], [4, 2, 1]]
+    routes = plan.route([b"a", b"cz", b"d", b"g", b"z"], stride=3, sender=5)
+    assert list(routes) == [(2, slice(0, 2)), (5, slice(2, 3)), (7, slice(3, 5))]
+
+
+@pytest.mark.parametrize("fan_out", [2048, 2], ids=["one exchange", "three exchanges"])
+def test_near_copies_and_odd_rows_lose_exactly_their_repeats(spark, fan_out):
     original, halves = prose(300, "original"), prose(40, "halves")
     rows = [(no, edited(original, no % 12, no)) for no in range(60)]
     rows += [(100, halves[:120]), (101, halves[120:]), (102, halves), (103, f"{prose(50, 1)} but {prose(50, 1)}")]
-    assert_equals_counting(spark, [*rows, *ODD_ROWS], RepeatSettings())
+    assert_equals_counting(spark, [*rows, *ODD_ROWS], RepeatSettings(fan_out=fan_out))
 
 
 def test_a_head_in_every_document_is_split_over_several_ranges(spark):
