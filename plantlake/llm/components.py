@@ -1,30 +1,68 @@
 """Connected components of a graph that is too large for one machine."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.llm.batches import map_partitions
 from plantlake.operators.joins import join_dimension
 from plantlake.sources.scratch import materialize
 
+EDGES_PER_TASK = 2_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges as two columns of numbers: each ``node`` with the smallest of its component, its ``root``.
+_EDGE_SCHEMA = pa.schema([("node", pa.int64()), ("neighbour", pa.int64())])
 
-    Roots themselves aren't listed. In every round a node takes its smallest neighbour as its parent.
-    The edge to the parent is then moved up to the grandparent, and the node hands its other edges
-    over to the parent (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019). The edges never
-    become more, the rounds grow as the square of the logarithm at worst, and each is written out.
-    """
 
-    def downward(one: str, other: str) -> list[str]:
-        return [f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS neighbour"]
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` vertices in memory, the smallest that these edges connect it to."""
+    roots = np.arange(count)
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _stars(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges, a bounded number at a time, by stars that connect the same nodes."""
+
+    def stars_of(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.hstack([[batch[0].to_numpy(), batch[1].to_numpy()] for batch in edges])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        roots = nodes[smallest_connected(len(nodes), *numbers.reshape(2, -1))]
+        return pa.record_batch([nodes[nodes != roots], roots[nodes != roots]], _EDGE_SCHEMA)
 
-    edges = materialize(edges.toDF("a", "b").where("a != b").selectExpr(*downward("a", "b")).distinct())
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= edges_at_once:
+            yield stars_of(pending)
+            pending = []
+    if pending:
+        yield stars_of(pending)
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For stored edges as two columns of numbers: each ``node`` with the smallest of its component, its ``root``.
+
+    Roots themselves aren't listed. Each task first reduces its own edges to stars. Then, in every
+    step, a node takes its smallest neighbour as its parent. The edge to the parent is moved up to the
+    grandparent, and the node hands its other edges over to the parent (Liu and Tarjan, "Simple
+    concurrent labeling algorithms", 2019). The edges never become more, the steps grow as the square
+    of the logarithm at worst, and each is written out.
+    """
+    shares = edges.coalesce(math.ceil((edges.count() + 1) / edges_per_task))
+    edges = materialize(map_partitions(shares, lambda batches: _stars(batches, edges_per_task), _EDGE_SCHEMA))
     while True:
         parents = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
         grandparents = parents.toDF("neighbour", "grandparent")
         placed = join_dimension(join_dimension(edges, parents, ["node"]), grandparents, ["neighbour"], "left")
-        if placed.where("neighbour != parent OR grandparent IS NOT NULL").isEmpty():
+        if not placed.where("neighbour != parent OR grandparent IS NOT NULL").count():
             return parents.toDF("node", "root")
-        moved = downward("IF(neighbour = parent, node, parent)", "nvl(grandparent, neighbour)")
-        edges = materialize(placed.selectExpr(*moved).where("node != neighbour").distinct())
+        moved = "IF(neighbour = parent, node, parent), nvl(grandparent, neighbour)"
+        downwards = placed.selectExpr(f"greatest({moved}) AS node", f"least({moved}) AS neighbour")
+        edges = materialize(downwards.where("node != neighbour").distinct())

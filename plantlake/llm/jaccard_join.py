@@ -1,164 +1,82 @@
 """The self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Documents with the same words become one *node*, so exact copies cost nothing further.
-2. The nodes are shuffled on the hashes of their MinHash bands. Each bucket with several nodes is
-   named after the smallest, its *leader*, and the buckets of one leader form a group. Near copies
-   share many buckets but few groups, so their texts travel only a few times.
-3. A large group is split into blocks, and each pair of blocks is a *tile* of bounded size.
-4. A tile verifies, on the full n-gram sets, the pairs whose first shared bucket is in its group, so
-   every candidate is verified exactly once. It reports links per node and a spanning forest, never pairs.
-5. The classes are the connected components of those forests.
+2. The nodes are shuffled on the hashes of their MinHash bands (``minhash``). Each bucket with several
+   nodes is named after the smallest, its *leader*, and the buckets of one leader form a group. Near
+   copies share many buckets but few groups, so their texts travel only a few times.
+3. Groups that are too large for one task are thinned out by exact shortcuts (``crowds``).
+4. The candidates are verified on their full n-gram sets (``tiles``).
+5. The classes are the connected components of the links (``components``).
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby, islice
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlake.llm.batches import map_partitions, sliced, with_computed
+from plantlake.llm.batches import with_computed
 from plantlake.llm.components import connected_components
 from plantlake.llm.corpus import row_key, unused_name, whole_text
+from plantlake.llm.crowds import clique_links, crowd_layouts, sort_out_crowds
 from plantlake.llm.minhash import SIGNATURE_TYPE, Banding
+from plantlake.llm.tiles import ALONE, BlockSize, tile_seats, verify_tiles
 from plantlake.operators.joins import join_dimension
-from plantlake.sources.scratch import materialize
-
-_TILE = ("leader", "first_block", "second_block")
-_LINK_SCHEMA = pa.schema([(name, pa.int64()) for name in ("node", "root", "links")])
-_ALONE = -1
-
-# Intersections are counted in steps of this many 64-bit words, and results sent in batches of this many rows.
-_WORDS_AT_ONCE = 1 << 20
-_ROWS_AT_ONCE = 10_000
-
-
-@dataclass(frozen=True)
-class BlockSize:
-    """How many nodes, and how many n-grams in all, a block of a group holds on average at most."""
-
-    nodes: int = 1024
-    ngrams: int = 500_000
-
-
-class _Seat(NamedTuple):
-    """A node in a tile. ``leaders`` names its bucket in each band, or ``_ALONE`` if it shares none there."""
-
-    tile: tuple[int, int, int]
-    block: int
-    node: int
-    copies: int
-    leaders: np.ndarray
-    ngrams: np.ndarray
-
-
-def _candidates(seats: list[_Seat]) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of seats that this tile must verify."""
-    leader, first_block, second_block = seats[0].tile
-    blocks, leaders = np.array([seat.block for seat in seats]), np.array([seat.leaders for seat in seats])
-    rows, columns = np.flatnonzero(blocks == first_block), np.flatnonzero(blocks == second_block)
-    agree = leaders[rows, None] == np.where(leaders == _ALONE, _ALONE - 1, leaders)[None, columns]
-    owned = agree.any(axis=2) & np.take_along_axis(leaders[rows] == leader, agree.argmax(axis=2), axis=1)
-    row_no, column_no = np.nonzero(np.triu(owned, 1) if first_block == second_block else owned)
-    return rows[row_no], columns[column_no]
-
-
-def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of pairs of sets, from bit sets over the elements that two or more of them hold."""
-    sizes = np.array([len(members) for members in sets])
-    _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = (holders > 1)[element]
-    bit = (np.cumsum(holders > 1) - 1)[element[is_shared]]
-    bit_sets = np.zeros((len(sets), bit.max(initial=0) // 64 + 1), np.uint64)
-    set_no = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    np.add.at(bit_sets.ravel(), set_no * bit_sets.shape[1] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
-    common, step = np.empty(len(left), np.int64), _WORDS_AT_ONCE // bit_sets.shape[1] + 1
-    for first in range(0, len(left), step):
-        part = slice(first, first + step)
-        common[part] = np.bitwise_count(bit_sets[left[part]] & bit_sets[right[part]]).sum(axis=1)
-    return common / (sizes[left] + sizes[right] - common)
-
-
-def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` vertices, the smallest that these edges connect it to."""
-    roots = np.arange(count)
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-def _verify_tile(seats: list[_Seat], threshold: float) -> Iterable[tuple[int, int, int]]:
-    """For seats in order of their nodes: each linked node, its root here, and the documents it is linked to."""
-    left, right = _candidates(seats)
-    if not len(left):
-        return []
-    is_link = _similarities([seat.ngrams for seat in seats], left, right) >= threshold
-    left, right = left[is_link], right[is_link]
-    nodes, copies = np.array([(seat.node, seat.copies) for seat in seats]).T
-    links = (np.bincount(left, copies[right], len(seats)) + np.bincount(right, copies[left], len(seats))).astype(int)
-    roots = nodes[_smallest_connected(len(seats), left, right)]
-    return np.column_stack([nodes, roots, links])[links > 0].tolist()
-
-
-def _verify(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
-    def seats() -> Iterator[_Seat]:
-        for batch in sliced(batches):
-            tiles = zip(*(batch[name].to_pylist() for name in _TILE))
-            numbers = (batch[name].to_pylist() for name in ("block", "node", "copies"))
-            leaders = batch["leaders"].flatten().to_numpy().reshape(-1, banding.bands)
-            ngrams = banding.ngrams(batch["text"])
-            yield from map(_Seat, tiles, *numbers, leaders, (_distinct(ngrams.of(no)) for no in range(len(batch))))
-
-    tiles = groupby(seats(), lambda seat: seat.tile)
-    found = (row for _, tile in tiles for row in _verify_tile(list(tile), banding.threshold))
-    while rows := list(islice(found, _ROWS_AT_ONCE)):
-        yield pa.record_batch(list(zip(*rows)), _LINK_SCHEMA)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
-
-
-def _bucket_members(nodes: DataFrame, banding: Banding) -> DataFrame:
-    """The nodes that share a bucket with another, each with its ``leaders`` by band."""
+from plantlake.sources.scratch import materialize, materialize_counted
+
+_ONE_TILE = {"main_clique": ALONE, "clique_blocks": 0, "other_blocks": 1}
+
+
+def _bucket_members(documents: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
+    """The nodes that share a bucket with another, each with its ``leaders`` by band and its ``text``."""
     entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = materialize(buckets.where("leader < last").drop("last"))
-    leaders = (
-        join_dimension(entries, shared, ["bucket"])
+    return (
+        join_dimension(entries, materialize(buckets.where("leader < last").drop("last")), ["bucket"])
         .groupBy("node")
         .agg(F.expr("map_from_entries(collect_list(struct(band, leader))) AS leader_of"))
-        .selectExpr("node", f"transform(sequence(0, {banding.bands - 1}), b -> nvl(leader_of[b], {_ALONE})) AS leaders")
+        .selectExpr("node", f"transform(sequence(0, {banding.bands - 1}), b -> nvl(leader_of[b], {ALONE})) AS leaders")
+        .join(nodes.select("node", "key", "copies", "n_ngrams"), "node")
+        .hint("shuffle_hash")
+        .join(documents.select(row_key().alias("key"), whole_text().alias("text")), "key")
+        .dropDuplicates(["key"])
     )
-    return leaders.join(nodes.select("node", "key", "copies", "n_ngrams"), "node")
 
 
-def _links(documents: DataFrame, nodes: DataFrame, banding: Banding, block_size: BlockSize) -> DataFrame:
-    """What the tiles report: a ``node``, a ``root`` that it is connected to, and a part of its ``links``."""
-    members = materialize(_bucket_members(nodes, banding))
-    in_groups = members.withColumn("leader", F.explode(F.array_distinct(F.array_remove("leaders", _ALONE))))
-    blocks = F.ceil(F.greatest(F.count("*") / block_size.nodes, F.sum("n_ngrams") / block_size.ngrams))
-    large = materialize(in_groups.groupBy("leader").agg(F.least(blocks, F.count("*")).alias("blocks")).where("blocks > 1"))
-    seats = (
-        join_dimension(in_groups, large, ["leader"], "left")
-        .hint("shuffle_hash")
-        .join(documents.select(row_key().alias("key"), "text"), "key")
-        .dropDuplicates(["key", "leader"])
-        .selectExpr("*", "pmod(xxhash64(key), nvl(blocks, 1)) AS block", "explode(sequence(0, nvl(blocks, 1) - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS first_block", "greatest(block, other) AS second_block")
-        .select(*_TILE, "block", "node", "copies", "leaders", whole_text().alias("text"))
+def _links(members: DataFrame, banding: Banding, block_size: BlockSize) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and a part of its ``links``."""
+    in_groups = members.withColumn("leader", F.explode(F.array_distinct(F.array_remove("leaders", ALONE))))
+    sizes = in_groups.groupBy("leader").agg(F.count("*").alias("size"), F.sum("n_ngrams").alias("ngrams"))
+    crowds, n_crowds = materialize_counted(sizes.where(block_size.blocks(F.col("size"), F.col("ngrams")) > 1))
+    if not n_crowds:
+        layout = {"clique": F.col("node")} | {name: F.lit(value) for name, value in _ONE_TILE.items()}
+        return verify_tiles(tile_seats(in_groups.withColumns(layout)), banding)
+
+    in_groups = join_dimension(in_groups, crowds.drop("ngrams"), ["leader"], "left")
+    sorted_out = materialize(sort_out_crowds(in_groups.where("size IS NOT NULL"), banding))
+    remaining = (
+        in_groups.join(sorted_out.drop("copies"), "node", "left")
+        .where("size IS NULL OR NOT is_loner")
+        .withColumn("clique", F.coalesce("clique", "node"))
     )
-    by_tile = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    return map_partitions(by_tile, lambda batches: _verify(batches, banding), _LINK_SCHEMA)
+    layouts = materialize(crowd_layouts(remaining.where("size IS NOT NULL"), block_size))
+    seats = tile_seats(join_dimension(remaining, layouts, ["leader"], "left").fillna(_ONE_TILE))
+    return verify_tiles(seats, banding).union(clique_links(sorted_out))
 
 
-def jaccard_classes(documents: DataFrame, banding: Banding = Banding(), block_size: BlockSize = BlockSize()) -> DataFrame:
+def _class_verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For the ``fingerprint`` of each node with links: ``n_links``, and the ``first`` row and ``size`` of its class."""
+    linked = materialize(
+        nodes.drop("buckets")
+        .join(connected_components(links.select("node", "root")), "node", "left")
+        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumns({"root": F.coalesce("root", "node"), "n_links": F.expr("nvl(links, 0) + copies - 1")})
+        .where("n_links > 0")
+    )
+    classes = linked.groupBy("root").agg(F.min(F.struct("key", "doc_id")).alias("first"), F.sum("copies").alias("size"))
+    return join_dimension(linked.select("fingerprint", "root", "n_links"), materialize(classes), ["root"])
+
+
+def jaccard_classes(
+    documents: DataFrame, banding: Banding = Banding(), block_size: BlockSize = BlockSize()
+) -> DataFrame:
     """For each row: ``doc_id``, its ``key``, ``class_id``, ``class_size``, ``n_links`` and ``is_first``.
 
     Two documents are linked if the similarity of their n-gram sets reaches the threshold; no link is
@@ -180,16 +98,9 @@ def jaccard_classes(documents: DataFrame, banding: Banding = Banding(), block_si
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "doc_id", "n_ngrams", "buckets")).alias("first"))
         .select("fingerprint", "copies", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    found = materialize(_links(documents, nodes, banding, block_size))
-    linked = materialize(
-        nodes.join(connected_components(found.select("node", "root")), "node", "left")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .selectExpr("fingerprint", "key", "doc_id", "copies", "nvl(root, node) AS root", "nvl(links, 0) + copies - 1 AS n_links")
-        .where("n_links > 0")
-    )
-    classes = linked.groupBy("root").agg(F.min(F.struct("key", "doc_id")).alias("first"), F.sum("copies").alias("size"))
-    verdicts = join_dimension(linked.select("fingerprint", "root", "n_links"), materialize(classes), ["root"])
-    return join_dimension(signed.drop("buckets"), materialize(verdicts), ["fingerprint"], "left").selectExpr(
+    links = materialize(_links(materialize(_bucket_members(documents, nodes, banding)), banding, block_size))
+    verdicts = materialize(_class_verdicts(nodes, links))
+    return join_dimension(signed.drop("buckets"), verdicts, ["fingerprint"], "left").selectExpr(
         "doc_id",
         "key",
         "IF(first IS NULL, doc_id, first.doc_id) AS class_id",

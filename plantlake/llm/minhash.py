@@ -53,6 +53,12 @@ class Banding:
         """The n-grams of lower-cased words, which white space separates. A shorter text is one n-gram."""
         return ngrams_of(words_of(pc.utf8_lower(texts)), self.ngram_words, pad_short=True)
 
+    def ngram_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct :meth:`ngrams`."""
+        ngrams = self.ngrams(texts)
+        ordered = (np.sort(ngrams.of(no)) for no in range(len(texts)))
+        return [np.delete(values, np.flatnonzero(values[1:] == values[:-1])) for values in ordered]
+
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """For each text: a 128-bit ``fingerprint`` of its words, its ``n_ngrams``, and its bucket in each band."""
         ngrams = self.ngrams(texts)

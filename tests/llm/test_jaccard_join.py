@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantlake.llm import queries
+from plantlake.llm import jaccard_join, queries
 from plantlake.llm.components import connected_components
 from plantlake.llm.jaccard_join import BlockSize, drop_near_duplicates, jaccard_classes
 from plantlake.llm.minhash import Banding
@@ -38,7 +38,7 @@ def joined_by_loops(rows):
     links = [(a, b) for (a, b), shared in common.items() if 5 * shared >= 4 * (sizes[a] + sizes[b] - shared)]
     degree, component = Counter(no for link in links for no in link), components_by_loops(range(len(rows)), links)
     ids = [doc_id for doc_id, _ in rows]
-    smallest = [min((ids[other] for other in component[no] if ids[other] is not None), default=None) for no in component]
+    smallest = [min({ids[other] for other in component[no]} - {None}, default=None) for no in component]
     return [(ids[no], smallest[no], degree[no], len(component[no])) for no in component]
 
 
@@ -78,10 +78,22 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, no_broadcast, rows, b
     assert_same_rows(found.select(RESULT), joined_by_loops(rows))
 
 
+@pytest.mark.parametrize("own_words, n_links", [(1, 599), (30, 0)], ids=["near copies", "one common passage"])
+def test_a_crowd_is_settled_without_comparing_its_pairs(spark, monkeypatch, own_words, n_links):
+    seats, verify_tiles = [], jaccard_join.verify_tiles
+    monkeypatch.setattr(jaccard_join, "verify_tiles", lambda *given: seats.append(given[0]) or verify_tiles(*given))
+    rows = [(no, " ".join([prose(100, "page"), *(f"d{no}w{at}" for at in range(own_words))])) for no in range(600)]
+    found = jaccard_classes(documents_of(spark, rows), block_size=BlockSize(nodes=10))
+    assert_same_rows(found.select("doc_id", "n_links", "class_size"), [(no, n_links, n_links + 1) for no in range(600)])
+    # By chance, a band can leave a bucket of up to ten nodes, which is no crowd.
+    assert seats[0].count() <= 10
+
+
 def test_the_threshold_itself_is_a_link(spark):
     parts = [f"w{no}" for no in range(15)]
     rows = [(1, " ".join(parts[:12])), (2, " ".join(parts[:14])), (3, " ".join(parts[3:]))]
-    assert_same_rows(jaccard_classes(documents_of(spark, rows)).select(RESULT), [(1, 1, 1, 2), (2, 1, 1, 2), (3, 3, 0, 1)])
+    found = jaccard_classes(documents_of(spark, rows))
+    assert_same_rows(found.select(RESULT), [(1, 1, 1, 2), (2, 1, 1, 2), (3, 3, 0, 1)])
 
 
 def test_the_given_documents_lose_no_link(spark):
@@ -102,10 +114,12 @@ def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(documents_of(spark, [])).collect() == []
 
 
-def test_components_of_a_long_path_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 10_000])
+def test_components_of_a_long_path_a_star_and_random_edges(spark, edges_per_task):
     draw = random.Random(1)
     path = draw.sample(range(200), 200)
     edges = [*zip(path, path[1:]), *((399, no) for no in range(300, 400))]
     edges += [(draw.randrange(500, 700), draw.randrange(500, 700)) for _ in range(150)]
     expected = [(node, min(rest)) for node, rest in components_by_loops(range(700), edges).items() if node > min(rest)]
-    assert_same_rows(connected_components(literal_rows(spark, edges, "a bigint, b bigint")), expected)
+    scattered = literal_rows(spark, draw.sample(edges, len(edges)), "a bigint, b bigint")
+    assert_same_rows(connected_components(scattered, edges_per_task), expected)
