@@ -8,6 +8,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(columns: Iterable[str], wanted: str) -> str:
+    """A name for a working column that clashes with none of ``columns``."""
+    taken = {column.lower() for column in columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def text_literal(value: str) -> str:
     """A string as a SQL literal. ``$`` is escaped so that ``${...}`` isn't taken for a variable."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

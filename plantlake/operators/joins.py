@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.functions.sql import quoted
+from plantlake.functions.sql import quoted, unused_name
 from plantlake.operators.tuning import fits_broadcast, looks_small
 from plantlake.sources.literal import literal_rows
 
@@ -49,21 +49,19 @@ def join_salted(
     salts. In a stream, every key gets ``stream_salts``.
     """
     _require_fact_join(how)
+    key, salts, salt = (unused_name(facts.columns + dimension.columns, name) for name in ("_key", "_salts", "_salt"))
     if facts.isStreaming:
-        sides = [side.withColumn("_salts", F.lit(stream_salts)) for side in (facts, dimension)]
+        sides = [side.withColumn(salts, F.lit(stream_salts)) for side in (facts, dimension)]
     else:
         hot_keys = [] if looks_small(facts) else _hot_keys(facts, keys, rows_per_salt)
         if not hot_keys:
             return facts.join(dimension, list(keys), how)
-        salts = F.broadcast(literal_rows(facts.sparkSession, hot_keys, "_key bigint, _salts bigint"))
-        sides = [
-            side.withColumn("_key", _key_hash(facts, keys)).join(salts, "_key", "left").drop("_key")
-            for side in (facts, dimension)
-        ]
+        hot = F.broadcast(literal_rows(facts.sparkSession, hot_keys, f"{key} bigint, {salts} bigint"))
+        sides = [side.withColumn(key, _key_hash(facts, keys)).join(hot, key, "left") for side in (facts, dimension)]
     # The input partition is the salt: it spreads even identical rows, and a retried task draws it again.
-    salted_facts = sides[0].selectExpr("* EXCEPT (_salts)", "spark_partition_id() % nvl(_salts, 1) AS _salt")
-    salted_dimension = sides[1].selectExpr("* EXCEPT (_salts)", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
-    return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
+    drawn = f"spark_partition_id() % nvl({salts}, 1)", f"explode(sequence(0, nvl({salts}, 1) - 1))"
+    salted = [side.withColumn(salt, F.expr(draw)).drop(key, salts) for side, draw in zip(sides, drawn)]
+    return salted[0].join(salted[1], [*keys, salt], how).drop(salt)
 
 
 def _require_fact_join(how: str) -> None:

@@ -26,7 +26,7 @@ REGISTER = [(1, "hot", "GAS"), (1, "hot", "GAS"), (2, "hot", None), (None, "D1",
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
     facts = spark.range(0, 6000, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key")
-    dimension = spark.range(80).selectExpr("int(id % 40) AS key", "id AS detail")
+    dimension = spark.range(80).selectExpr("int(id % 40) AS key", "id AS detail", "id AS _salts", "id AS _key")
     joined = join_salted(facts, dimension, ["key"], how, rows_per_salt=300)
     assert "_salt" in physical_plan(joined)
     assert_same_rows(joined, facts.join(dimension, "key", how))

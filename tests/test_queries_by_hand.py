@@ -229,13 +229,3 @@ def test_a_late_reading_revises_the_quality_of_its_window(run):
     feed = batches(first, [Reading(4, at(4), status="FAULT")])
     found = run(scoring.stream_model_quality, current_readings=feed, **MODELS)
     assert_same_rows(found, [(at(0), 2, 1, 1 / 3), (at(5), 1, 1, 1.0)])
-
-
-def test_scoring_follows_the_staging_the_promotion_and_the_rollback(run):
-    feed = batches(*([Reading(number)] for number in range(4)))
-    assert sorted(run(scoring.model_rollout_rollback, current_readings=feed, **MODELS)) == [
-        (0, 1, 2, "NOMINAL", "FAULT"),
-        (1, 2, 4, "FAULT", None),
-        (2, 3, 2, "NOMINAL", None),
-        (3, 4, 2, "NOMINAL", None),
-    ]

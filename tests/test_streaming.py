@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plantlake.ml.experiment import model_store
 from plantlake.ml.linear import LinearModel
+from plantlake.ml.registry import ModelRegistry
 from plantlake.operators.plants import gold_counts, gold_rows
 from plantlake.operators.repair import interpolated
 from plantlake.operators.windows import figures, newest, plant_window_totals
@@ -27,7 +30,7 @@ from plantlake.streaming.figures import (
 from plantlake.streaming.gold import keep_cleaned_gold, start_cleaned_gold
 from plantlake.streaming.landing import LandingTable
 from plantlake.streaming.runner import StreamOptions, for_each_batch
-from plantlake.streaming.scoring import keep_model_quality
+from plantlake.streaming.scoring import append_served_predictions, keep_model_quality
 from tests.support import (
     BAD,
     DAY,
@@ -217,6 +220,23 @@ def test_only_the_windows_that_a_batch_reaches_are_scored_again(database, landin
     assert_same_rows(quality.read(), [(at(0), 1, 1, 1.0), (at(DAY), 2, 1, 1 / 3), (at(DAY + 5), 1, 1, 1.0)])
 
 
+def test_scoring_follows_the_staging_the_promotion_and_the_rollback(database, landing, deliver, table, options, model):
+    registry = ModelRegistry(database)
+    model_store(database).save({"sound": model, "alarmist": replace(model, coefficients=[[1, 0, 0, 0], [0, 0, 0, 0]])})
+    steps = [partial(registry.promote, "sound"), partial(registry.register, "alarmist"), partial(registry.roll_out, 2)]
+    for number, step in enumerate([*steps, registry.roll_back, registry.roll_back]):
+        step()
+        deliver(Reading(number))
+        append_served_predictions(landing.read_stream(), registry, table, options).awaitTermination()
+    assert [row[-3:] for row in rows_of(table.read())] == [
+        (1, "NOMINAL", None),
+        (1, "NOMINAL", "FAULT"),
+        (2, "FAULT", None),
+        (1, "NOMINAL", None),
+        (None, None, None),
+    ]
+
+
 def test_late_hits_extend_and_join_alerts_also_across_a_failure(database, landing, deliver, options, model):
     judged, alerts = database.table("judged"), database.table("alerts")
 
