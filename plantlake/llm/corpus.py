@@ -1,7 +1,5 @@
 """The tables of a text corpus, and how their rows are told apart."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +33,3 @@ def row_key() -> Column:
     """
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_AFTER_EVERY_ID))
     return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text_hash"))
-
-
-def unused_name(columns: Iterable[str], wanted: str) -> str:
-    """A name for a working column that clashes with none of ``columns``."""
-    taken = {column.lower() for column in columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from plantlake.functions.sql import unused_name
 from plantlake.llm.batches import with_computed
-from plantlake.llm.corpus import unused_name, whole_text
+from plantlake.llm.corpus import whole_text
 from plantlake.llm.words import normalised
 
 _MATCHES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "item_words", "distance", "end_word")]))

@@ -12,9 +12,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantlake.functions.sql import unused_name
 from plantlake.llm.batches import with_computed
 from plantlake.llm.components import connected_components
-from plantlake.llm.corpus import row_key, unused_name, whole_text
+from plantlake.llm.corpus import row_key, whole_text
 from plantlake.llm.crowds import clique_links, crowd_layouts, sort_out_crowds
 from plantlake.llm.minhash import SIGNATURE_TYPE, Banding
 from plantlake.llm.tiles import ALONE, BlockSize, tile_seats, verify_tiles

@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from plantlake.functions.sql import unused_name
 from plantlake.llm.batches import bytes_of, map_partitions, sliced
-from plantlake.llm.corpus import unused_name
 from plantlake.llm.sparse_suffixes import RepeatSettings, anchored_suffixes, repeated_spans
 from plantlake.llm.string_merge import Entry, decode_run, encode_run, merge_runs
 from plantlake.session import with_settings
@@ -274,7 +274,8 @@ def remove_repeats(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # Two numbers that determine a row's text, and so its spans, even where ids are missing or repeated.
-    identity = [F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)).alias("owner"), F.crc32(text).alias("checksum")]
+    owner = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text))
+    identity = [owner.alias("owner"), F.crc32(text).alias("checksum")]
     key, found = (unused_name(documents.columns, name) for name in ("key", "found"))
     spans = (
         _find_repeats(documents.select(*identity, text.alias("text")), settings)
