@@ -12,12 +12,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantlake.session import runs_locally
+from plantlake.session import runs_locally, with_settings
 from plantlake.sources.files import Files, OwnFolders
 from plantlake.sources.parquet import read_parquet, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -80,3 +82,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     folder = scratch_folder(rows.sparkSession, "rows")
     row_count = write_parquet(rows, folder)["row_count"]
     return read_parquet(rows.sparkSession, [folder], rows.schema), row_count
+
+
+def materialize_freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` after large shuffles, whose files then go at once and not at a later garbage collection."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    with_settings(rows, _FREE_SHUFFLE_FILES).write.parquet(folder)
+    return read_parquet(rows.sparkSession, [folder], rows.schema)
