@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before it kept, and is written
 out as Parquet before the next starts. ``sf_dir`` is the folder of the tables ``documents`` and ``benchmark``.
+
+Every stage reads texts of any length whole, takes nulls in any column, and turns an empty table into
+an empty one. All but the last return the columns that they were given, extra ones included. Rows
+that repeat, or that lack or share an id, are judged one by one; only the second stage drops a repeat.
 """
 
 from pyspark.sql import DataFrame, SparkSession
