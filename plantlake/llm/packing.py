@@ -10,6 +10,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,8 +33,8 @@ PIECE_SCHEMA = pa.schema(
 # A sequence id is the number of its partition, followed by this many bits that count the partition's sequences.
 _SEQUENCE_BITS = 32
 
-# The leftovers of this many partitions are merged by one task.
-PARTITIONS_PER_MERGE = 32
+# One task merges about this many of the windows that are left open, and leaves at most one of them with a gap.
+WINDOWS_PER_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -129,9 +130,9 @@ def _piece_rows(windows: Iterable[Window]) -> pa.RecordBatch:
     return pa.record_batch([[row[place] for row in rows] for place in range(len(PIECE_SCHEMA))], PIECE_SCHEMA)
 
 
-def _windows_of(rows: pa.Table, sequence_length: int) -> Iterator[Window]:
-    ordered = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist()
-    for sequence_id, members in groupby(ordered, lambda row: row["sequence_id"]):
+def _windows_of(batches: Iterable[pa.RecordBatch], sequence_length: int) -> Iterator[Window]:
+    ordered = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("sequence_id", "offset"))
+    for sequence_id, members in groupby(ordered, itemgetter("sequence_id")):
         pieces = [Piece(*(row[name] for name in Piece._fields)) for row in members]
         yield Window(sequence_length - sum(piece.length for piece in pieces), sequence_id, pieces)
 
@@ -164,8 +165,8 @@ def pack_documents(
             yield rows(closed, "closed")
         yield rows(packer.open, "open")
 
-    def merge_leftovers(pieces: pa.Table) -> pa.Table:
-        return pa.table(_piece_rows(merge_windows(_windows_of(pieces, settings.sequence_length))))
+    def merge_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _piece_rows(merge_windows(_windows_of(batches, settings.sequence_length)))
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     packed = map_partitions(texts, pack_partition, PIECE_SCHEMA.append(pa.field("state", pa.string())))
@@ -175,7 +176,7 @@ def pack_documents(
         return read_parquet(documents.sparkSession, [folder], packed.schema).where(condition).drop("state")
 
     leftovers = stored("state = 'open'")
-    merge_group = F.expr(f"shiftright(sequence_id, {_SEQUENCE_BITS}) div {PARTITIONS_PER_MERGE}")
-    merged = leftovers.groupBy(merge_group).applyInArrow(merge_leftovers, leftovers.schema)
-    merged.write.parquet(f"{folder}/state=merged", compression="zstd")
+    tasks = leftovers.where("offset = 0").count() // WINDOWS_PER_MERGE + 1
+    dealt = leftovers.repartitionById(tasks, F.pmod(F.hash("sequence_id"), F.lit(tasks)))
+    map_partitions(dealt, merge_leftovers, PIECE_SCHEMA).write.parquet(f"{folder}/state=merged", compression="zstd")
     return stored("state != 'open'")
