@@ -36,9 +36,7 @@ from plantlake.functions.sql import unused_name
 from plantlake.llm.batches import bytes_of, map_partitions, sliced
 from plantlake.llm.sparse_suffixes import RepeatSettings, anchored_suffixes, repeated_spans
 from plantlake.llm.string_merge import Entry, decode_run, encode_run, merge_runs
-from plantlake.session import with_settings
-from plantlake.sources.parquet import read_parquet
-from plantlake.sources.scratch import scratch_folder
+from plantlake.sources.scratch import materialize_freeing_shuffles
 
 # A task sorts this many suffixes at a time.
 RUN_SUFFIXES = 150_000
@@ -51,8 +49,6 @@ SAMPLES_PER_RANGE = 100
 MAX_SAMPLES = 4_000_000
 MIN_CROWDED_SAMPLES = 50
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # A parcel holds a part of a run, or spans that the sender has already found.
 _PARCEL_SCHEMA = pa.schema([("range", pa.int32()), ("run", pa.binary()), ("spans", pa.binary())])
 _SATELLITES = pa.schema({"before": pa.binary(), "owner": pa.int64(), "checksum": pa.uint32(), "anchor": pa.uint32()})
@@ -242,9 +238,7 @@ def _find_repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         received = parcels.repartitionById(n_ranges, "range")
         parcels = map_partitions(received, partial(_pass_on, plan, stride), _PARCEL_SCHEMA)
     spans = map_partitions(parcels.repartitionById(n_ranges, "range"), partial(_read_off_spans, settings), _SPAN_SCHEMA)
-    folder = scratch_folder(spark, "repeats")
-    with_settings(spans, _FREE_SHUFFLE_FILES).write.parquet(folder)
-    return read_parquet(spark, [folder], spans.schema)
+    return materialize_freeing_shuffles(spans)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ Tasks open shards through ``pyarrow.fs``, so the folder must be on a store that
 import struct
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
@@ -143,6 +144,14 @@ def _locate(folder: str, file: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(f"{folder}/{file}", safe=":/@").replace("s3a://", "s3://", 1))
 
 
+@contextmanager
+def open_shard(folder: str, file: str) -> Iterator[ShardReader]:
+    """Open one of the files that a corpus's manifest names. This needs no Spark, so a training job can do it too."""
+    system, path = _locate(folder, file)
+    with system.open_input_file(path) as opened:
+        yield ShardReader(opened)
+
+
 def write_token_files(
     documents: DataFrame, vocabulary: str, folder: str, end_id: int, block_tokens: int = BLOCK_TOKENS
 ) -> None:
@@ -202,10 +211,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            system, path = _locate(folder, shard["file"])
-            with system.open_input_file(path) as file:
-                yield from _shard_documents(ShardReader(file), shard["first_token"])
+            with open_shard(folder, shard["file"]) as reader:
+                yield from _shard_documents(reader, shard["first_token"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     tasks = manifest.selectExpr("nvl(max(shard), 0) + 1").first()[0]
     return map_partitions(manifest.repartitionById(tasks, F.col("shard").cast("int")), read_shards, _DOCUMENT_SCHEMA)
+
+
+def read_tokens(spark: SparkSession, folder: str, first: int, end: int) -> np.ndarray:
+    """The corpus's ids from position ``first`` up to ``end``, as far as it has them, from only the blocks concerned."""
+    overlaps = (F.col("first_token") < end) & (F.col("first_token") + F.col("n_tokens") > first)
+    parts = [np.empty(0, ID_TYPE)]
+    for shard in sorted(spark.read.parquet(f"{folder}/manifest").where(overlaps).collect()):
+        with open_shard(Files(spark).qualified(folder), shard.file) as reader:
+            parts.append(reader.tokens(max(first - shard.first_token, 0), min(end - shard.first_token, shard.n_tokens)))
+    return np.concatenate(parts)

@@ -22,6 +22,7 @@ from plantlake.llm.token_files import (
     bits_per_id,
     pack_bits,
     read_token_files,
+    read_tokens,
     unpack_bits,
     write_token_files,
 )
@@ -175,6 +176,8 @@ def test_odd_rows_come_back_in_id_order_from_several_shards(spark, tmp_path):
     ids = [ids_of(text, WORDS, 2) for _, text in ordered]
     starts = accumulate((len(each) // 4 for each in ids), initial=0)
     assert_same_rows(read_token_files(spark, folder), zip((doc_id for doc_id, _ in ordered), starts, ids))
+    for first, end in [(0, 10**9), (700, 9000), (5, 5)]:
+        assert read_tokens(spark, folder, first, end).tobytes() == b"".join(ids)[4 * first : 4 * end]
     with pytest.raises(FileExistsError):
         write_token_files(documents_of(spark, rows), vocabulary_path(WORDS), folder, 2)
 
