@@ -32,8 +32,8 @@ FOLDS = 4
 # A text is as toxic as its worst passage of so many windows, however much harmless text surrounds that.
 PASSAGE_WINDOWS = 32
 
-# A code tells its class if this share of the class's documents hold it, which is so many times the other class's
-# share, with a G statistic that chance reaches once in a thousand.
+# A code tells its class if it occurs this often per document of the class, which is so many times as often as in the
+# other class, with a G statistic that chance reaches once in a thousand.
 MIN_SUPPORT = 0.01
 MIN_LIFT = 20.0
 MIN_EVIDENCE = 10.83
@@ -71,6 +71,10 @@ class _Coded(NamedTuple):
     codes: np.ndarray
     likeness: int
 
+    def distinct_words(self) -> np.ndarray:
+        """The codes of each different word once. A stem is thus there as often as the text has words with it."""
+        return self.codes[np.sort(np.unique(self.codes[:, 1], return_index=True)[1])].ravel()
+
 
 def _coded(texts: pa.Array) -> list[_Coded]:
     vocabulary, numbers, bounds = split_words(normalised(texts))
@@ -138,12 +142,12 @@ class Dictionaries:
         return pa.StructArray.from_arrays(columns, fields=list(_WINDOW_COUNTS))
 
 
-def _joined(code_sets: Sequence[np.ndarray]) -> Hashes:
-    return Hashes(np.concatenate([np.empty(0, np.uint64), *code_sets]), bounds_of(list(map(len, code_sets))))
+def _joined(documents: Sequence[np.ndarray]) -> Hashes:
+    return Hashes(np.concatenate([np.empty(0, np.uint64), *documents]), bounds_of(list(map(len, documents))))
 
 
 def _telling_codes(own: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> pa.Array:
-    """The codes that far more of a class's documents hold than of the other's. Documents are sets of codes here."""
+    """The codes that are far commoner in the distinct words of a class's documents than in the other's."""
     codes, here = np.unique(_joined(own).values, return_counts=True)
     elsewhere = np.sort(_joined(other).values)
     there = np.searchsorted(elsewhere, codes, "right") - np.searchsorted(elsewhere, codes)
@@ -169,7 +173,7 @@ def _train_dictionary(own: Sequence[np.ndarray], other: Sequence[np.ndarray], si
 def fit_dictionaries(toxic: pa.Array, ordinary: pa.Array, settings: ToxicitySettings) -> Dictionaries:
     """Train on texts in memory. Of near copies one counts, or all their rare words would seem to tell the class."""
     classes = [
-        {text.likeness: pc.unique(text.codes.ravel()).to_numpy() for at in slices(texts) for text in _coded(texts[at])}
+        {text.likeness: text.distinct_words() for part in slices(texts) for text in _coded(texts[part])}
         for texts in (toxic, ordinary)
     ]
     folds = {likeness: no % FOLDS for texts in classes for no, likeness in enumerate(texts)}
