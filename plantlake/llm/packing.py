@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences, online and in bounded space.
 
-A document is cut only into whole sequences and one remainder. Each partition keeps a fixed number
+A document is cut into whole sequences and one remainder. Each partition keeps a fixed number
 of open windows and puts a remainder into the fullest one that has room for it. If none has, the
 fullest is emitted and a new one opened. The windows still open at the end are merged across
 partitions, and are all that is ever shuffled.
@@ -39,9 +39,12 @@ WINDOWS_PER_MERGE = 256
 
 @dataclass(frozen=True)
 class PackingSettings:
+    """A window that must go with a gap above ``max_padding`` of its length is filled up by one more cut instead."""
+
     sequence_length: int = 1024
     end_id: int = 0
     open_windows: int = 128
+    max_padding: float = 0.02
 
     def __post_init__(self):
         if self.sequence_length < 1 or self.open_windows < 1:
@@ -88,13 +91,14 @@ class OnlinePacker:
         length = self._settings.sequence_length
         for first in range(0, document.length, length):
             piece = document.part(first, first + length)
+            if len(self.open) == self._settings.open_windows and self.open[-1].room < piece.length < length:
+                fullest = self.open.pop(0)
+                if (gap := fullest.room) > self._settings.max_padding * length:
+                    fullest.add(piece.part(0, gap))
+                    piece = piece.part(gap, piece.length)
+                yield fullest
             best = bisect_left(self.open, piece.length, key=lambda window: window.room)
-            if best < len(self.open):
-                window = self.open.pop(best)
-            else:
-                window = Window(length, next(self._sequence_ids))
-                if piece.length < length and len(self.open) == self._settings.open_windows:
-                    yield self.open.pop(0)
+            window = self.open.pop(best) if best < len(self.open) else Window(length, next(self._sequence_ids))
             window.add(piece)
             if window.room:
                 insort(self.open, window)

@@ -82,12 +82,19 @@ def test_a_tokenizer_that_depends_on_where_a_text_starts_gets_whole_texts(tmp_pa
 
 
 def test_the_packer_places_best_fit_and_emits_the_fullest():
-    packer = OnlinePacker(PackingSettings(sequence_length=10, open_windows=2))
+    packer = OnlinePacker(PackingSettings(sequence_length=10, open_windows=2, max_padding=0.1))
     emitted = [contents(packer.place(piece_of(no, length))) for no, length in enumerate([5, 7, 2, 6, 24])]
     assert emitted == [[], [], [], [[(1, 0, 7), (2, 0, 2)]], [[(4, 0, 10)], [(4, 10, 10)], [(3, 0, 6), (4, 20, 4)]]]
     assert contents(packer.open) == [[(0, 0, 5)]]
 
 
+def test_padding_stays_small_even_if_no_two_documents_fit_together():
+    packer = OnlinePacker(PackingSettings())
+    emitted = [window for no in range(1000) for window in packer.place(piece_of(no, 520))]
+    assert len(packer.open) <= 128 and max(window.room for window in emitted) <= 0.02 * 1024
+    assert sum(piece.length for window in emitted + packer.open for piece in window.pieces) == 520_000
+
+
 def test_leftovers_are_poured_together():
     packer = OnlinePacker(PackingSettings(sequence_length=10))
     assert not [window for no, length in enumerate([9, 7, 6]) for window in packer.place(piece_of(no, length))]
