@@ -131,5 +131,6 @@ def tile_seats(in_groups: DataFrame) -> DataFrame:
 
 def verify_tiles(seats: DataFrame, banding: Banding) -> DataFrame:
     """What the tiles find: a ``node``, a ``root`` that it is connected to, and a part of its ``links``."""
-    by_tile = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+    # Ranges hold equally many seats, whereas a hash can put several full tiles into one task.
+    by_tile = seats.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "node")
     return map_partitions(by_tile, lambda batches: _verify_partition(batches, banding), LINK_SCHEMA)
