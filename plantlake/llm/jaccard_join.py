@@ -20,7 +20,7 @@ from plantlake.llm.crowds import clique_links, crowd_layouts, sort_out_crowds
 from plantlake.llm.minhash import SIGNATURE_TYPE, Banding
 from plantlake.llm.tiles import ALONE, BlockSize, tile_seats, verify_tiles
 from plantlake.operators.joins import join_dimension
-from plantlake.sources.scratch import materialize, materialize_counted
+from plantlake.sources.scratch import materialize, materialize_counted, materialize_freeing_shuffles
 
 _ONE_TILE = {"main_clique": ALONE, "clique_blocks": 0, "other_blocks": 1}
 
@@ -99,7 +99,8 @@ def jaccard_classes(
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "doc_id", "n_ngrams", "buckets")).alias("first"))
         .select("fingerprint", "copies", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    links = materialize(_links(materialize(_bucket_members(documents, nodes, banding)), banding, block_size))
+    members = materialize_freeing_shuffles(_bucket_members(documents, nodes, banding))
+    links = materialize(_links(members, banding, block_size))
     verdicts = materialize(_class_verdicts(nodes, links))
     return join_dimension(signed.drop("buckets"), verdicts, ["fingerprint"], "left").selectExpr(
         "doc_id",
