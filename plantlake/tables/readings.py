@@ -84,10 +84,12 @@ class ReadingTable:
         self.calendar = database.table(f"{name}_days")
 
     def overwrite(self, readings: DataFrame) -> None:
+        """Start from these readings."""
         writes = [(self.rows, readings, BY_DAY), (self.calendar, _calendar_of(readings), _CALENDAR_DAY)]
         concurrently(self.rows.spark, [partial(table.overwrite, rows, partition_by=day) for table, rows, day in writes])
 
     def ensure(self, schema: StructType) -> None:
+        """Start empty, unless the table exists."""
         self.rows.ensure(schema, BY_DAY)
         self.calendar.ensure(_calendar_of(literal_rows(self.rows.spark, [], schema)).schema, _CALENDAR_DAY)
 

@@ -49,6 +49,8 @@ def start_session(warehouse: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # Tiny tables never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(warehouse),
     }
     spark = build_session("local[*]", settings)
