@@ -6,55 +6,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantlake.functions.readings import any_bad
+from plantlake.operators.mutate import delete_rows
 from plantlake.operators.plants import GOLD_COLUMNS, gold_counts, with_plants
-from plantlake.operators.repair import interpolated
+from plantlake.operators.repair import device_slicing, interpolated, interpolations
+from plantlake.operators.tuning import fits_broadcast
 from plantlake.plans.batch import BRONZE, GOLD, GOLD_COUNTS, SILVER, moved_gold_counts, store_moved_counts, tidied
 from plantlake.session import concurrently
 from plantlake.sources.scratch import staged
 from plantlake.streaming.details import latest_deliveries
 from plantlake.streaming.runner import StreamOptions, for_each_batch
-from plantlake.tables.changes import replace_rows
+from plantlake.tables.changes import patch_rows
 from plantlake.tables.database import Database
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.readings import BY_DAY, ReadingTable, Revision
-from plantlake.tables.versioned import partition_name
+from plantlake.tables.versioned import SET_APART, partition_name
+
+_PLANT_COLUMNS = ("device_id", "plant_id", "plant_type")
 
 
 def _gold(silver: DataFrame, plants: DataFrame) -> DataFrame:
-    """Gold rows with the id of their reading, by which they can be revised."""
-    return with_plants(silver, plants.select("device_id", "plant_id", "plant_type")).select("id", *GOLD_COLUMNS)
+    """Gold rows with the id of their reading, by which they can be revised, and set apart as that reading is."""
+    return with_plants(silver, plants.select(*_PLANT_COLUMNS)).select("id", *GOLD_COLUMNS, SET_APART)
 
 
-def start_cleaned_gold(database: Database, history: DataFrame, plants: DataFrame) -> None:
-    """Build the tables that :func:`keep_cleaned_gold` goes on from, out of readings with unique ids."""
+def _differences(sound: DataFrame, repaired: DataFrame, stale: DataFrame) -> DataFrame:
+    """The rows that silver gains (``sign`` 1) and loses (-1) when the first two take the place of the stale ones."""
+    signed = (
+        sound.selectExpr("*", "1 AS sign", f"false AS {SET_APART}")
+        .union(repaired.selectExpr("*", "1", "true"))
+        .union(stale.selectExpr("*", "-1", "false"))
+    )
+    balance = F.sum("sign").alias("sign"), F.bool_or(SET_APART).alias(SET_APART)
+    return signed.groupBy(*sound.columns).agg(*balance).where("sign != 0")
+
 
-    def build_cleaned() -> None:
-        silver = database.store(SILVER, tidied(interpolated(history)), BY_DAY).read()
-        count = partial(database.store, GOLD_COUNTS, gold_counts(silver, plants))
-        concurrently(database.spark, [partial(database.store, GOLD, _gold(silver, plants), BY_DAY), count])
+def start_cleaned_gold(database: Database, history: DataFrame, plants: DataFrame) -> None:
+    """Build the tables that :func:`keep_cleaned_gold` goes on from, out of readings with unique ids.
 
-    concurrently(database.spark, [partial(ReadingTable(database, BRONZE).overwrite, history), build_cleaned])
+    Repaired rows are set apart in silver and gold. A device that reports again after a pause can revise
+    a repair of any age, which then doesn't cost a rewrite of that whole day.
+    """
+    bronze, silver, gold = ReadingTable(database, BRONZE), database.table(SILVER), database.table(GOLD)
+    _, slicing = concurrently(database.spark, [partial(bronze.overwrite, history), partial(device_slicing, history)])
+    raw = bronze.rows.read().withColumn(SET_APART, F.expr(any_bad()))
+    version = silver.overwrite(tidied(interpolated(raw, slicing=slicing)), partition_by=BY_DAY, gathered=True)
+    cleaned, gathered = silver.read_flagged(version, version.paths), fits_broadcast(plants.select(*_PLANT_COLUMNS))
+    join = partial(gold.overwrite, _gold(cleaned, plants), partition_by=BY_DAY, gathered=gathered)
+    concurrently(database.spark, [join, partial(database.store, GOLD_COUNTS, gold_counts(cleaned, plants))])
 
 
 def keep_cleaned_gold(feed: DataFrame, database: Database, plants: DataFrame, options: StreamOptions) -> StreamingQuery:
     """After every batch, make silver, gold and the counts what cleaning all raw readings at once would give.
 
     The latest delivery of an id wins, and none is too late. A reading that is new, corrected or moved
-    changes the repairs of its old and new neighbours, so the days around it are cleaned again for its
-    device. Only the rows that then differ are replaced.
+    changes the repairs of its old and new neighbours, so its device's bad readings of the days around it
+    are repaired again. Only the rows that then differ are replaced.
     """
     spark, silver, gold = database.spark, database.table(SILVER), database.table(GOLD)
 
+    def store(differing: DataFrame, days: list[str], batch: StreamBatch | None) -> None:
+        new, old = (differing.where(side).drop("sign") for side in ("sign > 0", "sign < 0"))
+        moved = moved_gold_counts(database, old, new, plants, batch)
+        with staged(old.select("id")) as (old_ids, _):
+            patch = partial(patch_rows, keys=old_ids, partitions=days, batch=batch)
+            writes = [partial(patch, silver, rows=new), partial(patch, gold, rows=_gold(new, plants))]
+            concurrently(spark, [*writes, partial(store_moved_counts, database, moved, batch)])
+
     def revise(revision: Revision) -> None:
-        cleaned = tidied(interpolated(revision.readings).where("affected").drop("affected"))
-        signed = cleaned.selectExpr("*", "1 AS sign").union(revision.stale_rows(silver).selectExpr("*", "-1 AS sign"))
-        differing = signed.groupBy(*cleaned.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-        with staged(differing, days=f"collect_set({partition_name(BY_DAY)})") as (differing, measured):
-            new, old = (differing.where(side).drop("sign") for side in ("sign > 0", "sign < 0"))
-            moved = moved_gold_counts(database, old, new, plants, revision.batch)
-            replace = partial(replace_rows, keys=old.select("id"), partitions=measured["days"], batch=revision.batch)
-            writes = [partial(replace, silver, rows=new), partial(replace, gold, rows=_gold(new, plants))]
-            concurrently(spark, [*writes, partial(store_moved_counts, database, moved, revision.batch)])
+        repairs = interpolations(revision.readings, slicing=device_slicing(revision.searched))
+        with staged(repairs.where("affected").drop("affected")) as (repairs, _):
+            sound = delete_rows(revision.changes, any_bad()).to(repairs.schema)
+            stale = revision.former_rows(silver, repairs.select("id").union(revision.replaced_ids))
+            differing = _differences(tidied(sound), tidied(repairs), stale)
+            with staged(differing, days=f"collect_set({partition_name(BY_DAY)})") as (differing, measured):
+                store(differing, measured["days"], revision.batch)
 
     def apply(rows: DataFrame, batch: StreamBatch) -> None:
         ReadingTable(database, BRONZE).upsert(latest_deliveries(rows), revise, draws_on_later=True, batch=batch)

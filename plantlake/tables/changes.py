@@ -23,12 +23,12 @@ from plantlake.operators.mutate import (
     unmatched_rows,
     update_rows,
 )
-from plantlake.operators.tuning import gathered_if_small
+from plantlake.operators.tuning import fits_broadcast, gathered_if_small
 from plantlake.session import concurrently
 from plantlake.sources.parquet import read_parquet
 from plantlake.sources.scratch import staged
 from plantlake.tables.history import StreamBatch, Version
-from plantlake.tables.versioned import FOLDER_ID, ChangeRefused, VersionedTable, by_partition, folder_id
+from plantlake.tables.versioned import FOLDER_ID, SET_APART, ChangeRefused, VersionedTable, by_partition, folder_id
 
 
 class AmbiguousMerge(ChangeRefused):
@@ -147,6 +147,38 @@ def replace_rows(
     return table.commit(base, "REPLACE", paths + new.paths, batch, **counts)
 
 
+def patch_rows(
+    table: VersionedTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    partitions: Collection[str] | None = None,
+    batch: StreamBatch | None = None,
+) -> Version:
+    """:func:`replace_rows` for stored ``keys`` that match a small share of a large table.
+
+    Only folders with a match are rewritten. While the keys can be broadcast, the other rows of those
+    folders are copied without a shuffle. Rows that are ``SET_APART``, old or new, stay so.
+    """
+    if done := table.versions.made_by(batch):
+        return done
+    base, rule = table.latest(), MergeRule(keys.columns, null_keys_match=True)
+    few_keys = fits_broadcast(keys)
+    keys = F.broadcast(keys) if few_keys else keys
+    deleted = {}
+    if table.folders(base, partitions):
+        found = rule.join(table.read(base.number, partitions).select(*rule.keys, "_metadata"), keys, "left_semi")
+        deleted = dict(found.groupBy(F.expr(FOLDER_ID)).count().collect())
+    old = table.read_flagged(base, [path for path in base.paths if folder_id(path) in deleted])
+    kept = rule.join(old, keys, "left_anti").selectExpr("*", "false AS _added")
+    flagged = rows if SET_APART in rows.columns else rows.withColumn(SET_APART, F.lit(False))
+    added = flagged.to(old.schema.toNullable()).selectExpr("*", "true AS _added")
+    both = kept.union(by_partition(added, base)) if few_keys else by_partition(kept.union(added), base)
+    new = table.write_files(both, base, {"added": "count_if(_added)"}, base.schema.names)
+    paths = [path for path in base.paths if folder_id(path) not in deleted]
+    counts = {"rows_inserted": new.measures["added"], "rows_deleted": sum(deleted.values())}
+    return table.commit(base, "REPLACE", paths + new.paths, batch, **counts)
+
+
 def _matches_per_folder(target: DataFrame, source: DataFrame, rule: MergeRule) -> list[Row]:
     """One row per folder with a match. The join is outer so that the target is never the side broadcast."""
     per_key = F.expr("count(1) AS _copies"), F.expr(f"bool_or({rule.delete_when}) AS _deletes")

@@ -7,6 +7,7 @@ days are read and written.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,11 +17,11 @@ from pyspark.sql.types import StructType
 
 from plantlake.functions.sql import any_of
 from plantlake.operators.joins import join_dimension
-from plantlake.operators.mutate import replace_by_key
+from plantlake.operators.mutate import MergeRule, replace_by_key
 from plantlake.session import concurrently
 from plantlake.sources.literal import literal_rows
 from plantlake.sources.scratch import staged
-from plantlake.tables.changes import replace_rows, staged_with_range
+from plantlake.tables.changes import patch_rows, replace_rows, staged_with_range
 from plantlake.tables.database import Database
 from plantlake.tables.history import StreamBatch, Version
 from plantlake.tables.versioned import VersionedTable, partition_name
@@ -29,6 +30,7 @@ from plantlake.tables.versioned import VersionedTable, partition_name
 BY_DAY = "date(reading_time)"
 
 _DEVICE_DAY = f"struct(device_id, {BY_DAY} AS day) AS device_day"
+_SAME_ID = MergeRule(["id"], null_keys_match=True)
 _CALENDAR_DAY = "device_day.day"
 _ALONG_DEVICE = f"OVER (PARTITION BY device_day.device_id ORDER BY {_CALENDAR_DAY})"
 _DAYS_BY_KIND = {
@@ -46,16 +48,22 @@ class Revision:
             column ``affected`` marks the former, whose derived rows must be computed again.
         stale_ids: The ids whose derived rows are out of date, wherever they lay before.
         days: The partitions that hold those rows.
+        changes: The readings that were upserted.
+        replaced_ids: Those of their ids that the table had before.
+        searched: The stored rows that ``readings`` are picked from, which are cheaper to count or sample.
     """
 
     readings: DataFrame
     stale_ids: DataFrame
     days: list[str]
     batch: StreamBatch | None
+    changes: DataFrame
+    replaced_ids: DataFrame
+    searched: DataFrame
 
-    def stale_rows(self, derived: VersionedTable) -> DataFrame:
-        """The rows of a derived table that this revision replaces."""
-        return derived.read(derived.before(self.batch), self.days).join(self.stale_ids, "id", "left_semi")
+    def former_rows(self, derived: VersionedTable, ids: DataFrame) -> DataFrame:
+        """The rows that a derived table had for some ids of the affected days before this revision."""
+        return derived.read(derived.before(self.batch), self.days).join(ids, "id", "left_semi")
 
     def replace(self, derived: VersionedTable, rows: DataFrame) -> Version:
         """Put ``rows`` in the place of the stale ones."""
@@ -107,20 +115,27 @@ class ReadingTable:
         micro-batch that runs again starts from the same versions, and so makes the same revision.
         """
         before = self.rows.before(batch)
-        with staged_with_range(changes, "id") as (changes, id_range):
-            ids = changes.select("id")
-            replaced = self.rows.read(before).where(id_range).join(ids, "id", "left_semi")
+        with ExitStack() as stack:
+            changes, id_range = stack.enter_context(staged_with_range(changes, "id"))
+            places = self.rows.read(before).where(id_range).select("id", "device_id", "reading_time")
+            replaced, _ = stack.enter_context(staged(_SAME_ID.join(places, changes.select("id"), "left_semi")))
             shifts = _counted(changes).union(_counted(replaced, -1))
-            with staged(self._scope(shifts, draws_on_later, batch), **_DAYS_BY_KIND) as (scope, days):
-                upserted = replace_by_key(self.rows.read(before, days["needed"]), changes).selectExpr("*", _DEVICE_DAY)
-                around = join_dimension(upserted, scope.select("device_day", "affected"), ["device_day"])
-                stale_ids = around.where("affected").select("id")
-                revision = Revision(around.drop("device_day"), stale_ids, days["affected"], batch)
-                touched = scope.where("touched")
-                entries = touched.select("device_day"), touched.where("readings > 0")
-                writes = [(self.rows, ids, changes), (self.calendar, *entries)]
-                own = [partial(replace_rows, *write, days["touched"], batch) for write in writes]
-                concurrently(self.rows.spark, [partial(revise, revision), *own])
+            scope, days = stack.enter_context(staged(self._scope(shifts, draws_on_later, batch), **_DAYS_BY_KIND))
+            ids, stored = replaced.select("id"), self.rows.read(before, days["needed"])
+            untouched = self.rows.read(before, set(days["needed"]) - set(days["touched"]))
+            upserted = untouched.union(replace_by_key(self.rows.read(before, days["touched"]), changes))
+            upserted = upserted.selectExpr("*", _DEVICE_DAY)
+            around = join_dimension(upserted, scope.select("device_day", "affected"), ["device_day"]).drop("device_day")
+            stale_ids = around.where("affected").select("id")
+            searched = stored.union(changes.select(*stored.columns))
+            revision = Revision(around, stale_ids, days["affected"], batch, changes, ids, searched)
+            touched = scope.where("touched")
+            entries = touched.select("device_day"), touched.where("readings > 0")
+            writes = [
+                partial(patch_rows, self.rows, ids, changes, days["touched"], batch),
+                partial(replace_rows, self.calendar, *entries, days["touched"], batch),
+            ]
+            concurrently(self.rows.spark, [partial(revise, revision), *writes])
 
     def _scope(self, shifts: DataFrame, draws_on_later: bool, batch: StreamBatch | None) -> DataFrame:
         """The device-days that are ``touched``, ``affected`` or just ``needed``, with their new counts."""

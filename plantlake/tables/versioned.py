@@ -28,7 +28,12 @@ from plantlake.tables.history import History, StreamBatch, Version, VersionUnava
 # If two folders share one, a change merely rewrites both.
 FOLDER_ID = "crc32(binary(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)))"
 
+# Rows that are written with this flag get a folder of their own within their partition, so that changing them
+# rewrites no others. It only steers where a row lies, and is no column of the table.
+SET_APART = "_set_apart"
+
 _PARTITION = "in_partition"
+_APART = ".apart"
 _HISTORY_SCHEMA = """
     number bigint, committed_at timestamp_ntz, operation string, detail string,
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, row_count bigint
@@ -146,6 +151,15 @@ class VersionedTable:
         version = self.resolve(as_of)
         return read_parquet(self.spark, self.folders(version, partitions), version.schema)
 
+    def read_flagged(self, version: Version, folders: Collection[str]) -> DataFrame:
+        """The rows of some folders of a version, with the flag ``SET_APART`` as they were written."""
+
+        def part(apart: bool) -> DataFrame:
+            paths = [path for path in folders if path.endswith(_APART) == apart]
+            return read_parquet(self.spark, paths, version.schema).withColumn(SET_APART, F.lit(apart))
+
+        return part(False).union(part(True))
+
     def history(self) -> DataFrame:
         """One row per version, with its time, operation and row counts."""
         records = self.spark.read.schema(_HISTORY_SCHEMA).json(self.versions.folder)
@@ -168,21 +182,23 @@ class VersionedTable:
         partition_by: str | None = None,
         rows_per_file: int | None = None,
         batch: StreamBatch | None = None,
+        gathered: bool = False,
     ) -> Version:
         """Create the table from ``rows``, or replace its rows and columns with theirs.
 
         If two of the rows share their ``unique_keys``, nothing is published. Each value of the SQL
         expression ``partition_by`` gets folders of its own, so that changing its rows rewrites no others.
+        Rows that are ``gathered`` by it already, as those of a table with the same partitions are, aren't shuffled.
         """
         if done := self.versions.made_by(batch):
             return done
         base = replace(self.base(), partition_by=partition_by)
-        new = self.write_files(by_partition(rows, base), base, rows_per_file=rows_per_file)
+        new = self.write_files(rows if gathered else by_partition(rows, base), base, rows_per_file=rows_per_file)
         if unique_keys:
             require_unique(read_parquet(self.spark, new.paths, rows.schema), unique_keys)
         operation = "CREATE" if base.number == _BEFORE_CREATION.number else "OVERWRITE"
         counts = {"rows_inserted": new.row_count, "rows_deleted": base.row_count}
-        return self.commit(base, operation, new.paths, batch, schema=rows.schema.toNullable(), **counts)
+        return self.commit(base, operation, new.paths, batch, schema=rows.drop(SET_APART).schema.toNullable(), **counts)
 
     def create_if_absent(self, rows: DataFrame) -> Version:
         """Create the table from ``rows`` unless it exists."""
@@ -233,10 +249,11 @@ class VersionedTable:
         """Check rows against the constraints of ``base``, then write them to a new folder."""
         _require_rules(rows, base.constraints)
         folder = self.own_folders.new()
-        columns = list(columns or rows.columns)
+        columns = [name for name in columns or rows.columns if name != SET_APART]
         options: dict[str, Any] = {"maxRecordsPerFile": rows_per_file or file_row_limit(rows)}
         if base.partition_by:
-            rows = rows.withColumn(_PARTITION, F.expr(partition_name(base.partition_by)))
+            suffix = f" || IF({SET_APART}, '{_APART}', '')" if SET_APART in rows.columns else ""
+            rows = rows.withColumn(_PARTITION, F.expr(partition_name(base.partition_by) + suffix))
             columns.append(_PARTITION)
             options["partitionBy"] = _PARTITION
         measured = write_parquet(rows, folder, measures, columns, **options)
@@ -251,7 +268,7 @@ class VersionedTable:
         if partitions is None or not version.partition_by:
             return list(version.paths)
         wanted = {f"{_PARTITION}={name}" for name in partitions}
-        return [path for path in version.paths if base_name(path) in wanted]
+        return [path for path in version.paths if base_name(path).removesuffix(_APART) in wanted]
 
     def take_folders(self, base: Version, folder_ids: Collection[int]) -> tuple[DataFrame, list[str]]:
         """The rows of some folders of a version, and the folders that hold all its other rows."""

@@ -283,3 +283,24 @@ def test_cleaned_gold_equals_cleaning_at_once_after_a_batch_ran_twice(spark, dat
     assert_same_rows(database.read(SILVER), silver)
     assert_same_rows(database.read(GOLD).drop("id"), gold_rows(silver, plants))
     assert_same_rows(database.read(GOLD_COUNTS), gold_counts(silver, plants))
+
+
+def test_revising_an_old_repair_keeps_the_files_of_that_days_sound_rows(spark, database, landing, deliver, options):
+    plants = plants_of(spark, [(1, "A"), (2, "B")])
+    history = [Reading(1, at(0), reading_1=10.0), Reading(2, at(1), reading_1=BAD)]
+    history += [row._replace(id=row.id + 2, device_id="B") for row in history]
+    start_cleaned_gold(database, readings_of(spark, history), plants)
+
+    def files_of_sound_rows():
+        sound = (database.read(name).where("id IN (1, 3)") for name in (SILVER, GOLD))
+        return [rows_of(rows.select("id", "_metadata.file_path")) for rows in sound]
+
+    before = files_of_sound_rows()
+    for row in [Reading(5, at(5 * DAY), reading_1=30.0), Reading(6, at(5 * DAY), device_id="B", reading_1=50.0)]:
+        deliver(row)
+        keep_cleaned_gold(landing.read_stream(), database, plants, options).awaitTermination()
+
+    assert files_of_sound_rows() == before
+    values = [(1, 10.0), (2, 20.0), (3, 10.0), (4, 30.0), (5, 30.0), (6, 50.0)]
+    assert rows_of(database.read(GOLD).select("id", "reading_1")) == values
+    assert database.table(GOLD).latest().row_count == 6
