@@ -20,7 +20,7 @@ from plantlake.schemas import FEED_SCHEMA
 from plantlake.sources.literal import literal_rows
 from plantlake.streaming.features import keep_features
 from plantlake.streaming.landing import LandingTable
-from plantlake.tables.readings import ReadingTable
+from plantlake.tables.readings import BY_DAY, ReadingTable
 from plantlake.tables.versioned import DuplicateKey
 from tests.support import (
     DAY,
@@ -149,3 +149,12 @@ def test_lookups_add_columns_from_several_tables_and_keep_every_row(spark):
 def test_a_stored_sample_is_reused(spark, database):
     first = rows_of(ensure_sample(database, spark.range(1000)).read())
     assert rows_of(ensure_sample(database, spark.range(5000, 6000)).read()) == first != []
+
+
+def test_features_are_shuffled_into_days_only_once_they_are_kept_up(spark, database):
+    rows = over_days(messy_readings(60, seed=5), 3)
+    readings = readings_of(spark, rows)
+    for build, partition_by in [(build_features, None), (start_feature_upkeep, BY_DAY), (build_features, BY_DAY)]:
+        features = build(database, readings)
+        assert features.latest().partition_by == partition_by
+        assert_same_rows(features.read().drop("reading_time"), searched_features(rows))
