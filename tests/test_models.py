@@ -200,3 +200,23 @@ def test_labels_that_are_never_predicted_or_never_true_score_zero_and_count(spar
             ("weighted_avg", None, 0.5, 0.5, 0.5, 4),
         ],
     )
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of tasks and the frontiers of every boosting pass that the test makes."""
+    made, one_pass = [], boosting._histograms
+
+    def recorded_pass(blocks, tasks, frontiers, width):
+        made.append((tasks, frontiers))
+        return one_pass(blocks, tasks, frontiers, width)
+
+    monkeypatch.setattr(boosting, "_histograms", recorded_pass)
+    return made
+
+
+def test_models_share_histograms_until_their_trees_differ_or_they_finish(train, boosted, passes, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CACHE", 4)
+    _, model = fit_boosted(train, [replace(SMALL_TREES, n_estimators=2, gamma=1e9), SMALL_TREES])
+    assert [len(frontiers) for _, frontiers in passes] == [1] + [2] * 5 + [1] * 9
+    assert model.parameters() == boosted.parameters()
