@@ -220,3 +220,8 @@ def test_models_share_histograms_until_their_trees_differ_or_they_finish(train,
     _, model = fit_boosted(train, [replace(SMALL_TREES, n_estimators=2, gamma=1e9), SMALL_TREES])
     assert [len(frontiers) for _, frontiers in passes] == [1] + [2] * 5 + [1] * 9
     assert model.parameters() == boosted.parameters()
+
+
+def test_only_one_of_two_sibling_nodes_is_summed(train, passes):
+    fit_boosted(train, [replace(SMALL_TREES, n_estimators=1)])
+    assert [frontier.histogram_shape()[2] for _, (frontier,) in passes] == [1, 1, 2]
