@@ -225,3 +225,12 @@ def test_models_share_histograms_until_their_trees_differ_or_they_finish(train,
 def test_only_one_of_two_sibling_nodes_is_summed(train, passes):
     fit_boosted(train, [replace(SMALL_TREES, n_estimators=1)])
     assert [frontier.histogram_shape()[2] for _, (frontier,) in passes] == [1, 1, 2]
+
+
+def test_many_examples_are_dealt_to_as_many_tasks_as_there_are_cores(spark, passes):
+    cores = spark.sparkContext.defaultParallelism
+    values = [f"double(id % 10) AS {name}" for name in READINGS]
+    rows = spark.range(0, cores * 130_000, 1, cores + 1).selectExpr("id", f"string(id % 10 < 3) AS {STATUS}", *values)
+    (model,) = fit_boosted(rows, [BoostingSettings(1, 1, features=READINGS)])
+    assert [tasks for tasks, _ in passes] == [cores]
+    assert model.thresholds == [[[2.0], [2.0]]]
