@@ -98,9 +98,15 @@ def traced_merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
     return inserted.selectExpr("*", f"true AS {IN_SOURCE}").union(merged)
 
 
-def replace_by_key(target: DataFrame, source: DataFrame, rule: MergeRule = MERGE_BY_ID) -> DataFrame:
-    """The source's rows in place of all target rows with their keys. It joins the target to those keys alone."""
-    untouched = rule.join(target, source.select(*rule.keys), "left_anti")
+def replace_by_key(
+    target: DataFrame, source: DataFrame, rule: MergeRule = MERGE_BY_ID, matched_keys: DataFrame | None = None
+) -> DataFrame:
+    """The source's rows in place of all target rows with their keys. It joins the target to those keys alone.
+
+    A caller who knows the keys that both have gives them as ``matched_keys``, which may be few enough to broadcast.
+    """
+    keys = source if matched_keys is None else matched_keys
+    untouched = rule.join(target, keys.select(*rule.keys), "left_anti")
     incoming = delete_rows(source, rule.delete_when).select(*target.columns)
     return untouched.union(incoming.to(target.schema.toNullable()))
 

@@ -15,6 +15,8 @@ from plantlake.operators.sampling import repeatable_sample
 from plantlake.plans.batch import BRONZE
 from plantlake.schemas import FEATURE_SCHEMA, LAGGED_MEANS
 from plantlake.session import concurrently
+from plantlake.sources.scratch import staged
+from plantlake.tables.changes import replace_rows
 from plantlake.tables.database import Database
 from plantlake.tables.history import StreamBatch
 from plantlake.tables.readings import BY_DAY, ReadingTable, Revision
@@ -80,12 +82,15 @@ def update_features(database: Database, changes: DataFrame, batch: StreamBatch |
     """Upsert readings by their unique ids, and make the feature table equal to a rebuild.
 
     Only the days that a changed reading enters or leaves are computed again, with each such device's
-    next day, and only for those devices.
+    next day, and only for those devices. Their readings are picked once, for the means, the rows that get
+    them and the ids to replace.
     """
     features = database.table(FEATURES)
 
     def revise(revision: Revision) -> None:
-        revision.replace(features, with_lagged_means(revision.readings).where("affected"))
+        with staged(revision.readings) as (readings, _):
+            stale_ids, rows = readings.where("affected").select("id"), with_lagged_means(readings).where("affected")
+            replace_rows(features, stale_ids, rows, revision.days, revision.batch)
 
     ReadingTable(database, FEATURE_READINGS).upsert(changes.select(*FEATURE_INPUTS), revise, batch=batch)
     return features

@@ -23,7 +23,7 @@ from plantlake.sources.literal import literal_rows
 from plantlake.sources.scratch import staged
 from plantlake.tables.changes import patch_rows, replace_rows, staged_with_range
 from plantlake.tables.database import Database
-from plantlake.tables.history import StreamBatch, Version
+from plantlake.tables.history import StreamBatch
 from plantlake.tables.versioned import VersionedTable, partition_name
 
 # How tables of readings, and those derived from them row by row, are partitioned.
@@ -46,15 +46,13 @@ class Revision:
     Attributes:
         readings: The upserted state of all affected device-days and of those that they draw on. The
             column ``affected`` marks the former, whose derived rows must be computed again.
-        stale_ids: The ids whose derived rows are out of date, wherever they lay before.
-        days: The partitions that hold those rows.
+        days: The partitions that hold the derived rows which are out of date.
         changes: The readings that were upserted.
         replaced_ids: Those of their ids that the table had before.
         searched: The stored rows that ``readings`` are picked from, which are cheaper to count or sample.
     """
 
     readings: DataFrame
-    stale_ids: DataFrame
     days: list[str]
     batch: StreamBatch | None
     changes: DataFrame
@@ -65,10 +63,6 @@ class Revision:
         """The rows that a derived table had for some ids of the affected days before this revision."""
         return derived.read(derived.before(self.batch), self.days).join(ids, "id", "left_semi")
 
-    def replace(self, derived: VersionedTable, rows: DataFrame) -> Version:
-        """Put ``rows`` in the place of the stale ones."""
-        return replace_rows(derived, self.stale_ids, rows, self.days, self.batch)
-
 
 def _counted(readings: DataFrame, sign: int = 1) -> DataFrame:
     return readings.selectExpr(_DEVICE_DAY, f"{sign}L AS readings")
@@ -123,12 +117,11 @@ class ReadingTable:
             scope, days = stack.enter_context(staged(self._scope(shifts, draws_on_later, batch), **_DAYS_BY_KIND))
             ids, stored = replaced.select("id"), self.rows.read(before, days["needed"])
             untouched = self.rows.read(before, set(days["needed"]) - set(days["touched"]))
-            upserted = untouched.union(replace_by_key(self.rows.read(before, days["touched"]), changes))
-            upserted = upserted.selectExpr("*", _DEVICE_DAY)
+            changed = replace_by_key(self.rows.read(before, days["touched"]), changes, matched_keys=ids)
+            upserted = untouched.union(changed).selectExpr("*", _DEVICE_DAY)
             around = join_dimension(upserted, scope.select("device_day", "affected"), ["device_day"]).drop("device_day")
-            stale_ids = around.where("affected").select("id")
             searched = stored.union(changes.select(*stored.columns))
-            revision = Revision(around, stale_ids, days["affected"], batch, changes, ids, searched)
+            revision = Revision(around, days["affected"], batch, changes, ids, searched)
             touched = scope.where("touched")
             entries = touched.select("device_day"), touched.where("readings > 0")
             writes = [

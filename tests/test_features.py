@@ -6,7 +6,8 @@ from statistics import mean
 
 import pytest
 
-from plantlake.operators.features import FeatureLookup, lagged_features, with_features
+from plantlake.operators.features import FeatureLookup, lagged_features, with_features, with_lagged_means
+from plantlake.plans import features as feature_jobs
 from plantlake.plans.features import (
     FEATURE_READINGS,
     FEATURES,
@@ -32,6 +33,7 @@ from tests.support import (
     feed_of,
     messy_readings,
     over_days,
+    physical_plan,
     readings_of,
     rows_of,
 )
@@ -158,3 +160,17 @@ def test_features_are_shuffled_into_days_only_once_they_are_kept_up(spark, datab
         features = build(database, readings)
         assert features.latest().partition_by == partition_by
         assert_same_rows(features.read().drop("reading_time"), searched_features(rows))
+
+
+def test_an_update_does_not_repeat_the_joins_that_pick_its_readings(spark, database, no_broadcast, monkeypatch):
+    start_feature_upkeep(database, readings_of(spark, [Reading(1, at(0)), Reading(2, at(10))]))
+    plans = []
+
+    def recorded_means(readings):
+        plans.append(physical_plan(readings))
+        return with_lagged_means(readings)
+
+    monkeypatch.setattr(feature_jobs, "with_lagged_means", recorded_means)
+    features = update_features(database, readings_of(spark, [Reading(1, at(0), reading_1=7.0), Reading(3, at(20))]))
+    assert ["Join" in plan for plan in plans] == [False]
+    assert first_means(features.read()) == {2: 7.0, 3: 1.0}
