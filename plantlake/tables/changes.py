@@ -23,7 +23,7 @@ from plantlake.operators.mutate import (
     unmatched_rows,
     update_rows,
 )
-from plantlake.operators.tuning import fits_broadcast, gathered_if_small
+from plantlake.operators.tuning import fits_broadcast, gathered_if_small, looks_small
 from plantlake.session import concurrently
 from plantlake.sources.parquet import read_parquet
 from plantlake.sources.scratch import staged
@@ -106,14 +106,37 @@ def merge(
     if ambiguous := sum(folder.ambiguous for folder in matches):
         raise AmbiguousMerge(f"{ambiguous} rows of {table.location} match more than one source row")
     rows, paths = table.take_folders(base, {folder.id for folder in matches})
-    merged = by_partition(traced_merge(rows, source, rule), base)
-    new = table.write_files(merged, base, {"applied": f"count_if({IN_SOURCE})"}, base.schema.names)
+    with _merged_by_partition(rows, source, rule, matches_lie_in, base) as merged:
+        new = table.write_files(merged, base, {"applied": f"count_if({IN_SOURCE})"}, base.schema.names)
     deleted = sum(folder.deleted for folder in matches)
     updated = sum(folder.matched for folder in matches) - deleted
     counts = {"rows_inserted": new.measures["applied"] - updated, "rows_updated": updated, "rows_deleted": deleted}
     return table.commit(base, "MERGE", paths + new.paths, batch, **counts)
 
 
+@contextmanager
+def _merged_by_partition(
+    rows: DataFrame, source: DataFrame, rule: MergeRule, matches_lie_in: str, base: Version
+) -> Iterator[DataFrame]:
+    """The :func:`traced_merge` of stored rows, with each partition's rows together.
+
+    Rows without a match lie together already, so those of a large table pass by the shuffles: all of them
+    if the matched keys can be broadcast, and else those that don't meet ``matches_lie_in``.
+    """
+    if looks_small(rows):
+        yield by_partition(traced_merge(rows, source, rule), base)
+        return
+    searched = rows.where(matches_lie_in)
+    with staged(rule.join(searched.select(*rule.keys), source.select(*rule.keys), "left_semi")) as (keys, _):
+        if fits_broadcast(keys):
+            searched = rule.join(searched, F.broadcast(keys), "left_semi")
+            passing = rule.join(rows, F.broadcast(keys), "left_anti")
+        else:
+            passing = delete_rows(rows, matches_lie_in)
+        merged = by_partition(traced_merge(searched, source, rule), base)
+        yield merged.union(passing.withColumn(IN_SOURCE, F.lit(False)))
+
+
 def insert_new(
     table: VersionedTable, source: DataFrame, keys: Sequence[str] = ("id",), batch: StreamBatch | None = None
 ) -> Version:

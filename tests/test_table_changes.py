@@ -4,6 +4,7 @@ import pytest
 
 from plantlake.operators.mutate import MergeRule
 from plantlake.schemas import READINGS
+from plantlake.session import temporary_settings
 from plantlake.sources.files import Files
 from plantlake.sources.literal import literal_rows
 from plantlake.tables import changes
@@ -184,3 +185,20 @@ def test_the_change_log_lists_what_each_version_did(spark, four_files):
     expected = [(1, 1, "update", "device_id"), (1, 99, "insert", None), (2, 20, "delete", None)]
     assert rows_of(change_log(four_files)) == expected
     assert rows_of(change_log(four_files, since=2)) == []
+
+
+@pytest.mark.parametrize("broadcast_limit", ["4k", "-1"])
+def test_a_merge_into_a_large_table_joins_only_the_rows_that_may_match(spark, table, monkeypatch, broadcast_limit):
+    table.overwrite(spark.range(5000).selectExpr("id", "id AS value"), partition_by="id DIV 2500")
+    joined_rows, traced_merge = [], changes.traced_merge
+
+    def recorded_merge(target, source, rule):
+        joined_rows.append(target.count())
+        return traced_merge(target, source, rule)
+
+    monkeypatch.setattr(changes, "traced_merge", recorded_merge)
+    source = literal_rows(spark, [(4998, -1), (4999, None), (5000, 7)], "id bigint, value bigint")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert counts(merge(table, source, MergeRule(["id"], delete_when="value < 0"))) == (1, 1, 1, 5000)
+    assert joined_rows == [2]
+    assert rows_of(table.read()) == [*((number, number) for number in range(4998)), (4999, None), (5000, 7)]
