@@ -234,3 +234,9 @@ def test_many_examples_are_dealt_to_as_many_tasks_as_there_are_cores(spark, pass
     (model,) = fit_boosted(rows, [BoostingSettings(1, 1, features=READINGS)])
     assert [tasks for tasks, _ in passes] == [cores]
     assert model.thresholds == [[[2.0], [2.0]]]
+
+
+def test_few_examples_in_many_partitions_send_the_histograms_of_one_task(train, boosted, passes):
+    (model,) = fit_boosted(train.repartition(12), [replace(SMALL_TREES, n_estimators=1)])
+    assert [tasks for tasks, _ in passes] == [1, 1, 1]
+    assert model.leaves == boosted.leaves[:1]
