@@ -12,6 +12,7 @@ from plantlake.plans.features import (
     FEATURE_READINGS,
     FEATURES,
     build_features,
+    build_training_data,
     ensure_sample,
     scoring_rows,
     start_feature_upkeep,
@@ -174,3 +175,9 @@ def test_an_update_does_not_repeat_the_joins_that_pick_its_readings(spark, datab
     features = update_features(database, readings_of(spark, [Reading(1, at(0), reading_1=7.0), Reading(3, at(20))]))
     assert ["Join" in plan for plan in plans] == [False]
     assert first_means(features.read()) == {2: 7.0, 3: 1.0}
+
+
+def test_the_feature_and_training_tables_are_stored_densely(spark, database):
+    training = build_training_data(database, readings_of(spark, [Reading(1, at(0), reading_1=4.0), Reading(2, at(5))]))
+    assert {file.suffixes[-2] for file in data_files(training) | data_files(database.table(FEATURES))} == {".zstd"}
+    assert first_means(training.read()) == {2: 4.0}
